@@ -1,0 +1,71 @@
+"""The two stages that turn an MLlib classifier into a model from raw text to a named label.
+
+Both keep all their state in parameters, so they are saved and loaded with a ``PipelineModel``.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.ml import Transformer
+from pyspark.ml.param import Param, Params
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from mirqam.columns import FEATURES
+from mirqam.functions.expressions import computed_once
+from mirqam.functions.vectors import stored_values
+from mirqam.operators.cleaning import Cleaner
+from mirqam.operators.labels import label_name
+from mirqam.operators.tfidf import apply_idf, clean_and_hash, fit_idf
+
+
+class TextVectorizer(Transformer, DefaultParamsReadable, DefaultParamsWritable):
+    """Raw ``text`` to TF-IDF vectors, with the stop list, stemmer and weights it was fitted with."""
+
+    stopWords = Param(Params._dummy(), "stopWords", "tokens that cleaning drops")
+    stemmer = Param(Params._dummy(), "stemmer", "name of the stemmer")
+    idf = Param(Params._dummy(), "idf", "the weight of each bucket")
+
+    @classmethod
+    def fitted_on(cls, documents: DataFrame, cleaner: Cleaner) -> TextVectorizer:
+        """Fit the weights on the term counts of texts that were cleaned by ``cleaner``."""
+        if isinstance(cleaner.stop_words, DataFrame):
+            raise ValueError("the stop list is too large to be saved inside a model")
+        return cls()._set(
+            stopWords=list(cleaner.stop_words), stemmer=cleaner.stemmer, idf=fit_idf(documents)
+        )
+
+    @property
+    def cleaner(self) -> Cleaner:
+        """The cleaning that the weights belong to."""
+        return Cleaner(tuple(self.getOrDefault(self.stopWords)), self.getOrDefault(self.stemmer))
+
+    def weigh(self, documents: DataFrame) -> DataFrame:
+        """Replace term counts with TF-IDF vectors."""
+        return apply_idf(documents, self.getOrDefault(self.idf))
+
+    def vectorize(self, rows: DataFrame, text: str) -> DataFrame:
+        """Add the TF-IDF vector of a raw text; one without cleaned words has no entries."""
+        return self.weigh(clean_and_hash(rows, text, self.cleaner))
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return self.vectorize(dataset, "text")
+
+
+class LabelDecoder(Transformer, DefaultParamsReadable, DefaultParamsWritable):
+    """Adds ``predicted_label``, and withdraws the ``prediction`` for a vector without entries."""
+
+    labels = Param(Params._dummy(), "labels", "the class names in the order of their numbers")
+
+    @classmethod
+    def of(cls, labels: Sequence[str]) -> LabelDecoder:
+        """A decoder for the given class names."""
+        return cls()._set(labels=list(labels))
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        prediction = F.when(F.size(stored_values(FEATURES)) > 0, F.col("prediction"))
+        name = label_name(F.col("prediction"), self.getOrDefault(self.labels))
+        decided = dataset.withColumn("prediction", computed_once(prediction))
+        return decided.withColumn("predicted_label", name)

@@ -1,0 +1,115 @@
+"""Cutting CSV text into records and checking them against a schema.
+
+Commas separate cells and LF or CRLF ends a record. A quoted cell may hold commas, line breaks and
+doubled quotes; one that is never closed runs to the end of the text. Backslashes are ordinary,
+nothing is trimmed, and an empty cell is null whether it is quoted or not.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    BooleanType,
+    DataType,
+    DoubleType,
+    IntegralType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
+
+from mirqam.functions.expressions import any_of, computed_once
+from mirqam.functions.text import strict_integer
+
+WRONG_CELL_COUNT = "wrong_cell_count"
+BAD_VALUE = "bad_value"
+
+# Possessive quantifiers keep matching linear and off the stack, however long a cell is.
+_QUOTED_CONTENT = '[^"]*+(?:""[^"]*+)*+'
+_QUOTED_PART = f'(?:"{_QUOTED_CONTENT}"?+)?+'
+_CELL = rf"{_QUOTED_PART}(?:[^,\r\n]++|\r(?!\n))*+"
+_RECORD = rf"({_CELL}(?:,{_CELL})*+)(?:\r?\n|\z)"
+_CELL_AFTER_COMMA = f",({_QUOTED_PART}[^,]*+)"
+
+_INFERRED_TYPES = (LongType(), DoubleType(), BooleanType(), TimestampType())
+
+
+def split_records(pieces: DataFrame) -> DataFrame:
+    """One row of ``(record_number, record, cells)`` per record of each ``body``.
+
+    Other columns are kept. Empty lines are not records. A file's header has number 0; bodies that
+    are only part of a file say in ``first_record`` where their numbers start.
+    """
+    first_record = F.col("first_record") if "first_record" in pieces.columns else F.lit(0)
+    carried = [name for name in pieces.columns if name not in ("body", "first_record")]
+    records = F.array_remove(F.regexp_extract_all("body", F.lit(_RECORD), 1), "")
+    written = F.regexp_extract_all(F.concat(F.lit(","), "record"), F.lit(_CELL_AFTER_COMMA), 1)
+    return pieces.select(*carried, F.posexplode(records).alias("position", "record")).select(
+        *carried,
+        (first_record + F.col("position")).cast("bigint").alias("record_number"),
+        "record",
+        computed_once(F.transform(written, _cell_value)).alias("cells"),
+    )
+
+
+def check_records(records: DataFrame, schema: StructType) -> DataFrame:
+    """Drop the headers and replace ``cells`` with a typed ``row`` and a ``reason`` for rejection.
+
+    Cells map to fields by position. ``reason`` is null for a valid record, ``wrong_cell_count``
+    for one with too few or too many cells, and ``bad_value`` if a cell does not fit its type or a
+    field that may not be null is empty.
+    """
+    values, faults = [], []
+    for position, field in enumerate(schema):
+        cell = F.get("cells", position)
+        value = _typed(cell, field.dataType)
+        values.append(value.alias(field.name))
+        faults.append(value.isNull() & cell.isNotNull() if field.nullable else value.isNull())
+    is_misshapen = F.size("cells") != len(schema)
+    reason = F.when(is_misshapen, WRONG_CELL_COUNT).when(any_of(faults), BAD_VALUE)
+    checked = records.where(F.col("record_number") > 0)
+    return checked.withColumns({"row": F.struct(*values), "reason": reason}).drop("cells")
+
+
+def infer_schema(records: DataFrame) -> StructType:
+    """Names from the most common header, each with the narrowest type that all its cells fit."""
+    headers = records.where(F.col("record_number") == 0).groupBy("cells").count()
+    header = headers.orderBy(F.desc("count"), "cells").first()
+    if header is None:
+        raise ValueError("cannot infer a schema: no file has a header")
+    names = [name or f"column_{position}" for position, name in enumerate(header["cells"])]
+    names[0] = names[0].removeprefix("\N{BYTE ORDER MARK}")
+    complete = records.where((F.col("record_number") > 0) & (F.size("cells") == len(names)))
+    fits = complete.agg(*[_types_that_fit(F.get("cells", i)) for i in range(len(names))]).first()
+    kinds = [
+        next((kind for kind, fit in zip(_INFERRED_TYPES, column) if fit), StringType())
+        for column in fits
+    ]
+    return StructType([StructField(name, kind) for name, kind in zip(names, kinds)])
+
+
+def count_by_outcome(checked: DataFrame, keys: list[str]) -> DataFrame:
+    """Per group, the number of ``valid`` records and of those rejected for each reason."""
+    reasons = (WRONG_CELL_COUNT, BAD_VALUE)
+    return checked.groupBy(*keys).agg(
+        F.count_if(F.col("reason").isNull()).alias("valid"),
+        *[F.count_if(F.col("reason") == reason).alias(reason) for reason in reasons],
+    )
+
+
+def _cell_value(written: Column) -> Column:
+    content = F.regexp_replace(written, rf'\A"({_QUOTED_CONTENT})"?', "$1")
+    unquoted = F.replace(content, F.lit('""'), F.lit('"'))
+    is_filled = ~written.isin("", '"', '""')
+    return F.when(is_filled, F.when(written.startswith('"'), unquoted).otherwise(written))
+
+
+def _typed(cell: Column, kind: DataType) -> Column:
+    return (strict_integer(cell) if isinstance(kind, IntegralType) else cell).try_cast(kind)
+
+
+def _types_that_fit(cell: Column) -> Column:
+    """Per candidate type, whether every filled cell fits it; null if no cell is filled."""
+    fits = [F.when(cell.isNotNull(), _typed(cell, kind).isNotNull()) for kind in _INFERRED_TYPES]
+    return F.array(*map(F.bool_and, fits))

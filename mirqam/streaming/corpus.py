@@ -1,0 +1,70 @@
+"""Jobs that store arriving messages."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
+
+from mirqam.columns import CLEANED_TEXT, HUMAN_TEXT, METHOD, RECORD_ID
+from mirqam.operators.cleaning import Cleaner
+from mirqam.operators.stylometry import with_style_features
+from mirqam.operators.versions import (
+    VERSION_COLUMNS,
+    as_first_versions,
+    distinct_messages,
+    latest_versions,
+)
+from mirqam.sources.catalog import MESSAGE_SCHEMA
+from mirqam.sources.incremental import IncrementalTable
+from mirqam.sources.tables import Source, load
+from mirqam.streaming.folder import WatchedFolder
+
+
+def ingest_files(
+    spark: SparkSession,
+    folder: WatchedFolder,
+    output_path: str | None,
+    schema: StructType | str = MESSAGE_SCHEMA,
+) -> StreamingQuery:
+    """Copy every arriving row, unchanged, into a table."""
+    return folder.append(folder.read(spark, schema), output_path)
+
+
+def clean_and_measure(
+    spark: SparkSession,
+    folder: WatchedFolder,
+    output_path: str | None,
+    cleaner: Cleaner = Cleaner(),
+) -> StreamingQuery:
+    """Append the cleaned text and style measures of each message, once however often it is sent."""
+    messages = distinct_messages(folder.read(spark, MESSAGE_SCHEMA), [RECORD_ID, HUMAN_TEXT])
+    features = with_style_features(cleaner.with_cleaned_text(messages, HUMAN_TEXT), HUMAN_TEXT)
+    return folder.append(features.drop(HUMAN_TEXT), output_path)
+
+
+def corpus_table(spark: SparkSession, path: str) -> IncrementalTable:
+    """The table that ``upsert_corpus`` keeps: the newest version of each record, cleaned."""
+    return IncrementalTable(spark, path, [RECORD_ID], latest_versions)
+
+
+def upsert_corpus(
+    spark: SparkSession,
+    folder: WatchedFolder,
+    corpus: Source,
+    table_path: str,
+    cleaner: Cleaner = Cleaner(),
+) -> StreamingQuery:
+    """Keep a cleaned copy of ``corpus`` current as new and corrected records arrive.
+
+    Every stored row carries its version, so an older one that arrives late changes nothing.
+    """
+
+    def cleaned(versions: DataFrame) -> DataFrame:
+        columns = [RECORD_ID, *VERSION_COLUMNS, "journal_id", METHOD, CLEANED_TEXT]
+        return cleaner.with_cleaned_text(versions, HUMAN_TEXT).select(*columns)
+
+    table = corpus_table(spark, table_path)
+    table.create(cleaned(as_first_versions(load(spark, corpus))))
+    return folder.for_each_batch(
+        folder.read(spark, MESSAGE_SCHEMA).drop("generated_abstract", "received_at"),
+        lambda version, batch: table.append(version, latest_versions(cleaned(batch))),
+    )
