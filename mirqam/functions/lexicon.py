@@ -13,12 +13,13 @@ DAMMATAN = "\N{ARABIC DAMMATAN}"
 KASRATAN = "\N{ARABIC KASRATAN}"
 
 # Affixes by which the style measures recognize nouns and verbs, and the letters that they count
-# as the vowel of a syllable.
+# as the vowel of a syllable: listed with the commonest first, and as a character class.
 NOUN_PREFIXES = ("ال", "بال", "كال", "فال", "لل")
 NOUN_SUFFIXES = ("ة", "ات", "ين", "ون", FATHATAN, DAMMATAN, KASRATAN)
 VERB_PREFIXES = ("سي", "ست", "سن", "سأ", "يت", "يست")
 VERB_SUFFIXES = ("وا", "تم", "نا", "ت")
-VOWEL_LETTERS = "آؤإئاوىي"
+VOWEL_LETTERS = "اويىآإئؤ"
+VOWEL_RANGES = r"\x{0622}\x{0624}-\x{0627}\x{0648}-\x{064A}"
 
 # Affixes that the light stemmer removes.
 LIGHT_PREFIXES = ("وال", "بال", "كال", "فال", "لل", "ال", "و", "ي", "ت")

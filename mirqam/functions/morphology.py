@@ -21,6 +21,9 @@ from pyspark.sql import functions as F
 
 from mirqam.functions.lexicon import ARABIC_LETTERS
 
+# The feminine ending marks a noun and is never part of a stem.
+_STEM_LETTER = f"[{ARABIC_LETTERS}&&[^ة]]"
+
 
 def _one_of(*forms: str) -> str:
     return f"(?:{'|'.join(forms)})"
@@ -38,7 +41,7 @@ class _Frame(NamedTuple):
     min_stem: int
 
     def pattern(self) -> str:
-        return f"{self.before}([{ARABIC_LETTERS}]{{{self.min_stem},}}?){self.after}"
+        return f"{self.before}({_STEM_LETTER}{{{self.min_stem},}}?){self.after}"
 
 
 _CONJUNCTION = _optional("و", "ف")

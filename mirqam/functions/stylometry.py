@@ -31,8 +31,6 @@ STORED_TYPES = {
 STYLE_MEASURES = tuple(STORED_TYPES)
 
 _NOUNS_PER_PROPER_NOUN = 10
-_WORD_CHARACTER = f"[{lexicon.WORD_CHARACTERS}]"
-_INNER_FATHATAN = f"{_WORD_CHARACTER}{lexicon.FATHATAN}(?={_WORD_CHARACTER})"
 
 
 def is_noun(word: Column) -> Column:
@@ -80,19 +78,32 @@ def _measures(text: Column, tally: Column, names: Sequence[str]) -> Column:
     noun_flags, verb_flags = tally["noun_flags"], tally["verb_flags"]
     words, nouns, verbs = F.size(noun_flags), _count_true(noun_flags), _count_true(verb_flags)
     lexical = _count_true(F.zip_with(noun_flags, verb_flags, lambda noun, verb: noun | verb))
-    syllables = _count_characters(text, lexicon.VOWEL_LETTERS) + tally["vowelless"]
+    syllables = _count_characters(text, lexicon.VOWEL_RANGES) + tally["vowelless"]
     letters = _count_characters(text, lexicon.ARABIC_LETTERS)
     values = {
         LETTER_RATIO: ratio_or_zero(letters, F.length(text)),
         SYLLABLES_PER_WORD: ratio_or_zero(syllables, words),
         PROPER_NOUNS: F.floor(nouns / _NOUNS_PER_PROPER_NOUN),
-        ACCUSATIVES: F.regexp_count(text, F.lit(_INNER_FATHATAN)),
+        ACCUSATIVES: _count_inner_fathatans(text),
         LEXICAL_DENSITY: ratio_or_zero(lexical, words),
         FORMALITY: F.when(words > 0, (nouns - verbs) / words * 100 + 50).otherwise(0),
     }
     return F.struct(*[values[name].cast("double").alias(name) for name in names])
 
 
+def _count_inner_fathatans(text: Column) -> Column:
+    """Cuts the text at the marks and looks only at the two characters beside each cut."""
+
+    def beside_cuts(pieces: Column) -> Column:
+        def neighbours(piece: Column, at: Column) -> Column:
+            return F.concat(F.substring(piece, -1, 1), F.substring(F.get(pieces, at + 1), 1, 1))
+
+        return F.transform(pieces, neighbours)
+
+    pairs = bind(F.split(text, lexicon.FATHATAN), beside_cuts)
+    return F.size(F.filter(pairs, lambda pair: pair.rlike(f"[{lexicon.WORD_CHARACTERS}]{{2}}")))
+
+
 def _count_true(flags: Column) -> Column:
     return F.size(F.array_remove(flags, False))
 

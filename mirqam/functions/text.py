@@ -5,12 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from mirqam.functions.lexicon import DIACRITICS, WHITE_SPACE, WORD_CHARACTERS
+from mirqam.functions.lexicon import ARABIC_LETTERS, DIACRITICS, WHITE_SPACE, WORD_CHARACTERS
 
-# Taking the usual separating space into the match saves one failed match attempt per word.
-_RAW_WORD = f" ?([^{WHITE_SPACE}]+)"
-_TOKEN = f" ?([{WORD_CHARACTERS}]+|[^{WORD_CHARACTERS}{WHITE_SPACE}]+)"
-_WITHOUT_PADDING = f"(?s)[^{WHITE_SPACE}](?:.*[^{WHITE_SPACE}])?"
+_VISIBLE = f"[^{WHITE_SPACE}]"
+_WORD = f"[{WORD_CHARACTERS}]"
+_PUNCTUATION = f"[^{WORD_CHARACTERS}{WHITE_SPACE}]"
+
+# The leading space and the first alternative only make these faster: they save a failed attempt
+# per word, and a range of letters is cheaper to test than a Unicode category.
+_RAW_WORD = f" ?([{ARABIC_LETTERS}]+{_VISIBLE}*|{_VISIBLE}+)"
+_TOKEN = f" ?([{ARABIC_LETTERS}]+{_WORD}*|{_WORD}+|{_PUNCTUATION}+)"
+_WITHOUT_PADDING = f"(?s){_VISIBLE}(?:.*{_VISIBLE})?"
 _INTEGER = r"\A[+-]?[0-9]+\z"
 
 
@@ -21,7 +26,7 @@ def or_empty(text: Column | str) -> Column:
 
 def strip_diacritics(text: Column | str) -> Column:
     """The text without short vowels, nunation, shadda and sukun; null gives ``''``."""
-    return F.regexp_replace(or_empty(text), f"[{DIACRITICS}]", "")
+    return F.array_join(F.split(or_empty(text), f"[{DIACRITICS}]"), "")
 
 
 def trim_white_space(text: Column | str) -> Column:
@@ -41,7 +46,7 @@ def raw_words(text: Column | str) -> Column:
 
 def has_raw_word(text: Column | str) -> Column:
     """Whether ``raw_words`` would find anything. Stops at the first word."""
-    return or_empty(text).rlike(f"[^{WHITE_SPACE}]")
+    return or_empty(text).rlike(_VISIBLE)
 
 
 def tokenize(text: Column | str) -> Column:
@@ -59,7 +64,7 @@ def has_token(text: Column | str) -> Column:
 
 def is_word_token(token: Column) -> Column:
     """Whether a token is made of word characters rather than punctuation."""
-    return token.rlike(f"^[{WORD_CHARACTERS}]")
+    return token.rlike(f"^{_WORD}")
 
 
 def drop_stop_words(tokens: Column, stop_words: Sequence[str]) -> Column:

@@ -6,17 +6,23 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.ml import Estimator, Model, PipelineModel
-from pyspark.ml.classification import OneVsRestModel
+from pyspark.ml import Estimator, Model, classification
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mirqam.columns import FEATURES
-from mirqam.models.stages import LabelDecoder, TextVectorizer
-from mirqam.operators.labels import MAX_LABELS, fit_labels, label_number
+from mirqam.functions.expressions import bind, computed_once
+from mirqam.functions.vectors import stored_values
+from mirqam.models.vectorizer import TextVectorizer
+from mirqam.operators.labels import MAX_LABELS, fit_labels, label_name, label_number
 from mirqam.operators.metrics import confusion_cells, overall_metrics
 from mirqam.operators.tfidf import as_vectors
+from mirqam.sources import filesystem
+from mirqam.sources.parallelism import gather
+
+_SETTINGS = "classifier.json"
+_VECTORIZER = "vectorizer"
 
 
 class Scores(NamedTuple):
@@ -44,41 +50,52 @@ class TextClassifier:
         train: DataFrame,
         target: str,
         vectorizer: TextVectorizer | None = None,
+        labels: Sequence[str] | None = None,
     ) -> TextClassifier:
         """Fit on features given as vectors or number arrays.
 
-        Classes are numbered by their frequency in ``train``. Null targets form one more class,
-        to which values not seen in training belong as well.
+        Unless ``labels`` lists them, classes are numbered by their frequency in ``train``. Null
+        targets form one more class, to which values not seen in training belong as well.
         """
-        labels = fit_labels(train, target)
+        labels = labels or fit_labels(train, target)
         if labels is None:
             raise ValueError(f"{target} has more than {MAX_LABELS} values; is it the right column?")
-        classes = len(labels) + (not train.where(F.col(target).isNull()).isEmpty())
-        if not classes:
+        if not labels and train.isEmpty():
             raise ValueError("there are no rows to train on")
-        label = class_label(label_number(F.col(target), labels), max(2, classes))
-        model = estimator.fit(as_vectors(train, FEATURES).select(FEATURES, label))
-        return cls(model, labels, vectorizer)
+        label = label_number(F.col(target), labels).alias("label")
+        examples = as_vectors(train, FEATURES).select(FEATURES, label)
+        if isinstance(estimator, classification.RandomForestClassifier):
+            # Trees would spend a pass on counting the classes, and refuse to work with only one.
+            classes = {"type": "nominal", "num_vals": max(2, len(labels) + 1)}
+            examples = examples.withMetadata("label", {"ml_attr": classes})
+        else:
+            examples = gather(examples)
+        return cls(estimator.fit(examples), labels, vectorizer)
 
     @classmethod
-    def load(cls, path: str) -> TextClassifier:
+    def load(cls, spark: SparkSession, path: str) -> TextClassifier:
         """Restore a saved classifier. Needs none of its training data."""
-        *vectorizer, model, decoder = PipelineModel.load(path).stages
-        return cls(model, decoder.getOrDefault(decoder.labels), *vectorizer)
+        saved = filesystem.read_json(spark, f"{path}/{_SETTINGS}")
+        model = getattr(classification, saved["model"]).load(path)
+        if not saved["has_vectorizer"]:
+            return cls(model, saved["labels"])
+        return cls(model, saved["labels"], TextVectorizer.load(spark, f"{path}/{_VECTORIZER}"))
 
-    def save(self, path: str) -> None:
-        """Save everything as one ``PipelineModel``, replacing an earlier one."""
-        stages = [self.vectorizer, self.model, LabelDecoder.of(self.labels)]
-        PipelineModel([stage for stage in stages if stage]).write().overwrite().save(path)
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Save everything in one folder, replacing an earlier model.
 
-    def score_vectors(self, rows: DataFrame) -> DataFrame:
-        """Add the class number, ``prediction``, and its name, ``predicted_label``."""
-        rows = as_vectors(rows, FEATURES)
-        if isinstance(self.model, OneVsRestModel):
-            predicted = _predict_by_largest_margin(self.model, rows)
-        else:
-            predicted = self.model.transform(rows)
-        return LabelDecoder.of(self.labels).transform(predicted)
+        MLlib can load the folder as a plain model of vectors. The settings are written last, so a
+        half-saved classifier does not load.
+        """
+        self.model.write().overwrite().save(path)
+        if self.vectorizer:
+            self.vectorizer.save(spark, f"{path}/{_VECTORIZER}")
+        settings = {
+            "model": type(self.model).__name__,
+            "labels": self.labels,
+            "has_vectorizer": self.vectorizer is not None,
+        }
+        filesystem.write_json(spark, f"{path}/{_SETTINGS}", settings)
 
     def text_vectorizer(self) -> TextVectorizer:
         """The vectorizer, for callers that cannot do without one."""
@@ -86,6 +103,22 @@ class TextClassifier:
             raise ValueError("this model was saved without a vectorizer and can score only vectors")
         return self.vectorizer
 
+    def score_vectors(self, rows: DataFrame) -> DataFrame:
+        """Add the class number, ``prediction``, and its name, ``predicted_label``.
+
+        Both are null for a vector without entries. The name is also null for the class of null and
+        unseen targets.
+        """
+        rows = as_vectors(rows, FEATURES)
+        if isinstance(self.model, classification.OneVsRestModel):
+            scored = _predict_by_largest_margin(self.model, rows)
+        else:
+            scored = self.model.transform(rows)
+        if_any_entry = F.when(F.size(stored_values(FEATURES)) > 0, F.col("prediction"))
+        predicted = scored.withColumn("prediction", computed_once(if_any_entry))
+        name = label_name(F.col("prediction"), self.labels)
+        return predicted.withColumn("predicted_label", name).drop("rawPrediction")
+
     def score_texts(self, rows: DataFrame, text: str) -> DataFrame:
         """Score raw texts. One without cleaned words gets a null prediction."""
         return self.score_vectors(self.text_vectorizer().vectorize(rows, text))
@@ -101,11 +134,6 @@ class TextClassifier:
         return Scores(*metrics.select(*Scores._fields).first())
 
 
-def class_label(number: Column, classes: int) -> Column:
-    """A ``label`` column that tells MLlib the number of classes, sparing it a pass over the data."""
-    return number.alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": classes}})
-
-
 def scores_by(scored: DataFrame, part: str) -> dict[str | int, Scores]:
     """The scores of each of the few parts, such as splits or folds, of a scored table."""
     metrics = overall_metrics(confusion_cells(scored, [part]), [part])
@@ -113,12 +141,11 @@ def scores_by(scored: DataFrame, part: str) -> dict[str | int, Scores]:
     return {name: Scores(*scores) for name, *scores in rows}
 
 
-def _predict_by_largest_margin(model: OneVsRestModel, rows: DataFrame) -> DataFrame:
+def _predict_by_largest_margin(model: classification.OneVsRestModel, rows: DataFrame) -> DataFrame:
     """What ``model.transform`` predicts; that method caches its input and so rejects streams."""
     columns = [f"_margin_{number}" for number in range(len(model.models))]
     for column, binary in zip(columns, model.models):
-        rows = binary.transform(rows, {binary.rawPredictionCol: column, binary.predictionCol: ""})
+        rows = binary.transform(rows).withColumnRenamed("rawPrediction", column).drop("prediction")
     margins = F.array(*[vector_to_array(F.col(column))[1] for column in columns])
-    winner = F.array_position("_margins", F.array_max("_margins")) - 1
-    predicted = rows.withColumn("_margins", margins).withColumn("prediction", winner.cast("double"))
-    return predicted.drop("_margins", *columns)
+    winner = bind(margins, lambda each: F.array_position(each, F.array_max(each)) - 1)
+    return rows.withColumn("prediction", winner.cast("double")).drop(*columns)

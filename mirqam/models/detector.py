@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from mirqam.columns import FEATURES, HUMAN, MACHINE, METHOD, RECORD_ID, SPLIT
 from mirqam.functions.sampling import TRAIN, VALIDATION, fold_of
 from mirqam.functions.stylometry import STYLE_MEASURES
-from mirqam.models.classifier import TextClassifier, class_label
+from mirqam.models.classifier import TextClassifier
 from mirqam.models.concurrency import map_concurrently
 from mirqam.models.estimators import ridge_logistic
-from mirqam.models.stages import TextVectorizer
+from mirqam.models.vectorizer import TextVectorizer
 from mirqam.operators.cleaning import Cleaner
 from mirqam.operators.corpus import stack_texts
 from mirqam.operators.splits import Splitter, in_split
@@ -45,7 +45,7 @@ def detector_samples(corpus: DataFrame, cleaner: Cleaner, keep: Sequence[str]) -
 
 def fit_detector(train: DataFrame, cleaner: Cleaner) -> TextClassifier:
     """Fit the IDF weights and the detector on the given samples alone."""
-    vectorizer = TextVectorizer.fitted_on(train, cleaner)
+    vectorizer = TextVectorizer.fit(train, cleaner)
     return _fit_on_vectors(vectorizer.weigh(train), vectorizer)
 
 
@@ -106,7 +106,7 @@ def compare_feature_sets(corpus: DataFrame, cleaner: Cleaner, splitter: Splitter
     kept = [SPLIT, "label", *STYLE_MEASURES]
     samples = materialize(hashed_documents(texts, "text", cleaner, kept), "samples")
     sizes = dict(samples.groupBy(SPLIT).count().collect())
-    weighted = TextVectorizer.fitted_on(in_split(samples, TRAIN), cleaner).weigh(samples)
+    weighted = TextVectorizer.fit(in_split(samples, TRAIN), cleaner).weigh(samples)
 
     def validate(feature_set: str) -> tuple:
         assembler = VectorAssembler(inputCols=FEATURE_SETS[feature_set], outputCol="_chosen")
@@ -129,14 +129,8 @@ def compare_feature_sets(corpus: DataFrame, cleaner: Cleaner, splitter: Splitter
     )
 
 
-def is_machine_outcome() -> Column:
-    """A sample's label as the outcome of a regression: 1 for machine text, 0 for human text."""
-    return class_label((F.col("label") == MACHINE).cast("double"), classes=2)
-
-
 def _fit_on_vectors(train: DataFrame, vectorizer: TextVectorizer | None = None) -> TextClassifier:
-    model = ridge_logistic().fit(train.select(FEATURES, is_machine_outcome()))
-    return TextClassifier(model, (HUMAN, MACHINE), vectorizer)
+    return TextClassifier.fit(ridge_logistic(), train, "label", vectorizer, (HUMAN, MACHINE))
 
 
 def _with_verdict(scored: DataFrame) -> DataFrame:

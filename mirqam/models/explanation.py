@@ -9,14 +9,15 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mirqam.columns import FEATURES
+from mirqam.columns import FEATURES, MACHINE
 from mirqam.functions.stylometry import STYLE_MEASURES
 from mirqam.models.classifier import TextClassifier
-from mirqam.models.detector import detector_samples, is_machine_outcome
+from mirqam.models.detector import detector_samples
 from mirqam.operators.cleaning import Cleaner
 from mirqam.operators.corpus import stack_texts
 from mirqam.operators.stylometry import measure_texts
 from mirqam.operators.tfidf import apply_idf, bucket_terms, fit_idf
+from mirqam.sources.parallelism import gather
 from mirqam.sources.scratch import materialize
 from mirqam.sources.tables import small_table
 
@@ -65,7 +66,8 @@ def _standardized_weights(samples: DataFrame, penalty: float) -> Sequence[float]
     standardizes internally, which keeps vectors sparse, but reports on the original scale; that
     last step is undone here.
     """
-    samples = samples.select(FEATURES, is_machine_outcome())
+    outcome = (F.col("label") == MACHINE).cast("double").alias("label")
+    samples = gather(samples.select(FEATURES, outcome))
     if samples.select("label").distinct().count() < 2:
         return []
     moments = Summarizer.metrics("mean", "std").summary(F.col(FEATURES))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from mirqam.models.classifier import Scores, TextClassifier
 from mirqam.models.concurrency import map_concurrently
-from mirqam.models.stages import TextVectorizer
+from mirqam.models.vectorizer import TextVectorizer
 
 
 class Trial(NamedTuple):

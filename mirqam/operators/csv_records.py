@@ -41,13 +41,14 @@ def split_records(pieces: DataFrame) -> DataFrame:
     Other columns are kept. Empty lines are not records. A file's header has number 0; bodies that
     are only part of a file say in ``first_record`` where their numbers start.
     """
-    first_record = F.col("first_record") if "first_record" in pieces.columns else F.lit(0)
-    carried = [name for name in pieces.columns if name not in ("body", "first_record")]
+    if "first_record" not in pieces.columns:
+        pieces = pieces.withColumn("first_record", F.lit(0).cast("bigint"))
+    carried = pieces.drop("body", "first_record").columns
     records = F.array_remove(F.regexp_extract_all("body", F.lit(_RECORD), 1), "")
     written = F.regexp_extract_all(F.concat(F.lit(","), "record"), F.lit(_CELL_AFTER_COMMA), 1)
-    return pieces.select(*carried, F.posexplode(records).alias("position", "record")).select(
+    return pieces.select("*", F.posexplode(records).alias("position", "record")).select(
         *carried,
-        (first_record + F.col("position")).cast("bigint").alias("record_number"),
+        (F.col("first_record") + F.col("position")).alias("record_number"),
         "record",
         computed_once(F.transform(written, _cell_value)).alias("cells"),
     )

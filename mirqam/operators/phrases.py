@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mirqam.functions.expressions import any_of
-from mirqam.functions.text import ngram_at, ngram_starts
+from mirqam.functions.text import ngram_at, ngram_starts, split_on_spaces
 from mirqam.operators.ranking import by_frequency, top_per_group
 from mirqam.operators.skew import join_skewed
 from mirqam.sources.scratch import materialize
@@ -73,7 +73,7 @@ def frequent_bigrams(texts: DataFrame, support: float, error: float) -> DataFram
         F.expr(f"approx_top_k_accumulate(bigram, {tracked})").alias("sketch"),
         F.count("*").alias("total"),
     )
-    merged = sketches.groupBy(F.lit(0)).agg(
+    merged = sketches.groupBy(F.lit("all").alias("scope")).agg(
         F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
         F.sum("total").alias("total"),
     )
@@ -97,8 +97,9 @@ def top_ngrams(
     those is itself as frequent as a common bigram, no other phrase can displace it. Where that
     does not hold, all phrases of that label and length are counted.
     """
-    texts = texts.where(F.col("label").isin(*labels)).select("label", "words")
-    texts = materialize(texts, "words")
+    joined = texts.select("label", F.concat_ws(" ", "words").alias("text"))
+    stored = materialize(joined.where(F.col("label").isin(*labels)), "cleaned")
+    texts = stored.select("label", split_on_spaces("text").alias("words"))
     bigrams = materialize(count_ngrams(texts, 2, ["label"]), "bigrams")
     top = _rank_phrases(bigrams.withColumn("n", F.lit(2)), k)
     lengths = range(3, longest + 1)

@@ -42,10 +42,9 @@ def running_totals(
     Here the sorted rows are cut into slices of equal size, a large group spanning many. Each slice
     sums its own rows and adds what the slices around it hold of the same group.
     """
-    # Stored once so that sampling the slice borders does not recompute the input, and once more
-    # because the borders are random and both uses below must see the same ones.
-    keyed = materialize(rows, "unsliced").withColumn("_group", F.struct(F.lit(0), *group))
+    keyed = rows.withColumn("_group", F.struct(F.lit(0), *group))
     ranged = keyed.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id())
+    # Stored because the borders come from a random sample, and both uses must see the same ones.
     sliced = materialize(ranged, "sliced").withColumns(
         {f"_{name}": amount for name, amount in amounts.items()}
     )

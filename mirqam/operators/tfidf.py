@@ -71,40 +71,42 @@ def hash_plain_text(rows: DataFrame, text: str, width: int = WIDTH) -> DataFrame
 
 
 def bucket_frequencies(vectors: DataFrame, counts: str = TERM_COUNTS) -> DataFrame:
-    """``(bucket, df)`` for the used buckets, in a form that ``idf_table`` can add up.
+    """``(bucket, count)``: in how many documents each used bucket occurs, for ``idf_table``.
 
     Vectors without entries are not documents.
     """
     occupied = vectors.select(computed_once(buckets(counts)).alias("buckets"))
     documents = occupied.where(F.size("buckets") > 0)
     held = documents.select(F.explode(F.array_append("buckets", _EVERY_DOCUMENT)).alias("bucket"))
-    return held.groupBy("bucket").agg(F.count("*").alias("df"))
-
-
-def frequencies_in(weights: DataFrame) -> DataFrame:
-    """The ``bucket_frequencies`` behind an ``idf_table``, so that more can be added to them."""
-    documents = weights.where(F.col("bucket") == 0).select(F.lit(_EVERY_DOCUMENT), "documents")
-    return weights.select("bucket", "df").union(documents)
+    return held.groupBy("bucket").count()
 
 
 def idf_table(frequencies: DataFrame, width: int = WIDTH) -> DataFrame:
     """``(bucket, documents, df, idf)`` for all ``width`` buckets, used or not."""
-    zeros = frequencies.sparkSession.range(_EVERY_DOCUMENT, width, numPartitions=1).select(
-        F.col("id").cast("int").alias("bucket"), F.lit(0).alias("df")
+    # One row of at most ``width + 1`` entries, whatever the size of the corpus.
+    packed = frequencies.agg(
+        F.coalesce(F.max("count"), F.lit(0)).alias("documents"),
+        F.map_from_entries(F.collect_list(F.struct("bucket", "count"))).alias("used"),
     )
-    totals = frequencies.unionByName(zeros).groupBy("bucket").agg(F.sum("df").alias("df"))
-    # One row of ``width + 1`` entries, whatever the size of the corpus.
-    packed = totals.agg(
-        F.max("df").alias("documents"), F.collect_list(F.struct("bucket", "df")).alias("buckets")
+    zeros = F.map_from_arrays(
+        F.sequence(F.lit(0), F.lit(width - 1)), F.array_repeat(F.lit(0), width)
     )
+    filled = F.map_zip_with("used", zeros, lambda _, df, zero: F.coalesce(df, zero))
     idf = inverse_document_frequency(F.col("documents"), F.col("df"))
     return (
-        packed.select("documents", F.inline("buckets"))
+        packed.select("documents", F.explode(filled).alias("bucket", "df"))
         .where(F.col("bucket") != _EVERY_DOCUMENT)
         .select("bucket", "documents", "df", idf.alias("idf"))
     )
 
 
+def extend_idf_table(weights: DataFrame, frequencies: DataFrame, width: int = WIDTH) -> DataFrame:
+    """An ``idf_table`` with the ``bucket_frequencies`` of further documents added."""
+    documents = weights.where(F.col("bucket") == 0).select(F.lit(_EVERY_DOCUMENT), "documents")
+    together = frequencies.union(weights.select("bucket", "df")).union(documents)
+    return idf_table(sum_counts(together, ["bucket"]), width)
+
+
 def fit_idf(vectors: DataFrame, counts: str = TERM_COUNTS, width: int = WIDTH) -> list[float]:
     """The weight of each of the ``width`` buckets, in order."""
     weights = idf_table(bucket_frequencies(vectors, counts), width).select("bucket", "idf")

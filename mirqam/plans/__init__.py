@@ -1 +1 @@
-"""Batch jobs. Each reads a path or a table, writes its output and returns what it wrote or found."""
+"""Batch jobs. Each reads a path or a table, writes its output and returns its result."""

@@ -43,7 +43,7 @@ def train_detector(
     """
     samples = detector_samples(splitter.assign(load(spark, source)), cleaner, [RECORD_ID, SPLIT])
     detector = fit_detector(in_split(samples, TRAIN), cleaner)
-    detector.save(model_path)
+    detector.save(spark, model_path)
     verdicts = judge_samples(detector, samples).select(
         RECORD_ID, "label", SPLIT, "prediction", "ai_probability"
     )

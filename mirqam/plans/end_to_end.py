@@ -11,11 +11,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mirqam.functions.sampling import SPLITS, TRAIN, VALIDATION
-from mirqam.models.classifier import Scores, TextClassifier
+from mirqam.functions.sampling import SPLITS, TRAIN
+from mirqam.models.classifier import Scores
 from mirqam.models.concurrency import map_concurrently
 from mirqam.models.estimators import ESTIMATORS
-from mirqam.models.stages import TextVectorizer
+from mirqam.models.vectorizer import TextVectorizer
 from mirqam.operators.cleaning import Cleaner
 from mirqam.operators.splits import WHOLE_TABLE, Splitter, split_sizes
 from mirqam.plans.corpus import ORIGIN, ingest_exports, prepare_corpus
@@ -26,6 +26,7 @@ from mirqam.sources import filesystem
 from mirqam.sources.tables import small_table, store
 
 FINISHED_MARKER = "_FINISHED"
+_SCORES = "validation_scores.json"
 
 logger = logging.getLogger(__name__)
 
@@ -64,7 +65,7 @@ def run_all_stages(
     counts = [spark.read.parquet(records).count(), *(sizes[key] for key in (WHOLE_TABLE, *SPLITS))]
 
     def report(kind: str) -> tuple:
-        scores = _train_or_reload(stages, kind, data) if sizes[TRAIN] else Scores(None, None)
+        scores = _validation_scores(stages, kind, data) if sizes[TRAIN] else Scores(None, None)
         return kind, *counts, *scores
 
     return small_table(
@@ -91,23 +92,29 @@ def _prepare_data(stages: _Stages, input_folder: str, cleaner: Cleaner) -> tuple
         "cleaned", records, lambda path: prepare_corpus(spark, records, path, cleaner)
     )
     stages.run(
-        "statistics", cleaned, lambda path: store(report_statistics(spark, cleaned, top_words), path)
+        "statistics",
+        cleaned,
+        lambda path: store(report_statistics(spark, cleaned, top_words), path),
+    )
+    features = stages.run(
+        "features", cleaned, lambda path: add_style_features(spark, cleaned, path)
     )
-    features = stages.run("features", cleaned, lambda path: add_style_features(spark, cleaned, path))
     vectors = stages.run(
         "vectors",
         features,
         lambda path: add_tfidf_features(spark, features, path, vectorizer, cleaner, splitter),
     )
     splits = stages.run("splits", vectors, lambda path: split_table(spark, vectors, path, splitter))
-    return records, TrainingData(splits, TextVectorizer.load(vectorizer))
+    return records, TrainingData(splits, TextVectorizer.load(spark, vectorizer))
 
 
-def _train_or_reload(stages: _Stages, kind: str, data: TrainingData) -> Scores:
-    spark, trials = stages.spark, []
-    path = stages.run(
-        f"models/{kind}", data.path, lambda path: trials.append(train_model(spark, kind, data, path))
-    )
-    if trials:
-        return trials[0].scores
-    return TextClassifier.load(path).evaluate(data.read(spark, VALIDATION), data.target)
+def _validation_scores(stages: _Stages, kind: str, data: TrainingData) -> Scores:
+    """Run the stage of one model. Its scores are kept beside it for runs that skip the stage."""
+    spark = stages.spark
+
+    def train(path: str) -> None:
+        scores = train_model(spark, kind, data, path).scores
+        filesystem.write_json(spark, f"{path}/{_SCORES}", scores._asdict())
+
+    model = stages.run(f"models/{kind}", data.path, train)
+    return Scores(**filesystem.read_json(spark, f"{model}/{_SCORES}"))

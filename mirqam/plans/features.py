@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mirqam.columns import CLEANED_TEXT, HUMAN_TEXT, METHOD, RECORD_ID, SPLIT
 from mirqam.functions.sampling import TRAIN
-from mirqam.models.stages import TextVectorizer
+from mirqam.models.vectorizer import TextVectorizer
 from mirqam.operators.cleaning import Cleaner
 from mirqam.operators.corpus import find_text_column, non_empty, quoted
 from mirqam.operators.splits import Splitter, in_split, split_sizes
@@ -121,7 +121,7 @@ def build_training_set(
 
 
 def _fit_and_save(documents: DataFrame, cleaner: Cleaner, path: str | None) -> TextVectorizer:
-    vectorizer = TextVectorizer.fitted_on(documents, cleaner)
+    vectorizer = TextVectorizer.fit(documents, cleaner)
     if path:
-        vectorizer.write().overwrite().save(path)
+        vectorizer.save(documents.sparkSession, path)
     return vectorizer

@@ -15,7 +15,7 @@ from mirqam.operators import labels
 from mirqam.operators.versions import MESSAGE_ID, distinct_messages
 from mirqam.plans import training
 from mirqam.plans.features import build_training_set
-from mirqam.plans.training import TrainingData
+from mirqam.plans.training import TrainingData, train_model
 from mirqam.queries.inputs import corpus_cleaner, human_word_counts
 from mirqam.sources.catalog import read_table, read_texts
 from mirqam.sources.scratch import scratch_folder
@@ -67,7 +67,7 @@ def score_with_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The method that each of the three saved models predicts for each incoming message."""
     data, folder = training_data(spark, data_dir), scratch_folder(spark, "models")
     paths = {kind: f"{folder}/{kind}" for kind in estimators.ESTIMATORS}
-    map_concurrently(spark, lambda kind: training.train_model(spark, kind, data, paths[kind]), paths)
+    map_concurrently(spark, lambda kind: train_model(spark, kind, data, paths[kind]), paths)
 
     incoming = read_table(spark, data_dir, "incoming_abstracts")
     messages = distinct_messages(incoming, [METHOD, HUMAN_TEXT])
@@ -99,7 +99,7 @@ def training_data(spark: SparkSession, data_dir: str) -> TrainingData:
 
 def _train_and_predict(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     data = training_data(spark, data_dir)
-    trial = training.train_model(spark, kind, data, scratch_folder(spark, kind))
-    scores = [F.lit(score).cast("double").alias(name) for name, score in trial.scores._asdict().items()]
+    trial = train_model(spark, kind, data, scratch_folder(spark, kind))
+    scores = {name: F.lit(score).cast("double") for name, score in trial.scores._asdict().items()}
     scored = trial.classifier.score_labelled(data.read(spark), METHOD)
-    return scored.select(RECORD_ID, METHOD, SPLIT, "label", "prediction", *scores)
+    return scored.select(RECORD_ID, METHOD, SPLIT, "label", "prediction").withColumns(scores)

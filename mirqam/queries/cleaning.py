@@ -50,6 +50,6 @@ def full_affix_stem(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tokens, vocabulary and emptied texts that each cleaning step leaves of the human texts."""
+    """The human texts' tokens, vocabulary and empty texts after each step of cleaning."""
     corpus, cleaner = read_texts(spark, data_dir), corpus_cleaner(spark, data_dir)
     return vocabulary.cleaning_funnel(corpus, HUMAN_TEXT, cleaner)

@@ -13,7 +13,7 @@ from mirqam.sources.catalog import read_table, read_texts, table_pattern
 from mirqam.sources.incremental import IncrementalTable
 from mirqam.sources.parallelism import tasks_for_narrow_scan
 from mirqam.sources.scratch import scratch_folder
-from mirqam.streaming import corpus, monitors, scoring
+from mirqam.streaming import arrivals, monitors, scoring
 from mirqam.streaming.folder import WatchedFolder
 
 _MESSAGES = "incoming_abstracts"
@@ -22,7 +22,7 @@ _MESSAGES = "incoming_abstracts"
 def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table into which every incoming row was copied exactly once."""
     output = scratch_folder(spark, "ingested")
-    corpus.ingest_files(spark, _watch(spark, data_dir, _MESSAGES), output).awaitTermination()
+    arrivals.ingest_files(spark, _watch(spark, data_dir, _MESSAGES), output).awaitTermination()
     return spark.read.parquet(output)
 
 
@@ -30,7 +30,7 @@ def stream_clean_and_measure(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned text and style measures of each distinct incoming message."""
     folder, output = _watch(spark, data_dir, _MESSAGES), scratch_folder(spark, "features")
     cleaner = corpus_cleaner(spark, data_dir)
-    corpus.clean_and_measure(spark, folder, output, cleaner).awaitTermination()
+    arrivals.clean_and_measure(spark, folder, output, cleaner).awaitTermination()
     return spark.read.parquet(output)
 
 
@@ -38,8 +38,8 @@ def stream_upsert_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned corpus after all new and corrected records have arrived."""
     folder, table = _watch_texts(spark, data_dir), scratch_folder(spark, "corpus")
     abstracts, cleaner = read_texts(spark, data_dir), corpus_cleaner(spark, data_dir)
-    corpus.upsert_corpus(spark, folder, abstracts, table, cleaner).awaitTermination()
-    return corpus.corpus_table(spark, table).read().drop("edited_at")
+    arrivals.upsert_corpus(spark, folder, abstracts, table, cleaner).awaitTermination()
+    return arrivals.corpus_table(spark, table).read().drop("edited_at")
 
 
 def stream_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,14 +74,15 @@ def stream_running_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_score_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved forest's prediction for the feature row of every incoming human text."""
-    data, work = training_data(spark, data_dir), scratch_folder(spark, "scoring")
-    train_model(spark, "forest", data, f"{work}/forest")
+    work = scratch_folder(spark, "scoring")
+    forest, feature_rows, output = (f"{work}/{name}" for name in ("forest", "features", "output"))
+    data = training_data(spark, data_dir)
+    train_model(spark, "forest", data, forest)
     incoming = read_texts(spark, data_dir, _MESSAGES).select(MESSAGE_ID, METHOD, HUMAN_TEXT)
-    vectorize_texts(spark, incoming, data.vectorizer, f"{work}/feature-rows")
+    vectorize_texts(spark, incoming, data.vectorizer, feature_rows)
 
-    folder = WatchedFolder(f"{work}/feature-rows", f"{work}/checkpoint", drain=True)
-    output = f"{work}/predictions"
-    scoring.score_feature_rows(spark, folder, f"{work}/forest", data.path, output).awaitTermination()
+    folder = WatchedFolder(feature_rows, f"{work}/checkpoint", drain=True)
+    scoring.score_feature_rows(spark, folder, forest, data.path, output).awaitTermination()
     return spark.read.parquet(output).withColumnRenamed("predicted_label", "predicted_method")
 
 

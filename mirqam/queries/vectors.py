@@ -12,7 +12,7 @@ from mirqam.columns import (
     RECORD_ID,
     TERM_COUNTS,
 )
-from mirqam.models.stages import TextVectorizer
+from mirqam.models.vectorizer import TextVectorizer
 from mirqam.operators import tfidf
 from mirqam.operators.keywords import top_terms
 from mirqam.operators.versions import MESSAGE_ID, distinct_messages
@@ -49,7 +49,7 @@ def tfidf_new_records(spark: SparkSession, data_dir: str) -> DataFrame:
     saved, output = scratch_folder(spark, "vectorizer"), scratch_folder(spark, "vectors")
     fit_vectorizer(spark, read_texts(spark, data_dir), saved, corpus_cleaner(spark, data_dir))
     messages = distinct_messages(read_table(spark, data_dir, "incoming_abstracts"), [HUMAN_TEXT])
-    vectors = vectorize_texts(spark, messages, TextVectorizer.load(saved), output)
+    vectors = vectorize_texts(spark, messages, TextVectorizer.load(spark, saved), output)
     return _weights(vectors, MESSAGE_ID)
 
 

@@ -26,7 +26,7 @@ def read_export_pieces(
     """
     is_small = F.col("_metadata.file_size") <= whole_file_bytes
     file = F.col("_metadata.file_path").alias("file")
-    whole_files = (
+    pieces = (
         spark.read.text(folder, wholetext=True)
         .where(is_small)
         .select(file, F.lit(0).cast("bigint").alias("first_record"), F.col("value").alias("body"))
@@ -42,8 +42,9 @@ def read_export_pieces(
             F.col("value").alias("body"),
         )
     )
+    if not lines.isEmpty():
+        pieces = pieces.unionByName(_join_lines(_locate_records(lines)))
     name = F.url_decode(F.replace(F.substring_index("file", "/", -1), F.lit("+"), F.lit("%2B")))
-    pieces = whole_files.unionByName(_join_lines(_locate_records(lines)))
     return pieces.select(name.alias("file_name"), "first_record", "body")
 
 

@@ -13,7 +13,15 @@ _DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8"}
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read a CSV file or folder, inferring the column types if no schema is given."""
-    return spark.read.csv(path, schema, inferSchema=schema is None, multiLine=True, **_DIALECT)
+    return spark.read.csv(
+        path,
+        schema,
+        inferSchema=schema is None,
+        multiLine=True,
+        # The default for this option is the NUL character, which would vanish from quoted cells.
+        charToEscapeQuoteEscaping='"',
+        **_DIALECT,
+    )
 
 
 def write_csv(rows: DataFrame, path: str) -> DataFrame:

@@ -4,7 +4,9 @@ They go through Hadoop's file system interface with the session's settings, so t
 same stores as ``spark.read``.
 """
 
+import json
 from collections.abc import Iterator
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -34,6 +36,22 @@ def touch(spark: SparkSession, path: str) -> None:
     store.create(location).close()
 
 
+def write_json(spark: SparkSession, path: str, value: object) -> None:
+    """Write a small JSON file, replacing an earlier one."""
+    store, location = locate(spark, path)
+    with closing(store.create(location)) as file:
+        file.write(json.dumps(value, ensure_ascii=False).encode())
+
+
+def read_json(spark: SparkSession, path: str) -> dict:
+    """Read a small JSON file."""
+    store, location = locate(spark, path)
+    if not store.exists(location):
+        raise FileNotFoundError(path)
+    with closing(store.open(location)) as file:
+        return json.loads(file.readAllBytes())
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The total size of the files under ``path``."""
     store, location = locate(spark, path)

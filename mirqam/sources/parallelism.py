@@ -1,9 +1,10 @@
-"""Keeping all cores busy when the input is small or lies in few pieces.
+"""Fitting the number of tasks to the work when a table is small for the cluster.
 
-Spark sizes scan tasks by bytes, but cleaning a megabyte of text costs far more than reading it. A
-table of a few files or row groups would leave most cores idle.
+Spark sizes scan tasks by bytes alone. Large tables are best left that way, and are.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +15,11 @@ _MAX_SPLIT_BYTES = 128 << 20
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Repartition a narrow scan over the cores. A large one is never shuffled."""
+    """Repartition a narrow scan over the cores.
+
+    Cleaning a megabyte of text costs far more than reading it, and a table of a few files or row
+    groups would leave most cores idle.
+    """
     tasks = tasks_for_narrow_scan(scan)
     return scan.repartition(tasks) if tasks else scan
 
@@ -22,7 +27,7 @@ def spread(scan: DataFrame) -> DataFrame:
 def tasks_for_narrow_scan(scan: DataFrame) -> int | None:
     """How many partitions the scan should be spread over, or None if it is fine as it is."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    size = int(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    size = _estimated_bytes(scan)
     tasks = min(cores, size // _MIN_TASK_BYTES)
     if tasks < 2 or size > cores * _MAX_SPLIT_BYTES:
         return None
@@ -31,6 +36,20 @@ def tasks_for_narrow_scan(scan: DataFrame) -> int | None:
     return tasks
 
 
+def gather(scan: DataFrame) -> DataFrame:
+    """Merge a scan's tiny partitions, without a shuffle.
+
+    An optimizer makes hundreds of quick passes, in which tiny tasks cost more to start than to run.
+    """
+    tasks = max(1, math.ceil(_estimated_bytes(scan) / _MIN_SPLIT_BYTES))
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.coalesce(tasks) if tasks < cores else scan
+
+
+def _estimated_bytes(scan: DataFrame) -> int:
+    return int(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def _partitions_with_rows(scan: DataFrame) -> int:
     """Reads no column, so Parquet answers it from the file footers."""
     return scan.select(F.spark_partition_id()).distinct().count()

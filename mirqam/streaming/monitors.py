@@ -17,7 +17,7 @@ from mirqam.operators.corpus import stack_texts
 from mirqam.operators.frequencies import count_cleaned_words, sum_counts
 from mirqam.operators.metrics import confusion_cells, overall_metrics
 from mirqam.operators.stylometry import measure_texts
-from mirqam.operators.tfidf import bucket_frequencies, frequencies_in, hashed_documents, idf_table
+from mirqam.operators.tfidf import bucket_frequencies, extend_idf_table, hashed_documents, idf_table
 from mirqam.operators.versions import distinct_messages, latest_by
 from mirqam.sources.catalog import MESSAGE_SCHEMA, PREDICTION_SCHEMA
 from mirqam.sources.incremental import IncrementalTable
@@ -100,8 +100,7 @@ def track_idf(
 
     def publish(version: int, messages: DataFrame) -> None:
         if table.expects(version):
-            so_far = frequencies_in(table.read())
-            table.replace(version, idf_table(frequencies(messages).unionByName(so_far)))
+            table.replace(version, extend_idf_table(table.read(), frequencies(messages)))
         else:
             discard(messages)
 

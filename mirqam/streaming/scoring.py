@@ -28,7 +28,7 @@ def score_feature_rows(
 
     The files have the schema of the stored test split and may carry a ``message_id`` besides.
     """
-    classifier = TextClassifier.load(model_path)
+    classifier = TextClassifier.load(spark, model_path)
     schema = spark.read.parquet(split_path(splits_path, TEST)).schema
     if MESSAGE_ID not in schema.names:
         schema = schema.add(MESSAGE_ID, "long")
@@ -41,6 +41,6 @@ def detect_generated(
 ) -> StreamingQuery:
     """Append the saved detector's verdict on both raw texts of every arriving message."""
     texts = stack_texts(folder.read(spark, MESSAGE_SCHEMA), [MESSAGE_ID])
-    verdicts = judge_texts(TextClassifier.load(model_path), texts, "text")
+    verdicts = judge_texts(TextClassifier.load(spark, model_path), texts, "text")
     columns = [MESSAGE_ID, "label", "prediction", "ai_probability"]
     return folder.append(verdicts.select(*columns), output_path)

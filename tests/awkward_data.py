@@ -77,7 +77,8 @@ def _messages() -> list[tuple]:
 
 
 def _predictions() -> list[tuple]:
-    mixed = product([0.0, 1.0, 2.0, None, _NAN], [0.0, 1.0, 3.0, None, _NAN], [0.5, 0.9, None, _NAN])
+    missing = [None, _NAN]
+    mixed = product([0.0, 1.0, 2.0, *missing], [0.0, 1.0, 3.0, *missing], [0.5, 0.9, *missing])
     return [
         *[(1, item, *outcome) for item, outcome in enumerate(mixed)],
         *[(1, 0, 0.0, 0.0, 0.7)] * 3,
