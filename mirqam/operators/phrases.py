@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mirqam.functions.expressions import any_of
+from mirqam.functions.expressions import sum_or_zero
 from mirqam.functions.text import ngram_at, ngram_starts, split_on_spaces
 from mirqam.operators.ranking import by_frequency, top_per_group
 from mirqam.operators.skew import join_skewed
@@ -97,31 +97,28 @@ def top_ngrams(
     those is itself as frequent as a common bigram, no other phrase can displace it. Where that
     does not hold, all phrases of that label and length are counted.
     """
-    joined = texts.select("label", F.concat_ws(" ", "words").alias("text"))
-    stored = materialize(joined.where(F.col("label").isin(*labels)), "cleaned")
+    joined = texts.select("label", F.concat_ws(" ", "words").alias("text"), F.size("words"))
+    stored = materialize(joined.toDF("label", "text", "length"), "cleaned")
     texts = stored.select("label", split_on_spaces("text").alias("words"))
-    bigrams = materialize(count_ngrams(texts, 2, ["label"]), "bigrams")
-    top = _rank_phrases(bigrams.withColumn("n", F.lit(2)), k)
-    lengths = range(3, longest + 1)
-    if not lengths:
-        return top
-
-    total = bigrams.agg(F.sum("count")).first()[0] or 0
-    floor = max(1, math.ceil(total / max_common_bigrams))
-    candidates = _phrases_made_of(bigrams.where(F.col("count") >= floor), texts, lengths)
-    counted = candidates.groupBy("label", "n", "ngram").count().where(F.col("count") >= floor)
-    leaders = materialize(_rank_phrases(counted, k), "top-phrases")
-    if floor == 1:
-        return top.unionByName(leaders)
-
-    settled = {(row["label"], row["n"]) for row in leaders.where(F.col("rank") == k).collect()}
-    if settled:
-        is_settled = any_of((F.col("label") == label) & (F.col("n") == n) for label, n in settled)
-        top = top.unionByName(leaders.where(is_settled))
-    for n in lengths:
-        if unsettled := [label for label in labels if (label, n) not in settled]:
-            counts = count_ngrams(texts.where(F.col("label").isin(unsettled)), n, ["label"])
-            top = top.unionByName(_rank_phrases(counts.withColumn("n", F.lit(n)), k))
+    # No more than ``max_common_bigrams`` can reach this count.
+    floor = math.ceil(stored.agg(sum_or_zero("length")).first()[0] / max_common_bigrams)
+
+    is_common = F.col("count") >= floor
+    common = materialize(_count_phrases(texts, 2).where(is_common), "common-bigrams")
+    longer = _phrases_made_of(common, texts, longest).groupBy("label", "n", "ngram").count()
+    leaders = _rank_phrases(common.unionByName(longer.where(is_common)), k)
+    leaders = leaders.where(F.col("label").isin(*labels) & (F.col("n") <= longest))
+    if floor <= 1:
+        return leaders
+
+    leaders = materialize(leaders, "top-phrases")
+    settled = leaders.where(F.col("rank") == k).select("label", "n")
+    top = leaders.join(settled, ["label", "n"], "left_semi")
+    settled_groups = set(map(tuple, settled.collect()))
+    for n in range(2, longest + 1):
+        if unsettled := [label for label in labels if (label, n) not in settled_groups]:
+            counts = _count_phrases(texts.where(F.col("label").isin(unsettled)), n)
+            top = top.unionByName(_rank_phrases(counts, k))
     return top
 
 
@@ -129,13 +126,17 @@ def _starts(texts: DataFrame, n: int) -> DataFrame:
     return texts.withColumn("start", F.explode(ngram_starts(F.col("words"), n)))
 
 
+def _count_phrases(texts: DataFrame, n: int) -> DataFrame:
+    return count_ngrams(texts, n, ["label"]).withColumn("n", F.lit(n))
+
+
 def _rank_phrases(counts: DataFrame, k: int) -> DataFrame:
     ranked = top_per_group(counts, ["label", "n"], by_frequency("ngram"), k)
     return ranked.select("label", "n", "rank", "ngram", "count")
 
 
-def _phrases_made_of(common: DataFrame, texts: DataFrame, lengths: Sequence[int]) -> DataFrame:
-    """``(label, n, ngram)`` for each occurrence of a phrase whose bigrams are all ``common``.
+def _phrases_made_of(common: DataFrame, texts: DataFrame, longest: int) -> DataFrame:
+    """``(label, n, ngram)`` per occurrence of 3 to ``longest`` words with only ``common`` bigrams.
 
     Bigrams are matched by a 64-bit hash, which bounds the broadcast. A collision only admits more
     phrases, each with all of its occurrences.
@@ -146,16 +147,15 @@ def _phrases_made_of(common: DataFrame, texts: DataFrame, lengths: Sequence[int]
     def hash_at(offset: int) -> Column:
         return F.xxhash64("label", ngram_at(words, start + offset, 2))
 
-    shortest, longest = min(lengths), max(lengths)
-    places = _starts(texts, shortest)
-    for offset in range(shortest - 1):
+    places = _starts(texts, 3)
+    for offset in (0, 1):
         places = places.join(hashes, hash_at(offset) == F.col("hash"), "left_semi")
-    places = places.withColumn("reach", F.lit(shortest))
-    for n in range(shortest + 1, longest + 1):
+    places = places.withColumn("reach", F.lit(3))
+    for n in range(4, longest + 1):
         can_grow = (F.col("reach") == n - 1) & (start + n <= F.size(words))
         grown = places.join(hashes, F.when(can_grow, hash_at(n - 2)) == F.col("hash"), "left")
         reach = F.when(F.col("hash").isNotNull(), n).otherwise(F.col("reach"))
         places = grown.withColumn("reach", reach).drop("hash")
-    phrases = places.withColumn("n", F.explode(F.sequence(F.lit(shortest), "reach")))
+    phrases = places.withColumn("n", F.explode(F.sequence(F.lit(3), "reach")))
     ngram = F.concat_ws(" ", F.slice(words, start + 1, F.col("n")))
     return phrases.select("label", "n", ngram.alias("ngram"))
