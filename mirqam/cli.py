@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from mirqam.columns import HUMAN_TEXT, MACHINE_TEXT, METHOD
-from mirqam.functions.sampling import DEFAULT_SEED, DEFAULT_SHARES
+from mirqam.functions.sampling import DEFAULT_SEED, DEFAULT_SHARES, SPLITS
 from mirqam.models.estimators import ESTIMATORS
-from mirqam.models.vectorizer import TextVectorizer
+from mirqam.models.selection import TrainingData
 from mirqam.operators.cleaning import STEMMERS, Cleaner
 from mirqam.operators.splits import Splitter
 from mirqam.plans import corpus, detection, end_to_end, features, statistics, training
@@ -83,7 +83,7 @@ _SPLITTING = {
     "--seed": {"type": int, "default": DEFAULT_SEED},
 }
 _TRAINING = {
-    "splits": {"help": "folder written by the split command"},
+    "splits": {"nargs": "+", "help": "output of split, or a train, validation and test table"},
     **_MODEL,
     "--vectorizer": {"help": "saved vectorizer of the features; lets the model score raw text"},
     "--target": {"default": METHOD, "help": "column to predict (default: %(default)s)"},
@@ -108,9 +108,9 @@ def _splitter(args: Namespace) -> Splitter:
     return Splitter(args.key, args.shares, args.seed)
 
 
-def _training_data(spark: SparkSession, args: Namespace) -> training.TrainingData:
-    vectorizer = TextVectorizer.load(spark, args.vectorizer) if args.vectorizer else None
-    return training.TrainingData(args.splits, vectorizer, args.target)
+def _training_data(spark: SparkSession, args: Namespace) -> TrainingData:
+    splits = args.splits[0] if len(args.splits) == 1 else dict(zip(SPLITS, args.splits))
+    return training.read_training_data(spark, splits, args.vectorizer, args.target)
 
 
 def _folder(args: Namespace) -> WatchedFolder:
@@ -293,14 +293,14 @@ def _stream_metrics(spark, args):
     "stream-score",
     _WATCHING,
     _MODEL,
-    {"splits": {"help": "stored splits, whose schema the arriving files have"}},
+    {"test_split": {"help": "stored test split, whose schema the arriving files have"}},
     {"--keep": {"nargs": "+", "default": [METHOD], "help": "input columns to pass through"}},
     _SINK,
 )
 def _stream_score(spark, args):
     """Score arriving feature rows with a saved model."""
     return scoring.score_feature_rows(
-        spark, _folder(args), args.model, args.splits, args.output, args.keep
+        spark, _folder(args), args.model, args.test_split, args.output, args.keep
     )
 
 

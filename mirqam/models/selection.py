@@ -1,14 +1,22 @@
 """Choosing among candidate classifiers on a validation split."""
 
+import logging
 from collections.abc import Hashable, Mapping
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.ml import Estimator
 from pyspark.sql import DataFrame
 
+from mirqam.columns import METHOD
+from mirqam.functions.sampling import TRAIN, VALIDATION
 from mirqam.models.classifier import Scores, TextClassifier
 from mirqam.models.concurrency import map_concurrently
 from mirqam.models.vectorizer import TextVectorizer
+from mirqam.operators.labels import fit_labels
+from mirqam.operators.splits import in_split
+
+logger = logging.getLogger(__name__)
 
 
 class Trial(NamedTuple):
@@ -19,20 +27,34 @@ class Trial(NamedTuple):
     scores: Scores
 
 
-def run_trials(
-    candidates: Mapping[Hashable, Estimator],
-    train: DataFrame,
-    validation: DataFrame,
-    target: str,
-    vectorizer: TextVectorizer | None = None,
-) -> list[Trial]:
-    """Fit and validate all candidates side by side."""
+@dataclass(frozen=True)
+class TrainingData:
+    """Stored rows with a ``split``, features as vectors or number arrays, and a ``target`` column.
+
+    Given the ``vectorizer`` that made the features, models trained on them can score raw text.
+    """
+
+    rows: DataFrame
+    vectorizer: TextVectorizer | None = None
+    target: str = METHOD
+
+    def split(self, name: str) -> DataFrame:
+        """The rows of one split."""
+        return in_split(self.rows, name)
+
+    def trials(self, candidates: Mapping[Hashable, Estimator]) -> list[Trial]:
+        """Fit the candidates on the train rows, side by side, and score them on validation."""
+        train, validation = self.split(TRAIN), self.split(VALIDATION)
+        labels = fit_labels(train, self.target)
 
-    def run(name: Hashable) -> Trial:
-        classifier = TextClassifier.fit(candidates[name], train, target, vectorizer)
-        return Trial(name, classifier, classifier.evaluate(validation, target))
+        def run(name: Hashable) -> Trial:
+            estimator = candidates[name]
+            classifier = TextClassifier.fit(estimator, train, self.target, self.vectorizer, labels)
+            scores = classifier.evaluate(validation, self.target)
+            logger.info("%s on the validation rows: %s", name, scores)
+            return Trial(name, classifier, scores)
 
-    return map_concurrently(train.sparkSession, run, candidates)
+        return map_concurrently(self.rows.sparkSession, run, candidates)
 
 
 def best_trial(trials: list[Trial]) -> Trial:

@@ -48,12 +48,9 @@ def stack_texts(
     human: str = HUMAN_TEXT,
     machine: str = MACHINE_TEXT,
 ) -> DataFrame:
-    """Two rows of ``(*keep, text, label)`` per record, in one scan. Null texts stay."""
-    texts = [
-        F.struct(F.col(column).alias("text"), F.lit(label).alias("label"))
-        for label, column in ((HUMAN, human), (MACHINE, machine))
-    ]
-    return corpus.select(*keep, F.inline(F.array(*texts)))
+    """Two rows of ``(*keep, label, text)`` per record, in one scan. Null texts stay."""
+    by_label = corpus.select(*keep, F.col(human).alias(HUMAN), F.col(machine).alias(MACHINE))
+    return by_label.unpivot(list(keep), [HUMAN, MACHINE], "label", "text")
 
 
 def label_distribution(texts: DataFrame) -> DataFrame:
@@ -66,8 +63,14 @@ def non_empty(rows: DataFrame, column: str) -> DataFrame:
     return rows.where(F.col(column) != "")
 
 
-def preview(rows: DataFrame, order: str, count: int = 3, width: int = 40) -> DataFrame:
-    """The first rows by ``order``, with strings longer than ``width`` shortened for display."""
+def preview(
+    rows: DataFrame, order: str | None = None, count: int = 3, width: int = 40
+) -> DataFrame:
+    """Some rows, or the first by ``order``, with strings longer than ``width`` shortened."""
+    if order:
+        # Finding the last key first reads one column, and lets Parquet skip most of the others.
+        last = rows.select(order).orderBy(order).limit(count).agg(F.max(order)).scalar()
+        rows = rows.where(F.col(order).isNull() | (F.col(order) <= last)).orderBy(order)
     strings = [name for name, kind in rows.dtypes if kind == "string"]
-    first = rows.orderBy(order).limit(count)
-    return first.withColumns({name: shorten(F.col(quoted(name)), width) for name in strings})
+    shortened = {name: shorten(F.col(quoted(name)), width) for name in strings}
+    return rows.limit(count).withColumns(shortened)

@@ -4,7 +4,7 @@ import logging
 from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -21,6 +21,7 @@ from mirqam.operators.corpus import (
 from mirqam.operators.csv_records import check_records, infer_schema, split_records
 from mirqam.sources.csv_exports import read_export_pieces
 from mirqam.sources.csv_files import write_csv
+from mirqam.sources.scratch import materialize
 from mirqam.sources.tables import Source, load, store
 
 EXPORT_SCHEMA = StructType(
@@ -43,7 +44,7 @@ class CorpusOverview(NamedTuple):
     """A first look at a merged corpus."""
 
     schema: StructType
-    sample: DataFrame
+    sample: list[Row]
     labelled_texts: DataFrame
     label_counts: DataFrame
 
@@ -71,6 +72,7 @@ def ingest_exports(
     records = split_records(read_export_pieces(spark, input_folder))
     checked = check_records(records, schema or infer_schema(records))
     is_valid = F.col("reason").isNull()
+    checked = materialize(checked.withColumn("record", F.when(~is_valid, F.col("record"))), "csv")
     store(checked.where(~is_valid).select(*ORIGIN, "reason", "record"), quarantine_path)
     return checked.where(is_valid).select("row.*", *ORIGIN)
 
@@ -80,10 +82,10 @@ def describe_corpus(
 ) -> CorpusOverview:
     """Log a corpus's schema and three sample rows, and count its texts by who wrote them."""
     corpus = load(spark, source)
-    sample = preview(corpus, order=quoted(corpus.columns[0]))
-    if logger.isEnabledFor(logging.INFO):
-        logger.info("schema: %s", corpus.schema.simpleString())
-        logger.info("sample: %s", sample.collect())
+    sample = preview(corpus).collect()
+    logger.info("schema: %s", corpus.schema.simpleString())
+    for row in sample:
+        logger.info("sample: %s", row.asDict())
     texts = stack_texts(corpus, [METHOD], human, machine).select("text", METHOD, "label")
     return CorpusOverview(corpus.schema, sample, texts, label_distribution(texts))
 

@@ -1,22 +1,26 @@
-"""Jobs that train and assess the detector of machine-written text."""
+"""Jobs that detect machine-written text and tell how it was made."""
 
 import logging
+from collections.abc import Sequence
 from statistics import fmean
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mirqam.columns import RECORD_ID, SPLIT
+from mirqam.columns import GENERATION_METHODS, MACHINE_TEXT, METHOD, RECORD_ID, SPLIT
 from mirqam.functions.sampling import TRAIN
-from mirqam.models.classifier import Scores, scores_by
+from mirqam.models.classifier import Scores, TextClassifier, scores_by
 from mirqam.models.detector import (
     detector_samples,
     fit_detector,
     judge_samples,
     out_of_fold_verdicts,
 )
+from mirqam.models.estimators import ridge_logistic
+from mirqam.models.vectorizer import TextVectorizer
 from mirqam.operators.cleaning import Cleaner
 from mirqam.operators.splits import Splitter, in_split
+from mirqam.operators.tfidf import hashed_documents
 from mirqam.sources.scratch import materialize
 from mirqam.sources.tables import Source, load
 
@@ -47,9 +51,7 @@ def train_detector(
     verdicts = judge_samples(detector, samples).select(
         RECORD_ID, "label", SPLIT, "prediction", "ai_probability"
     )
-    scores = scores_by(verdicts.where(verdicts[SPLIT] != TRAIN), SPLIT)
-    logger.info("detector on the held-out splits: %s", scores)
-    return Assessment(verdicts, scores)
+    return Assessment(verdicts, _held_out_scores(verdicts))
 
 
 def cross_validate_detector(
@@ -62,3 +64,28 @@ def cross_validate_detector(
         scores["mean"] = Scores(*map(fmean, zip(*scores.values())))
     logger.info("detector per fold: %s", scores)
     return Assessment(verdicts, scores)
+
+
+def attribute_methods(
+    spark: SparkSession,
+    source: Source,
+    cleaner: Cleaner = Cleaner(),
+    splitter: Splitter = Splitter(),
+    methods: Sequence[str] = GENERATION_METHODS,
+) -> Assessment:
+    """Predict from each machine text alone which of ``methods`` made it, fitting on train rows."""
+    corpus = splitter.assign(load(spark, source))
+    corpus = corpus.where(corpus[METHOD].isin(*methods))
+    keep = [RECORD_ID, METHOD, SPLIT]
+    samples = materialize(hashed_documents(corpus, MACHINE_TEXT, cleaner, keep), "samples")
+    vectors = TextVectorizer.fit(in_split(samples, TRAIN), cleaner).weigh(samples)
+    classifier = TextClassifier.fit(ridge_logistic(), in_split(vectors, TRAIN), METHOD)
+    scored = classifier.score_labelled(vectors, METHOD)
+    verdicts = scored.select(*keep, scored["predicted_label"].alias("predicted_method"))
+    return Assessment(verdicts, _held_out_scores(scored))
+
+
+def _held_out_scores(scored: DataFrame) -> dict[str | int, Scores]:
+    scores = scores_by(scored.where(scored[SPLIT] != TRAIN), SPLIT)
+    logger.info("scores on the held-out splits: %s", scores)
+    return scores

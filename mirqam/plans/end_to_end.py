@@ -15,13 +15,13 @@ from mirqam.functions.sampling import SPLITS, TRAIN
 from mirqam.models.classifier import Scores
 from mirqam.models.concurrency import map_concurrently
 from mirqam.models.estimators import ESTIMATORS
-from mirqam.models.vectorizer import TextVectorizer
+from mirqam.models.selection import TrainingData
 from mirqam.operators.cleaning import Cleaner
 from mirqam.operators.splits import WHOLE_TABLE, Splitter, split_sizes
 from mirqam.plans.corpus import ORIGIN, ingest_exports, prepare_corpus
 from mirqam.plans.features import add_style_features, add_tfidf_features, split_table
 from mirqam.plans.statistics import report_statistics
-from mirqam.plans.training import TrainingData, train_model
+from mirqam.plans.training import read_training_data, train_model
 from mirqam.sources import filesystem
 from mirqam.sources.tables import small_table, store
 
@@ -36,9 +36,13 @@ class _Stages:
     spark: SparkSession
     folder: str
 
+    def path(self, name: str) -> str:
+        """Where an output lies."""
+        return f"{self.folder}/{name}"
+
     def run(self, name: str, after: str | None, write: Callable[[str], object]) -> str:
         """Call ``write`` with the stage's path unless the stage is done, and return that path."""
-        path = f"{self.folder}/{name}"
+        path = self.path(name)
         finished = self._finished_at(path)
         if finished is not None and (after is None or finished >= self._finished_at(after)):
             logger.info("stage %s is already finished", name)
@@ -60,9 +64,10 @@ def run_all_stages(
     Without train rows no model is fitted, and the scores are null.
     """
     stages = _Stages(spark, output_folder)
-    records, data = _prepare_data(stages, input_folder, cleaner)
-    sizes = dict(split_sizes(data.read(spark)).collect())
-    counts = [spark.read.parquet(records).count(), *(sizes[key] for key in (WHOLE_TABLE, *SPLITS))]
+    data = _prepare_data(stages, input_folder, cleaner)
+    records = spark.read.parquet(stages.path("records")).count()
+    sizes = dict(split_sizes(data.rows).collect())
+    counts = [records, *(sizes[key] for key in (WHOLE_TABLE, *SPLITS))]
 
     def report(kind: str) -> tuple:
         scores = _validation_scores(stages, kind, data) if sizes[TRAIN] else Scores(None, None)
@@ -76,12 +81,10 @@ def run_all_stages(
     )
 
 
-def _prepare_data(stages: _Stages, input_folder: str, cleaner: Cleaner) -> tuple[str, TrainingData]:
-    """Run the stages up to the split. Returns the path of the valid records, and the splits."""
+def _prepare_data(stages: _Stages, input_folder: str, cleaner: Cleaner) -> TrainingData:
+    """Run the stages up to the split."""
     spark = stages.spark
-    quarantine, top_words, vectorizer = (
-        f"{stages.folder}/{name}" for name in ("quarantine", "top_words", "vectorizer")
-    )
+    quarantine, top_words, vectorizer = map(stages.path, ("quarantine", "top_words", "vectorizer"))
     # Record ids may repeat in exports, so rows are split by their place in the files.
     splitter = Splitter(key=ORIGIN)
 
@@ -105,7 +108,7 @@ def _prepare_data(stages: _Stages, input_folder: str, cleaner: Cleaner) -> tuple
         lambda path: add_tfidf_features(spark, features, path, vectorizer, cleaner, splitter),
     )
     splits = stages.run("splits", vectors, lambda path: split_table(spark, vectors, path, splitter))
-    return records, TrainingData(splits, TextVectorizer.load(spark, vectorizer))
+    return read_training_data(spark, splits, vectorizer)
 
 
 def _validation_scores(stages: _Stages, kind: str, data: TrainingData) -> Scores:
@@ -116,5 +119,5 @@ def _validation_scores(stages: _Stages, kind: str, data: TrainingData) -> Scores
         scores = train_model(spark, kind, data, path).scores
         filesystem.write_json(spark, f"{path}/{_SCORES}", scores._asdict())
 
-    model = stages.run(f"models/{kind}", data.path, train)
+    model = stages.run(f"models/{kind}", stages.path("splits"), train)
     return Scores(**filesystem.read_json(spark, f"{model}/{_SCORES}"))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mirqam.columns import CLEANED_TEXT, HUMAN_TEXT, METHOD, RECORD_ID, SPLIT
 from mirqam.functions.sampling import TRAIN
+from mirqam.models.selection import TrainingData
 from mirqam.models.vectorizer import TextVectorizer
 from mirqam.operators.cleaning import Cleaner
 from mirqam.operators.corpus import find_text_column, non_empty, quoted
@@ -102,12 +103,11 @@ def build_training_set(
     spark: SparkSession,
     source: Source,
     output_path: str,
-    vectorizer_path: str | None = None,
     cleaner: Cleaner = Cleaner(),
     splitter: Splitter = Splitter(),
     text: str = HUMAN_TEXT,
     keep: Sequence[str] = (RECORD_ID, METHOD),
-) -> TextVectorizer:
+) -> TrainingData:
     """Go from raw texts straight to split tables of ``keep`` and TF-IDF vectors.
 
     The short way when the cleaned and feature tables are not wanted: no text is written. The
@@ -115,9 +115,8 @@ def build_training_set(
     """
     corpus = splitter.assign(load(spark, source))
     documents = materialize(hashed_documents(corpus, text, cleaner, [*keep, SPLIT]), "term-counts")
-    vectorizer = _fit_and_save(in_split(documents, TRAIN), cleaner, vectorizer_path)
-    store_splits(vectorizer.weigh(documents), output_path)
-    return vectorizer
+    vectorizer = TextVectorizer.fit(in_split(documents, TRAIN), cleaner)
+    return TrainingData(store_splits(vectorizer.weigh(documents), output_path), vectorizer)
 
 
 def _fit_and_save(documents: DataFrame, cleaner: Cleaner, path: str | None) -> TextVectorizer:

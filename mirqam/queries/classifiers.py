@@ -1,27 +1,25 @@
 """Classifiers that predict a record's generation method, by default from its human text."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mirqam.columns import GENERATION_METHODS, HUMAN_TEXT, MACHINE_TEXT, METHOD, RECORD_ID, SPLIT
-from mirqam.functions.sampling import TEST, TRAIN
+from mirqam.columns import HUMAN_TEXT, METHOD, RECORD_ID, SPLIT
+from mirqam.functions.sampling import TRAIN
 from mirqam.models import estimators
 from mirqam.models.classifier import TextClassifier
 from mirqam.models.concurrency import map_concurrently
 from mirqam.models.explanation import bucket_importances
+from mirqam.models.selection import TrainingData
 from mirqam.operators import labels
 from mirqam.operators.versions import MESSAGE_ID, distinct_messages
 from mirqam.plans import training
+from mirqam.plans.detection import attribute_methods
 from mirqam.plans.features import build_training_set
-from mirqam.plans.training import TrainingData, train_model
+from mirqam.plans.training import train_model
 from mirqam.queries.inputs import corpus_cleaner, human_word_counts
 from mirqam.sources.catalog import read_table, read_texts
 from mirqam.sources.scratch import scratch_folder
 
-logger = logging.getLogger(__name__)
-
 
 def index_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The method of each incoming row as a number, by the methods' frequency in the corpus."""
@@ -46,26 +44,26 @@ def train_linear_svm(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def select_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three classifiers' validation scores, and the test scores of the best alone."""
-    data = training_data(spark, data_dir)
+    data = _training_data(spark, data_dir)
     return training.select_best_model(spark, data, scratch_folder(spark, "best-model"))
 
 
 def tune_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validation scores of forests of 20 or 50 trees and depth 5 or 10."""
-    data = training_data(spark, data_dir)
+    data = _training_data(spark, data_dir)
     return training.tune_forest(spark, data, scratch_folder(spark, "best-forest"))
 
 
 def forest_bucket_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each bucket matters to the random forest, and which word stands behind it."""
-    data = training_data(spark, data_dir)
-    forest = TextClassifier.fit(estimators.forest(), data.read(spark, TRAIN), METHOD)
+    data = _training_data(spark, data_dir)
+    forest = TextClassifier.fit(estimators.forest(), data.split(TRAIN), METHOD)
     return bucket_importances(forest, human_word_counts(spark, data_dir, data.vectorizer.cleaner))
 
 
 def score_with_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The method that each of the three saved models predicts for each incoming message."""
-    data, folder = training_data(spark, data_dir), scratch_folder(spark, "models")
+    data, folder = _training_data(spark, data_dir), scratch_folder(spark, "models")
     paths = {kind: f"{folder}/{kind}" for kind in estimators.ESTIMATORS}
     map_concurrently(spark, lambda kind: train_model(spark, kind, data, paths[kind]), paths)
 
@@ -78,28 +76,18 @@ def score_with_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attribute_generation_method(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which of the three methods made each machine text, judged from that text alone."""
-    corpus = read_texts(spark, data_dir).where(F.col(METHOD).isin(*GENERATION_METHODS))
-    path, cleaner = scratch_folder(spark, "splits"), corpus_cleaner(spark, data_dir)
-    vectorizer = build_training_set(spark, corpus, path, cleaner=cleaner, text=MACHINE_TEXT)
-    data = TrainingData(path, vectorizer)
-    (trial,) = data.trials(spark, {"attribution": estimators.ridge_logistic()})
-    on_test = trial.classifier.evaluate(data.read(spark, TEST), METHOD)
-    logger.info("%s on the test rows: %s", trial.name, on_test)
-    scored = trial.classifier.score_vectors(data.read(spark))
-    predicted = F.col("predicted_label").alias("predicted_method")
-    return scored.select(RECORD_ID, METHOD, SPLIT, predicted)
+    corpus, cleaner = read_texts(spark, data_dir), corpus_cleaner(spark, data_dir)
+    return attribute_methods(spark, corpus, cleaner).verdicts
 
 
-def training_data(spark: SparkSession, data_dir: str) -> TrainingData:
-    """Stored splits of the human texts' vectors, with weights fitted on the train rows."""
-    path, cleaner = scratch_folder(spark, "splits"), corpus_cleaner(spark, data_dir)
-    vectorizer = build_training_set(spark, read_texts(spark, data_dir), path, cleaner=cleaner)
-    return TrainingData(path, vectorizer)
+def _training_data(spark: SparkSession, data_dir: str) -> TrainingData:
+    corpus, cleaner = read_texts(spark, data_dir), corpus_cleaner(spark, data_dir)
+    return build_training_set(spark, corpus, scratch_folder(spark, "splits"), cleaner)
 
 
 def _train_and_predict(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
-    data = training_data(spark, data_dir)
+    data = _training_data(spark, data_dir)
     trial = train_model(spark, kind, data, scratch_folder(spark, kind))
     scores = {name: F.lit(score).cast("double") for name, score in trial.scores._asdict().items()}
-    scored = trial.classifier.score_labelled(data.read(spark), METHOD)
+    scored = trial.classifier.score_labelled(data.rows, METHOD)
     return scored.select(RECORD_ID, METHOD, SPLIT, "label", "prediction").withColumns(scores)

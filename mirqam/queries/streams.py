@@ -3,16 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from mirqam.columns import HUMAN_TEXT, METHOD
+from mirqam.functions.sampling import TEST
 from mirqam.operators.versions import MESSAGE_ID
 from mirqam.plans.detection import train_detector
-from mirqam.plans.features import vectorize_texts
+from mirqam.plans.features import build_training_set, vectorize_texts
 from mirqam.plans.training import train_model
-from mirqam.queries.classifiers import training_data
 from mirqam.queries.inputs import corpus_cleaner
 from mirqam.sources.catalog import read_table, read_texts, table_pattern
 from mirqam.sources.incremental import IncrementalTable
 from mirqam.sources.parallelism import tasks_for_narrow_scan
 from mirqam.sources.scratch import scratch_folder
+from mirqam.sources.tables import split_path
 from mirqam.streaming import arrivals, monitors, scoring
 from mirqam.streaming.folder import WatchedFolder
 
@@ -74,15 +75,19 @@ def stream_running_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_score_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved forest's prediction for the feature row of every incoming human text."""
-    work = scratch_folder(spark, "scoring")
-    forest, feature_rows, output = (f"{work}/{name}" for name in ("forest", "features", "output"))
-    data = training_data(spark, data_dir)
+    splits, forest, feature_rows, checkpoint, output = (
+        scratch_folder(spark, name)
+        for name in ("splits", "forest", "feature-rows", "checkpoint", "predictions")
+    )
+    cleaner = corpus_cleaner(spark, data_dir)
+    data = build_training_set(spark, read_texts(spark, data_dir), splits, cleaner)
     train_model(spark, "forest", data, forest)
     incoming = read_texts(spark, data_dir, _MESSAGES).select(MESSAGE_ID, METHOD, HUMAN_TEXT)
     vectorize_texts(spark, incoming, data.vectorizer, feature_rows)
 
-    folder = WatchedFolder(feature_rows, f"{work}/checkpoint", drain=True)
-    scoring.score_feature_rows(spark, folder, forest, data.path, output).awaitTermination()
+    folder = WatchedFolder(feature_rows, checkpoint, drain=True)
+    test_split = split_path(splits, TEST)
+    scoring.score_feature_rows(spark, folder, forest, test_split, output).awaitTermination()
     return spark.read.parquet(output).withColumnRenamed("predicted_label", "predicted_method")
 
 

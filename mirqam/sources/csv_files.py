@@ -8,6 +8,8 @@ large, see ``csv_exports``.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from mirqam.sources.filesystem import replacing_writer
+
 _DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8"}
 
 
@@ -29,9 +31,8 @@ def write_csv(rows: DataFrame, path: str) -> DataFrame:
 
     Every value survives except the empty string, which CSV cannot tell from null.
     """
-    rows.write.csv(
+    replacing_writer(rows, path).csv(
         path,
-        mode="overwrite",
         lineSep="\n",
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,

@@ -9,7 +9,9 @@ from collections.abc import Iterator
 from contextlib import closing
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+_INPUT_FILES_CHECKED = 256
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -18,6 +20,21 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
+def replacing_writer(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces earlier output at ``path``, unless ``rows`` are read from there.
+
+    Spark would delete that input first and fail afterwards.
+    """
+    store, location = locate(rows.sparkSession, path)
+    target = f"{store.makeQualified(location).toUri()}/"
+    # A table's files lie together, so a spread of them is enough to tell, even among millions.
+    files = rows._jdf.inputFiles()
+    positions = range(0, len(files), 1 + len(files) // _INPUT_FILES_CHECKED)
+    if any(f"{files[position]}/".startswith(target) for position in positions):
+        raise ValueError(f"cannot write to {path}: it holds the input of this job")
+    return rows.write.mode("overwrite")
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     store, location = locate(spark, path)

@@ -34,7 +34,7 @@ def holds_files(spark: SparkSession, path: str, extension: str) -> bool:
 
 def store(rows: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table, replacing earlier output, and return the written table."""
-    rows.write.mode("overwrite").parquet(path)
+    filesystem.replacing_writer(rows, path).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -45,7 +45,7 @@ def store_splits(rows: DataFrame, path: str) -> DataFrame:
     be read. Returns the written rows of all splits.
     """
     spark = rows.sparkSession
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer = filesystem.replacing_writer(rows, path).option("partitionOverwriteMode", "static")
     writer.partitionBy(SPLIT).parquet(path)
     for split in SPLITS:
         if not filesystem.exists(spark, split_path(path, split)):

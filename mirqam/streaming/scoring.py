@@ -6,13 +6,11 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from mirqam.columns import METHOD
-from mirqam.functions.sampling import TEST
 from mirqam.models.classifier import TextClassifier
 from mirqam.models.detector import judge_texts
 from mirqam.operators.corpus import stack_texts
 from mirqam.operators.versions import MESSAGE_ID
 from mirqam.sources.catalog import MESSAGE_SCHEMA
-from mirqam.sources.tables import split_path
 from mirqam.streaming.folder import WatchedFolder
 
 
@@ -20,7 +18,7 @@ def score_feature_rows(
     spark: SparkSession,
     folder: WatchedFolder,
     model_path: str,
-    splits_path: str,
+    test_split_path: str,
     output_path: str | None,
     keep: Sequence[str] = (MESSAGE_ID, METHOD),
 ) -> StreamingQuery:
@@ -29,7 +27,7 @@ def score_feature_rows(
     The files have the schema of the stored test split and may carry a ``message_id`` besides.
     """
     classifier = TextClassifier.load(spark, model_path)
-    schema = spark.read.parquet(split_path(splits_path, TEST)).schema
+    schema = spark.read.parquet(test_split_path).schema
     if MESSAGE_ID not in schema.names:
         schema = schema.add(MESSAGE_ID, "long")
     scored = classifier.score_vectors(folder.read(spark, schema))

@@ -10,9 +10,10 @@ from mirqam.models.classifier import Scores, TextClassifier
 from mirqam.models.estimators import ESTIMATORS, logistic
 from mirqam.models.selection import Trial, best_trial
 from mirqam.plans.features import build_training_set, split_table
-from mirqam.plans.training import TrainingData, score_with_models, train_model
+from mirqam.plans.training import read_training_data, score_with_models, train_model
 from mirqam.queries import classifiers
 from mirqam.queries.sql import load_sql
+from mirqam.sources.tables import split_path
 from tests import brute_force
 from tests.support import assert_rows, read_records, run_sql, tuples
 
@@ -68,10 +69,10 @@ def test_a_loaded_model_scores_raw_text_as_the_fresh_one_scored_vectors(
     rows = [(n, text_of(name), name) for n, name in enumerate(methods)] + [(-1, "في", "title")]
     corpus = table(rows, f"record_id long, {HUMAN_TEXT} string, method string")
     splits, saved, output = (str(tmp_path / name) for name in ("splits", "model", "output"))
-    data = TrainingData(splits, build_training_set(spark, corpus, splits))
+    data = build_training_set(spark, corpus, splits)
     fresh = train_model(spark, kind, data, saved).classifier
 
-    by_mllib = fresh.model.transform(data.read(spark)).select(RECORD_ID, "prediction")
+    by_mllib = fresh.model.transform(data.rows).select(RECORD_ID, "prediction")
     expected = [(record, fresh.labels[int(number)]) for record, number in tuples(by_mllib)]
     assert_rows(expected, enumerate(methods))
     scored = score_with_models(spark, corpus, {kind: saved}, output)
@@ -82,7 +83,8 @@ def test_a_model_trains_on_number_arrays_and_replaces_an_earlier_one(spark, tabl
     rows = [(n, "ab"[n % 2], [n % 2, 1 - n % 2]) for n in range(60)]
     splits, saved = str(tmp_path / "splits"), str(tmp_path / "model")
     split_table(spark, table(rows, f"record_id long, kind string, {FEATURES} array<int>"), splits)
-    data = TrainingData(splits, target="kind")
+    tables = {split: split_path(splits, split) for split in ("train", "validation")}
+    data = read_training_data(spark, tables, target="kind")
     train_model(spark, "logistic", data, saved)
     assert train_model(spark, "forest", data, saved).scores == (1, 1)
     assert RandomForestClassificationModel.load(saved).getNumTrees == 20

@@ -8,7 +8,7 @@ from mirqam.plans.corpus import prepare_corpus
 from mirqam.plans.features import add_style_features
 from tests import brute_force
 from tests.awkward_data import STOP_WORDS, TEXTS
-from tests.support import assert_rows, tuples
+from tests.support import assert_rows, tuples, write_parquet
 
 
 @pytest.mark.parametrize("as_table", [False, True])
@@ -66,3 +66,12 @@ def test_a_csv_corpus_is_cleaned_and_measured_with_its_columns_kept(spark, tmp_p
     assert measured.dtypes == result.dtypes + list(STORED_TYPES.items())
     letter_ratios = {row[0]: row[4] for row in tuples(measured)}
     assert letter_ratios == pytest.approx({1: 12 / 17, 2: 0})
+
+
+@pytest.mark.parametrize("output", ["my corpus/part.parquet", "my corpus/", "."])
+def test_a_job_refuses_to_replace_its_own_input(spark, tmp_path, output):
+    file = tmp_path / "my corpus" / "part.parquet"
+    write_parquet(file, [("نص",)], "text string")
+    with pytest.raises(ValueError, match="holds the input"):
+        prepare_corpus(spark, str(file), f"{tmp_path}/{output}")
+    assert prepare_corpus(spark, str(file), str(tmp_path / "my")).count() == 1

@@ -89,7 +89,7 @@ def test_invalid_records_are_quarantined_with_file_and_reason(spark, tmp_path):
 
     valid = ingest_exports(spark, str(exports), quarantine)
     assert_rows(valid, [(1, None, "x\ny", "z", "title", "a.csv", 1)])
-    assert shuffles(valid) == 0
+    assert shuffles(read_export_pieces(spark, str(exports))) == 0
     assert_rows(
         spark.read.parquet(quarantine),
         [
@@ -100,7 +100,7 @@ def test_invalid_records_are_quarantined_with_file_and_reason(spark, tmp_path):
     )
 
     overview = describe_corpus(spark, valid)
-    assert overview.schema == valid.schema and overview.sample.count() == 1
+    assert overview.schema == valid.schema and overview.sample == valid.collect()
     assert_rows(overview.labelled_texts, [("x\ny", "title", "human"), ("z", "title", "ai")])
     assert_rows(overview.label_counts, [("human", 1), ("ai", 1)])
 

@@ -89,7 +89,8 @@ def test_the_commands_lead_from_csv_to_a_scored_stream(spark, exports, tmp_path,
     run("split @vectors @splits --key record_number --shares 6 2 2")
     run("train forest @splits @forest --vectorizer @weights")
     run("score @records forest=@forest @predictions")
-    run(f"stream-score {split_path('@splits', 'test')} @log @forest @splits --output @live --drain")
+    test_split = split_path("@splits", "test")
+    run(f"stream-score {test_split} @log @forest {test_split} --output @live --drain")
 
     for output in ("predictions", "live"):
         scored = spark.read.parquet(str(tmp_path / output))

@@ -15,7 +15,6 @@ from tests.support import physical_plan, shuffles
 # The most shuffles by key that each query may need.
 SHUFFLE_BUDGETS = {
     corpus.stack_human_ai: 0,
-    corpus.preview_rows: 0,
     corpus.split_by_text: 0,
     cleaning.tokenize_arabic: 0,
     cleaning.remove_stopwords: 0,
@@ -48,6 +47,14 @@ def test_one_scan_one_cleaning_few_shuffles_and_no_python(spark, awkward_dir, qu
 def test_only_the_needed_text_is_read(spark, awkward_dir):
     plan = physical_plan(frequencies.word_counts(spark, awkward_dir))
     assert "ReadSchema: struct<original_abstract:string>" in plan
+    assert "ReadSchema: struct<>" in physical_plan(corpus.label_counts(spark, awkward_dir))
+
+
+def test_a_preview_pushes_its_last_id_into_the_scan(spark, awkward_dir):
+    result = corpus.preview_rows(spark, awkward_dir)
+    result.collect()
+    assert "LessThanOrEqual(record_id" in physical_plan(result)
+    assert shuffles(result) == 0
 
 
 def test_top_lists_are_cut_before_they_are_shuffled(spark, awkward_dir):

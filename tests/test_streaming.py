@@ -10,14 +10,14 @@ from mirqam.models.classifier import TextClassifier
 from mirqam.models.detector import judge_texts
 from mirqam.operators.corpus import stack_texts
 from mirqam.plans.detection import train_detector
-from mirqam.plans.features import vectorize_texts
+from mirqam.plans.features import build_training_set, vectorize_texts
 from mirqam.plans.training import train_model
 from mirqam.queries import streams
-from mirqam.queries.classifiers import training_data
 from mirqam.queries.inputs import corpus_cleaner
 from mirqam.queries.sql import load_sql
 from mirqam.sources.catalog import read_table, table_path
 from mirqam.sources.incremental import IncrementalTable
+from mirqam.sources.tables import split_path
 from mirqam.streaming import arrivals, monitors, scoring
 from mirqam.streaming.folder import WatchedFolder
 from tests.support import assert_matches_sql, assert_rows, tuples, write_parquet
@@ -106,15 +106,17 @@ def test_running_metrics(spark, awkward_dir, run_with_crash, output):
 
 @pytest.mark.parametrize("kind", ["forest", "svm"])
 def test_scoring_feature_rows(spark, awkward_dir, run_with_crash, output, tmp_path, kind):
-    model, features = str(tmp_path / "model"), str(tmp_path / "features")
-    data = training_data(spark, awkward_dir)
+    splits, model, features = (str(tmp_path / name) for name in ("splits", "model", "features"))
+    data = build_training_set(spark, table_path(awkward_dir, "abstracts"), splits)
     classifier = train_model(spark, kind, data, model).classifier
     incoming = read_table(spark, awkward_dir, "incoming_abstracts")
     incoming = incoming.select("message_id", METHOD, HUMAN_TEXT)
     vectors = vectorize_texts(spark, incoming, data.vectorizer, features)
-    run_with_crash(
-        lambda folder: scoring.score_feature_rows(spark, folder, model, data.path, output), features
-    )
+
+    def start(folder):
+        return scoring.score_feature_rows(spark, folder, model, split_path(splits, "test"), output)
+
+    run_with_crash(start, features)
     streamed = spark.read.parquet(output)
     assert_rows(streamed, classifier.score_vectors(vectors).select(*streamed.columns))
 
