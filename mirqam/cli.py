@@ -73,6 +73,10 @@ _OUTPUT = {"output": {"help": "where to write"}}
 _MODEL = {"model": {"help": "folder of the saved model"}}
 _NAMED_PATHS = {"paths": {"nargs": "+", "type": _named_path, "metavar": "NAME=PATH"}}
 _TEXT = {"--text": {"help": "text column (default: the first named like an abstract or text)"}}
+_TEXT_PAIR = {
+    "--human": {"default": HUMAN_TEXT, "help": "column of human texts"},
+    "--machine": {"default": MACHINE_TEXT, "help": "column of machine texts"},
+}
 _CLEANING = {
     "--stop-words": {"help": "text file or Parquet table of stop words (default: a built-in list)"},
     "--stemmer": {"choices": STEMMERS, "default": "light"},
@@ -138,12 +142,7 @@ def _ingest(spark, args):
     store(corpus.ingest_exports(spark, args.exports, args.quarantine, schema), args.output)
 
 
-@_command(
-    "describe",
-    _SOURCE,
-    {"--human": {"default": HUMAN_TEXT, "help": "column of human texts"}},
-    {"--machine": {"default": MACHINE_TEXT, "help": "column of machine texts"}},
-)
+@_command("describe", _SOURCE, _TEXT_PAIR)
 def _describe(spark, args):
     """Show a corpus's schema, three rows and the balance of human and machine texts."""
     return corpus.describe_corpus(spark, args.source, args.human, args.machine).label_counts
@@ -228,10 +227,12 @@ def _tune(spark, args):
     return training.tune_forest(spark, _training_data(spark, args), args.model)
 
 
-@_command("train-detector", _SOURCE, _MODEL, _CLEANING, _SPLITTING)
+@_command("train-detector", _SOURCE, _MODEL, _TEXT_PAIR, _CLEANING, _SPLITTING)
 def _train_detector(spark, args):
     """Train and save a detector of machine-written text."""
-    detection.train_detector(spark, args.source, args.model, _cleaner(spark, args), _splitter(args))
+    names = {args.human: HUMAN_TEXT, args.machine: MACHINE_TEXT}
+    records = load(spark, args.source).withColumnsRenamed(names)
+    detection.train_detector(spark, records, args.model, _cleaner(spark, args), _splitter(args))
 
 
 @_command("score", _SOURCE, _NAMED_PATHS, _OUTPUT, _TEXT)

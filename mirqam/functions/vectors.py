@@ -19,6 +19,11 @@ def entries(vector: Column | str) -> Column:
     return F.arrays_zip(buckets(vector).alias("bucket"), stored_values(vector).alias("value"))
 
 
+def total(values: Column) -> Column:
+    """The sum of an array of numbers."""
+    return F.reduce(values, F.lit(0.0), lambda so_far, value: so_far + value)
+
+
 def inverse_document_frequency(documents: Column, frequency: Column) -> Column:
     """The smoothed weight ``ln((documents + 1) / (frequency + 1))``."""
     return F.ln((documents + 1) / (frequency + 1))
@@ -30,7 +35,7 @@ def cosine(left: Column | str, right: Column | str) -> Column:
         _as_map(left), _as_map(right), lambda _, x, y: F.coalesce(x * y, F.lit(0.0))
     )
     lengths = F.sqrt(_squared_length(left) * _squared_length(right))
-    return F.try_divide(_total(F.map_values(products)), lengths)
+    return F.try_divide(total(F.map_values(products)), lengths)
 
 
 def _as_map(vector: Column | str) -> Column:
@@ -38,8 +43,4 @@ def _as_map(vector: Column | str) -> Column:
 
 
 def _squared_length(vector: Column | str) -> Column:
-    return _total(F.transform(stored_values(vector), lambda value: value * value))
-
-
-def _total(values: Column) -> Column:
-    return F.reduce(values, F.lit(0.0), lambda total, value: total + value)
+    return total(F.transform(stored_values(vector), lambda value: value * value))

@@ -13,9 +13,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mirqam.columns import FEATURES, HUMAN, MACHINE, METHOD, RECORD_ID, SPLIT
+from mirqam.columns import FEATURES, HUMAN, MACHINE, METHOD, RECORD_ID, SPLIT, TERM_COUNTS
 from mirqam.functions.sampling import TRAIN, VALIDATION, fold_of
 from mirqam.functions.stylometry import STYLE_MEASURES
+from mirqam.functions.vectors import stored_values, total
 from mirqam.models.classifier import TextClassifier
 from mirqam.models.concurrency import map_concurrently
 from mirqam.models.estimators import ridge_logistic
@@ -129,6 +130,22 @@ def compare_feature_sets(corpus: DataFrame, cleaner: Cleaner, splitter: Splitter
     )
 
 
+def errors_by_length(corpus: DataFrame, cleaner: Cleaner, splitter: Splitter) -> DataFrame:
+    """The detector's errors on held-out texts, in bands of length that each double the last.
+
+    Short texts give it little to go on; this shows from what length a verdict can be trusted.
+    """
+    words = total(stored_values(TERM_COUNTS))
+    samples = detector_samples(splitter.assign(corpus), cleaner, [SPLIT])
+    detector = fit_detector(in_split(samples, TRAIN), cleaner)
+    binary_digits = F.length(F.bin(words.cast("bigint")))
+    banded = samples.withColumn("min_words", F.pow(2, binary_digits - 1).cast("bigint"))
+    verdicts = judge_samples(detector, banded.where(F.col(SPLIT) != TRAIN))
+    return verdicts.groupBy("min_words", (2 * F.col("min_words") - 1).alias("max_words")).agg(
+        F.count("*").alias("samples"), *_error_counts()
+    )
+
+
 def _fit_on_vectors(train: DataFrame, vectorizer: TextVectorizer | None = None) -> TextClassifier:
     return TextClassifier.fit(ridge_logistic(), train, "label", vectorizer, (HUMAN, MACHINE))
 

@@ -14,6 +14,8 @@ from mirqam.columns import RECORD_ID
 MESSAGE_ID = "message_id"
 VERSION_COLUMNS = ("edited_at", MESSAGE_ID)
 
+_SALTS = 1024
+
 
 def version() -> Column:
     """A value that is greater for the newer of two versions of a record."""
@@ -23,8 +25,15 @@ def version() -> Column:
 def distinct_messages(messages: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``message_id`` and ``columns``, once per message however often it was sent.
 
-    On a stream this remembers every id, without a watermark, since a copy may come at any time.
+    On a stream of Parquet files this remembers every id, without a watermark, since a copy may
+    come at any time.
     """
+    if messages.isStreaming:
+        # Unlike a table, a stream is not thinned before the shuffle, so a flood of copies would
+        # land in one task. Their place in the files spreads them out, the same way on every retry.
+        place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
+        salted = messages.select(MESSAGE_ID, *columns, F.pmod(place, _SALTS).alias("_salt"))
+        messages = salted.dropDuplicates([MESSAGE_ID, "_salt"])
     return messages.select(MESSAGE_ID, *columns).dropDuplicates([MESSAGE_ID])
 
 

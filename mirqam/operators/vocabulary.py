@@ -1,15 +1,15 @@
 """Measures of a corpus's vocabulary: its size, its spread and how it differs between texts."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mirqam.columns import HUMAN, MACHINE
 from mirqam.functions.expressions import ratio_or_zero, sum_or_zero
 from mirqam.functions.text import has_raw_word, has_token, raw_words, strip_diacritics, tokenize
-from mirqam.operators.cleaning import Cleaner
-from mirqam.operators.frequencies import count_cleaned_words, count_pieces, sum_counts
+from mirqam.operators.cleaning import STEMMERS, Cleaner
+from mirqam.operators.frequencies import count_cleaned_words, count_pieces, count_units
 from mirqam.operators.ranking import by_frequency, running_totals
 from mirqam.sources.scratch import materialize
 
@@ -43,6 +43,24 @@ def richness(texts: DataFrame, text: str, cleaner: Cleaner, group: Sequence[str]
     return totals.withColumn("ttr", ratio_or_zero("types", "tokens"))
 
 
+def compare_stemmers(texts: DataFrame, text: str, cleaner: Cleaner) -> DataFrame:
+    """How far each stemmer, and ``none``, shrinks the vocabulary that the stop list leaves.
+
+    Returns ``(stemmer, types, hapaxes, forms_per_type)``, a form being a distinct token.
+    """
+    forms = cleaner.without_stop_words(count_units(texts, text, tokenize), F.array("word"), "kept")
+    stems = {"none": F.col("kept")} | {name: stem(F.col("kept")) for name, stem in STEMMERS.items()}
+    return (
+        _count_alternatives(forms, stems, "stemmer")
+        .groupBy("stemmer")
+        .agg(
+            F.count("*").alias("types"),
+            F.count_if(F.col("count") == 1).alias("hapaxes"),
+            F.avg("sources").alias("forms_per_type"),
+        )
+    )
+
+
 def approximate_richness(texts: DataFrame, group: Sequence[str]) -> DataFrame:
     """Per group of ``words`` arrays: exact ``tokens``, ``approx_types`` and ``approx_ttr``.
 
@@ -125,16 +143,12 @@ def cleaning_funnel(texts: DataFrame, text: str, cleaner: Cleaner) -> DataFrame:
         "filtered": (F.col("kept"), F.col("has_words")),
         "stemmed": (cleaner.stems(F.col("kept")), F.col("has_words")),
     }
-    names = F.lit(list(stages))
-    units_by_stage = F.map_from_arrays(names, F.array(*[units for units, _ in stages.values()]))
-    units = pieces.select(F.explode(units_by_stage).alias("stage", "units"), "count").select(
-        "stage", F.explode_outer("units").alias("unit"), "count"
-    )
-    counts = sum_counts(units.where(F.col("unit").isNotNull()), ["stage", "unit"])
+    units = {stage: in_piece for stage, (in_piece, _) in stages.items()}
+    counts = _count_alternatives(pieces, units, "stage")
     empties = (
         cleaner.with_has_words(texts, text)
-        .agg(F.array(*[F.count_if(~has_any) for _, has_any in stages.values()]).alias("empty"))
-        .select(F.explode(F.map_from_arrays(names, "empty")).alias("stage", "empty_texts"))
+        .agg(*[F.count_if(~has_any).alias(stage) for stage, (_, has_any) in stages.items()])
+        .unpivot([], list(stages), "stage", "empty_texts")
     )
     return (
         counts.unionByName(empties, allowMissingColumns=True)
@@ -145,3 +159,16 @@ def cleaning_funnel(texts: DataFrame, text: str, cleaner: Cleaner) -> DataFrame:
             sum_or_zero("empty_texts").alias("empty_texts"),
         )
     )
+
+
+def _count_alternatives(counts: DataFrame, ways: Mapping[str, Column], name: str) -> DataFrame:
+    """Recount a frequency table under several named ways of turning its rows into units.
+
+    Returns ``(name, unit, count, sources)``, the last being how many rows gave the unit.
+    """
+    units_by_way = F.map_from_arrays(F.lit(list(ways)), F.array(*ways.values()))
+    arrays = counts.select(F.explode(units_by_way).alias(name, "units"), "count")
+    units = arrays.select(name, F.explode("units").alias("unit"), "count")
+    return units.groupBy(name, "unit").agg(
+        F.sum("count").alias("count"), F.count("*").alias("sources")
+    )

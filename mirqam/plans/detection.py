@@ -45,12 +45,13 @@ def train_detector(
 
     A record's two texts share a split: one is often a rewrite of the other.
     """
-    samples = detector_samples(splitter.assign(load(spark, source)), cleaner, [RECORD_ID, SPLIT])
+    corpus = splitter.assign(load(spark, source))
+    ids = [RECORD_ID] if RECORD_ID in corpus.columns else []
+    samples = detector_samples(corpus, cleaner, [*ids, SPLIT])
     detector = fit_detector(in_split(samples, TRAIN), cleaner)
     detector.save(spark, model_path)
-    verdicts = judge_samples(detector, samples).select(
-        RECORD_ID, "label", SPLIT, "prediction", "ai_probability"
-    )
+    judged = judge_samples(detector, samples)
+    verdicts = judged.select(*ids, "label", SPLIT, "prediction", "ai_probability")
     return Assessment(verdicts, _held_out_scores(verdicts))
 
 

@@ -53,3 +53,9 @@ def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The human texts' tokens, vocabulary and empty texts after each step of cleaning."""
     corpus, cleaner = read_texts(spark, data_dir), corpus_cleaner(spark, data_dir)
     return vocabulary.cleaning_funnel(corpus, HUMAN_TEXT, cleaner)
+
+
+def compare_stemmers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The human texts' vocabulary without stemming and under each stemmer, to choose among them."""
+    corpus, cleaner = read_texts(spark, data_dir), corpus_cleaner(spark, data_dir)
+    return vocabulary.compare_stemmers(corpus, HUMAN_TEXT, cleaner)

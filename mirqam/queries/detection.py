@@ -37,6 +37,12 @@ def compare_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     return detector.compare_feature_sets(corpus, cleaner, Splitter())
 
 
+def detector_errors_by_length(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the detector's held-out errors depend on a text's number of cleaned words."""
+    corpus, cleaner = read_texts(spark, data_dir), corpus_cleaner(spark, data_dir)
+    return detector.errors_by_length(corpus, cleaner, Splitter())
+
+
 def stylometry_logistic_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which style measures point to machine text, as odds ratios per standard deviation."""
     return style_odds_ratios(read_texts(spark, data_dir))

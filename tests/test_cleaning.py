@@ -4,11 +4,13 @@ from mirqam.columns import CLEANED_TEXT, NORMALIZED_TEXT
 from mirqam.functions.stylometry import STORED_TYPES
 from mirqam.operators.cleaning import MAX_INLINE_STOP_WORDS, Cleaner
 from mirqam.operators.corpus import find_text_column, non_empty
+from mirqam.operators.vocabulary import compare_stemmers
 from mirqam.plans.corpus import prepare_corpus
 from mirqam.plans.features import add_style_features
+from mirqam.queries.cleaning import full_affix_stem
 from tests import brute_force
 from tests.awkward_data import STOP_WORDS, TEXTS
-from tests.support import assert_rows, tuples, write_parquet
+from tests.support import assert_rows, read_records, tuples, write_parquet
 
 
 @pytest.mark.parametrize("as_table", [False, True])
@@ -28,6 +30,22 @@ def test_only_a_bounded_stop_list_is_collected(spark, table):
     assert not isinstance(Cleaner.from_table(table([("x" * 5000,)], "w string")).stop_words, tuple)
 
 
+def test_stemmers_are_compared_on_the_same_tokens(table):
+    texts = table([("الكتاب كتاب في وبكتابهم",), ("كتاب ،",), ("في",), (None,)], "text string")
+    expected = [("none", 4, 3, 1.0), ("light", 3, 2, 4 / 3), ("full", 2, 1, 2.0)]
+    assert_rows(compare_stemmers(texts, "text", Cleaner()), expected)
+
+
+def test_the_full_stemmer_cuts_each_kept_token_down_to_a_part_of_itself(spark, data_dir):
+    stop_words = {row["word"] for row in read_records(data_dir, "stop_words")}
+    cleaned = dict(tuples(full_affix_stem(spark, data_dir).drop("method")))
+    for record in read_records(data_dir, "abstracts"):
+        tokens = [t for t in brute_force.tokens(record["original_abstract"]) if t not in stop_words]
+        for token, stem in zip(tokens, cleaned.pop(record["record_id"]).split(), strict=True):
+            assert stem in token and len(stem) >= min(2, len(token))
+    assert not cleaned
+
+
 def test_unknown_stemmer_is_refused():
     with pytest.raises(ValueError, match="unknown stemmer"):
         Cleaner(stemmer="root")

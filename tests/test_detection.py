@@ -15,6 +15,7 @@ from mirqam.operators.cleaning import Cleaner
 from mirqam.operators.corpus import stack_texts
 from mirqam.plans.detection import cross_validate_detector, train_detector
 from mirqam.queries import detection
+from mirqam.queries.corpus import split_dataset
 from mirqam.queries.inputs import corpus_cleaner
 from mirqam.queries.sql import load_sql
 from mirqam.sources.catalog import SCHEMAS, read_table
@@ -103,6 +104,18 @@ def test_every_feature_set_beats_chance(spark, sample_dir):
         assert row.accuracy >= least
 
 
+def test_length_bands_hold_all_held_out_texts_and_long_texts_are_easier(spark, sample_dir):
+    splits = dict(tuples(split_dataset(spark, sample_dir).drop("method")))
+    sql = f"""WITH {load_sql("with_words")}
+        SELECT record_id, len(words) FROM cleaned WHERE in_corpus AND len(words) > 0"""
+    lengths = [n for record, n in tuples(run_sql(sql, sample_dir)) if splits[record] != "train"]
+    bands = sorted(detection.detector_errors_by_length(spark, sample_dir).collect())
+    assert sum(band.samples for band in bands) == len(lengths)
+    for band in bands:
+        assert band.samples == sum(band.min_words <= n <= band.max_words for n in lengths)
+    assert max(bands, key=lambda band: band.samples).accuracy > bands[0].accuracy
+
+
 def test_experiments_on_an_empty_corpus(spark, empty_dir):
     assert detection.cross_validate_detector(spark, empty_dir).isEmpty()
     assert detection.cross_method_transfer(spark, empty_dir).isEmpty()

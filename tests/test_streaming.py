@@ -15,7 +15,7 @@ from mirqam.plans.training import train_model
 from mirqam.queries import streams
 from mirqam.queries.inputs import corpus_cleaner
 from mirqam.queries.sql import load_sql
-from mirqam.sources.catalog import read_table, table_path
+from mirqam.sources.catalog import MESSAGE_SCHEMA, read_table, table_path
 from mirqam.sources.incremental import IncrementalTable
 from mirqam.sources.tables import split_path
 from mirqam.streaming import arrivals, monitors, scoring
@@ -71,6 +71,17 @@ def test_cleaning_and_measuring(spark, awkward_dir, run_with_crash, output, clea
     assert spark.conf.getAll == settings
 
 
+def test_a_flood_of_copies_is_thinned_before_it_meets_in_one_task(spark, tmp_path, output):
+    copies = [(1, 1, None, "نص", None, None, None, None)] * 20_000
+    write_parquet(tmp_path / "landing" / "flood.parquet", copies, MESSAGE_SCHEMA)
+    folder = WatchedFolder(str(tmp_path / "landing"), str(tmp_path / "checkpoint"), drain=True)
+    query = arrivals.clean_and_measure(spark, folder, output)
+    query.awaitTermination()
+    by_id, by_id_and_salt = (state.numRowsTotal for state in query.lastProgress.stateOperators)
+    assert by_id == spark.read.parquet(output).count() == 1
+    assert 500 < by_id_and_salt < 2000
+
+
 def test_upserting(spark, awkward_dir, run_with_crash, output, cleaner):
     corpus = table_path(awkward_dir, "abstracts")
     run_with_crash(lambda folder: arrivals.upsert_corpus(spark, folder, corpus, output, cleaner))
