@@ -31,6 +31,7 @@ STORED_TYPES = {
 STYLE_MEASURES = tuple(STORED_TYPES)
 
 _NOUNS_PER_PROPER_NOUN = 10
+_BYTES_PER_ARABIC_LETTER = 2
 
 
 def is_noun(word: Column) -> Column:
@@ -68,18 +69,18 @@ def _lacks_vowel(word: Column) -> Column:
 
 def _tally_words(words: Column) -> Column:
     return F.struct(
-        F.transform(words, is_noun).alias("noun_flags"),
-        F.transform(words, is_verb).alias("verb_flags"),
+        F.size(words).alias("words"),
+        F.size(F.filter(words, is_noun)).alias("nouns"),
+        F.filter(words, is_verb).alias("verb_words"),
         F.size(F.filter(words, _lacks_vowel)).alias("vowelless"),
     )
 
 
 def _measures(text: Column, tally: Column, names: Sequence[str]) -> Column:
-    noun_flags, verb_flags = tally["noun_flags"], tally["verb_flags"]
-    words, nouns, verbs = F.size(noun_flags), _count_true(noun_flags), _count_true(verb_flags)
-    lexical = _count_true(F.zip_with(noun_flags, verb_flags, lambda noun, verb: noun | verb))
-    syllables = _count_characters(text, lexicon.VOWEL_RANGES) + tally["vowelless"]
-    letters = _count_characters(text, lexicon.ARABIC_LETTERS)
+    words, nouns, verbs = tally["words"], tally["nouns"], F.size(tally["verb_words"])
+    lexical = nouns + verbs - F.size(F.filter(tally["verb_words"], is_noun))
+    syllables = _count_arabic(text, lexicon.VOWEL_RANGES) + tally["vowelless"]
+    letters = _count_arabic(text, lexicon.ARABIC_LETTERS)
     values = {
         LETTER_RATIO: ratio_or_zero(letters, F.length(text)),
         SYLLABLES_PER_WORD: ratio_or_zero(syllables, words),
@@ -104,10 +105,7 @@ def _count_inner_fathatans(text: Column) -> Column:
     return F.size(F.filter(pairs, lambda pair: pair.rlike(f"[{lexicon.WORD_CHARACTERS}]{{2}}")))
 
 
-def _count_true(flags: Column) -> Column:
-    return F.size(F.array_remove(flags, False))
-
-
-def _count_characters(text: Column, character_class: str) -> Column:
+def _count_arabic(text: Column, character_class: str) -> Column:
     """Counts by deletion: ``regexp_count`` would build one string per character found."""
-    return F.length(text) - F.length(F.regexp_replace(text, f"[{character_class}]+", ""))
+    rest = F.regexp_replace(text, f"[{character_class}]+", "")
+    return (F.octet_length(text) - F.octet_length(rest)) / _BYTES_PER_ARABIC_LETTER

@@ -26,7 +26,7 @@ from mirqam.operators.corpus import stack_texts
 from mirqam.operators.splits import Splitter, in_split
 from mirqam.operators.stylometry import with_style_features
 from mirqam.operators.tfidf import hashed_documents
-from mirqam.sources.scratch import materialize
+from mirqam.sources.scratch import materialize, scratch_scope
 from mirqam.sources.tables import small_table
 
 FEATURE_SETS = {
@@ -101,6 +101,7 @@ def transfer_across_methods(
     )
 
 
+@scratch_scope()
 def compare_feature_sets(corpus: DataFrame, cleaner: Cleaner, splitter: Splitter) -> DataFrame:
     """The detector's validation errors when fitted on style measures, on TF-IDF and on both."""
     texts = with_style_features(stack_texts(splitter.assign(corpus), [SPLIT]), "text")

@@ -18,7 +18,7 @@ from mirqam.operators.corpus import stack_texts
 from mirqam.operators.stylometry import measure_texts
 from mirqam.operators.tfidf import apply_idf, bucket_terms, fit_idf
 from mirqam.sources.parallelism import gather
-from mirqam.sources.scratch import materialize
+from mirqam.sources.scratch import materialize, scratch_scope
 from mirqam.sources.tables import small_table
 
 # These fits are read as numbers, so they run until the loss stops changing.
@@ -26,6 +26,7 @@ _MAX_ITERATIONS = 500
 _TOLERANCE = 1e-12
 
 
+@scratch_scope()
 def style_odds_ratios(corpus: DataFrame, penalty: float = 0.005) -> DataFrame:
     """``(term, odds_ratio)`` for each style measure and the intercept.
 
@@ -39,6 +40,7 @@ def style_odds_ratios(corpus: DataFrame, penalty: float = 0.005) -> DataFrame:
     return small_table(corpus.sparkSession, ratios, "term string, odds_ratio double")
 
 
+@scratch_scope()
 def bucket_odds_ratios(corpus: DataFrame, cleaner: Cleaner, penalty: float = 0.05) -> DataFrame:
     """``(bucket, odds_ratio)`` for every TF-IDF bucket, read as in ``style_odds_ratios``."""
     samples = detector_samples(corpus, cleaner, keep=[])

@@ -108,6 +108,8 @@ def _anti_join_tokens(
     rows: DataFrame, tokens: Column, stop_words: DataFrame, output: str
 ) -> DataFrame:
     """Filter each distinct token list once, so no group is larger than one text."""
+    if rows.isStreaming:
+        raise ValueError(f"a stream needs a list of at most {MAX_INLINE_STOP_WORDS} stop words")
     digest = F.sha2(or_empty(F.to_json(F.col("_tokens"))), 256)
     keyed = rows.withColumn("_tokens", tokens).withColumn("_digest", digest)
     occurrences = (

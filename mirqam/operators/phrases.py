@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from mirqam.functions.expressions import sum_or_zero
 from mirqam.functions.text import ngram_at, ngram_starts, split_on_spaces
+from mirqam.operators.frequencies import sum_counts
 from mirqam.operators.ranking import by_frequency, top_per_group
 from mirqam.operators.skew import join_skewed
 from mirqam.sources.scratch import materialize
@@ -31,25 +32,26 @@ def collocations(texts: DataFrame, min_count: int = 5) -> DataFrame:
     Lift is the bigram's count divided by the count expected if first and second words were
     independent. The expectation is taken over all bigrams, rare ones included.
     """
-    first = F.get("words", F.col("start")).alias("first_word")
-    second = F.get("words", F.col("start") + 1).alias("second_word")
-    pairs = materialize(_starts(texts, 2).groupBy(first, second).count(), "bigrams")
-    sides = F.array(
-        *[
-            F.struct(F.lit(side).alias("side"), F.col(side).alias("word"))
-            for side in ("first_word", "second_word")
-        ]
+    first, second, any_word = F.col("first_word"), F.col("second_word"), F.lit(None).cast("string")
+    pairs = _starts(texts, 2).groupBy(
+        F.get("words", F.col("start")).alias("first_word"),
+        F.get("words", F.col("start") + 1).alias("second_word"),
     )
-    margins = pairs.select(F.inline(sides), "count").groupBy("side", "word").agg(
-        F.sum("count").alias("total")
+    # Rare bigrams, which are most, live on only in the totals of their first and second word.
+    cells = F.array(
+        F.array(first, any_word),
+        F.array(any_word, second),
+        F.when(F.col("count") >= min_count, F.array(first, second)),
     )
-    margins = materialize(margins, "bigram-margins")
-
-    scored = pairs.where(F.col("count") >= min_count)
-    for side, total in (("first_word", "as_first"), ("second_word", "as_second")):
-        margin = margins.where(F.col("side") == side).select("word", "total").toDF(side, total)
-        scored = join_skewed(scored, margin, side, weight=total)
-    all_bigrams = pairs.agg(F.sum("count").cast("double")).scalar()
+    tallies = pairs.count().select(F.explode(F.array_compact(cells)).alias("cell"), "count")
+    tallies = tallies.selectExpr("cell[0] AS first_word", "cell[1] AS second_word", "count")
+    counts = materialize(sum_counts(tallies, ["first_word", "second_word"]), "bigrams")
+
+    as_first = counts.where(second.isNull()).select(first, F.col("count").alias("as_first"))
+    as_second = counts.where(first.isNull()).select(second, F.col("count").alias("as_second"))
+    scored = join_skewed(counts.dropna(), as_first, "first_word", weight="as_first")
+    scored = join_skewed(scored, as_second, "second_word", weight="as_second")
+    all_bigrams = as_first.agg(F.sum("as_first").cast("double")).scalar()
     lift = F.col("count") * all_bigrams / (F.col("as_first").cast("double") * F.col("as_second"))
     return scored.select("first_word", "second_word", "count", lift.alias("lift"))
 
@@ -73,6 +75,7 @@ def frequent_bigrams(texts: DataFrame, support: float, error: float) -> DataFram
         F.expr(f"approx_top_k_accumulate(bigram, {tracked})").alias("sketch"),
         F.count("*").alias("total"),
     )
+    # Grouped by a constant, so that no input gives no row instead of an empty sketch.
     merged = sketches.groupBy(F.lit("all").alias("scope")).agg(
         F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
         F.sum("total").alias("total"),

@@ -1,13 +1,17 @@
 """All stages in order, from raw CSV files to three saved and evaluated models.
 
-Every stage writes one folder under the output folder and then marks it finished. A new run skips
-the stages that are finished and no older than their input, so it resumes where the last one
-stopped and overwrites whatever that left half-written.
+Every stage writes one folder under the output folder and then leaves a marker there that says what
+it was made from. A new run skips the stages whose marker still holds. So it resumes where the last
+one stopped, overwrites whatever that left half-written, and redoes what follows a changed stage.
+Files that are added to the same input folder are not noticed.
 """
 
 import logging
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
+from json import JSONDecodeError
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,6 +27,7 @@ from mirqam.plans.features import add_style_features, add_tfidf_features, split_
 from mirqam.plans.statistics import report_statistics
 from mirqam.plans.training import read_training_data, train_model
 from mirqam.sources import filesystem
+from mirqam.sources.scratch import scratch_scope
 from mirqam.sources.tables import small_table, store
 
 FINISHED_MARKER = "_FINISHED"
@@ -40,20 +45,31 @@ class _Stages:
         """Where an output lies."""
         return f"{self.folder}/{name}"
 
-    def run(self, name: str, after: str | None, write: Callable[[str], object]) -> str:
-        """Call ``write`` with the stage's path unless the stage is done, and return that path."""
+    def run(
+        self, name: str, write: Callable[[str], object], after: str | None, settings: str = ""
+    ) -> str:
+        """Call ``write`` with the stage's path unless the stage is done, and return that path.
+
+        ``after`` is the path of the stage that this one reads; ``settings`` is all else that
+        shapes its output.
+        """
         path = self.path(name)
-        finished = self._finished_at(path)
-        if finished is not None and (after is None or finished >= self._finished_at(after)):
+        made_from = [self._marker(after)["id"] if after else None, settings]
+        if self._marker(path).get("made_from") == made_from:
             logger.info("stage %s is already finished", name)
-        else:
-            logger.info("running stage %s", name)
+            return path
+        logger.info("running stage %s", name)
+        with scratch_scope():
             write(path)
-            filesystem.touch(self.spark, f"{path}/{FINISHED_MARKER}")
+        marker = {"id": uuid.uuid4().hex, "made_from": made_from}
+        filesystem.write_json(self.spark, f"{path}/{FINISHED_MARKER}", marker)
         return path
 
-    def _finished_at(self, path: str) -> int | None:
-        return filesystem.modified_at(self.spark, f"{path}/{FINISHED_MARKER}")
+    def _marker(self, path: str) -> dict:
+        try:
+            return filesystem.read_json(self.spark, f"{path}/{FINISHED_MARKER}")
+        except (FileNotFoundError, JSONDecodeError):
+            return {}
 
 
 def run_all_stages(
@@ -88,26 +104,24 @@ def _prepare_data(stages: _Stages, input_folder: str, cleaner: Cleaner) -> Train
     # Record ids may repeat in exports, so rows are split by their place in the files.
     splitter = Splitter(key=ORIGIN)
 
-    records = stages.run(
-        "records", None, lambda path: store(ingest_exports(spark, input_folder, quarantine), path)
-    )
-    cleaned = stages.run(
-        "cleaned", records, lambda path: prepare_corpus(spark, records, path, cleaner)
-    )
-    stages.run(
-        "statistics",
-        cleaned,
-        lambda path: store(report_statistics(spark, cleaned, top_words), path),
-    )
-    features = stages.run(
-        "features", cleaned, lambda path: add_style_features(spark, cleaned, path)
-    )
-    vectors = stages.run(
-        "vectors",
-        features,
-        lambda path: add_tfidf_features(spark, features, path, vectorizer, cleaner, splitter),
-    )
-    splits = stages.run("splits", vectors, lambda path: split_table(spark, vectors, path, splitter))
+    def ingest(path: str) -> None:
+        store(ingest_exports(spark, input_folder, quarantine), path)
+
+    def summarize(path: str) -> None:
+        store(report_statistics(spark, cleaned, top_words), path)
+
+    def vectorize(path: str) -> None:
+        add_tfidf_features(spark, features, path, vectorizer, cleaner, splitter)
+
+    exports = filesystem.full_uri(spark, input_folder)
+    records = stages.run("records", ingest, after=None, settings=exports)
+    clean = partial(prepare_corpus, spark, records, cleaner=cleaner)
+    cleaned = stages.run("cleaned", clean, after=records, settings=repr(cleaner))
+    stages.run("statistics", summarize, after=cleaned)
+    features = stages.run("features", partial(add_style_features, spark, cleaned), after=cleaned)
+    vectors = stages.run("vectors", vectorize, after=features)
+    split = partial(split_table, spark, vectors, splitter=splitter)
+    splits = stages.run("splits", split, after=vectors)
     return read_training_data(spark, splits, vectorizer)
 
 
@@ -119,5 +133,5 @@ def _validation_scores(stages: _Stages, kind: str, data: TrainingData) -> Scores
         scores = train_model(spark, kind, data, path).scores
         filesystem.write_json(spark, f"{path}/{_SCORES}", scores._asdict())
 
-    model = stages.run(f"models/{kind}", stages.path("splits"), train)
+    model = stages.run(f"models/{kind}", train, after=stages.path("splits"))
     return Scores(**filesystem.read_json(spark, f"{model}/{_SCORES}"))

@@ -15,7 +15,7 @@ from mirqam.operators.corpus import find_text_column, non_empty, quoted
 from mirqam.operators.splits import Splitter, in_split, split_sizes
 from mirqam.operators.stylometry import with_style_features
 from mirqam.operators.tfidf import hash_cleaned_text, hashed_documents
-from mirqam.sources.scratch import materialize
+from mirqam.sources.scratch import materialize, scratch_scope
 from mirqam.sources.tables import Source, load, store, store_splits
 
 logger = logging.getLogger(__name__)
@@ -99,6 +99,7 @@ def split_table(
     return StoredSplits(rows, sizes)
 
 
+@scratch_scope()
 def build_training_set(
     spark: SparkSession,
     source: Source,

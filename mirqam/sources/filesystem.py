@@ -20,13 +20,18 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """One spelling for all the ways to write a path."""
+    store, location = locate(spark, path)
+    return store.makeQualified(location).toUri().toString()
+
+
 def replacing_writer(rows: DataFrame, path: str) -> DataFrameWriter:
     """A writer that replaces earlier output at ``path``, unless ``rows`` are read from there.
 
     Spark would delete that input first and fail afterwards.
     """
-    store, location = locate(rows.sparkSession, path)
-    target = f"{store.makeQualified(location).toUri()}/"
+    target = f"{full_uri(rows.sparkSession, path)}/"
     # A table's files lie together, so a spread of them is enough to tell, even among millions.
     files = rows._jdf.inputFiles()
     positions = range(0, len(files), 1 + len(files) // _INPUT_FILES_CHECKED)
@@ -41,18 +46,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return store.exists(location)
 
 
-def modified_at(spark: SparkSession, path: str) -> int | None:
-    """When a file was last written, in milliseconds since the epoch; None if there is none."""
-    store, location = locate(spark, path)
-    return store.getFileStatus(location).getModificationTime() if store.exists(location) else None
-
-
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file."""
-    store, location = locate(spark, path)
-    store.create(location).close()
-
-
 def write_json(spark: SparkSession, path: str, value: object) -> None:
     """Write a small JSON file, replacing an earlier one."""
     store, location = locate(spark, path)

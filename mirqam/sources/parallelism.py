@@ -29,7 +29,7 @@ def tasks_for_narrow_scan(scan: DataFrame) -> int | None:
     cores = scan.sparkSession.sparkContext.defaultParallelism
     size = _estimated_bytes(scan)
     tasks = min(cores, size // _MIN_TASK_BYTES)
-    if tasks < 2 or size > cores * _MAX_SPLIT_BYTES:
+    if tasks < 2 or size > cores * _MAX_SPLIT_BYTES or len(scan._jdf.inputFiles()) >= tasks:
         return None
     if size > cores * _MIN_SPLIT_BYTES and 2 * _partitions_with_rows(scan) > tasks:
         return None

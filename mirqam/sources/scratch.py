@@ -8,6 +8,9 @@ import atexit
 import logging
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JError
@@ -19,15 +22,17 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 logger = logging.getLogger(__name__)
 
-_own_folders: list[tuple[JavaObject, JavaObject]] = []
+_Folders = list[tuple[JavaObject, JavaObject]]
+_kept_until_exit: _Folders = []
+_current_scope: ContextVar[_Folders] = ContextVar("scratch_scope")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty folder that lasts until ``release_scratch`` or the end of the program."""
+    """A new, empty folder that lasts to the end of its ``scratch_scope``, or of the program."""
     path = f"{_shared_folder(spark).rstrip('/')}/mirqam-{purpose}-{uuid.uuid4().hex}"
     store, location = filesystem.locate(spark, path)
     store.mkdirs(location)
-    _own_folders.append((store, location))
+    _current_scope.get(_kept_until_exit).append((store, location))
     return path
 
 
@@ -42,12 +47,26 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove, on leaving, the scratch folders made inside. DataFrames over them become invalid."""
+    folders: _Folders = []
+    token = _current_scope.set(folders)
+    try:
+        yield
+    finally:
+        _current_scope.reset(token)
+        _remove(folders)
+
+
 @atexit.register
-def release_scratch() -> None:
-    """Remove the scratch folders that this program made. DataFrames over them become invalid."""
+def _remove_remaining() -> None:
+    _remove(_kept_until_exit)
+
+
+def _remove(folders: _Folders) -> None:
     try:
-        while _own_folders:
-            store, location = _own_folders.pop()
+        for store, location in folders:
             store.delete(location, True)
     except (Py4JError, OSError) as error:
         logger.warning("scratch folders were left behind: %s", error)

@@ -22,6 +22,7 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         # Far from UTC, so that a date taken in the session's zone shows up as an error.
         .config("spark.sql.session.timeZone", "Asia/Riyadh")
         .getOrCreate()

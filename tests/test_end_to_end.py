@@ -7,6 +7,7 @@ import pytest
 from mirqam.cli import main
 from mirqam.columns import GENERATION_METHODS
 from mirqam.models.classifier import TextClassifier
+from mirqam.operators.cleaning import Cleaner
 from mirqam.plans import end_to_end
 from mirqam.sources.catalog import table_path, table_pattern
 from mirqam.sources.tables import split_path
@@ -68,12 +69,17 @@ def test_redoing_a_stage_redoes_those_after_it_and_no_rows_give_no_scores(spark,
     result = end_to_end.run_all_stages(spark, str(exports), str(output))
     assert tuples(result.drop("model")) == [(0, 0, 0, 0, 0, None, None)] * 3
 
-    before = modification_times(output)
+    def rewritten_by(cleaner):
+        before = modification_times(output)
+        end_to_end.run_all_stages(spark, str(exports), str(output), cleaner)
+        changed = dict(modification_times(output).items() - before.items())
+        return {path.relative_to(output).parts[0] for path in changed}
+
     (output / "vectors" / end_to_end.FINISHED_MARKER).unlink()
-    end_to_end.run_all_stages(spark, str(exports), str(output))
-    changed = dict(modification_times(output).items() - before.items())
-    stages = {path.relative_to(output).parts[0] for path in changed}
-    assert stages == {"vectors", "vectorizer", "splits"}
+    from_vectors = {"vectors", "vectorizer", "splits"}
+    assert rewritten_by(Cleaner()) == from_vectors
+    from_cleaning = from_vectors | {"cleaned", "statistics", "top_words", "features"}
+    assert rewritten_by(Cleaner(stemmer="full")) == from_cleaning
 
 
 def test_the_commands_lead_from_csv_to_a_scored_stream(spark, exports, tmp_path, capsys):

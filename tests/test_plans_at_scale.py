@@ -87,16 +87,17 @@ def test_task_counts_change_only_for_small_tables(spark):
     assert spread(huge) is huge and gather(huge) is huge
 
 
-def test_scratch_lies_in_the_shared_folder_and_removes_only_itself(
-    spark, setting, tmp_path, monkeypatch
-):
-    monkeypatch.setattr(scratch, "_own_folders", [])
+def test_scratch_lies_in_the_shared_folder_and_removes_only_itself(spark, setting, tmp_path):
     setting("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
     setting(scratch.SHARED_FOLDER_SETTING, str(tmp_path))
     (tmp_path / "of another job").touch()
-    (file,) = scratch.materialize(spark.range(3, numPartitions=1), "numbers").inputFiles()
-    assert Path(file.removeprefix("file://")).is_relative_to(tmp_path)
-    scratch.release_scratch()
+    with scratch.scratch_scope():
+        outer = scratch.materialize(spark.range(3, numPartitions=1), "outer")
+        with scratch.scratch_scope():
+            scratch.materialize(outer, "inner")
+        (file,) = outer.inputFiles()
+        assert Path(file.removeprefix("file://")).is_relative_to(tmp_path)
+        assert outer.count() == 3 and len(list(tmp_path.iterdir())) == 2
     assert [path.name for path in tmp_path.iterdir()] == ["of another job"]
 
 
