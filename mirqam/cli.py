@@ -3,6 +3,7 @@
 import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
+from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -66,6 +67,14 @@ def _named_path(argument: str) -> tuple[str, str]:
     return name, path
 
 
+def _analysis(argument: str) -> Callable[[SparkSession, str], DataFrame]:
+    module, _, function = argument.partition(".")
+    try:
+        return getattr(import_module(f"mirqam.queries.{module}"), function)
+    except (ModuleNotFoundError, AttributeError):
+        raise ArgumentTypeError(f"mirqam.queries has no function {argument!r}") from None
+
+
 _SOURCE = {"source": {"help": "input table, Parquet or headered CSV"}}
 _LINES = {"source": {"help": "text files, or a Parquet table of lines"}}
 _EXPORTS = {"exports": {"help": "folder of headered CSV files"}}
@@ -247,6 +256,18 @@ def _run_all(spark, args):
     return end_to_end.run_all_stages(spark, args.exports, args.output, _cleaner(spark, args))
 
 
+@_command(
+    "query",
+    {"analysis": {"type": _analysis, "help": "module and function, as in frequencies.top_words"}},
+    {"data_dir": {"help": "folder of the standard tables"}},
+    {"--output": {"help": "also write the whole result here, as Parquet"}},
+)
+def _query(spark, args):
+    """Run one of the ready-made analyses."""
+    result = args.analysis(spark, args.data_dir)
+    return store(result, args.output) if args.output else result
+
+
 @_command("stream-ingest", _WATCHING, _SINK)
 def _stream_ingest(spark, args):
     """Copy arriving messages into a table exactly once."""

@@ -61,9 +61,8 @@ class Cleaner:
 
     def without_stop_words(self, rows: DataFrame, tokens: Column, output: str) -> DataFrame:
         """Add the array ``tokens`` less its stop words."""
-        if isinstance(self.stop_words, DataFrame):
-            return _anti_join_tokens(rows, tokens, self.stop_words, output)
-        return rows.withColumn(output, drop_stop_words(tokens, self.stop_words))
+        rows, kept = self._kept(rows, tokens, output)
+        return rows.withColumn(output, kept)
 
     def stems(self, tokens: Column) -> Column:
         """The stems of an array of tokens."""
@@ -71,14 +70,15 @@ class Cleaner:
 
     def with_words(self, rows: DataFrame, text: str, output: str = "words") -> DataFrame:
         """Add the array of a text's cleaned words, which is empty for a null text."""
-        kept = self.without_stop_words(rows, tokenize(text), output)
-        return kept.withColumn(output, computed_once(self.stems(F.col(output))))
+        rows, kept = self._kept(rows, tokenize(text), output)
+        return rows.withColumn(output, computed_once(self.stems(kept)))
 
     def with_cleaned_text(
         self, rows: DataFrame, text: str, output: str = CLEANED_TEXT
     ) -> DataFrame:
         """Add a text's cleaned words joined by single spaces, ``''`` if it has none."""
-        return self.with_words(rows, text, output).withColumn(output, F.concat_ws(" ", output))
+        rows, kept = self._kept(rows, tokenize(text), output)
+        return rows.withColumn(output, computed_once(F.concat_ws(" ", self.stems(kept))))
 
     def with_has_words(self, rows: DataFrame, text: str, output: str = "has_words") -> DataFrame:
         """Add whether a text has any cleaned word, tokenizing no further than the first."""
@@ -91,6 +91,12 @@ class Cleaner:
 
         return rows.withColumn(output, F.exists(split_on_spaces(text), has_word))
 
+    def _kept(self, rows: DataFrame, tokens: Column, spare: str) -> tuple[DataFrame, Column]:
+        """Rows and an expression over them for the tokens less stop words. May fill ``spare``."""
+        if isinstance(self.stop_words, DataFrame):
+            return _anti_join_tokens(rows, tokens, self.stop_words, spare), F.col(spare)
+        return rows, drop_stop_words(tokens, self.stop_words)
+
 
 def clean_corpus(corpus: DataFrame, text: str, cleaner: Cleaner) -> DataFrame:
     """Append the text without diacritics and the cleaned text to all input columns."""

@@ -51,10 +51,12 @@ def merge_count_lines(lines: DataFrame) -> DataFrame:
     """Total the lines of word, tab, count per word, skipping those that are malformed.
 
     A line is trimmed and cut at its first tab; the rest, trimmed again, must be an integer. Equal
-    lines are common, so each is parsed once and weighted by how often it occurs.
+    lines are common, so each is parsed once and weighted by how often it occurs. Sums are taken in
+    decimals, so an absurd count cannot fail the job; a total beyond 64 bits comes out as null.
     """
     distinct = lines.groupBy("line").agg(F.count("*").alias("copies"))
     halves = distinct.select(F.split(trim_white_space("line"), "\t", 2).alias("halves"), "copies")
-    subtotal = strict_integer(trim_white_space(F.get("halves", 1))) * F.col("copies")
-    totals = sum_counts(halves.select(F.get("halves", 0).alias("word"), subtotal.alias("count")))
-    return totals.where(F.col("count").isNotNull())
+    count = strict_integer(trim_white_space(F.get("halves", 1))).cast("decimal(38, 0)")
+    subtotals = halves.select(F.get("halves", 0), count * F.col("copies")).toDF("word", "count")
+    totals = sum_counts(subtotals).where(F.col("count").isNotNull())
+    return totals.withColumn("count", F.col("count").try_cast("bigint"))

@@ -13,7 +13,7 @@ from mirqam.operators.ranking import by_frequency, most_frequent, running_totals
 from mirqam.operators.skew import join_skewed
 from mirqam.sources.scratch import materialize
 
-MAX_LABELS = 100
+MAX_LABELS = 1_000
 
 
 def fit_labels(rows: DataFrame, target: str, limit: int = MAX_LABELS) -> list[str] | None:

@@ -66,11 +66,11 @@ def approximate_richness(texts: DataFrame, group: Sequence[str]) -> DataFrame:
 
     Each task shuffles one HyperLogLog sketch per group, and no words.
     """
-    hashes = F.array_distinct(F.transform("words", lambda word: F.xxhash64(word)))
-    hashed = texts.select(
-        *group, F.size("words").alias("length"), F.posexplode_outer(hashes).alias("at", "hash")
-    )
-    sketch = F.hll_sketch_agg("hash", _DISTINCT_SKETCH_BITS)
+    distinct_words = F.posexplode_outer(F.array_distinct("words")).alias("at", "word")
+    words = texts.select(*group, F.size("words").alias("length"), distinct_words)
+    # Hashed first: with many groups Spark sorts the rows, and numbers are cheaper to move.
+    hashed = words.withColumn("word", F.when(F.col("word").isNotNull(), F.xxhash64("word")))
+    sketch = F.hll_sketch_agg("word", _DISTINCT_SKETCH_BITS)
     totals = hashed.groupBy(*group).agg(
         sum_or_zero(F.when(F.col("at") == 0, F.col("length"))).alias("tokens"),
         F.hll_sketch_estimate(sketch).alias("approx_types"),

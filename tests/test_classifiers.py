@@ -9,6 +9,7 @@ from mirqam.columns import FEATURES, GENERATION_METHODS, HUMAN_TEXT, METHOD, REC
 from mirqam.models.classifier import Scores, TextClassifier
 from mirqam.models.estimators import ESTIMATORS, logistic
 from mirqam.models.selection import Trial, best_trial
+from mirqam.operators.labels import MAX_LABELS
 from mirqam.plans.features import build_training_set, split_table
 from mirqam.plans.training import read_training_data, score_with_models, train_model
 from mirqam.queries import classifiers
@@ -102,7 +103,7 @@ def test_a_single_class_is_always_predicted(table, kind, only_method):
 
 
 def test_unfit_training_data_is_refused(spark):
-    rows = spark.range(500).selectExpr("id", f"array(id) AS {FEATURES}")
+    rows = spark.range(MAX_LABELS + 1).selectExpr("id", f"array(id) AS {FEATURES}")
     with pytest.raises(ValueError, match="right column"):
         TextClassifier.fit(logistic(), rows, "id")
     with pytest.raises(ValueError, match="no rows"):

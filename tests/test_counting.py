@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from mirqam.columns import HUMAN_TEXT, MACHINE_TEXT
 from mirqam.operators import phrases
+from mirqam.operators.frequencies import merge_count_lines
 from mirqam.operators.ranking import running_totals
 from mirqam.operators.skew import join_skewed
 from mirqam.plans.statistics import count_raw_words, merge_partial_counts
@@ -126,6 +127,13 @@ def test_skewed_join_keeps_every_match_once(table, max_hot_keys):
     assert_rows(joined.select("id", "key", "weight"), expected)
 
 
+def test_huge_counts_do_not_fail_the_merge(table):
+    most = 2**63 - 1
+    lines = [f"a\t{most}", f"a\t{most}", f"a\t-{most}", f"b\t{most}", "b\t1"]
+    merged = merge_count_lines(table([(line,) for line in lines], "line string"))
+    assert_rows(merged, [("a", most), ("b", None)])
+
+
 def test_written_counts_merge_back_to_themselves(spark, tmp_path):
     source, counted, merged = (tmp_path / name for name in ("lines.txt", "counted", "merged"))
     source.write_text("بحث Word word,\n\n\tبحث  a​b\n", encoding="utf-8")

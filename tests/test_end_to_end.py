@@ -111,6 +111,7 @@ def test_the_commands_lead_from_csv_to_a_scored_stream(spark, exports, tmp_path,
         "merge-counts {count_lines} {output}",
         "refresh-counts {abstracts} {incoming_abstracts} {output} --stop-words {stop_words}",
         "train-detector {abstracts} {output}",
+        "query frequencies.top_words {data_dir} --output {output}",
         "stream-ingest {messages} {checkpoint} --output {output} --drain",
         "stream-features {messages} {checkpoint} --output {output} --drain",
         "stream-upsert {messages} {checkpoint} {abstracts} {output} --drain",
@@ -124,6 +125,7 @@ def test_the_commands_lead_from_csv_to_a_scored_stream(spark, exports, tmp_path,
 def test_a_command_writes_its_output(spark, awkward_dir, tmp_path, line):
     tables = "source_title source_content text_lines count_lines abstracts incoming_abstracts"
     paths = {name: table_path(awkward_dir, name) for name in [*tables.split(), "stop_words"]}
+    paths["data_dir"] = awkward_dir
     paths["messages"] = table_pattern(awkward_dir, "incoming_abstracts")
     paths["predictions"] = table_pattern(awkward_dir, "prediction_log")
     main(line.format(output=tmp_path / "output", checkpoint=tmp_path / "log", **paths).split())
