@@ -1,3 +1,4 @@
+-- Each run's trade-off between accuracy and coverage as its confidence threshold moves.
 SELECT DISTINCT run_id, confidence AS threshold, count(*) OVER trusted AS kept,
        kept / count(*) OVER (PARTITION BY run_id) AS coverage,
        count(*) FILTER (label = prediction) OVER trusted / kept AS accuracy

@@ -1,3 +1,4 @@
+-- Bigrams seen five times or more, with how far they exceed what chance predicts.
 WITH {{with_words}}
 SELECT word AS first_word, next_word AS second_word, count(*) AS count,
        count(*) * sum(count(*)) OVER ()

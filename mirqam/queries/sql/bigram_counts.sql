@@ -1,3 +1,4 @@
+-- The full frequency table of adjacent pairs of words.
 WITH {{with_words}}
 SELECT word || ' ' || next_word AS bigram, count(*) AS count
 FROM human_words

@@ -1,3 +1,4 @@
+-- How many words of the human texts share each bucket, and which of them dominates it.
 WITH {{with_words}},
 terms AS (SELECT lower(word) AS term, count(*) AS count FROM human_words GROUP BY term),
 {{with_buckets}}

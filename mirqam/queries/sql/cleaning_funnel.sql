@@ -1,3 +1,4 @@
+-- The human texts' tokens, vocabulary and empty texts after each step of cleaning.
 WITH {{with_words}},
 stages AS (
     SELECT 'raw' AS stage, raw_words AS units FROM human_texts

@@ -1,3 +1,4 @@
+-- Top words, top bigrams and type-token ratio in one report; also exports the word cloud.
 WITH richness AS ({{type_token_ratio}})
 SELECT section, (row_number() OVER (PARTITION BY section ORDER BY count DESC, term))::INT AS rank,
        term, count, NULL::DOUBLE AS ratio

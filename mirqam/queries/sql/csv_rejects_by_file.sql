@@ -1,3 +1,4 @@
+-- Per archived CSV export, how many records load and how many are rejected for each reason.
 WITH {{with_csv_records}}
 SELECT file_id, file_name,
        count(*) FILTER (outcome = 'valid') AS valid,

@@ -1,3 +1,4 @@
+-- Every word with how much more machines use it than people do.
 WITH {{with_words}},
 usage AS (
     SELECT word, count(*) FILTER (label = 'human') AS human_count,

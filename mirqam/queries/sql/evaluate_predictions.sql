@@ -1,3 +1,4 @@
+-- Each run's accuracy and weighted F1.
 WITH {{with_class_tallies}}
 SELECT run_id, sum(support)::BIGINT AS pairs, sum(hits) / pairs AS accuracy,
        sum(f1 * support) / pairs AS weighted_f1

@@ -1,3 +1,4 @@
+-- The hashed term counts of the uncleaned texts in ``documents``, whatever their language.
 WITH terms AS (
     SELECT doc_id, unnest(string_split(spaced, ' ')) AS term
     FROM (

@@ -1,3 +1,4 @@
+-- The method of each incoming row as a number, by the methods' frequency in the corpus.
 WITH numbering AS (
     SELECT method, row_number() OVER (ORDER BY count(*) DESC, method) - 1 AS number
     FROM abstracts

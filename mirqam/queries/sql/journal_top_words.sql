@@ -1,3 +1,4 @@
+-- The 15 most frequent words of every journal.
 WITH {{with_words}}
 SELECT journal_id,
        (row_number() OVER (PARTITION BY journal_id ORDER BY count(*) DESC, word))::INT AS rank,

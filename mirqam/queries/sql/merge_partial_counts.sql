@@ -1,3 +1,4 @@
+-- The totals of the well-formed subtotals in ``count_lines``, also written as text.
 WITH parsed AS (
     SELECT regexp_extract(
                regexp_replace(line, '^[\t-\r\x1C-\x1F\x{85}\pZ]+', ''),

@@ -1,3 +1,4 @@
+-- The three deliveries, tagged with their method, written as one CSV corpus and read back.
 SELECT paper_id, journal_id, nullif(title, '') AS title,
        nullif(original_abstract, '') AS original_abstract,
        nullif(generated_abstract, '') AS generated_abstract, method

@@ -1,3 +1,4 @@
+-- How closely each machine text follows its human original: their cosine in TF-IDF space.
 WITH {{with_words}},
 terms AS (
     SELECT {'id': record_id, 'label': label} AS document, lower(word) AS term, true AS fitted

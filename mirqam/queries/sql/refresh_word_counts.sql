@@ -1,3 +1,4 @@
+-- The stored frequency table after new and corrected records, beside its earlier counts.
 WITH {{with_words}},
 {{with_current_records}}
 SELECT word, count(*) FILTER (NOT is_current) AS previous_count,

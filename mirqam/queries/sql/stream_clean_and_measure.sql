@@ -1,3 +1,4 @@
+-- The cleaned text and style measures of each distinct incoming message.
 WITH messages AS (WITH {{with_words}} FROM distinct_messages),
 measures AS (WITH {{with_style}} SELECT DISTINCT ON (message_id) * FROM style WHERE label = 'human')
 SELECT message_id, messages.record_id, array_to_string(words, ' ') AS fully_cleaned_abstract,

@@ -1,3 +1,4 @@
+-- The mean lexical density and formality of incoming texts, per day of editing and label.
 WITH {{with_style}}
 SELECT make_timestamp(epoch_us(edited_at))::DATE AS day, label, count(*) AS texts,
        avg(f86_lexical_density) AS mean_lexical_density,

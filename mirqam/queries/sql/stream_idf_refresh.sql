@@ -1,3 +1,4 @@
+-- The IDF weights of the corpus, kept current with each distinct incoming message.
 WITH {{with_words}},
 terms AS (
     SELECT {'kind': 'record', 'id': record_id} AS document, lower(word) AS term, true AS fitted

@@ -1,3 +1,4 @@
+-- The cleaned corpus after all new and corrected records have arrived.
 WITH {{with_words}},
 {{with_current_records}}
 SELECT record_id, message_id, journal_id, method,

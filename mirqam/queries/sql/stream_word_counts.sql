@@ -1,3 +1,4 @@
+-- The running frequencies of cleaned words over all incoming human texts.
 WITH {{with_words}}
 SELECT word, count(*) AS count
 FROM occurrences

@@ -1,3 +1,4 @@
+-- The six style measures of each record's human text, from the stored feature table.
 WITH {{with_style}}
 SELECT record_id,
        coalesce(f2_letters_chars_ratio, 0)::FLOAT AS f2_letters_chars_ratio,

@@ -1,3 +1,4 @@
+-- How each generation method moves each measure away from the human original, pair by pair.
 WITH {{with_style}},
 shifts AS (
     SELECT method, feature, sum(if(label = 'ai', value, -value)) AS shift

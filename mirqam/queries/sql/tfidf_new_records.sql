@@ -1,3 +1,4 @@
+-- The vector of each incoming message under weights fitted on the corpus, saved and loaded.
 WITH {{with_words}},
 terms AS (
     SELECT {'kind': 'record', 'id': record_id} AS document, lower(word) AS term, true AS fitted

@@ -1,3 +1,4 @@
+-- Every word and punctuation token of the human texts, with its position.
 WITH {{with_texts}}
 SELECT *, regexp_full_match(token, '[\pL\pN_]+') AS is_word
 FROM (

@@ -1,3 +1,4 @@
+-- The 10 most frequent phrases of two to five words, in human and in machine text.
 WITH {{with_words}},
 phrases AS (
     SELECT label, n::INT AS n,

@@ -1,3 +1,4 @@
+-- The five most characteristic words of each human text, by unhashed TF-IDF.
 WITH {{with_words}},
 weights AS (
     SELECT record_id, lower(word) AS term, count(*)::INT AS tf,

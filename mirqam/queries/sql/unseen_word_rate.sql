@@ -1,3 +1,4 @@
+-- Per UTC day of arrival, how much of the incoming human text the corpus has no word for.
 WITH {{with_words}},
 arrivals AS (
     SELECT make_timestamp(epoch_us(received_at))::DATE AS day, message_id,

@@ -1,3 +1,4 @@
+-- The vocabulary richness of human and machine text under each generation method.
 WITH {{with_words}},
 groups AS (
     SELECT method, label, count(*) FILTER (len(words) > 0) AS texts, flatten(list(words)) AS words

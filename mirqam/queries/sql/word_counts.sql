@@ -1,2 +1,3 @@
+-- The full frequency table of words.
 WITH {{with_words}}
 SELECT word, count(*) AS count FROM human_words GROUP BY word

@@ -9,7 +9,7 @@ TEXTS = [
     None,
     "",
     "   ",
-    "  \x1f　",
+    "\u00a0\u2028\x1f\u3000",
     "في من على",
     "في مِنْ ؛",
     "ًَ ّ",
@@ -19,9 +19,9 @@ TEXTS = [
     "كتابًا كتاباً ًا بًتًث بًًت ٣ً_",
     'قال: "نعم"، \\ ثم\r\nذهب,\nوفي ثُمّ  البيت ',
     " The the THE Éa éa Spark_4 x² ½ ٢٠٢٥ 2025",
-    "𞸀𞸁 و𞸀 و𞸀𞸁ة 📈📈 a​b ﻿بحث ـــ",
+    "𞸀𞸁 و𞸀 و𞸀𞸁ة 📈📈 a\u200bb \ufeffبحث ـــ",
     "و وا وال والد والدة ال الة لل للة ية نية تين وي وهن",
-    "سيكتب الدراسات كتبوا يستخدمون مدرسة. مدرسة كتبنا\tسنتم",
+    "سيكتب الدراسات كتبوا يستخدمون مدرسة. مدرسة\u00a0كتبنا\tسنتم",
     "نص مكرر " * 300,
     "كلمةبلامسافات" * 400,
     "،" * 41,
@@ -42,8 +42,8 @@ CSV_BODIES = [
 ]
 
 COUNT_LINES = [
-    *("a\t2", "a\t2", "A\t1", " a\t+3 ", " a\t 1\t", "a \t1", "a b\t4", "a\t\t1"),
-    *("zero\t1", "zero\t-1", "minus\t-7", "big\t5000000000", "﻿mark\t007"),
+    *("a\t2", "a\t2", "A\t1", " a\t+3 ", "\u00a0a\t 1\t", "a \t1", "a b\t4", "a\t\t1"),
+    *("zero\t1", "zero\t-1", "minus\t-7", "big\t5000000000", "\ufeffmark\t007"),
     *("", "a", "\t1", "a\t", "a\t1.5", "a\t1e3", "a\t1\t1", "a\t١", "a\t1_0", "bad\tx", "a\t1\x00"),
     "a\t9223372036854775808",
 ]

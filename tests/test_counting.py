@@ -136,8 +136,8 @@ def test_huge_counts_do_not_fail_the_merge(table):
 
 def test_written_counts_merge_back_to_themselves(spark, tmp_path):
     source, counted, merged = (tmp_path / name for name in ("lines.txt", "counted", "merged"))
-    source.write_text("بحث Word word,\n\n\tبحث  a​b\n", encoding="utf-8")
-    expected = [("بحث", 2), ("Word", 1), ("word,", 1), ("a​b", 1)]
+    source.write_text("بحث\u00a0Word word,\n\n\tبحث  a\u200bb\n", encoding="utf-8")
+    expected = [("بحث", 2), ("Word", 1), ("word,", 1), ("a\u200bb", 1)]
     assert_rows(count_raw_words(spark, str(source), str(counted)), expected)
     assert_rows(merge_partial_counts(spark, str(counted), str(merged)), expected)
     written = "".join(file.read_text(encoding="utf-8") for file in merged.glob("part-*"))

@@ -14,7 +14,7 @@ from mirqam.sources.csv_files import write_csv
 from tests.awkward_data import HEADER
 from tests.support import assert_rows, shuffles, tuples
 
-CELL_PIECES = [*'ab نص""",,\\\n\n#\t\0﻿\x85 📈', "\r\n", "\r"]
+CELL_PIECES = [*'ab نص""",,\\\n\n#\t\0\ufeff\x85\u2028📈', "\r\n", "\r"]
 
 
 def random_rows(count, width, seed):

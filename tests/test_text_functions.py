@@ -15,7 +15,7 @@ from tests.awkward_data import TEXTS
 PIECES = [
     *lexicon.LIGHT_PREFIXES,
     *lexicon.LIGHT_SUFFIXES,
-    *"بحث  ،.\"_aÉ٣𞸀📈\t\n\x1f\x85\xa0 ​ًّٓ",
+    *"بحث  ،.\"_aÉ٣𞸀📈\t\n\x1f\x85\xa0\u2028\u200bًّٓ",
 ]
 random_texts = st.lists(st.lists(st.sampled_from(PIECES), max_size=25).map("".join), min_size=20)
 
