@@ -68,6 +68,12 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return store.getContentSummary(location).getLength()
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The few paths that match a glob pattern."""
+    store, location = locate(spark, pattern)
+    return [status.getPath().toString() for status in store.globStatus(location) or ()]
+
+
 def names_in(spark: SparkSession, path: str) -> Iterator[str]:
     """The names in a folder, listed as they are needed. A file yields its own name."""
     store, location = locate(spark, path)

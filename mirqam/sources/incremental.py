@@ -17,7 +17,7 @@ from mirqam.sources import filesystem
 
 MAX_FOLDERS = 16
 
-_FOLDER_NAME = re.compile(r"versions-(\d+)-(\d+)")
+_MARKER = re.compile(r"/versions-(\d+)-(\d+)/_SUCCESS$")
 
 
 class _Span(NamedTuple):
@@ -106,9 +106,8 @@ class IncrementalTable:
         self._written.add(span)
 
     def _complete_spans(self) -> list[_Span]:
-        matches = map(_FOLDER_NAME.fullmatch, filesystem.names_in(self.spark, self.path))
-        spans = [_Span(*map(int, match.groups())) for match in matches if match]
-        return [s for s in spans if filesystem.exists(self.spark, f"{self._folder(s)}/_SUCCESS")]
+        markers = filesystem.matching(self.spark, f"{self.path}/versions-*/_SUCCESS")
+        return [_Span(*map(int, match.groups())) for match in map(_MARKER.search, markers) if match]
 
     def _current_spans(self) -> list[_Span]:
         """The fewest folders that hold every version once, oldest first."""

@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+# By default Spark ignores a file that was written a week before the newest, even if it just landed.
+_ANY_FILE_AGE = "36500d"
+
 # State goes to RocksDB unless the session says otherwise: the ids that deduplication remembers
 # outgrow the executors' heap, where Spark keeps state by default.
 _STATE_STORE_DEFAULTS = {
@@ -40,7 +43,7 @@ class WatchedFolder:
 
     def read(self, spark: SparkSession, schema: StructType | str) -> DataFrame:
         """The stream of arriving rows."""
-        reader = spark.readStream.schema(schema)
+        reader = spark.readStream.schema(schema).option("maxFileAge", _ANY_FILE_AGE)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         rows = reader.parquet(self.path)

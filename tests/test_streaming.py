@@ -1,5 +1,6 @@
 """Every streaming job must give its batch result across shuffled files, a crash and a restart."""
 
+import os
 import random
 
 import pyarrow.parquet as pq
@@ -38,7 +39,7 @@ def run_with_crash(awkward_dir, tmp_path):
     """Feeds a table to a job as three files of shuffled rows.
 
     The job takes two of them and dies after writing its output but before recording that it did.
-    The third file lands while it is down.
+    The third file, which was written years earlier, lands while it is down.
     """
     landing, checkpoint = tmp_path / "landing", tmp_path / "checkpoint"
     landing.mkdir()
@@ -53,6 +54,7 @@ def run_with_crash(awkward_dir, tmp_path):
         for record_of_second_batch in ("1", ".1.crc"):
             (checkpoint / "commits" / record_of_second_batch).unlink()
         pq.write_table(rows.take(order[2::3]), landing / "2.parquet")
+        os.utime(landing / "2.parquet", (10**9, 10**9))
         start(folder).awaitTermination()
 
     return run
