@@ -30,6 +30,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def columns_except(rows: DataFrame, *excluded: str) -> list[str]:
+    """The quoted names of all other columns."""
+    return [quoted(name) for name in rows.columns if name not in excluded]
+
+
 def merge_tagged(sources: Mapping[str, DataFrame], tag: str = METHOD) -> DataFrame:
     """All rows of all sources, each tagged with its source's key.
 
@@ -39,7 +44,7 @@ def merge_tagged(sources: Mapping[str, DataFrame], tag: str = METHOD) -> DataFra
         raise ValueError("there are no sources to merge")
     tagged = [rows.withColumn(tag, F.lit(name)) for name, rows in sources.items()]
     merged = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tagged)
-    return merged.select(*[quoted(name) for name in merged.columns if name != tag], tag)
+    return merged.select(*columns_except(merged, tag), tag)
 
 
 def stack_texts(
@@ -49,7 +54,7 @@ def stack_texts(
     machine: str = MACHINE_TEXT,
 ) -> DataFrame:
     """Two rows of ``(*keep, label, text)`` per record, in one scan. Null texts stay."""
-    by_label = corpus.select(*keep, F.col(human).alias(HUMAN), F.col(machine).alias(MACHINE))
+    by_label = corpus.select(*keep, quoted(human), quoted(machine)).toDF(*keep, HUMAN, MACHINE)
     return by_label.unpivot(list(keep), [HUMAN, MACHINE], "label", "text")
 
 

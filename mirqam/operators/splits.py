@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from mirqam.columns import FEATURES, RECORD_ID, SPLIT, TERM_COUNTS
 from mirqam.functions.sampling import DEFAULT_SEED, DEFAULT_SHARES, SPLITS, split_of
 from mirqam.functions.text import or_empty
-from mirqam.operators.corpus import quoted
+from mirqam.operators.corpus import columns_except, quoted
 
 WHOLE_TABLE = "total"
 
@@ -29,7 +29,7 @@ class Splitter:
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add the ``split`` column."""
-        key = list(self.key) or _default_key(rows)
+        key = list(map(quoted, self.key)) or _default_key(rows)
         kinds = [kind for _, kind in rows.select(*key).dtypes]
         values = [or_empty(name) if kind == "string" else name for name, kind in zip(key, kinds)]
         return rows.withColumn(SPLIT, split_of(values, self.shares, self.seed))
@@ -50,4 +50,4 @@ def split_sizes(rows: DataFrame) -> DataFrame:
 def _default_key(rows: DataFrame) -> list[str]:
     if RECORD_ID in rows.columns:
         return [RECORD_ID]
-    return [quoted(name) for name in rows.columns if name not in (TERM_COUNTS, FEATURES, SPLIT)]
+    return columns_except(rows, TERM_COUNTS, FEATURES, SPLIT)

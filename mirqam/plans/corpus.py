@@ -18,9 +18,9 @@ from mirqam.operators.corpus import (
     quoted,
     stack_texts,
 )
-from mirqam.operators.csv_records import check_records, infer_schema, split_records
 from mirqam.sources.csv_exports import read_export_pieces
 from mirqam.sources.csv_files import write_csv
+from mirqam.sources.csv_records import check_records, infer_schema, split_records
 from mirqam.sources.scratch import materialize
 from mirqam.sources.tables import Source, load, store
 
@@ -102,5 +102,5 @@ def prepare_corpus(
     Unless ``text`` names it, the text is the first column called like an abstract or text.
     """
     corpus = load(spark, source)
-    text = text or quoted(find_text_column(corpus.columns))
+    text = quoted(text or find_text_column(corpus.columns))
     return store(clean_corpus(corpus, text, cleaner), output_path)

@@ -11,7 +11,7 @@ from mirqam.functions.sampling import TRAIN
 from mirqam.models.selection import TrainingData
 from mirqam.models.vectorizer import TextVectorizer
 from mirqam.operators.cleaning import Cleaner
-from mirqam.operators.corpus import find_text_column, non_empty, quoted
+from mirqam.operators.corpus import columns_except, find_text_column, non_empty, quoted
 from mirqam.operators.splits import Splitter, in_split, split_sizes
 from mirqam.operators.stylometry import with_style_features
 from mirqam.operators.tfidf import hash_cleaned_text, hashed_documents
@@ -37,7 +37,7 @@ def add_style_features(
     those that cleaning added.
     """
     rows = load(spark, source)
-    text = text or quoted(find_text_column(rows.columns, skip_derived=True))
+    text = quoted(text or find_text_column(rows.columns, skip_derived=True))
     return store(with_style_features(rows, text), output_path)
 
 
@@ -85,7 +85,7 @@ def vectorize_texts(
     Nothing is fitted on these rows. Those without cleaned words are left out.
     """
     rows = load(spark, source)
-    documents = hashed_documents(rows, text, vectorizer.cleaner, keep=rows.drop(text).columns)
+    documents = hashed_documents(rows, quoted(text), vectorizer.cleaner, columns_except(rows, text))
     return store(vectorizer.weigh(documents), output_path)
 
 

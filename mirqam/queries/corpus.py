@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mirqam.columns import GENERATION_METHODS, HUMAN_TEXT, MACHINE_TEXT, METHOD, RECORD_ID, SPLIT
 from mirqam.operators.corpus import label_distribution, preview, stack_texts
-from mirqam.operators.csv_records import BAD_VALUE, check_records, count_by_outcome, split_records
 from mirqam.operators.splits import Splitter, split_sizes
 from mirqam.plans.corpus import EXPORT_SCHEMA, merge_sources
 from mirqam.plans.features import split_table
 from mirqam.sources.catalog import read_table, read_texts
+from mirqam.sources.csv_records import BAD_VALUE, check_records, count_by_outcome, split_records
 from mirqam.sources.scratch import scratch_folder
 
 

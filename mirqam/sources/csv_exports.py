@@ -1,20 +1,34 @@
-"""Raw CSV exports as pieces of text that each hold whole records.
+"""Reading CSV files that were written elsewhere.
 
 Spark's CSV reader gives a file with multi-line cells to a single task, assumes one kind of line
-ending per file and does not say why a record is bad. Exports are therefore read as text here and
-checked by ``operators.csv_records``.
+ending per file, changes line breaks inside cells to match, and does not say why a record is bad.
+Such files are therefore read as pieces of text here and cut into records by ``csv_records``.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mirqam.functions.expressions import sum_or_zero
+from mirqam.sources.csv_records import check_records, infer_schema, split_records
+from mirqam.sources.scratch import materialize
 
 WHOLE_FILE_BYTES = 32 << 20
 
 _BLOCK = ["file", "block"]
 
 
+def read_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A headered CSV file or folder as a table with inferred types. All records must be valid."""
+    records = materialize(split_records(read_export_pieces(spark, path)).drop("record"), "csv")
+    checked = check_records(records, infer_schema(records))
+    if invalid := checked.where(F.col("reason").isNotNull()).drop("row").first():
+        raise ValueError(
+            f"{path} has invalid records, such as {invalid.asDict()}; "
+            "ingest it first to set them aside"
+        )
+    return checked.select("row.*")
+
+
 def read_export_pieces(
     spark: SparkSession, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES
 ) -> DataFrame:

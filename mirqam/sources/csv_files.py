@@ -1,29 +1,14 @@
-"""Well-formed headered CSV through Spark's own reader and writer.
+"""Writing headered CSV that spreadsheets and pandas can read.
 
-Quotes are doubled and quoted cells may span lines, as spreadsheets and pandas write them; Spark's
-defaults would split such records and trim their cells. For files that may be damaged or are very
-large, see ``csv_exports``.
+Quotes are doubled and quoted cells may span lines. Spark's defaults would escape with backslashes
+and trim the cells.
 """
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame
 
 from mirqam.sources.filesystem import replacing_writer
 
-_DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8"}
-
-
-def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Read a CSV file or folder, inferring the column types if no schema is given."""
-    return spark.read.csv(
-        path,
-        schema,
-        inferSchema=schema is None,
-        multiLine=True,
-        # The default for this option is the NUL character, which would vanish from quoted cells.
-        charToEscapeQuoteEscaping='"',
-        **_DIALECT,
-    )
+_DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8", "lineSep": "\n"}
 
 
 def write_csv(rows: DataFrame, path: str) -> DataFrame:
@@ -32,10 +17,9 @@ def write_csv(rows: DataFrame, path: str) -> DataFrame:
     Every value survives except the empty string, which CSV cannot tell from null.
     """
     replacing_writer(rows, path).csv(
-        path,
-        lineSep="\n",
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-        **_DIALECT,
+        path, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **_DIALECT
+    )
+    # The character that escapes an escape is NUL by default, and would vanish from quoted cells.
+    return rows.sparkSession.read.csv(
+        path, rows.schema, multiLine=True, charToEscapeQuoteEscaping='"', **_DIALECT
     )
-    return read_csv(rows.sparkSession, path, rows.schema)

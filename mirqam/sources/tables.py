@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from mirqam.columns import SPLIT
 from mirqam.functions.sampling import SPLITS
 from mirqam.sources import filesystem
-from mirqam.sources.csv_files import read_csv
+from mirqam.sources.csv_exports import read_csv
 from mirqam.sources.parallelism import spread
 
 # What a job accepts as input: a path or a table.

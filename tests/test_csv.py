@@ -6,11 +6,12 @@ import random
 import pytest
 
 from mirqam.operators.corpus import merge_tagged
-from mirqam.operators.csv_records import split_records
 from mirqam.plans.corpus import describe_corpus, ingest_exports, merge_sources
 from mirqam.plans.statistics import export_top_words
 from mirqam.sources.csv_exports import read_export_pieces
 from mirqam.sources.csv_files import write_csv
+from mirqam.sources.csv_records import split_records
+from mirqam.sources.tables import load
 from tests.awkward_data import HEADER
 from tests.support import assert_rows, shuffles, tuples
 
@@ -114,6 +115,18 @@ def test_types_are_inferred_without_a_schema(spark, tmp_path):
     assert records.count() == 2
 
 
+def test_a_spreadsheet_export_loads_unchanged_and_a_damaged_one_is_refused(spark, tmp_path):
+    file = tmp_path / "corpus.csv"
+    file.write_bytes('\ufeffmethod,human,model.v2\r\ntitle,"a\r\nb\nc",7\r\n'.encode())
+    corpus = load(spark, str(file))
+    assert corpus.dtypes == [("method", "string"), ("human", "string"), ("model.v2", "bigint")]
+    assert_rows(corpus, [("title", "a\r\nb\nc", 7)])
+
+    file.write_text("a,b\n1,2\n3\n")
+    with pytest.raises(ValueError, match="wrong_cell_count"):
+        load(spark, str(file))
+
+
 def test_merging_matches_columns_by_name_and_replaces_earlier_output(spark, table, tmp_path):
     sources = {
         "title": table([(1, "a"), (1, "a")], "id bigint, text string"),
