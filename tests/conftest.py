@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from mirqam.operators.cleaning import MAX_INLINE_STOP_WORDS
 from mirqam.sources.catalog import SCHEMAS, table_path
 from mirqam.sources.tables import small_table
 from tests.awkward_data import awkward_tables
@@ -67,6 +68,14 @@ def awkward_dir(spark, tmp_path_factory):
     return _write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables())
 
 
+@pytest.fixture(scope="session")
+def long_stop_list_dir(spark, tmp_path_factory):
+    """The edge cases with a stop list that is too long to be collected."""
+    tables = awkward_tables()
+    tables["stop_words"] += [(f"filler{number}",) for number in range(MAX_INLINE_STOP_WORDS)]
+    return _write_tables(tmp_path_factory.mktemp("long-stop-list"), tables)
+
+
 @pytest.fixture(scope="session")
 def empty_dir(spark, tmp_path_factory):
     """Tables without rows."""

@@ -103,6 +103,19 @@ def test_the_commands_lead_from_csv_to_a_scored_stream(spark, exports, tmp_path,
         assert scored.where("predicted_label <=> method").count() == scored.count() > 0
 
 
+def test_a_corpus_without_ids_and_with_other_column_names_is_enough(spark, tmp_path, capsys):
+    source, model, output = (tmp_path / name for name in ("corpus.csv", "model", "output"))
+    records = "".join(f"بشر {n},آلة {n},title\n" for n in range(40))
+    source.write_text(f"abstract,model.v2,method\n{records}", encoding="utf-8")
+    names = "--human abstract --machine model.v2"
+
+    main(f"describe {source} {names}".split())
+    assert "|human|40 " in capsys.readouterr().out
+    main(f"train-detector {source} {model} {names}".split())
+    main(f"score {source} detector={model} {output} --text model.v2".split())
+    assert tuples(spark.read.parquet(str(output)).select("predicted_label")) == [("ai",)] * 40
+
+
 @pytest.mark.parametrize(
     "line",
     [

@@ -27,3 +27,8 @@ STATED_IN_SQL = sorted(
 @pytest.mark.parametrize("name", STATED_IN_SQL)
 def test_query_equals_its_sql(spark, data_dir, name):
     assert_matches_sql(QUERIES[name](spark, data_dir), load_sql(name), data_dir)
+
+
+@pytest.mark.parametrize("name", ["cleaning_funnel", "pair_similarity", "stream_word_counts"])
+def test_query_equals_its_sql_when_stop_words_are_joined(spark, long_stop_list_dir, name):
+    assert_matches_sql(QUERIES[name](spark, long_stop_list_dir), load_sql(name), long_stop_list_dir)

@@ -84,6 +84,11 @@ def test_a_flood_of_copies_is_thinned_before_it_meets_in_one_task(spark, tmp_pat
     assert 500 < by_id_and_salt < 2000
 
 
+def test_row_by_row_cleaning_refuses_a_stop_list_that_needs_a_join(spark, long_stop_list_dir):
+    with pytest.raises(ValueError, match="at most 10000 stop words"):
+        streams.stream_clean_and_measure(spark, long_stop_list_dir)
+
+
 def test_upserting(spark, awkward_dir, run_with_crash, output, cleaner):
     corpus = table_path(awkward_dir, "abstracts")
     run_with_crash(lambda folder: arrivals.upsert_corpus(spark, folder, corpus, output, cleaner))
