@@ -22,17 +22,17 @@ def split_of(
     """The name of the split that the key falls in. ``shares`` are scaled to add up to 1."""
     if len(shares) != len(SPLITS) or min(shares) < 0 or sum(shares) <= 0:
         raise ValueError(f"expected three non-negative shares, not all 0, but got {shares}")
-    draw = _uniform(key, "split", seed) * float(sum(shares))
+    draw = uniform(key, "split", seed) * float(sum(shares))
     train, validation, _ = shares
     return F.when(draw < train, TRAIN).when(draw < train + validation, VALIDATION).otherwise(TEST)
 
 
 def fold_of(key: Sequence[Column | str], folds: int, seed: int = DEFAULT_SEED) -> Column:
     """The key's fold, from 0 to ``folds - 1``, independent of its split."""
-    return F.floor(_uniform(key, "fold", seed) * folds).cast("int")
+    return F.floor(uniform(key, "fold", seed) * folds).cast("int")
 
 
-def _uniform(key: Sequence[Column | str], purpose: str, seed: int) -> Column:
+def uniform(key: Sequence[Column | str], purpose: str, seed: int = DEFAULT_SEED) -> Column:
     """A number in [0, 1) that looks random and is fixed by the arguments."""
     bits = F.xxhash64(F.lit(f"{purpose}:{seed}"), *key)
     return F.shiftrightunsigned(bits, 64 - _DOUBLE_BITS) / float(2**_DOUBLE_BITS)

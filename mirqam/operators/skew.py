@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 MAX_HOT_KEYS = 100_000
 
@@ -11,23 +12,39 @@ _DIGEST_LENGTH = 64
 def join_skewed(
     rows: DataFrame, lookup: DataFrame, key: str, weight: str, max_hot_keys: int = MAX_HOT_KEYS
 ) -> DataFrame:
-    """Inner-join ``rows`` to a lookup table of numbers that has one row per string ``key``.
+    """Inner-join ``rows`` to a lookup table that has one short row per ``key``.
 
-    ``weight`` names the lookup column that says how common a key is. A key is hot if it has at
-    least ``1 / max_hot_keys`` of the total weight, so there cannot be more than ``max_hot_keys``
-    of them, and long ones are matched by digest: the broadcast has a fixed bound. Rows with hot
-    keys are joined where they lie. Only the long tail is shuffled, and it has no heavy key.
+    ``weight`` names the lookup column that says how common a key is. A key is hot if it has more
+    than ``1 / max_hot_keys`` of the total weight, so there cannot be more than ``max_hot_keys``
+    of them, and long strings are matched by digest: the broadcast has a fixed bound. Rows with hot
+    keys are joined where they lie. Only the long tail is shuffled, and it has no heavy key. A
+    lookup table that is itself within the bound has no tail.
 
-    Both inputs are read more than once and should be stored tables.
+    Both inputs may be read more than once and should be stored tables.
     """
-    total = lookup.agg(F.sum(weight)).scalar()
-    is_hot = F.col(weight) >= total / max_hot_keys
-    hot = lookup.where(is_hot).withColumn("_key", _bounded(key)).drop(key)
-    keyed = rows.withColumn("_key", _bounded(key))
-    hot_rows = keyed.join(F.broadcast(hot), "_key")
-    tail_rows = keyed.join(F.broadcast(hot.select("_key")), "_key", "left_anti").drop("_key")
-    return hot_rows.drop("_key").unionByName(tail_rows.join(lookup.where(~is_hot), key))
-
-
-def _bounded(key: str) -> Column:
+    keys, total = lookup.agg(F.count("*"), F.sum(weight)).first()
+    short = unused_name("short_key", rows, lookup)
+    keyed = rows.withColumn(short, _bounded(rows, key))
+    shortened = lookup.withColumn(short, _bounded(lookup, key)).drop(key)
+    if keys <= max_hot_keys:
+        return keyed.join(F.broadcast(shortened), short).drop(short)
+    is_hot = F.col(weight) > total / max_hot_keys
+    hot = shortened.where(is_hot)
+    hot_rows = keyed.join(F.broadcast(hot), short).drop(short)
+    tail_rows = keyed.join(F.broadcast(hot.select(short)), short, "left_anti").drop(short)
+    return hot_rows.unionByName(tail_rows.join(lookup.where(~is_hot), key))
+
+
+def unused_name(stem: str, *tables: DataFrame) -> str:
+    """A name for a working column that none of the tables has."""
+    taken = {name.lower() for table in tables for name in table.columns}
+    name = f"_{stem}"
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
+def _bounded(table: DataFrame, key: str) -> Column:
+    if not isinstance(table.schema[key].dataType, StringType):
+        return F.col(key)
     return F.when(F.octet_length(key) < _DIGEST_LENGTH, F.col(key)).otherwise(F.sha2(key, 256))

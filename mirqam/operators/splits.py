@@ -1,13 +1,14 @@
 """Dividing a table into train, validation and test rows."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mirqam.columns import FEATURES, RECORD_ID, SPLIT, TERM_COUNTS
-from mirqam.functions.sampling import DEFAULT_SEED, DEFAULT_SHARES, SPLITS, split_of
+from mirqam.functions.sampling import DEFAULT_SEED, DEFAULT_SHARES, SPLITS, split_of, uniform
 from mirqam.functions.text import or_empty
 from mirqam.operators.corpus import columns_except, quoted
 
@@ -47,6 +48,25 @@ def split_sizes(rows: DataFrame) -> DataFrame:
     return sizes.select(F.explode("sizes").alias(SPLIT, "count"))
 
 
+def bounded_sample(
+    rows: DataFrame, key: Sequence[Column | str], limit: int, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """All rows if there are at most ``limit``, and else the ``limit`` whose keys hash lowest.
+
+    The sample does not depend on row order or partitioning. ``rows`` is read more than once. Rows
+    that cannot be among the lowest are dropped where they lie, so little but the sample moves.
+    """
+    count = rows.count()
+    if count <= limit:
+        return rows
+    draw = uniform(key, "sample", seed)
+    share = (limit + 6 * math.sqrt(limit) + 6) / count
+    # Repeated keys hash alike, so the expected share of the hashes may hold too few rows.
+    while share < 1 and rows.where(draw < share).count() < limit:
+        share *= 2
+    return rows.where(draw < share).orderBy(draw).limit(limit)
+
+
 def _default_key(rows: DataFrame) -> list[str]:
     if RECORD_ID in rows.columns:
         return [RECORD_ID]

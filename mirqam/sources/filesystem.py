@@ -55,11 +55,16 @@ def write_json(spark: SparkSession, path: str, value: object) -> None:
 
 def read_json(spark: SparkSession, path: str) -> dict:
     """Read a small JSON file."""
+    return json.loads(read_bytes(spark, path))
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """Read a small file."""
     store, location = locate(spark, path)
     if not store.exists(location):
         raise FileNotFoundError(path)
     with closing(store.open(location)) as file:
-        return json.loads(file.readAllBytes())
+        return bytes(file.readAllBytes())
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
