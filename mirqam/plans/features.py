@@ -36,7 +36,7 @@ def add_style_features(
     Unless ``text`` names it, that is the first column called like an abstract or text, other than
     those that cleaning added.
     """
-    rows = load(spark, source)
+    rows = load(spark, source, output_path)
     text = quoted(text or find_text_column(rows.columns, skip_derived=True))
     return store(with_style_features(rows, text), output_path)
 
@@ -55,7 +55,8 @@ def add_tfidf_features(
     on the future train rows alone. They are saved at ``vectorizer_path``, if given, together with
     ``cleaner``, which must be the one that produced the table.
     """
-    documents = hash_cleaned_text(non_empty(load(spark, cleaned), CLEANED_TEXT), CLEANED_TEXT)
+    rows = load(spark, cleaned, output_path, vectorizer_path)
+    documents = hash_cleaned_text(non_empty(rows, CLEANED_TEXT), CLEANED_TEXT)
     fitted_on = in_split(splitter.assign(documents), TRAIN) if splitter else documents
     vectorizer = _fit_and_save(fitted_on, cleaner, vectorizer_path)
     return store(vectorizer.weigh(documents), output_path)
@@ -69,7 +70,7 @@ def fit_vectorizer(
     text: str = HUMAN_TEXT,
 ) -> TextVectorizer:
     """Fit IDF weights on the raw texts of a corpus and save them for vectorizing new texts."""
-    documents = hashed_documents(load(spark, source), text, cleaner)
+    documents = hashed_documents(load(spark, source, vectorizer_path), text, cleaner)
     return _fit_and_save(documents, cleaner, vectorizer_path)
 
 
@@ -84,7 +85,7 @@ def vectorize_texts(
 
     Nothing is fitted on these rows. Those without cleaned words are left out.
     """
-    rows = load(spark, source)
+    rows = load(spark, source, output_path)
     documents = hashed_documents(rows, quoted(text), vectorizer.cleaner, columns_except(rows, text))
     return store(vectorizer.weigh(documents), output_path)
 
@@ -93,7 +94,7 @@ def split_table(
     spark: SparkSession, source: Source, output_path: str, splitter: Splitter = Splitter()
 ) -> StoredSplits:
     """Store all rows and columns of a table as train, validation and test tables."""
-    rows = store_splits(splitter.assign(load(spark, source)), output_path)
+    rows = store_splits(splitter.assign(load(spark, source, output_path)), output_path)
     sizes = dict(split_sizes(rows).collect())
     logger.info("rows per split: %s", sizes)
     return StoredSplits(rows, sizes)
@@ -114,7 +115,7 @@ def build_training_set(
     The short way when the cleaned and feature tables are not wanted: no text is written. The
     weights are fitted on the train rows alone.
     """
-    corpus = splitter.assign(load(spark, source))
+    corpus = splitter.assign(load(spark, source, output_path))
     documents = materialize(hashed_documents(corpus, text, cleaner, [*keep, SPLIT]), "term-counts")
     vectorizer = TextVectorizer.fit(in_split(documents, TRAIN), cleaner)
     return TrainingData(store_splits(vectorizer.weigh(documents), output_path), vectorizer)

@@ -30,7 +30,7 @@ def report_statistics(
     Returns ``(section, rank, term, count, ratio)``. The sections ``word`` and ``bigram`` list the
     most frequent of each; ``tokens``, ``types`` and ``ttr`` have one row apiece.
     """
-    texts = non_empty(load(spark, cleaned), CLEANED_TEXT)
+    texts = non_empty(load(spark, cleaned, export_folder), CLEANED_TEXT)
     texts = texts.select(split_on_spaces(CLEANED_TEXT).alias("words"))
     words = materialize(count_words(texts, "words"), "word-counts")
     export_top_words(words, export_folder)
@@ -60,10 +60,11 @@ def export_top_words(counts: DataFrame, export_folder: str, k: int = 100) -> Dat
 
 def count_raw_words(spark: SparkSession, lines: Source, output_folder: str) -> DataFrame:
     """Count the uncleaned words of text files or a table of lines; write word, tab, count."""
-    counts = count_words(read_lines(spark, lines), raw_words("line"))
+    counts = count_words(read_lines(spark, lines, output_folder), raw_words("line"))
     return write_count_lines(counts, output_folder)
 
 
 def merge_partial_counts(spark: SparkSession, lines: Source, output_folder: str) -> DataFrame:
     """Total lines of word, tab, count, skipping malformed ones, and write them in the same form."""
-    return write_count_lines(merge_count_lines(read_lines(spark, lines)), output_folder)
+    counts = merge_count_lines(read_lines(spark, lines, output_folder))
+    return write_count_lines(counts, output_folder)

@@ -10,8 +10,7 @@ from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-
-_INPUT_FILES_CHECKED = 256
+from pyspark.sql import functions as F
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -31,15 +30,38 @@ def replacing_writer(rows: DataFrame, path: str) -> DataFrameWriter:
 
     Spark would delete that input first and fail afterwards.
     """
-    target = f"{full_uri(rows.sparkSession, path)}/"
-    # A table's files lie together, so a spread of them is enough to tell, even among millions.
-    files = rows._jdf.inputFiles()
-    positions = range(0, len(files), 1 + len(files) // _INPUT_FILES_CHECKED)
-    if any(f"{files[position]}/".startswith(target) for position in positions):
-        raise ValueError(f"cannot write to {path}: it holds the input of this job")
+    protect_input(rows.sparkSession, rows, path)
     return rows.write.mode("overwrite")
 
 
+def protect_input(spark: SparkSession, source: str | DataFrame, *outputs: str | None) -> None:
+    """Raise if replacing one of the outputs would delete any file of a path, glob or table."""
+    if not any(outputs):
+        return
+    if isinstance(source, DataFrame):
+        # Joined in the JVM, since fetching the files one by one takes a call for each.
+        join = spark._jvm.org.apache.hadoop.util.StringUtils.join
+        inputs = join("\n", source._jdf.inputFiles()).split("\n")
+    else:
+        inputs = [full_uri(spark, match) for match in matching(spark, source)]
+    for output in filter(None, outputs):
+        target = f"{full_uri(spark, output).rstrip('/')}/"
+        if any(f"{path}/".startswith(target) for path in inputs):
+            raise ValueError(f"cannot write to {output}: it holds the input of this job")
+
+
+def listing_digest(spark: SparkSession, path: str) -> str:
+    """A value that changes when a data file at ``path`` is added, removed or rewritten."""
+    files = spark.read.format("binaryFile").load(path)
+    return table_digest(files.select("path", "length", "modificationTime"))
+
+
+def table_digest(rows: DataFrame) -> str:
+    """A value that follows from a table's rows, whatever their order."""
+    count, total = rows.agg(F.count("*"), F.sum(F.xxhash64("*").cast("decimal(38, 0)"))).first()
+    return f"{count}:{total}"
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     store, location = locate(spark, path)

@@ -17,8 +17,12 @@ from mirqam.sources.parallelism import spread
 Source = str | DataFrame
 
 
-def load(spark: SparkSession, source: Source) -> DataFrame:
-    """A job's input as a table. A path holds Parquet unless its files are named ``.csv``."""
+def load(spark: SparkSession, source: Source, *outputs: str | None) -> DataFrame:
+    """A job's input as a table. A path holds Parquet unless its files are named ``.csv``.
+
+    ``outputs`` are the paths that the job will replace; none of them may hold the input.
+    """
+    filesystem.protect_input(spark, source, *outputs)
     if isinstance(source, DataFrame):
         return source
     if holds_files(spark, source, ".csv"):

@@ -3,13 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mirqam.sources.filesystem import protect_input
 from mirqam.sources.parallelism import spread
 from mirqam.sources.scratch import materialize
 from mirqam.sources.tables import Source, holds_files
 
 
-def read_lines(spark: SparkSession, source: Source) -> DataFrame:
-    """One ``line`` per row, from text files or from the first column of a table."""
+def read_lines(spark: SparkSession, source: Source, *outputs: str | None) -> DataFrame:
+    """One ``line`` per row, from text files or from the first column of a table.
+
+    ``outputs`` are the paths that the job will replace; none of them may hold the input.
+    """
+    protect_input(spark, source, *outputs)
     if isinstance(source, DataFrame):
         table = source
     elif holds_files(spark, source, ".parquet"):
@@ -25,6 +30,7 @@ def write_count_lines(counts: DataFrame, path: str) -> DataFrame:
     Returns the counts as a stored table. They are not parsed back from the lines, because Spark's
     text reader would take a U+FEFF at the start of a file's first word for a byte order mark.
     """
+    protect_input(counts.sparkSession, counts, path)
     counts = materialize(counts, "word-counts")
     lines = counts.select(F.concat_ws("\t", "word", F.col("count").cast("string")))
     lines.write.mode("overwrite").text(path)
