@@ -20,8 +20,9 @@ from mirqam.operators.corpus import (
 )
 from mirqam.sources.csv_exports import read_export_pieces
 from mirqam.sources.csv_files import write_csv
-from mirqam.sources.csv_records import check_records, infer_schema, split_records
-from mirqam.sources.scratch import materialize
+from mirqam.sources.csv_records import check_records, split_records
+from mirqam.sources.filesystem import protect_input
+from mirqam.sources.scratch import materialize, scratch_folder, scratch_scope
 from mirqam.sources.tables import Source, load, store
 
 EXPORT_SCHEMA = StructType(
@@ -53,7 +54,7 @@ def merge_sources(
     spark: SparkSession, sources: Mapping[str, Source], output_folder: str
 ) -> DataFrame:
     """Merge deliveries, keyed by their generation method, into one CSV corpus and read it back."""
-    tables = {method: load(spark, source) for method, source in sources.items()}
+    tables = {method: load(spark, source, output_folder) for method, source in sources.items()}
     return write_csv(merge_tagged(tables), output_folder)
 
 
@@ -62,19 +63,29 @@ def ingest_exports(
     input_folder: str,
     quarantine_path: str,
     schema: StructType | None = EXPORT_SCHEMA,
+    checked_path: str | None = None,
 ) -> DataFrame:
     """Read a folder of headered CSV files into typed records and set the invalid ones aside.
 
     Returns the valid records with their ``file_name`` and ``record_number``. The others are written
     to ``quarantine_path`` as they stood in the file, with the same two columns and a ``reason``.
-    Column types are inferred if ``schema`` is None.
+    Columns and types are inferred if ``schema`` is None. All records are parsed and written once,
+    as a table at ``checked_path`` or in scratch space, from which ``valid_records`` reads.
     """
-    records = split_records(read_export_pieces(spark, input_folder))
-    checked = check_records(records, schema or infer_schema(records))
-    is_valid = F.col("reason").isNull()
-    checked = materialize(checked.withColumn("record", F.when(~is_valid, F.col("record"))), "csv")
-    store(checked.where(~is_valid).select(*ORIGIN, "reason", "record"), quarantine_path)
-    return checked.where(is_valid).select("row.*", *ORIGIN)
+    protect_input(spark, input_folder, quarantine_path, checked_path)
+    checked_path = checked_path or scratch_folder(spark, "checked-records")
+    with scratch_scope():
+        records = split_records(read_export_pieces(spark, input_folder))
+        checked = check_records(records if schema else materialize(records, "csv"), schema)
+        record = F.when(F.isnotnull("reason"), F.col("record")).alias("record")
+        checked = store(checked.select(*ORIGIN, "reason", record, "row"), checked_path)
+    store(checked.where(F.isnotnull("reason")).drop("row"), quarantine_path)
+    return valid_records(checked)
+
+
+def valid_records(checked: DataFrame) -> DataFrame:
+    """The typed columns and the origin of the records that were not rejected."""
+    return checked.where(F.isnull("reason")).select("row.*", *ORIGIN)
 
 
 def describe_corpus(
@@ -101,6 +112,6 @@ def prepare_corpus(
 
     Unless ``text`` names it, the text is the first column called like an abstract or text.
     """
-    corpus = load(spark, source)
+    corpus = load(spark, source, output_path)
     text = quoted(text or find_text_column(corpus.columns))
     return store(clean_corpus(corpus, text, cleaner), output_path)

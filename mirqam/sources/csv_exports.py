@@ -5,22 +5,23 @@ ending per file, changes line breaks inside cells to match, and does not say why
 Such files are therefore read as pieces of text here and cut into records by ``csv_records``.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from mirqam.functions.expressions import sum_or_zero
-from mirqam.sources.csv_records import check_records, infer_schema, split_records
+from mirqam.sources.csv_records import check_records, ends_in_quoted_cell, split_records
 from mirqam.sources.scratch import materialize
 
 WHOLE_FILE_BYTES = 32 << 20
 
 _BLOCK = ["file", "block"]
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+_COMPRESSED = r"\.(?:gz|bz2|deflate|lz4|snappy|zst|zstd)$"
 
 
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
     """A headered CSV file or folder as a table with inferred types. All records must be valid."""
     records = materialize(split_records(read_export_pieces(spark, path)).drop("record"), "csv")
-    checked = check_records(records, infer_schema(records))
+    checked = check_records(records)
     if invalid := checked.where(F.col("reason").isNotNull()).drop("row").first():
         raise ValueError(
             f"{path} has invalid records, such as {invalid.asDict()}; "
@@ -32,24 +33,28 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
 def read_export_pieces(
     spark: SparkSession, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES
 ) -> DataFrame:
-    """The UTF-8 files of a folder as rows of ``(file_name, first_record, body)``.
+    """The UTF-8 files of a folder as rows of ``(file, file_name, first_record, body)``.
 
-    A file of up to ``whole_file_bytes`` is one piece and is not shuffled. A larger one is read in
-    parallel blocks and cut between records. ``first_record`` is 0 for the piece with the header
-    and, for later pieces, greater than the number of any earlier record of the file.
+    A file of up to ``whole_file_bytes`` is one piece and is not shuffled. A larger or compressed
+    one is read line by line, in parallel blocks, and cut into single records. ``first_record`` is
+    the number of the piece's first record in its file. Both ways give the same records.
     """
-    is_small = F.col("_metadata.file_size") <= whole_file_bytes
-    file = F.col("_metadata.file_path").alias("file")
+    size, file = F.col("_metadata.file_size"), F.col("_metadata.file_path")
+    is_small = (size <= whole_file_bytes) & ~file.rlike(_COMPRESSED)
+    has_mark = F.col("value").startswith(_BYTE_ORDER_MARK)
+    body = F.when(has_mark, F.substr("value", F.lit(2))).otherwise(F.col("value"))
     pieces = (
         spark.read.text(folder, wholetext=True)
         .where(is_small)
-        .select(file, F.lit(0).cast("bigint").alias("first_record"), F.col("value").alias("body"))
+        .select(file, F.lit(0).cast("bigint"), body)
+        .toDF("file", "first_record", "body")
     )
     lines = (
         spark.read.text(folder, lineSep="\n")
         .where(~is_small)
         .select(
-            file,
+            file.alias("file"),
+            size.alias("file_size"),
             F.col("_metadata.file_block_start").alias("block"),
             # A block is always read front to back, so a retried task numbers it the same way.
             F.monotonically_increasing_id().alias("order"),
@@ -59,48 +64,81 @@ def read_export_pieces(
     if not lines.isEmpty():
         pieces = pieces.unionByName(_join_lines(_locate_records(lines)))
     name = F.url_decode(F.replace(F.substring_index("file", "/", -1), F.lit("+"), F.lit("%2B")))
-    return pieces.select(name.alias("file_name"), "first_record", "body")
+    return pieces.select("file", name.alias("file_name"), "first_record", "body")
 
 
 def _locate_records(lines: DataFrame) -> DataFrame:
-    """Give each line the ``first_record`` of its piece, or null if that began in an earlier block.
+    """Give each line the number of its record, or null if that began in an earlier block.
 
-    A line starts a record if an even number of quotes precede it in the file. That count is the
-    total of the earlier blocks plus a running total within the block, so no task sees more than
-    one block of text. Pieces are numbered by the non-empty lines before them.
+    A block begins either outside (0) or inside (1) a quoted cell, and its task cannot know which.
+    So it follows both cases, and the outcomes of the blocks are then chained in file order.
     """
-    unquoted = F.replace("body", F.lit('"'))
+    in_block = Window.partitionBy(*_BLOCK).orderBy("order")
+    ends = [ends_in_quoted_cell(F.col("body"), inside).cast("int") for inside in (False, True)]
+    lines = lines.withColumns(
+        {
+            "ends": F.array(*ends),
+            "filled": ~F.col("body").isin("", "\r"),
+            "bytes": F.octet_length("body") + 1,
+        }
+    )
+    lines = _with_start_states(lines, in_block)
+    lines = lines.join(_block_starts(lines), _BLOCK)
+
+    state = F.col("starts")[F.col("block_start")]
+    is_unterminated = F.col("lacks_line_end") & F.lead("order").over(in_block).isNull()
     lines = lines.withColumns(
         {
-            "quotes": F.octet_length("body") - F.octet_length(unquoted),
-            "filled": (~F.col("body").isin("", "\r")).cast("int"),
+            "body": F.concat("body", F.when(is_unterminated, "").otherwise("\n")),
+            "continues": state == 1,
+            "open": F.col("ends")[state] == 1,
         }
     )
-    blocks = lines.groupBy(*_BLOCK).agg(
-        sum_or_zero("quotes").alias("quotes"), sum_or_zero("filled").alias("filled")
+    lines = lines.where(F.col("continues") | ~F.col("body").isin("", "\n", "\r\n"))
+    begun = F.count_if(~F.col("continues")).over(in_block)
+    return lines.withColumn("first_record", F.when(begun > 0, F.col("earlier_records") + begun - 1))
+
+
+def _block_starts(lines: DataFrame) -> DataFrame:
+    """Per block: its start state, the records before it, and whether it ends in mid-line."""
+    cases = [F.col("starts")[case] for case in (0, 1)]
+    blocks = lines.groupBy(*_BLOCK, "file_size").agg(
+        F.array(*[F.max_by(F.col("ends")[state], "order") for state in cases]).alias("ends"),
+        F.array(*[F.count_if(F.col("filled") & (state == 0)) for state in cases]).alias("records"),
+        F.sum("bytes").alias("bytes"),
     )
     in_file = Window.partitionBy("file").orderBy("block")
-    carried = blocks.select(
+    blocks = _with_start_states(blocks, in_file).withColumn("block_start", F.col("starts")[0])
+    records = F.col("records")[F.col("block_start")]
+    # The reader hides whether the last line had a line end, but the file's size tells.
+    unread = F.col("file_size") - F.sum("bytes").over(in_file)
+    is_plain = ~F.col("file").rlike(_COMPRESSED)
+    has_line_end = is_plain & unread.isin(0, len(_BYTE_ORDER_MARK.encode()))
+    return blocks.select(
         *_BLOCK,
-        _total_before("quotes", in_file).alias("earlier_quotes"),
-        _total_before("filled", in_file).alias("earlier_lines"),
-    )
-    in_block = Window.partitionBy(*_BLOCK).orderBy("order")
-    quotes_before = F.col("earlier_quotes") + _total_before("quotes", in_block)
-    lines_before = F.col("earlier_lines") + _total_before("filled", in_block)
-    starts_record = (quotes_before % 2 == 0) & (F.col("filled") == 1)
-    marked = lines.join(carried, _BLOCK).withColumns(
-        {
-            "first_record": F.when(starts_record, lines_before),
-            "open": (quotes_before + F.col("quotes")) % 2 == 1,
-        }
+        "block_start",
+        (F.sum(records).over(in_file) - records).alias("earlier_records"),
+        (F.lead("block").over(in_file).isNull() & ~has_line_end).alias("lacks_line_end"),
     )
-    is_gap = (F.col("filled") == 0) & ~F.col("open")
-    return marked.where(~is_gap).withColumn("first_record", F.max("first_record").over(in_block))
+
+
+def _with_start_states(steps: DataFrame, chain: WindowSpec) -> DataFrame:
+    """Add ``starts``: the state in which a step begins if its chain began in state 0, and in 1.
+
+    ``ends`` holds the states in which the step ends if it begins in 0, and in 1. So it keeps the
+    state, flips it or sets it, and what counts is the last setting and the flips since.
+    """
+    from_outside, from_inside = F.col("ends")[0], F.col("ends")[1]
+    earlier = chain.rowsBetween(Window.unboundedPreceding, -1)
+    steps = steps.withColumn("flips", F.count_if(from_outside > from_inside).over(earlier))
+    setting = F.when(from_outside == from_inside, from_outside - F.col("flips"))
+    steps = steps.withColumn("setting", F.last(setting, True).over(earlier))
+    starts = [(F.coalesce("setting", F.lit(case)) + F.col("flips")) % 2 for case in (0, 1)]
+    return steps.withColumn("starts", F.array(*starts).cast("array<int>")).drop("flips", "setting")
 
 
 def _join_lines(lines: DataFrame) -> DataFrame:
-    """Join lines into pieces within each block, then mend the pieces that cross block borders."""
+    """Join lines into records within each block, then mend those that cross block borders."""
     parts = lines.groupBy(*_BLOCK, "first_record").agg(*_joined_in_order_of("order"))
     is_cut = F.col("first_record").isNull() | F.col("open")
     # At most two parts of a block are cut, so this window is small even for a huge file.
@@ -114,14 +152,12 @@ def _join_lines(lines: DataFrame) -> DataFrame:
         .agg(*_joined_in_order_of("block"))
     )
     pieces = parts.where(~is_cut).drop("block").unionByName(mended)
-    line_end = F.when(F.col("open"), "").otherwise("\n")
-    return pieces.select("file", "first_record", F.concat("body", line_end).alias("body"))
-
-
-def _total_before(column: str, window: Window) -> Column:
-    return F.sum(column).over(window) - F.col(column)
+    # Where the size cannot tell, a closed record is taken to have had its line end.
+    is_bare = F.col("file").rlike(_COMPRESSED) & ~F.col("open") & ~F.col("body").endswith("\n")
+    body = F.concat("body", F.when(is_bare, "\n").otherwise(""))
+    return pieces.select("file", "first_record", body.alias("body"))
 
 
 def _joined_in_order_of(order: str) -> list[Column]:
     lines = F.sort_array(F.collect_list(F.struct(order, "body")))["body"]
-    return [F.array_join(lines, "\n").alias("body"), F.max_by("open", order).alias("open")]
+    return [F.array_join(lines, "").alias("body"), F.max_by("open", order).alias("open")]

@@ -21,9 +21,11 @@ from pyspark.sql.types import (
 
 from mirqam.functions.expressions import any_of, computed_once
 from mirqam.functions.text import strict_integer
+from mirqam.sources.scratch import materialize
 
 WRONG_CELL_COUNT = "wrong_cell_count"
 BAD_VALUE = "bad_value"
+OTHER_HEADER = "other_header"
 
 # Possessive quantifiers keep matching linear and off the stack, however long a cell is.
 _QUOTED_CONTENT = '[^"]*+(?:""[^"]*+)*+'
@@ -31,8 +33,17 @@ _QUOTED_PART = f'(?:"{_QUOTED_CONTENT}"?+)?+'
 _CELL = rf"{_QUOTED_PART}(?:[^,\r\n]++|\r(?!\n))*+"
 _RECORD = rf"({_CELL}(?:,{_CELL})*+)(?:\r?\n|\z)"
 _CELL_AFTER_COMMA = f",({_QUOTED_PART}[^,]*+)"
+_CLOSED_CELL = f'(?>"{_QUOTED_CONTENT}"|(?!"))[^,]*+'
+_CLOSED_LINE = rf"\A{_CLOSED_CELL}(?:,{_CLOSED_CELL})*+\z"
 
-_INFERRED_TYPES = (LongType(), DoubleType(), BooleanType(), TimestampType())
+# The types that are inferred, narrowest first, each with the spellings that lose nothing in it
+# although it would print them otherwise. A double is exact to 15 digits.
+_INFERRED_TYPES = {
+    LongType(): "0",
+    DoubleType(): r"-?(?=.{1,15}\z)(?:0|[1-9]\d*)(?:\.\d*[1-9]|\.0)?",
+    BooleanType(): "(?i)true|false",
+    TimestampType(): r"\d{4}-\d\d-\d\d(?:[ T]\d\d:\d\d:\d\d(?:\.\d{1,6})?(?:Z|[+-]\d\d:\d\d)?)?",
+}
 
 
 def split_records(pieces: DataFrame) -> DataFrame:
@@ -54,33 +65,76 @@ def split_records(pieces: DataFrame) -> DataFrame:
     )
 
 
-def check_records(records: DataFrame, schema: StructType) -> DataFrame:
+def ends_in_quoted_cell(line: Column, starts_in_one: bool) -> Column:
+    """Whether the line break after a line belongs to a cell, so that its record goes on."""
+    as_from_outside = F.concat(F.lit('"'), line) if starts_in_one else line
+    return F.when(line.contains('"'), ~as_from_outside.rlike(_CLOSED_LINE)).otherwise(starts_in_one)
+
+
+def check_records(records: DataFrame, schema: StructType | None = None) -> DataFrame:
     """Drop the headers and replace ``cells`` with a typed ``row`` and a ``reason`` for rejection.
 
-    Cells map to fields by position. ``reason`` is null for a valid record, ``wrong_cell_count``
-    for one with too few or too many cells, and ``bad_value`` if a cell does not fit its type or a
-    field that may not be null is empty.
+    Cells map to the schema's fields by position. ``reason`` is null for a valid record,
+    ``wrong_cell_count`` for one with too few or too many cells, and ``bad_value`` if a cell does
+    not fit its type or a field that may not be null is empty.
+
+    Without a schema, the names are those of the most common header, each with the narrowest type
+    that alters none of its values: ``007`` stays a string. The cells of each ``file`` then map by
+    name, and a file with other names is rejected as ``other_header``.
     """
+    is_foreign = F.lit(False)
+    if schema is None:
+        records, header = _aligned_by_header(records)
+        schema, is_foreign = _infer_schema(records, header), F.isnull("cells")
     values, faults = [], []
     for position, field in enumerate(schema):
         cell = F.get("cells", position)
         value = _typed(cell, field.dataType)
         values.append(value.alias(field.name))
         faults.append(value.isNull() & cell.isNotNull() if field.nullable else value.isNull())
-    is_misshapen = F.size("cells") != len(schema)
-    reason = F.when(is_misshapen, WRONG_CELL_COUNT).when(any_of(faults), BAD_VALUE)
+    reason = (
+        F.when(is_foreign, OTHER_HEADER)
+        .when(F.size("cells") != len(schema), WRONG_CELL_COUNT)
+        .when(any_of(faults), BAD_VALUE)
+    )
     checked = records.where(F.col("record_number") > 0)
     return checked.withColumns({"row": F.struct(*values), "reason": reason}).drop("cells")
 
 
-def infer_schema(records: DataFrame) -> StructType:
-    """Names from the most common header, each with the narrowest type that all its cells fit."""
-    headers = records.where(F.col("record_number") == 0).groupBy("cells").count()
-    header = headers.orderBy(F.desc("count"), "cells").first()
-    if header is None:
+def count_by_outcome(checked: DataFrame, keys: list[str]) -> DataFrame:
+    """Per group, the number of ``valid`` records and of those rejected for each reason."""
+    reasons = (WRONG_CELL_COUNT, BAD_VALUE)
+    return checked.groupBy(*keys).agg(
+        F.count_if(F.col("reason").isNull()).alias("valid"),
+        *[F.count_if(F.col("reason") == reason).alias(reason) for reason in reasons],
+    )
+
+
+def _aligned_by_header(records: DataFrame) -> tuple[DataFrame, list[str | None]]:
+    """The most common header, and the records with their cells in its order, or null if foreign."""
+    headers = records.where(F.col("record_number") == 0).select("file", "cells")
+    commonest = headers.groupBy("cells").count().orderBy(F.desc("count"), "cells").take(2)
+    if not commonest:
         raise ValueError("cannot infer a schema: no file has a header")
-    names = [name or f"column_{position}" for position, name in enumerate(header["cells"])]
-    names[0] = names[0].removeprefix("\N{BYTE ORDER MARK}")
+    header = commonest[0]["cells"]
+    if len(commonest) == 1:
+        return records, header
+    wanted, own = F.lit(header).cast("array<string>"), F.col("header")
+    others = headers.withColumnRenamed("cells", "header").where(own != wanted)
+    is_reordered = (F.sort_array(own) == F.sort_array(wanted)) & F.lit(
+        None not in header and len(set(header)) == len(header)
+    )
+    reordered = F.transform(wanted, lambda name: F.col("cells")[F.array_position(own, name) - 1])
+    cells = (
+        F.when(own.isNull() | (is_reordered & (F.size("cells") != len(header))), F.col("cells"))
+        .when(is_reordered, reordered)
+    )
+    joined = records.join(materialize(others, "csv-headers"), "file", "left")
+    return joined.withColumn("cells", computed_once(cells)).drop("header"), header
+
+
+def _infer_schema(records: DataFrame, header: list[str | None]) -> StructType:
+    names = [name or f"column_{position}" for position, name in enumerate(header)]
     complete = records.where((F.col("record_number") > 0) & (F.size("cells") == len(names)))
     fits = complete.agg(*[_types_that_fit(F.get("cells", i)) for i in range(len(names))]).first()
     kinds = [
@@ -90,15 +144,6 @@ def infer_schema(records: DataFrame) -> StructType:
     return StructType([StructField(name, kind) for name, kind in zip(names, kinds)])
 
 
-def count_by_outcome(checked: DataFrame, keys: list[str]) -> DataFrame:
-    """Per group, the number of ``valid`` records and of those rejected for each reason."""
-    reasons = (WRONG_CELL_COUNT, BAD_VALUE)
-    return checked.groupBy(*keys).agg(
-        F.count_if(F.col("reason").isNull()).alias("valid"),
-        *[F.count_if(F.col("reason") == reason).alias(reason) for reason in reasons],
-    )
-
-
 def _cell_value(written: Column) -> Column:
     content = F.regexp_replace(written, rf'\A"({_QUOTED_CONTENT})"?', "$1")
     unquoted = F.replace(content, F.lit('""'), F.lit('"'))
@@ -112,5 +157,9 @@ def _typed(cell: Column, kind: DataType) -> Column:
 
 def _types_that_fit(cell: Column) -> Column:
     """Per candidate type, whether every filled cell fits it; null if no cell is filled."""
-    fits = [F.when(cell.isNotNull(), _typed(cell, kind).isNotNull()) for kind in _INFERRED_TYPES]
-    return F.array(*map(F.bool_and, fits))
+    fits = []
+    for kind, spellings in _INFERRED_TYPES.items():
+        printed = F.when(F.octet_length(cell) < 64, _typed(cell, kind).cast("string"))
+        is_kept = printed.isNotNull() & ((printed == cell) | cell.rlike(rf"\A(?:{spellings})\z"))
+        fits.append(F.bool_and(F.when(cell.isNotNull(), is_kept)))
+    return F.array(*fits)

@@ -75,6 +75,31 @@ def test_an_unclosed_quote_ends_with_its_own_file(spark, tmp_path, whole_file_by
     assert [cells for *_, cells in records] == [["h"], ["1", "broken\noff"], ["h"], ["2", "sound"]]
 
 
+@pytest.mark.parametrize("block_bytes", [90, 700, 1 << 20])
+def test_the_same_bytes_give_the_same_records_at_any_block_size(
+    spark, setting, tmp_path, block_bytes
+):
+    # Made up for the test: files full of stray and unclosed quotes and mixed line ends.
+    chance = random.Random(block_bytes)
+    pieces = [*'aaنص"",,\n\n\r', "\r\n", "\r\n", '5" disk', ',"', '"\r\n']
+    for number, ending in enumerate(["", "\n", "\r", "\r\n", ',"open\n', "\n\r"] * 2):
+        body = "\ufeff" * (number > 5) + "".join(chance.choices(pieces, k=500)) + ending
+        (tmp_path / f"{number}.csv").write_bytes(body.encode())
+    whole = split_records(read_export_pieces(spark, str(tmp_path))).toArrow()
+    setting("spark.sql.files.maxPartitionBytes", block_bytes)
+    in_blocks = read_export_pieces(spark, str(tmp_path), whole_file_bytes=0).toArrow()
+    assert len(in_blocks) == len(whole) > 500
+    assert_rows(split_records(spark.createDataFrame(in_blocks)), tuples(whole))
+
+
+def test_a_stray_quote_in_a_large_file_spares_the_records_after_it(spark, setting, tmp_path):
+    setting("spark.sql.files.maxPartitionBytes", 1000)
+    sound = "".join(f'{number},"two\r\nlines"\r\n' for number in range(300))
+    (tmp_path / "a.csv").write_bytes(f'id,text\r\n-1,5" disk\r\n{sound}'.encode())
+    records = records_of(read_export_pieces(spark, str(tmp_path), whole_file_bytes=0))
+    assert records[2:] == [("a.csv", n + 2, [str(n), "two\r\nlines"]) for n in range(300)]
+
+
 def test_long_cells_and_stray_quotes_do_no_harm(table):
     body = 'h\n1,5" disk\n2,"' + 'say ""hi""\n' * 100_000 + '"\n3' + ",x" * 50_000
     records = split_records(table([(body,)], "body string")).selectExpr("size(cells)")
@@ -115,6 +140,25 @@ def test_types_are_inferred_without_a_schema(spark, tmp_path):
     assert records.count() == 2
 
 
+def test_inference_alters_no_value(spark, tmp_path):
+    cells = ["007", "12345678901234567890", "+1", "1.10", "1e3", "1d", "y", "2025-1", " 1"]
+    header = ",".join(f"c{n}" for n in range(len(cells) + 1))
+    (tmp_path / "a.csv").write_text(f"{header}\n{','.join(cells)},0.30000000000000004\n")
+    assert tuples(load(spark, str(tmp_path))) == [(*cells, 0.1 + 0.2)]
+
+
+def test_inferred_columns_are_matched_by_name(spark, tmp_path):
+    exports, quarantine = tmp_path / "exports", str(tmp_path / "quarantine")
+    exports.mkdir()
+    bodies = ["human,ai\nh,m", "\ufeffhuman,ai\nh,m", "ai,human\nm,h\nshort", "human,other\nh,m"]
+    for number, body in enumerate(bodies):
+        (exports / f"{number}.csv").write_bytes(body.encode())
+    valid = ingest_exports(spark, str(exports), quarantine, schema=None)
+    assert_rows(valid.select("human", "ai"), [("h", "m")] * 3)
+    rejected = [("2.csv", 2, "wrong_cell_count", "short"), ("3.csv", 1, "other_header", "h,m")]
+    assert_rows(spark.read.parquet(quarantine), rejected)
+
+
 def test_a_spreadsheet_export_loads_unchanged_and_a_damaged_one_is_refused(spark, tmp_path):
     file = tmp_path / "corpus.csv"
     file.write_bytes('\ufeffmethod,human,model.v2\r\ntitle,"a\r\nb\nc",7\r\n'.encode())
