@@ -29,6 +29,11 @@ def strip_diacritics(text: Column | str) -> Column:
     return F.array_join(F.split(or_empty(text), f"[{DIACRITICS}]"), "")
 
 
+def lower_case(text: Column | str) -> Column:
+    """The text in lower case by Unicode's own rules; ``lower`` follows the JVM's locale."""
+    return F.collate(F.lower(F.collate(text, "UNICODE")), "UTF8_BINARY")
+
+
 def trim_white_space(text: Column | str) -> Column:
     """The text without white space of any kind at its ends; ``trim`` removes only spaces."""
     return F.regexp_extract(text, _WITHOUT_PADDING, 0)

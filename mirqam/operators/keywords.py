@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mirqam.functions.expressions import bind
-from mirqam.functions.text import split_on_spaces
+from mirqam.functions.text import lower_case, split_on_spaces
 from mirqam.functions.vectors import inverse_document_frequency
 from mirqam.operators.corpus import non_empty
 from mirqam.operators.ranking import top_per_group
@@ -20,7 +20,7 @@ def top_terms(rows: DataFrame, key: str, cleaned_text: str, k: int = 5) -> DataF
 
     Terms are lower-cased words. ``key`` must identify a row.
     """
-    terms = F.sort_array(split_on_spaces(F.lower(cleaned_text)))
+    terms = F.sort_array(split_on_spaces(lower_case(cleaned_text)))
     documents = non_empty(rows, cleaned_text).select(key, bind(terms, _run_lengths).alias("terms"))
     documents = materialize(documents, "term-counts")
     postings = documents.select(key, F.inline("terms"))

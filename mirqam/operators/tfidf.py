@@ -4,9 +4,10 @@ Hashing fixes the width of a vector, so no vocabulary is collected and the fitte
 same small size for any corpus. Vectors stay sparse throughout.
 """
 
+import string
 from collections.abc import Sequence
 
-from pyspark.ml.feature import ElementwiseProduct, HashingTF, Tokenizer
+from pyspark.ml.feature import ElementwiseProduct, HashingTF
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.linalg import DenseVector
 from pyspark.sql import Column, DataFrame
@@ -15,7 +16,7 @@ from pyspark.sql.types import ArrayType
 
 from mirqam.columns import FEATURES, TERM_COUNTS
 from mirqam.functions.expressions import computed_once
-from mirqam.functions.text import or_empty, split_on_spaces
+from mirqam.functions.text import lower_case, or_empty, split_on_spaces
 from mirqam.functions.vectors import buckets, cosine, entries, inverse_document_frequency
 from mirqam.operators.cleaning import Cleaner
 from mirqam.operators.frequencies import sum_counts
@@ -39,7 +40,7 @@ def hash_cleaned_text(
     rows: DataFrame, cleaned_text: str, output: str = TERM_COUNTS, width: int = WIDTH
 ) -> DataFrame:
     """Add the term counts of a cleaned text. Terms are its words in lower case."""
-    return hash_terms(rows, split_on_spaces(F.lower(cleaned_text)), output, width)
+    return hash_terms(rows, split_on_spaces(lower_case(cleaned_text)), output, width)
 
 
 def clean_and_hash(
@@ -61,13 +62,13 @@ def hashed_documents(
 def hash_plain_text(rows: DataFrame, text: str, width: int = WIDTH) -> DataFrame:
     """Add the term counts of uncleaned text in any language.
 
-    The text is lower-cased and cut at every ASCII white space character, as MLlib's ``Tokenizer``
-    does: empty terms count unless they come last. A null or empty text has no entries.
+    The text is lower-cased without a locale and cut at every ASCII white space character: empty
+    terms count unless they come last. A null or blank text has no entries.
     """
-    tokenizer = Tokenizer(inputCol="_text", outputCol="_tokens")
-    tokenized = tokenizer.transform(rows.withColumn("_text", or_empty(text)))
-    terms = F.when(F.col("_text") != "", F.col("_tokens")).otherwise(F.array())
-    return hash_terms(tokenized, terms, width=width).drop("_text", "_tokens")
+    trimmed = rows.withColumn("_text", F.rtrim(or_empty(text), F.lit(string.whitespace)))
+    tokens = F.split(lower_case("_text"), r"[ \t-\r]")
+    terms = F.when(F.col("_text") != "", tokens).otherwise(F.array())
+    return hash_terms(trimmed, terms, width=width).drop("_text")
 
 
 def bucket_frequencies(vectors: DataFrame, counts: str = TERM_COUNTS) -> DataFrame:
@@ -138,7 +139,7 @@ def as_vectors(rows: DataFrame, column: str, dense: bool = False) -> DataFrame:
 
 def bucket_terms(word_counts: DataFrame, width: int = WIDTH) -> DataFrame:
     """Per used bucket: its ``terms``, their ``occurrences``, its ``top_term`` and ``top_share``."""
-    terms = sum_counts(word_counts.select(F.lower("word").alias("term"), "count"), ["term"])
+    terms = sum_counts(word_counts.select(lower_case("word").alias("term"), "count"), ["term"])
     hashed = hash_terms(terms, F.array("term"), width=width)
     leader = F.min(F.struct((-F.col("count")).alias("negated"), "term"))
     return hashed.groupBy(buckets(TERM_COUNTS)[0].alias("bucket")).agg(

@@ -71,3 +71,16 @@ def test_arrays_become_vectors_and_vectors_become_dense_only_on_request(table):
     assert isinstance(tfidf.as_vectors(sparse, TERM_COUNTS).first()[0], SparseVector)
     dense = tfidf.as_vectors(sparse, TERM_COUNTS, dense=True).first()[0]
     assert isinstance(dense, DenseVector) and dense == sparse.first()[0]
+
+
+def test_hashing_does_not_follow_the_locale(spark, table):
+    texts = table([("TITLE",), ("title",), ("TITLE É",), ("title é",)], "text string")
+    locale = spark._jvm.java.util.Locale
+    usual = locale.getDefault()
+    locale.setDefault(locale.forLanguageTag("tr"))
+    try:
+        for hash_text in (tfidf.hash_plain_text, tfidf.hash_cleaned_text):
+            counts = [row.term_counts for row in hash_text(texts, "text").collect()]
+            assert counts[0] == counts[1] != counts[2] == counts[3]
+    finally:
+        locale.setDefault(usual)
