@@ -25,17 +25,28 @@ VOWEL_RANGES = r"\x{0622}\x{0624}-\x{0627}\x{0648}-\x{064A}"
 LIGHT_PREFIXES = ("وال", "بال", "كال", "فال", "لل", "ال", "و", "ي", "ت")
 LIGHT_SUFFIXES = ("ها", "ان", "ات", "ون", "ين", "يه", "ية", "ه", "ة", "ي", "ن")
 
-# The stop list used when the caller gives none: prepositions, conjunctions, particles, pronouns,
-# demonstratives, relatives, question words and quantifiers, one group per line.
-DEFAULT_STOP_WORDS = tuple(
-    """
-    في من إلى على عن مع عند لدى منذ حتى بين نحو دون قبل بعد
-    و أو أم ثم بل لكن إذا إذ لو لولا كي حيث بينما كما لما أما
-    أن إن كأن لأن قد لقد سوف لا لم لن ليس إلا غير
-    أنا نحن أنت أنتم هو هي هما هم هن به بها له لها فيه فيها منه منها عليه عليها
-    هذا هذه هذان هاتان هؤلاء ذلك تلك أولئك هنا هناك كذلك
-    الذي التي اللذان اللتان الذين اللاتي ما مما بما
-    هل ماذا متى أين كيف كم أي
-    كل بعض أيضا
+# Function words that stand alone: prepositions, conjunctions, particles, pronouns, demonstratives,
+# relatives, question words, quantifiers, and the forms of "to be" and "not to be".
+_FREE_FUNCTION_WORDS = """
+    في من إلى على عن مع عند لدى منذ حتى بين نحو دون قبل بعد فوق تحت خلال أثناء ضمن تجاه إزاء
+    و أو أم ثم بل لكن إذا إذ إذن لو لولا كي لكي حيث بينما عندما حينما كلما مهما كما لما أما إما لذلك
+    أن إن إنما كأن لأن بأن لعل ليت قد لقد سوف لا لم لن ألا إلا غير سوى ربما فقط بلى يا
+    أنا نحن أنت أنتما أنتم أنتن هو هي هما هم هن بي لي مني عني معي عندي
+    هذا هذه هذان هذين هاتان هاتين هؤلاء ذاك ذلك تلك أولئك هنا هناك هنالك كذلك هكذا
+    الذي التي اللذان اللذين اللتان اللتين الذين اللاتي اللواتي ما مما بما عما فيما ممن
+    هل ماذا لماذا متى أين كيف كم أي
+    كل كلا كلتا بعض أيضا
+    كان كانت كانا كانتا كانوا كنت كنتم كنا يكون تكون نكون أكون يكونون يكونوا يكن تكن
+    ليس ليست ليسا ليسوا لست لستم لسنا
     """.split()
+# Prepositions and particles in the form that takes an attached pronoun, and those pronouns.
+_PRONOUN_HOSTS = "ب ل في من عن مع عند بين علي إلي لدي دون قبل بعد أن إن لأن كأن لكن".split()
+ATTACHED_PRONOUNS = ("نا", "ك", "كما", "كم", "كن", "ه", "ها", "هما", "هم", "هن")
+
+# The stop list used when the caller gives none. Where two ن meet, one is written.
+DEFAULT_STOP_WORDS = tuple(
+    dict.fromkeys(
+        _FREE_FUNCTION_WORDS
+        + [(host + end).replace("نن", "ن") for host in _PRONOUN_HOSTS for end in ATTACHED_PRONOUNS]
+    )
 )

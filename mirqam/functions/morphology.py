@@ -6,6 +6,8 @@ stem limits what may follow it:
 * the article excludes a possessive pronoun and every verb ending;
 * a preposition governs the genitive, so it excludes the nominative dual and plural;
 * a verb's person marker admits only the endings that agree with it, and no noun ending;
+* ت, ن and أ begin many nouns too, so they count as person markers only after the future
+  particle or before an ending that singular nouns do not have;
 * some endings change before a pronoun: the feminine ة becomes ت, duals and plurals lose their
   ن, and وا loses its alif.
 
@@ -19,7 +21,7 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from mirqam.functions.lexicon import ARABIC_LETTERS
+from mirqam.functions.lexicon import ARABIC_LETTERS, ATTACHED_PRONOUNS
 
 # The feminine ending marks a noun and is never part of a stem.
 _STEM_LETTER = f"[{ARABIC_LETTERS}&&[^ة]]"
@@ -34,25 +36,35 @@ def _optional(*forms: str) -> str:
 
 
 class _Frame(NamedTuple):
-    """Patterns for what may stand before and after a stem of at least ``min_stem`` letters."""
+    """Patterns for a stem and for what may stand before and after it."""
 
     before: str
+    stem: str
     after: str
-    min_stem: int
 
     def pattern(self) -> str:
-        return f"{self.before}({_STEM_LETTER}{{{self.min_stem},}}?){self.after}"
+        return f"{self.before}({self.stem}){self.after}"
 
 
+def _at_least(letters: int) -> str:
+    return f"{_STEM_LETTER}{{{letters},}}?"
+
+
+# After only three letters, ان and ون are mostly part of the noun, as in عنوان and قانون.
+# That holds after ب and ل too, unless those begin a participle, as in باحثون.
+_NOUN_STEM = _one_of(rf"{_STEM_LETTER}{{3}}(?!(?:ان|ون)\z)", _at_least(4))
+_UNLESS_GOVERNED = rf"(?![بل](?!ا){_STEM_LETTER}{{3}}(?:ان|ون)\z)"
+_TWO_LETTER_STEM = rf"{_STEM_LETTER}{{2}}(?=ة?\z)"
+
 _CONJUNCTION = _optional("و", "ف")
 _ARTICLE = "ال"
 _PREPOSITION = _one_of("ب", "ك", "ل")
 _PREPOSITION_AND_ARTICLE = _one_of("بال", "كال", "لل")
-_FUTURE_OR_PURPOSE = _optional("س", "ل")
+_FUTURE = "س"
+_FUTURE_OR_PURPOSE = _optional(_FUTURE, "ل")
 
-_PRONOUNS = ("نا", "ك", "كما", "كم", "كن", "ه", "ها", "هما", "هم", "هن")
-_POSSESSIVE = _one_of("ي", *_PRONOUNS)
-_OBJECT = _one_of("ني", *_PRONOUNS)
+_POSSESSIVE = _one_of("ي", *ATTACHED_PRONOUNS)
+_OBJECT = _one_of("ني", *ATTACHED_PRONOUNS)
 
 # Noun endings at the end of a word, and their bound forms before a pronoun.
 _RELATIVE_ADJECTIVE = _optional("ي")
@@ -75,18 +87,25 @@ _ANY_NOUN_ENDING = _noun_ending(
     _GENITIVE + _NOMINATIVE + _INDEFINITE_ACCUSATIVE, _GENITIVE_BOUND + _NOMINATIVE_BOUND
 )
 _PAST_TENSE_ENDING = _verb_ending("ت", "نا", "تما", "تم", "تن", "ا", "تا", "وا")
+_SECOND_PERSON_ENDING = _verb_ending("ين", "ي", "ان", "ا", "ون", "وا", "ن")
+_PLAINLY_VERBAL_ENDING = _one_of("وا", _one_of("ين", "ان", "ون") + _optional(_OBJECT))
 
-# Within each group the frames begin differently, so at most one of them fits a word.
+# Within each group, the first frame that fits a word counts.
+_DEFINITE_STEM = _one_of(_TWO_LETTER_STEM, _NOUN_STEM)
 _DEFINITE_FRAMES = (
-    _Frame(_ARTICLE, _noun_ending(_GENITIVE + _NOMINATIVE), 2),
-    _Frame(_PREPOSITION_AND_ARTICLE, _noun_ending(_GENITIVE), 2),
+    _Frame(_ARTICLE, _DEFINITE_STEM, _noun_ending(_GENITIVE + _NOMINATIVE)),
+    _Frame(_PREPOSITION_AND_ARTICLE, _DEFINITE_STEM, _noun_ending(_GENITIVE)),
+)
+_UNMARKED_FRAMES = (
+    _Frame(_UNLESS_GOVERNED, _NOUN_STEM, _one_of(_ANY_NOUN_ENDING, _PAST_TENSE_ENDING)),
+    _Frame(r"\A", _TWO_LETTER_STEM, "ة"),
 )
-_UNMARKED_FRAMES = (_Frame("", _one_of(_ANY_NOUN_ENDING, _PAST_TENSE_ENDING), 3),)
 _MARKED_FRAMES = (
-    _Frame(_FUTURE_OR_PURPOSE + "ي", _verb_ending("ان", "ا", "ون", "وا", "ن"), 3),
-    _Frame(_FUTURE_OR_PURPOSE + "ت", _verb_ending("ين", "ي", "ان", "ا", "ون", "وا", "ن"), 3),
-    _Frame(_FUTURE_OR_PURPOSE + _one_of("أ", "ن"), _optional(_OBJECT), 3),
-    _Frame(_PREPOSITION, _noun_ending(_GENITIVE, _GENITIVE_BOUND), 4),
+    _Frame(_FUTURE_OR_PURPOSE + "ي", _at_least(3), _verb_ending("ان", "ا", "ون", "وا", "ن")),
+    _Frame(_FUTURE + "ت", _at_least(3), _SECOND_PERSON_ENDING),
+    _Frame(_FUTURE_OR_PURPOSE + "ت", _at_least(3), _PLAINLY_VERBAL_ENDING),
+    _Frame(_FUTURE + _one_of("أ", "ن"), _at_least(3), _optional(_OBJECT)),
+    _Frame(_PREPOSITION, _at_least(4), _noun_ending(_GENITIVE, _GENITIVE_BOUND)),
 )
 _HAS_ARTICLE = (
     f"^{_CONJUNCTION}{_one_of(_ARTICLE, _PREPOSITION_AND_ARTICLE)}[{ARABIC_LETTERS}]{{2}}"

@@ -4,16 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mirqam.columns import CLEANED_TEXT, HUMAN_TEXT, METHOD, NORMALIZED_TEXT, RECORD_ID
+from mirqam.functions.lexicon import DEFAULT_STOP_WORDS
 from mirqam.functions.stemming import light_stems
 from mirqam.functions.text import tokenize
 from mirqam.operators import vocabulary
 from mirqam.operators.cleaning import token_positions
 from mirqam.operators.corpus import stack_texts
-from mirqam.operators.frequencies import count_units
+from mirqam.operators.frequencies import count_units, sum_counts
 from mirqam.plans import corpus as corpus_jobs
 from mirqam.queries.inputs import corpus_cleaner
 from mirqam.sources.catalog import read_texts
 from mirqam.sources.scratch import scratch_folder
+from mirqam.sources.tables import small_table
 
 
 def prepare_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,6 +37,14 @@ def remove_stopwords(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept.select(RECORD_ID, "tokens", (F.size("all") - F.size("tokens")).alias("removed"))
 
 
+def default_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each entry of the built-in stop list, and how many tokens of the human texts it removes."""
+    tokens = count_units(read_texts(spark, data_dir), HUMAN_TEXT, tokenize)
+    zeros = [(word, 0) for word in DEFAULT_STOP_WORDS]
+    listed = small_table(spark, zeros, "word string, count bigint")
+    return sum_counts(tokens.where(F.col("word").isin(*DEFAULT_STOP_WORDS)).union(listed))
+
+
 def light_stem(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stem dictionary: each distinct token of both texts with its light stem and frequency."""
     tokens = count_units(stack_texts(read_texts(spark, data_dir)), "text", tokenize)

@@ -89,6 +89,27 @@ def test_full_stemmer_strips_stacked_clitics(spark, stem, forms):
     assert stem_each(spark, full_affix_stems, forms.split()) == dict.fromkeys(forms.split(), stem)
 
 
+NOUNS = """
+    نظام نتائج نموذج نشاط نجاح نقاش نصوص نظرية نتيجة نسبة تحليل تعليم تاريخ تطبيق تطور تقرير تجربة
+    تنمية تربية ترجمة تعاون توازن تحسين أهداف أسلوب أبحاث أدوات أفكار أرقام أستاذ أهمية قانون عنوان
+    إنسان ميزان مكان زمان دراسة جامعة مجتمع حكومة منهج اقتصاد ثقافة سياسة صناعة طالب علم لغة صحة
+    مشكلة معلومات شركات كتاب بحث بيانات فكر وطن جمهور مدينة
+    """.split()
+
+
+def test_full_stemmer_gives_a_noun_one_stem_with_and_without_article_and_preposition(spark):
+    def forms(noun):
+        long_enough = len(noun.removesuffix("ة").removesuffix("ات").removesuffix("ي")) > 3
+        bare_preposition = [f"ب{noun}"] if long_enough and not noun.endswith("ين") else []
+        return [noun, f"ال{noun}", f"بال{noun}", f"وكال{noun}", *bare_preposition]
+
+    stems = stem_each(spark, full_affix_stems, [form for noun in NOUNS for form in forms(noun)])
+    found = {noun: {stems[form] for form in forms(noun)} for noun in NOUNS}
+    assert {noun: own for noun, own in found.items() if len(own) > 1} == {}
+    assert all(noun.startswith(stems[noun]) for noun in NOUNS)
+    assert len({stems[noun] for noun in NOUNS}) == len(NOUNS) == 60
+
+
 def test_full_stemmer_strips_only_affixes_that_may_combine(spark):
     stems = {
         # The article rules out a possessive pronoun and a verb ending.
