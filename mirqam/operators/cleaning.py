@@ -6,6 +6,8 @@ is never folded, and stop words are dropped before stemming only.
 
 from __future__ import annotations
 
+import hashlib
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -20,11 +22,13 @@ from mirqam.functions.stemming import light_stems
 from mirqam.functions.text import (
     drop_stop_words,
     is_word_token,
-    or_empty,
     split_on_spaces,
     strip_diacritics,
     tokenize,
 )
+from mirqam.operators.skew import join_skewed, unused_name
+from mirqam.sources.filesystem import table_digest
+from mirqam.sources.scratch import materialize
 
 STEMMERS = {"light": light_stems, "full": full_affix_stems}
 
@@ -37,8 +41,8 @@ MAX_INLINE_WORD_LENGTH = 1_000
 class Cleaner:
     """A stop list and a stemmer.
 
-    A list of stop words is matched inside each row, with no shuffle, and works on streams. A
-    one-column table of any size is matched by a join. ``from_table`` chooses between the two.
+    A list of stop words is matched inside each row, with no shuffle. A one-column table of any
+    size is matched by a join, with the same result. ``from_table`` chooses between the two.
     """
 
     stop_words: Sequence[str] | DataFrame = DEFAULT_STOP_WORDS
@@ -59,6 +63,13 @@ class Cleaner:
                 return cls(tuple(sorted(set(found))), stemmer)
         return cls(words, stemmer)
 
+    def digest(self) -> str:
+        """A value that changes with the stemmer and with the content of the stop list."""
+        if isinstance(self.stop_words, DataFrame):
+            return f"{self.stemmer}:{table_digest(self.stop_words.distinct())}"
+        words = json.dumps(sorted(set(self.stop_words)))
+        return f"{self.stemmer}:{hashlib.sha256(words.encode()).hexdigest()}"
+
     def without_stop_words(self, rows: DataFrame, tokens: Column, output: str) -> DataFrame:
         """Add the array ``tokens`` less its stop words."""
         rows, kept = self._kept(rows, tokens, output)
@@ -113,24 +124,20 @@ def token_positions(rows: DataFrame, text: str, keep: Sequence[str]) -> DataFram
 def _anti_join_tokens(
     rows: DataFrame, tokens: Column, stop_words: DataFrame, output: str
 ) -> DataFrame:
-    """Filter each distinct token list once, so no group is larger than one text."""
-    if rows.isStreaming:
-        raise ValueError(f"a stream needs a list of at most {MAX_INLINE_STOP_WORDS} stop words")
-    digest = F.sha2(or_empty(F.to_json(F.col("_tokens"))), 256)
-    keyed = rows.withColumn("_tokens", tokens).withColumn("_digest", digest)
-    occurrences = (
-        keyed.select("_digest", "_tokens")
-        .dropDuplicates(["_digest"])
-        .select("_digest", F.posexplode("_tokens").alias("position", "token"))
-    )
-    in_order = F.sort_array(F.collect_list(F.struct("position", "token")))["token"]
-    kept = (
-        occurrences.join(stop_words.toDF("token").distinct(), "token", "left_anti")
-        .groupBy("_digest")
-        .agg(in_order.alias("_kept"))
-    )
-    return (
-        keyed.join(kept, "_digest", "left")
-        .withColumn(output, F.coalesce("_kept", F.array().cast("array<string>")))
-        .drop("_digest", "_tokens", "_kept")
-    )
+    """Find the stop words of each row by a join, and drop them where the row lies.
+
+    Only distinct tokens meet the stop list, frequent stop words are broadcast, and rows are
+    joined back by a number of their own, so neither a common token nor a common text is a hot key.
+    """
+    row = unused_name("row", rows)
+    numbered = rows.withColumns({output: tokens, row: F.monotonically_increasing_id()})
+    numbered = materialize(numbered, "tokens")
+    held = numbered.select(row, F.explode(F.array_distinct(output)).alias("token"))
+    listed = stop_words.toDF("token").distinct().withColumn("is_stop", F.lit(True))
+    statuses = held.groupBy("token").count().join(listed, "token", "left")
+    marked = join_skewed(held, materialize(statuses, "stop-statuses"), "token", weight="count")
+    stops = unused_name("stops", rows)
+    found = marked.where("is_stop").groupBy(row).agg(F.collect_list("token").alias(stops))
+    kept = F.filter(output, lambda token: ~F.array_contains(F.coalesce(stops, F.array()), token))
+    joined = numbered.join(found, row, "left")
+    return joined.withColumn(output, F.coalesce(kept, F.array())).drop(row, stops)

@@ -23,6 +23,12 @@ def sum_counts(counts: DataFrame, keys: Sequence[str] = ("word",)) -> DataFrame:
     return counts.groupBy(*keys).agg(F.sum("count").alias("count"))
 
 
+def add_counts(left: Column, right: Column) -> Column:
+    """Two rows of the same key, given as structs, as one with their total ``count``; null if 0."""
+    total = left["count"] + right["count"]
+    return F.when(total != 0, left.withField("count", total))
+
+
 def count_pieces(rows: DataFrame, text: str, group: Sequence[str] = ()) -> DataFrame:
     """``(*group, piece, count)`` for the raw pieces of text between plain spaces.
 

@@ -4,8 +4,10 @@ A later ``edited_at`` wins, null being oldest, and ties go to the greater ``mess
 as first loaded has neither, so any message beats it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,8 +16,6 @@ from mirqam.columns import RECORD_ID
 MESSAGE_ID = "message_id"
 VERSION_COLUMNS = ("edited_at", MESSAGE_ID)
 
-_SALTS = 1024
-
 
 def version() -> Column:
     """A value that is greater for the newer of two versions of a record."""
@@ -25,16 +25,19 @@ def version() -> Column:
 def distinct_messages(messages: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``message_id`` and ``columns``, once per message however often it was sent.
 
-    On a stream of Parquet files this remembers every id, without a watermark, since a copy may
-    come at any time.
+    On a stream this remembers every id, without a watermark, since a copy may come at any time.
     """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(pc.unique(batch[0]), batch[0]))
+
+    messages = messages.select(MESSAGE_ID, *columns)
     if messages.isStreaming:
         # Unlike a table, a stream is not thinned before the shuffle, so a flood of copies would
-        # land in one task. Their place in the files spreads them out, the same way on every retry.
-        place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
-        salted = messages.select(MESSAGE_ID, *columns, F.pmod(place, _SALTS).alias("_salt"))
-        messages = salted.dropDuplicates([MESSAGE_ID, "_salt"])
-    return messages.select(MESSAGE_ID, *columns).dropDuplicates([MESSAGE_ID])
+        # land in one task. Spark has no operator that does it without a second store of ids.
+        messages = messages.mapInArrow(thin, messages.schema)
+    return messages.dropDuplicates([MESSAGE_ID])
 
 
 def as_first_versions(corpus: DataFrame) -> DataFrame:
@@ -46,11 +49,12 @@ def as_first_versions(corpus: DataFrame) -> DataFrame:
 
 def latest_versions(versions: DataFrame) -> DataFrame:
     """The current row of each record. A much-edited record is reduced in every task first."""
-    return latest_by(versions, [RECORD_ID], version())
+    others = F.struct(*versions.drop(RECORD_ID).columns)
+    winners = versions.groupBy(RECORD_ID).agg(F.max_by(others, version()).alias("_winner"))
+    return winners.select(RECORD_ID, "_winner.*").select(*versions.columns)
 
 
-def latest_by(rows: DataFrame, key: Sequence[str], order: Column) -> DataFrame:
-    """Per key, the row with the greatest ``order``."""
-    others = F.struct(*[name for name in rows.columns if name not in key])
-    winners = rows.groupBy(*key).agg(F.max_by(others, order).alias("_winner"))
-    return winners.select(*key, "_winner.*").select(*rows.columns)
+def newer_of(left: Column, right: Column) -> Column:
+    """The current one of two rows of a record, given as structs."""
+    first, second = (F.struct(*[row[name] for name in VERSION_COLUMNS]) for row in (left, right))
+    return F.when(second > first, right).otherwise(left)

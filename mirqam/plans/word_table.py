@@ -5,8 +5,14 @@ from pyspark.sql import functions as F
 
 from mirqam.columns import HUMAN_TEXT, RECORD_ID
 from mirqam.operators.cleaning import Cleaner
-from mirqam.operators.frequencies import count_cleaned_words, sum_counts
-from mirqam.operators.versions import VERSION_COLUMNS, as_first_versions, latest_versions, version
+from mirqam.operators.frequencies import add_counts, count_cleaned_words, sum_counts
+from mirqam.operators.versions import (
+    VERSION_COLUMNS,
+    as_first_versions,
+    latest_versions,
+    newer_of,
+    version,
+)
 from mirqam.sources.incremental import IncrementalTable
 
 
@@ -24,14 +30,16 @@ class WordTable:
     def __init__(self, spark: SparkSession, path: str, corpus: DataFrame, cleaner: Cleaner):
         self._corpus = corpus.select(RECORD_ID, F.col(HUMAN_TEXT).alias("text"))
         self._cleaner = cleaner
-        self._journal = IncrementalTable(spark, f"{path}/journal", [RECORD_ID], latest_versions)
-        self._counts = IncrementalTable(spark, f"{path}/counts", ["word"], _nonzero_totals)
+        journal, counts = f"{path}/journal", f"{path}/counts"
+        self._journal = IncrementalTable(spark, journal, [RECORD_ID], latest_versions, newer_of)
+        self._counts = IncrementalTable(spark, counts, ["word"], _nonzero_totals, add_counts)
 
     def create(self) -> None:
         """Count the corpus, unless that has been done."""
         no_entries = as_first_versions(self._corpus).withColumn("replaced", F.col("text")).limit(0)
         self._journal.create(no_entries)
-        self._counts.create(count_cleaned_words(self._corpus, "text", self._cleaner))
+        if self._counts.version() is None:
+            self._counts.create(count_cleaned_words(self._corpus, "text", self._cleaner))
 
     def read(self) -> DataFrame:
         """The current ``(word, count)`` rows. Words whose count fell to 0 are gone."""

@@ -15,7 +15,7 @@ from mirqam.sources.parallelism import tasks_for_narrow_scan
 from mirqam.sources.scratch import scratch_folder
 from mirqam.sources.tables import split_path
 from mirqam.streaming import arrivals, monitors, scoring
-from mirqam.streaming.folder import WatchedFolder
+from mirqam.streaming.folder import BATCH, WatchedFolder
 
 _MESSAGES = "incoming_abstracts"
 
@@ -32,12 +32,12 @@ def stream_clean_and_measure(spark: SparkSession, data_dir: str) -> DataFrame:
     folder, output = _watch(spark, data_dir, _MESSAGES), scratch_folder(spark, "features")
     cleaner = corpus_cleaner(spark, data_dir)
     arrivals.clean_and_measure(spark, folder, output, cleaner).awaitTermination()
-    return spark.read.parquet(output)
+    return spark.read.parquet(output).drop(BATCH)
 
 
 def stream_upsert_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned corpus after all new and corrected records have arrived."""
-    folder, table = _watch_texts(spark, data_dir), scratch_folder(spark, "corpus")
+    folder, table = _watch(spark, data_dir, _MESSAGES), scratch_folder(spark, "corpus")
     abstracts, cleaner = read_texts(spark, data_dir), corpus_cleaner(spark, data_dir)
     arrivals.upsert_corpus(spark, folder, abstracts, table, cleaner).awaitTermination()
     return arrivals.corpus_table(spark, table).read().drop("edited_at")
@@ -70,7 +70,7 @@ def stream_running_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each classifier run's accuracy and weighted F1, kept current as its scored rows arrive."""
     folder, table = _watch(spark, data_dir, "prediction_log"), scratch_folder(spark, "metrics")
     monitors.track_metrics(spark, folder, table).awaitTermination()
-    return monitors.metrics_table(spark, table).read().drop("version")
+    return monitors.metrics_table(spark, table).read()
 
 
 def stream_score_forest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +96,7 @@ def stream_detect_generated(spark: SparkSession, data_dir: str) -> DataFrame:
     model, output = scratch_folder(spark, "detector"), scratch_folder(spark, "verdicts")
     train_detector(spark, read_texts(spark, data_dir), model, corpus_cleaner(spark, data_dir))
     scoring.detect_generated(spark, _watch_texts(spark, data_dir), model, output).awaitTermination()
-    return spark.read.parquet(output)
+    return spark.read.parquet(output).drop(BATCH)
 
 
 def _watch(

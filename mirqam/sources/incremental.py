@@ -10,7 +10,7 @@ import re
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mirqam.sources import filesystem
@@ -30,6 +30,7 @@ class IncrementalTable:
 
     ``merge`` reduces rows to one per ``key``, for instance by adding counts or by keeping the
     newest. It must not matter to the result how often or in what grouping it is applied.
+    ``combine`` does the same for two rows that are given as structs, and yields null to drop both.
     """
 
     def __init__(
@@ -38,12 +39,14 @@ class IncrementalTable:
         path: str,
         key: Sequence[str] = (),
         merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        combine: Callable[[Column, Column], Column] = lambda stored, change: change,
         max_folders: int = MAX_FOLDERS,
     ):
         self.spark = spark
         self.path = path
         self._key = list(key)
         self._merge = merge
+        self._combine = combine
         self._max_folders = max_folders
         self._written: set[_Span] = set()
 
@@ -119,15 +122,18 @@ class IncrementalTable:
         return spans
 
     def _merged(self, spans: Sequence[_Span]) -> DataFrame:
-        """Rows of the oldest, largest folder bypass the merge unless their key has changed."""
+        """The oldest, largest folder is read once and joined to the merged changes."""
         base = self.spark.read.parquet(self._folder(spans[0]))
         if len(spans) == 1:
             return base
         changes = self.spark.read.schema(base.schema).parquet(*map(self._folder, spans[1:]))
-        changed = changes.select(*[F.col(name).alias(f"_{name}") for name in self._key])
-        same_key = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in self._key]
-        merged = self._merge(base.join(changed, same_key, "left_semi").unionByName(changes))
-        return base.join(changed, same_key, "left_anti").unionByName(merged)
+        stored, change = F.col("stored"), F.col("change")
+        left = base.select(F.struct("*").alias("stored"))
+        right = self._merge(changes).select(F.struct(*base.columns).alias("change"))
+        pairs = left.join(right, [stored[k].eqNullSafe(change[k]) for k in self._key], "outer")
+        in_both = stored.isNotNull() & change.isNotNull()
+        row = F.when(in_both, self._combine(stored, change)).otherwise(F.coalesce(stored, change))
+        return pairs.select(F.inline(F.array_compact(F.array(row))))
 
     def _compact(self) -> None:
         """Join the newest folders into one, leaving out older ones that dwarf them."""

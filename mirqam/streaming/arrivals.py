@@ -12,6 +12,7 @@ from mirqam.operators.versions import (
     as_first_versions,
     distinct_messages,
     latest_versions,
+    newer_of,
 )
 from mirqam.sources.catalog import MESSAGE_SCHEMA
 from mirqam.sources.incremental import IncrementalTable
@@ -36,14 +37,18 @@ def clean_and_measure(
     cleaner: Cleaner = Cleaner(),
 ) -> StreamingQuery:
     """Append the cleaned text and style measures of each message, once however often it is sent."""
+
+    def features(messages: DataFrame) -> DataFrame:
+        cleaned = cleaner.with_cleaned_text(messages, HUMAN_TEXT)
+        return with_style_features(cleaned, HUMAN_TEXT).drop(HUMAN_TEXT)
+
     messages = distinct_messages(folder.read(spark, MESSAGE_SCHEMA), [RECORD_ID, HUMAN_TEXT])
-    features = with_style_features(cleaner.with_cleaned_text(messages, HUMAN_TEXT), HUMAN_TEXT)
-    return folder.append(features.drop(HUMAN_TEXT), output_path)
+    return folder.append_batches(messages, features, output_path)
 
 
 def corpus_table(spark: SparkSession, path: str) -> IncrementalTable:
     """The table that ``upsert_corpus`` keeps: the newest version of each record, cleaned."""
-    return IncrementalTable(spark, path, [RECORD_ID], latest_versions)
+    return IncrementalTable(spark, path, [RECORD_ID], latest_versions, newer_of)
 
 
 def upsert_corpus(
@@ -63,8 +68,9 @@ def upsert_corpus(
         return cleaner.with_cleaned_text(versions, HUMAN_TEXT).select(*columns)
 
     table = corpus_table(spark, table_path)
-    table.create(cleaned(as_first_versions(load(spark, corpus))))
+    if table.version() is None:
+        table.create(cleaned(as_first_versions(load(spark, corpus))))
     return folder.for_each_batch(
         folder.read(spark, MESSAGE_SCHEMA).drop("generated_abstract", "received_at"),
-        lambda version, batch: table.append(version, latest_versions(cleaned(batch))),
+        lambda version, batch: table.append(version, cleaned(latest_versions(batch))),
     )

@@ -1,4 +1,4 @@
-"""The watched folder that the jobs read, and the two ways in which they write."""
+"""The watched folder that the jobs read, and the ways in which they write."""
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -8,6 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from mirqam.sources import filesystem
+from mirqam.sources.scratch import materialize, scratch_scope
+
+BYTES_PER_BATCH = 64 << 30
+# The partition column of a table that is appended to batch by batch.
+BATCH = "batch"
+
 # By default Spark ignores a file that was written a week before the newest, even if it just landed.
 _ANY_FILE_AGE = "36500d"
 
@@ -29,9 +36,10 @@ class WatchedFolder:
         path: the folder, or a glob pattern.
         checkpoint: where the job records its progress; each job needs its own.
         drain: stop when the waiting files are done, instead of running until stopped.
-        files_per_batch: the most files to take at a time; all that are waiting if None.
+        files_per_batch: the most files to take at a time; if None, bytes set the limit.
         interval: the time between batches, such as ``"1 minute"``.
         partitions: spread each batch over this many tasks, for files that are few and large.
+        bytes_per_batch: about the most bytes to take at a time; a backlog takes several batches.
     """
 
     path: str
@@ -40,12 +48,15 @@ class WatchedFolder:
     files_per_batch: int | None = None
     interval: str = "0 seconds"
     partitions: int | None = None
+    bytes_per_batch: int = BYTES_PER_BATCH
 
     def read(self, spark: SparkSession, schema: StructType | str) -> DataFrame:
         """The stream of arriving rows."""
         reader = spark.readStream.schema(schema).option("maxFileAge", _ANY_FILE_AGE)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        else:
+            reader = reader.option("maxBytesPerTrigger", self.bytes_per_batch)
         rows = reader.parquet(self.path)
         return rows.repartition(self.partitions) if self.partitions else rows
 
@@ -57,6 +68,30 @@ class WatchedFolder:
             writer = rows.writeStream.format("parquet").option("path", output_path)
         return self._start(rows.sparkSession, writer)
 
+    def append_batches(
+        self, rows: DataFrame, transform: Callable[[DataFrame], DataFrame], output_path: str | None
+    ) -> StreamingQuery:
+        """Like ``append``, after a ``transform`` that may do what only tables can, such as join.
+
+        Each batch becomes the partition ``batch=<number>`` of the table, which a replay leaves be.
+        """
+
+        def write(number: int, batch: DataFrame) -> None:
+            def is_written(version: int) -> bool:
+                marker = f"{output_path}/{BATCH}={version}/_SUCCESS"
+                return filesystem.exists(batch.sparkSession, marker)
+
+            if output_path is None:
+                materialize(transform(batch), "console").show()
+            elif is_written(number + 1):
+                raise ValueError(f"{output_path} and its checkpoint must be kept or reset together")
+            elif is_written(number):
+                discard(batch)
+            else:
+                transform(batch).write.mode("overwrite").parquet(f"{output_path}/{BATCH}={number}")
+
+        return self.for_each_batch(rows, write)
+
     def for_each_batch(
         self, rows: DataFrame, write: Callable[[int, DataFrame], None], mode: str = "append"
     ) -> StreamingQuery:
@@ -64,8 +99,12 @@ class WatchedFolder:
 
         After a failure the last batch comes again under the same version.
         """
-        writer = rows.writeStream.foreachBatch(lambda batch, number: write(number + 1, batch))
-        return self._start(rows.sparkSession, writer.outputMode(mode))
+
+        def run(batch: DataFrame, number: int) -> None:
+            with scratch_scope():
+                write(number + 1, batch)
+
+        return self._start(rows.sparkSession, rows.writeStream.foreachBatch(run).outputMode(mode))
 
     def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"availableNow": True} if self.drain else {"processingTime": self.interval}

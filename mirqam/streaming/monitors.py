@@ -14,22 +14,23 @@ from mirqam.functions.expressions import utc_date
 from mirqam.functions.stylometry import FORMALITY, LEXICAL_DENSITY
 from mirqam.operators.cleaning import Cleaner
 from mirqam.operators.corpus import stack_texts
-from mirqam.operators.frequencies import count_cleaned_words, sum_counts
+from mirqam.operators.frequencies import add_counts, count_cleaned_words, sum_counts
 from mirqam.operators.metrics import confusion_cells, overall_metrics
 from mirqam.operators.stylometry import measure_texts
 from mirqam.operators.tfidf import bucket_frequencies, extend_idf_table, hashed_documents, idf_table
-from mirqam.operators.versions import distinct_messages, latest_by
+from mirqam.operators.versions import distinct_messages
 from mirqam.sources.catalog import MESSAGE_SCHEMA, PREDICTION_SCHEMA
 from mirqam.sources.incremental import IncrementalTable
 from mirqam.sources.tables import Source, load, small_table
 from mirqam.streaming.folder import WatchedFolder, discard
 
 _RUN = ["run_id"]
+_CELL = [*_RUN, "label", "prediction"]
 
 
 def word_count_table(spark: SparkSession, path: str) -> IncrementalTable:
     """The ``(word, count)`` table that ``track_word_counts`` keeps."""
-    return IncrementalTable(spark, path, ["word"], sum_counts)
+    return IncrementalTable(spark, path, ["word"], sum_counts, add_counts)
 
 
 def track_word_counts(
@@ -105,37 +106,36 @@ def track_idf(
             discard(messages)
 
     table = IncrementalTable(spark, table_path)
-    table.create(idf_table(frequencies(load(spark, corpus))))
+    if table.version() is None:
+        table.create(idf_table(frequencies(load(spark, corpus))))
     messages = distinct_messages(folder.read(spark, MESSAGE_SCHEMA), [HUMAN_TEXT])
     return folder.for_each_batch(messages, publish)
 
 
-def metrics_table(spark: SparkSession, path: str) -> IncrementalTable:
-    """The table that ``track_metrics`` keeps: a run's metrics and the ``version`` that set them."""
-    newest = partial(latest_by, key=_RUN, order=F.col("version"))
-    return IncrementalTable(spark, f"{path}/metrics", _RUN, newest)
+class MetricsTable(IncrementalTable):
+    """Each classifier run's accuracy and weighted F1, stored as the counts they follow from.
+
+    Metrics of batches cannot be averaged, but confusion counts add up, and a run has few of them.
+    """
+
+    def read(self) -> DataFrame:
+        """``(run_id, pairs, accuracy, weighted_f1)`` as of the newest complete batch."""
+        return overall_metrics(super().read(), _RUN)
+
+
+def metrics_table(spark: SparkSession, path: str) -> MetricsTable:
+    """The table that ``track_metrics`` keeps."""
+    return MetricsTable(spark, f"{path}/cells", _CELL, partial(sum_counts, keys=_CELL), add_counts)
 
 
 def track_metrics(spark: SparkSession, folder: WatchedFolder, table_path: str) -> StreamingQuery:
     """Keep the accuracy and weighted F1 of each classifier run over all its rows so far.
 
-    Metrics of batches cannot be averaged, but confusion counts add up. Those are stored too, and
-    after each batch the metrics of the runs that it touched are derived from them.
+    A batch writes only its own counts, so its cost does not grow with the number of runs.
     """
-    cell = [*_RUN, "label", "prediction"]
-    cells = IncrementalTable(spark, f"{table_path}/cells", cell, partial(sum_counts, keys=cell))
-    metrics = metrics_table(spark, table_path)
-
-    def metrics_of(counts: DataFrame, version: int) -> DataFrame:
-        return overall_metrics(counts, _RUN).withColumn("version", F.lit(version).cast("bigint"))
-
-    def publish(version: int, scored: DataFrame) -> None:
-        cells.append(version, confusion_cells(scored, _RUN))
-        touched = cells.read().join(cells.latest_changes().select(*_RUN), _RUN, "left_semi")
-        metrics.append(version, metrics_of(touched, version))
-
-    no_cells = confusion_cells(small_table(spark, [], PREDICTION_SCHEMA), _RUN)
-    cells.create(no_cells)
-    metrics.create(metrics_of(no_cells, 0))
-    scored = folder.read(spark, PREDICTION_SCHEMA).select(*cell)
-    return folder.for_each_batch(scored, publish)
+    table = metrics_table(spark, table_path)
+    table.create(confusion_cells(small_table(spark, [], PREDICTION_SCHEMA), _RUN))
+    return folder.for_each_batch(
+        folder.read(spark, PREDICTION_SCHEMA).select(*_CELL),
+        lambda version, scored: table.append(version, confusion_cells(scored, _RUN)),
+    )

@@ -1,8 +1,8 @@
-"""Jobs that apply a saved model to arriving rows. They keep no state and shuffle nothing."""
+"""Jobs that apply a saved model to arriving rows. They keep no state."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from mirqam.columns import METHOD
@@ -38,7 +38,11 @@ def detect_generated(
     spark: SparkSession, folder: WatchedFolder, model_path: str, output_path: str | None
 ) -> StreamingQuery:
     """Append the saved detector's verdict on both raw texts of every arriving message."""
+    detector = TextClassifier.load(spark, model_path)
+
+    def verdicts(texts: DataFrame) -> DataFrame:
+        judged = judge_texts(detector, texts, "text")
+        return judged.select(MESSAGE_ID, "label", "prediction", "ai_probability")
+
     texts = stack_texts(folder.read(spark, MESSAGE_SCHEMA), [MESSAGE_ID])
-    verdicts = judge_texts(TextClassifier.load(spark, model_path), texts, "text")
-    columns = [MESSAGE_ID, "label", "prediction", "ai_probability"]
-    return folder.append(verdicts.select(*columns), output_path)
+    return folder.append_batches(texts, verdicts, output_path)

@@ -4,10 +4,10 @@ from datetime import datetime, timezone
 import pytest
 
 from mirqam.operators.cleaning import Cleaner
-from mirqam.operators.frequencies import sum_counts
+from mirqam.operators.frequencies import add_counts, sum_counts
 from mirqam.plans.word_table import WordTable
 from mirqam.sources.incremental import IncrementalTable
-from tests.support import assert_rows, write_parquet
+from tests.support import assert_rows, physical_plan, write_parquet
 
 COUNTS = "word string, count bigint"
 MESSAGES = "message_id bigint, record_id bigint, original_abstract string, edited_at timestamp"
@@ -19,7 +19,8 @@ def day(number):
 
 @pytest.fixture
 def open_counts(spark, tmp_path):
-    return lambda: IncrementalTable(spark, str(tmp_path), ["word"], sum_counts, max_folders=3)
+    rules = ["word"], sum_counts, add_counts
+    return lambda: IncrementalTable(spark, str(tmp_path), *rules, max_folders=3)
 
 
 @pytest.fixture
@@ -40,6 +41,13 @@ def test_batches_add_up_through_compactions_that_spare_a_large_base(table, open_
     assert folders[0] == "versions-00000000-00000000" and len(folders) <= 5
 
 
+def test_a_read_scans_the_base_and_the_changes_once(table, open_counts):
+    counts = open_counts()
+    counts.create(table([("a", 1)], COUNTS))
+    counts.append(1, table([("a", 1), ("b", 1)], COUNTS))
+    assert physical_plan(counts.read()).count("FileScan") == 2
+
+
 def test_replayed_and_half_written_batches_have_no_effect(table, open_counts, tmp_path):
     one = table([("a", 1)], COUNTS)
     open_counts().create(one)

@@ -2,13 +2,16 @@
 
 import os
 import random
+from dataclasses import replace
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from mirqam.columns import HUMAN_TEXT, METHOD
 from mirqam.models.classifier import TextClassifier
 from mirqam.models.detector import judge_texts
+from mirqam.operators.cleaning import MAX_INLINE_STOP_WORDS, MAX_INLINE_WORD_LENGTH, Cleaner
 from mirqam.operators.corpus import stack_texts
 from mirqam.plans.detection import train_detector
 from mirqam.plans.features import build_training_set, vectorize_texts
@@ -16,11 +19,12 @@ from mirqam.plans.training import train_model
 from mirqam.queries import streams
 from mirqam.queries.inputs import corpus_cleaner
 from mirqam.queries.sql import load_sql
-from mirqam.sources.catalog import MESSAGE_SCHEMA, read_table, table_path
+from mirqam.sources.catalog import MESSAGE_SCHEMA, SCHEMAS, read_table, table_path
 from mirqam.sources.incremental import IncrementalTable
 from mirqam.sources.tables import split_path
 from mirqam.streaming import arrivals, monitors, scoring
-from mirqam.streaming.folder import WatchedFolder
+from mirqam.streaming.folder import BATCH, WatchedFolder
+from tests.awkward_data import STOP_WORDS
 from tests.support import assert_matches_sql, assert_rows, tuples, write_parquet
 
 
@@ -34,6 +38,17 @@ def cleaner(spark, awkward_dir):
     return corpus_cleaner(spark, awkward_dir)
 
 
+@pytest.fixture(params=["short list", "many entries", "one long entry"])
+def any_cleaner(request, table):
+    """The same stop words, alone and with unused ones that make the list a table."""
+    unused = {
+        "short list": [],
+        "many entries": [f"filler{number}" for number in range(MAX_INLINE_STOP_WORDS + 1)],
+        "one long entry": ["q" * (MAX_INLINE_WORD_LENGTH + 1)],
+    }
+    return Cleaner.from_table(table(zip([*STOP_WORDS, *unused[request.param]]), "word string"))
+
+
 @pytest.fixture
 def run_with_crash(awkward_dir, tmp_path):
     """Feeds a table to a job as three files of shuffled rows.
@@ -65,10 +80,10 @@ def test_ingesting(spark, awkward_dir, run_with_crash, output):
     assert_matches_sql(spark.read.parquet(output), load_sql("stream_ingest_files"), awkward_dir)
 
 
-def test_cleaning_and_measuring(spark, awkward_dir, run_with_crash, output, cleaner):
+def test_cleaning_and_measuring(spark, awkward_dir, run_with_crash, output, any_cleaner):
     settings = spark.conf.getAll
-    run_with_crash(lambda folder: arrivals.clean_and_measure(spark, folder, output, cleaner))
-    result = spark.read.parquet(output)
+    run_with_crash(lambda folder: arrivals.clean_and_measure(spark, folder, output, any_cleaner))
+    result = spark.read.parquet(output).drop(BATCH)
     assert_matches_sql(result, load_sql("stream_clean_and_measure"), awkward_dir)
     assert spark.conf.getAll == settings
 
@@ -79,14 +94,41 @@ def test_a_flood_of_copies_is_thinned_before_it_meets_in_one_task(spark, tmp_pat
     folder = WatchedFolder(str(tmp_path / "landing"), str(tmp_path / "checkpoint"), drain=True)
     query = arrivals.clean_and_measure(spark, folder, output)
     query.awaitTermination()
-    by_id, by_id_and_salt = (state.numRowsTotal for state in query.lastProgress.stateOperators)
-    assert by_id == spark.read.parquet(output).count() == 1
-    assert 500 < by_id_and_salt < 2000
-
-
-def test_row_by_row_cleaning_refuses_a_stop_list_that_needs_a_join(spark, long_stop_list_dir):
-    with pytest.raises(ValueError, match="at most 10000 stop words"):
-        streams.stream_clean_and_measure(spark, long_stop_list_dir)
+    (ids,) = query.lastProgress.stateOperators
+    assert ids.numRowsTotal == spark.read.parquet(output).count() == 1
+    assert ids.customMetrics["numDroppedDuplicateRows"] < 10
+
+
+def test_a_backlog_is_taken_in_bounded_batches_that_a_new_checkpoint_cannot_double(
+    spark, tmp_path, output
+):
+    for number in range(3):
+        write_parquet(tmp_path / "landing" / f"{number}.parquet", [(number,)], "id bigint")
+
+    def run(checkpoint):
+        folder = WatchedFolder(f"{tmp_path}/landing", checkpoint, drain=True, bytes_per_batch=1)
+        rows = folder.read(spark, "id bigint")
+        folder.append_batches(rows, lambda batch: batch, output).awaitTermination()
+
+    run(f"{tmp_path}/first")
+    with pytest.raises(StreamingQueryException, match="reset together"):
+        run(f"{tmp_path}/second")
+    ids, batches = zip(*tuples(spark.read.parquet(output)))
+    assert (sorted(ids), sorted(batches)) == ([0, 1, 2], [1, 2, 3])
+
+
+def test_without_an_output_rows_go_to_the_console(spark, tmp_path, capsys):
+    message = (4711, 1, None, "الكتاب", None, None, None, None)
+    write_parquet(tmp_path / "landing" / "0.parquet", [message] * 2, MESSAGE_SCHEMA)
+    folder = WatchedFolder(f"{tmp_path}/landing", f"{tmp_path}/features", drain=True)
+    arrivals.clean_and_measure(spark, folder, None).awaitTermination()
+    printed = capsys.readouterr().out
+    assert printed.count("4711") == 1 and " كتاب|" in printed
+
+    query = arrivals.ingest_files(spark, replace(folder, checkpoint=f"{tmp_path}/ingest"), None)
+    query.awaitTermination()
+    sink = query.lastProgress.sink
+    assert "Console" in sink.description and sink.numOutputRows == 2
 
 
 def test_upserting(spark, awkward_dir, run_with_crash, output, cleaner):
@@ -96,6 +138,22 @@ def test_upserting(spark, awkward_dir, run_with_crash, output, cleaner):
     assert_matches_sql(result, load_sql("stream_upsert_corpus"), awkward_dir)
 
 
+def test_only_winning_versions_are_cleaned(spark, table, tmp_path, output):
+    cleaned = []
+
+    class Counting(Cleaner):
+        def with_cleaned_text(self, rows, text):
+            cleaned.append(rows.count())
+            return super().with_cleaned_text(rows, text)
+
+    versions = [(number, 1, None, "نص", None, None, None, None) for number in range(50)]
+    write_parquet(tmp_path / "landing" / "0.parquet", versions, MESSAGE_SCHEMA)
+    folder = WatchedFolder(f"{tmp_path}/landing", f"{tmp_path}/checkpoint", drain=True)
+    corpus = table([], SCHEMAS["abstracts"])
+    arrivals.upsert_corpus(spark, folder, corpus, output, Counting()).awaitTermination()
+    assert cleaned == [0, 1]
+
+
 def test_word_counts(spark, awkward_dir, run_with_crash, output, cleaner):
     run_with_crash(lambda folder: monitors.track_word_counts(spark, folder, output, cleaner))
     result = monitors.word_count_table(spark, output).read()
@@ -115,10 +173,14 @@ def test_idf_weights(spark, awkward_dir, run_with_crash, output, cleaner):
     assert_matches_sql(result, load_sql("stream_idf_refresh"), awkward_dir)
 
 
-def test_running_metrics(spark, awkward_dir, run_with_crash, output):
+def test_running_metrics_never_read_their_history(
+    spark, awkward_dir, run_with_crash, output, monkeypatch
+):
     predictions = table_path(awkward_dir, "prediction_log")
-    run_with_crash(lambda folder: monitors.track_metrics(spark, folder, output), predictions)
-    result = monitors.metrics_table(spark, output).read().drop("version")
+    with monkeypatch.context() as patch:
+        patch.delattr(IncrementalTable, "_merged")
+        run_with_crash(lambda folder: monitors.track_metrics(spark, folder, output), predictions)
+    result = monitors.metrics_table(spark, output).read()
     assert_matches_sql(result, load_sql("stream_running_metrics"), awkward_dir)
 
 
@@ -139,12 +201,12 @@ def test_scoring_feature_rows(spark, awkward_dir, run_with_crash, output, tmp_pa
     assert_rows(streamed, classifier.score_vectors(vectors).select(*streamed.columns))
 
 
-def test_detecting(spark, awkward_dir, run_with_crash, output, tmp_path):
+def test_detecting(spark, awkward_dir, run_with_crash, output, tmp_path, any_cleaner):
     model = str(tmp_path / "model")
-    train_detector(spark, table_path(awkward_dir, "abstracts"), model)
+    train_detector(spark, table_path(awkward_dir, "abstracts"), model, any_cleaner)
     run_with_crash(lambda folder: scoring.detect_generated(spark, folder, model, output))
     texts = stack_texts(read_table(spark, awkward_dir, "incoming_abstracts"), ["message_id"])
-    streamed = spark.read.parquet(output)
+    streamed = spark.read.parquet(output).drop(BATCH)
     in_batch = judge_texts(TextClassifier.load(spark, model), texts, "text")
     assert_rows(streamed, in_batch.select(*streamed.columns))
 
