@@ -10,14 +10,13 @@ from mirqam.functions.expressions import sum_or_zero
 from mirqam.functions.text import ngram_at, ngram_starts, split_on_spaces
 from mirqam.operators.frequencies import sum_counts
 from mirqam.operators.ranking import by_frequency, top_per_group
-from mirqam.operators.skew import join_skewed
+from mirqam.operators.skew import join_skewed, merge_group
 from mirqam.sources.scratch import materialize
 
 MAX_COMMON_BIGRAMS = 200_000
 
 # A frequent-items sketch that tracks m items is off by at most this many m-ths of the total.
 _SKETCH_ERROR_FACTOR = 3.5 * 0.75
-_SKETCH_MERGE_GROUPS = 256
 
 
 def count_ngrams(texts: DataFrame, n: int, group: Sequence[str] = ()) -> DataFrame:
@@ -50,8 +49,9 @@ def collocations(texts: DataFrame, min_count: int = 5) -> DataFrame:
     as_first = counts.where(second.isNull()).select(first, F.col("count").alias("as_first"))
     as_second = counts.where(first.isNull()).select(second, F.col("count").alias("as_second"))
     scored = join_skewed(counts.dropna(), as_first, "first_word", weight="as_first")
+    scored = materialize(scored, "common-bigrams")
     scored = join_skewed(scored, as_second, "second_word", weight="as_second")
-    all_bigrams = as_first.agg(F.sum("as_first").cast("double")).scalar()
+    all_bigrams = float(as_first.agg(sum_or_zero("as_first")).first()[0])
     lift = F.col("count") * all_bigrams / (F.col("as_first").cast("double") * F.col("as_second"))
     return scored.select("first_word", "second_word", "count", lift.alias("lift"))
 
@@ -68,7 +68,7 @@ def frequent_bigrams(texts: DataFrame, support: float, error: float) -> DataFram
     tracked = math.ceil(_SKETCH_ERROR_FACTOR / (error / 2))
     most_reported = min(tracked, math.ceil(1 / (support - error)))
     bigrams = _starts(texts, 2).select(
-        (F.spark_partition_id() % _SKETCH_MERGE_GROUPS).alias("merge_group"),
+        merge_group().alias("merge_group"),
         ngram_at(F.col("words"), F.col("start"), 2).alias("bigram"),
     )
     sketches = bigrams.groupBy("merge_group").agg(

@@ -1,4 +1,4 @@
-"""Joining on keys as skewed as words, where one value can hold a third of the rows."""
+"""Joining and merging on keys as skewed as words, where one value can hold a third of the rows."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -7,6 +7,7 @@ from pyspark.sql.types import StringType
 MAX_HOT_KEYS = 100_000
 
 _DIGEST_LENGTH = 64
+_MERGE_GROUPS = 256
 
 
 def join_skewed(
@@ -35,6 +36,11 @@ def join_skewed(
     return hot_rows.unionByName(tail_rows.join(lookup.where(~is_hot), key))
 
 
+def merge_group() -> Column:
+    """A key under which to merge the tasks' sketches first, which leaves a fixed number."""
+    return F.spark_partition_id() % _MERGE_GROUPS
+
+
 def unused_name(stem: str, *tables: DataFrame) -> str:
     """A name for a working column that none of the tables has."""
     taken = {name.lower() for table in tables for name in table.columns}

@@ -14,11 +14,12 @@ from mirqam.functions.stylometry import (
 )
 from mirqam.functions.text import has_raw_word, raw_words
 from mirqam.operators.frequencies import count_units
+from mirqam.operators.skew import merge_group
 
 # Differences smaller than this are floating-point noise, not a change of style.
 _SHIFT_TOLERANCE = 1e-9
-# Quantiles are off by at most one part in this many of the texts.
-_QUANTILE_ACCURACY = 1_000
+# A KLL sketch of this size misplaces a quantile by about 0.1% of the texts at most.
+_QUANTILE_SKETCH_SIZE = 3_000
 
 
 def with_style_features(rows: DataFrame, text: str) -> DataFrame:
@@ -61,16 +62,20 @@ def style_quantiles(
 ) -> DataFrame:
     """Per group, ``feature`` and ``percent``: the number of texts and an estimated quantile.
 
-    Uses mergeable sketches, so the values of a group are never sorted or gathered.
+    Uses mergeable sketches, so the values of a group are never sorted or gathered. They are merged
+    in two levels, so that no task receives those of all tasks.
     """
-    shares = [percent / 100 for percent in percents]
-    sketched = (
+    sketches = (
         _by_feature(measure_texts(rows, text, group), group)
-        .groupBy(*group, "feature")
-        .agg(
-            F.count("*").alias("texts"),
-            F.percentile_approx("value", shares, _QUANTILE_ACCURACY).alias("values"),
-        )
+        .withColumn("merge_group", merge_group())
+        .groupBy(*group, "feature", "merge_group")
+        .agg(F.kll_sketch_agg_double("value", _QUANTILE_SKETCH_SIZE).alias("sketch"))
+    )
+    merged = F.kll_merge_agg_double("sketch", _QUANTILE_SKETCH_SIZE)
+    shares = F.lit([percent / 100 for percent in percents])
+    sketched = sketches.groupBy(*group, "feature").agg(
+        F.kll_sketch_get_n_double(merged).alias("texts"),
+        F.kll_sketch_get_quantile_double(merged, shares).alias("values"),
     )
     quantiles = F.explode(F.map_from_arrays(F.lit(list(percents)), "values"))
     long = sketched.select(*group, "feature", "texts", quantiles.alias("percent", "value"))

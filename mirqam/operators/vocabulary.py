@@ -11,6 +11,7 @@ from mirqam.functions.text import has_raw_word, has_token, raw_words, strip_diac
 from mirqam.operators.cleaning import STEMMERS, Cleaner
 from mirqam.operators.frequencies import count_cleaned_words, count_pieces, count_units
 from mirqam.operators.ranking import by_frequency, running_totals
+from mirqam.operators.skew import merge_group
 from mirqam.sources.scratch import materialize
 
 # 2**14 registers give a standard error of 0.8%, so an error of 5% is over six deviations away.
@@ -64,16 +65,20 @@ def compare_stemmers(texts: DataFrame, text: str, cleaner: Cleaner) -> DataFrame
 def approximate_richness(texts: DataFrame, group: Sequence[str]) -> DataFrame:
     """Per group of ``words`` arrays: exact ``tokens``, ``approx_types`` and ``approx_ttr``.
 
-    Each task shuffles one HyperLogLog sketch per group, and no words.
+    Each task shuffles one HyperLogLog sketch per group, and no words. The sketches are merged in
+    two levels, so that no task receives all those of a large group.
     """
     distinct_words = F.posexplode_outer(F.array_distinct("words")).alias("at", "word")
     words = texts.select(*group, F.size("words").alias("length"), distinct_words)
     # Hashed first: with many groups Spark sorts the rows, and numbers are cheaper to move.
     hashed = words.withColumn("word", F.when(F.col("word").isNotNull(), F.xxhash64("word")))
-    sketch = F.hll_sketch_agg("word", _DISTINCT_SKETCH_BITS)
-    totals = hashed.groupBy(*group).agg(
-        sum_or_zero(F.when(F.col("at") == 0, F.col("length"))).alias("tokens"),
-        F.hll_sketch_estimate(sketch).alias("approx_types"),
+    sketches = hashed.withColumn("merge_group", merge_group()).groupBy(*group, "merge_group").agg(
+        F.sum(F.when(F.col("at") == 0, F.col("length"))).alias("tokens"),
+        F.hll_sketch_agg("word", _DISTINCT_SKETCH_BITS).alias("sketch"),
+    )
+    totals = sketches.groupBy(*group).agg(
+        sum_or_zero("tokens").alias("tokens"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_types"),
     )
     return totals.withColumn("approx_ttr", ratio_or_zero("approx_types", "tokens"))
 

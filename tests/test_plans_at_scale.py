@@ -24,9 +24,9 @@ SHUFFLE_BUDGETS = {
     frequencies.top_bigrams: 1,
     frequencies.journal_top_words: 2,
     frequencies.approx_frequent_bigrams: 2,
-    vocabulary.approx_journal_vocabulary: 1,
+    vocabulary.approx_journal_vocabulary: 2,
     stylometry.stylometry_by_label: 1,
-    stylometry.approx_stylometry_quantiles: 1,
+    stylometry.approx_stylometry_quantiles: 2,
     vectors.hashing_tf: 0,
     vectors.idf_weights: 1,
     vectors.pair_similarity: 0,
@@ -44,6 +44,29 @@ def test_one_scan_one_cleaning_few_shuffles_and_no_python(spark, awkward_dir, qu
     assert "Python" not in plan
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        frequencies.approx_frequent_bigrams,
+        vocabulary.approx_journal_vocabulary,
+        stylometry.approx_stylometry_quantiles,
+    ],
+)
+def test_sketches_are_merged_in_two_levels(spark, awkward_dir, query):
+    last, first = re.findall(r"Exchange hash.*", physical_plan(query(spark, awkward_dir)))
+    assert "merge_group" in first and "merge_group" not in last
+
+
+def test_collocations_scan_each_side_of_their_last_join_once(spark, awkward_dir):
+    assert physical_plan(frequencies.bigram_collocations(spark, awkward_dir)).count("FileScan") == 2
+
+
+def test_a_joined_stop_list_shuffles_by_neither_token_nor_text(spark, long_stop_list_dir, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    plan = physical_plan(cleaning.remove_stopwords(spark, long_stop_list_dir))
+    assert set(re.findall(r"Exchange hashpartitioning\((\w+)", plan)) == {"_row"}
+
+
 def test_only_the_needed_text_is_read(spark, awkward_dir):
     plan = physical_plan(frequencies.word_counts(spark, awkward_dir))
     assert "ReadSchema: struct<original_abstract:string>" in plan
