@@ -14,15 +14,20 @@ from pyspark.sql import functions as F
 from mirqam.columns import FEATURES
 from mirqam.functions.expressions import bind, computed_once
 from mirqam.functions.vectors import stored_values
+from mirqam.models.estimators import ridge_logistic
+from mirqam.models.examples import MAX_TRAIN_ROWS, Examples
 from mirqam.models.vectorizer import TextVectorizer
-from mirqam.operators.labels import MAX_LABELS, fit_labels, label_name, label_number
+from mirqam.operators.labels import LabelIndex, value_at
 from mirqam.operators.metrics import confusion_cells, overall_metrics
-from mirqam.operators.tfidf import as_vectors
+from mirqam.operators.tfidf import WIDTH, as_vectors
 from mirqam.sources import filesystem
-from mirqam.sources.parallelism import gather
+from mirqam.sources.tables import small_table, store
 
 _SETTINGS = "classifier.json"
 _VECTORIZER = "vectorizer"
+_LABEL_TABLE = "label_index"
+_REVISIONS = "revisions"
+_COMPLETE_MARKER = "_COMPLETE"
 
 
 class Scores(NamedTuple):
@@ -36,11 +41,14 @@ class Scores(NamedTuple):
 class TextClassifier:
     """An MLlib model with the names of its classes and, if known, the vectorizer of its input.
 
-    Scoring is a map over rows, so it works alike on tables and streams.
+    The model's classes have the names ``labels`` and the ``numbers`` that the ``index`` of all
+    targets gives them. Scoring is a map over rows, so it works alike on tables and streams.
     """
 
     model: Model
     labels: Sequence[str]
+    numbers: Sequence[int]
+    index: LabelIndex
     vectorizer: TextVectorizer | None = None
 
     @classmethod
@@ -51,35 +59,47 @@ class TextClassifier:
         target: str,
         vectorizer: TextVectorizer | None = None,
         labels: Sequence[str] | None = None,
+        max_train_rows: int | None = MAX_TRAIN_ROWS,
     ) -> TextClassifier:
         """Fit on features given as vectors or number arrays.
 
-        Unless ``labels`` lists them, classes are numbered by their frequency in ``train``. Null
-        targets form one more class, to which values not seen in training belong as well.
+        Unless ``labels`` lists them, classes are numbered by their frequency in all of ``train``.
+        Null targets form one more class, to which values not seen in training belong as well. The
+        model sees a fixed sample of at most ``max_train_rows``, or all rows if that is None.
         """
-        labels = labels or fit_labels(train, target)
-        if labels is None:
-            raise ValueError(f"{target} has more than {MAX_LABELS} values; is it the right column?")
-        if not labels and train.isEmpty():
-            raise ValueError("there are no rows to train on")
-        label = label_number(F.col(target), labels).alias("label")
-        examples = as_vectors(train, FEATURES).select(FEATURES, label)
-        if isinstance(estimator, classification.RandomForestClassifier):
-            # Trees would spend a pass on counting the classes, and refuse to work with only one.
-            classes = {"type": "nominal", "num_vals": max(2, len(labels) + 1)}
-            examples = examples.withMetadata("label", {"ml_attr": classes})
-        else:
-            examples = gather(examples)
-        return cls(estimator.fit(examples), labels, vectorizer)
+        examples = Examples.draw(train, target, labels, max_train_rows)
+        return cls.fit_examples(estimator, examples, vectorizer)
+
+    @classmethod
+    def fit_examples(
+        cls, estimator: Estimator, examples: Examples, vectorizer: TextVectorizer | None = None
+    ) -> TextClassifier:
+        """Fit on rows that were drawn before, as for several estimators."""
+        model = estimator.fit(examples.laid_out_for(estimator))
+        return cls(model, examples.names, examples.numbers, examples.index, vectorizer)
+
+    @classmethod
+    def undecided(
+        cls, spark: SparkSession, labels: Sequence[str], vectorizer: TextVectorizer | None = None
+    ) -> TextClassifier:
+        """The model for want of train rows: all labels are equally likely, and the first wins."""
+        blanks = [(label, [0.0] * WIDTH) for label in labels]
+        rows = small_table(spark, blanks, f"target string, {FEATURES} array<double>")
+        return cls.fit(ridge_logistic(iterations=0), rows, "target", vectorizer, labels)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> TextClassifier:
-        """Restore a saved classifier. Needs none of its training data."""
+        """Restore the classifier that was last saved or promoted. Needs no training data."""
+        path = max(_revisions(spark, path), default=path)
         saved = filesystem.read_json(spark, f"{path}/{_SETTINGS}")
-        model = getattr(classification, saved["model"]).load(path)
+        model, labels = getattr(classification, saved["model"]).load(path), saved["labels"]
+        has_table = filesystem.exists(spark, f"{path}/{_LABEL_TABLE}")
+        index = LabelIndex(spark.read.parquet(f"{path}/{_LABEL_TABLE}") if has_table else labels)
+        numbers = saved.get("numbers", range(len(labels) + 1))
         if not saved["has_vectorizer"]:
-            return cls(model, saved["labels"])
-        return cls(model, saved["labels"], TextVectorizer.load(spark, f"{path}/{_VECTORIZER}"))
+            return cls(model, labels, numbers, index)
+        vectorizer = TextVectorizer.load(spark, f"{path}/{_VECTORIZER}")
+        return cls(model, labels, numbers, index, vectorizer)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Save everything in one folder, replacing an earlier model.
@@ -90,34 +110,51 @@ class TextClassifier:
         self.model.write().overwrite().save(path)
         if self.vectorizer:
             self.vectorizer.save(spark, f"{path}/{_VECTORIZER}")
+        if isinstance(self.index.values, DataFrame):
+            store(self.index.values, f"{path}/{_LABEL_TABLE}")
         settings = {
             "model": type(self.model).__name__,
             "labels": self.labels,
+            "numbers": list(self.numbers),
             "has_vectorizer": self.vectorizer is not None,
         }
         filesystem.write_json(spark, f"{path}/{_SETTINGS}", settings)
 
+    def promote(self, spark: SparkSession, path: str) -> None:
+        """Take the place of the classifier at ``path``, which stays loadable until the last moment.
+
+        This one is saved as its next revision, and counts from when that is marked complete.
+        """
+        latest = max(_revisions(spark, path), default="0").rpartition("/")[2]
+        revision = f"{path}/{_REVISIONS}/{int(latest) + 1:06d}"
+        self.save(spark, revision)
+        filesystem.write_json(spark, f"{revision}/{_COMPLETE_MARKER}", {})
+
     def text_vectorizer(self) -> TextVectorizer:
         """The vectorizer, for callers that cannot do without one."""
         if self.vectorizer is None:
             raise ValueError("this model was saved without a vectorizer and can score only vectors")
         return self.vectorizer
 
-    def score_vectors(self, rows: DataFrame) -> DataFrame:
+    def score_vectors(self, rows: DataFrame, skip_empty: bool = True) -> DataFrame:
         """Add the class number, ``prediction``, and its name, ``predicted_label``.
 
-        Both are null for a vector without entries. The name is also null for the class of null and
-        unseen targets.
+        With ``skip_empty``, both are null for a vector without entries, which is that of a text
+        without cleaned words. The name is also null for the class of null and unseen targets.
         """
         rows = as_vectors(rows, FEATURES)
         if isinstance(self.model, classification.OneVsRestModel):
             scored = _predict_by_largest_margin(self.model, rows)
         else:
             scored = self.model.transform(rows)
-        if_any_entry = F.when(F.size(stored_values(FEATURES)) > 0, F.col("prediction"))
-        predicted = scored.withColumn("prediction", computed_once(if_any_entry))
-        name = label_name(F.col("prediction"), self.labels)
-        return predicted.withColumn("predicted_label", name).drop("rawPrediction")
+        if skip_empty:
+            if_any_entry = F.when(F.size(stored_values(FEATURES)) > 0, F.col("prediction"))
+            scored = scored.withColumn("prediction", computed_once(if_any_entry))
+        named = {
+            "prediction": value_at(F.col("prediction"), self.numbers, "double"),
+            "predicted_label": value_at(F.col("prediction"), self.labels, "string"),
+        }
+        return scored.withColumns(named).drop("rawPrediction")
 
     def score_texts(self, rows: DataFrame, text: str) -> DataFrame:
         """Score raw texts. One without cleaned words gets a null prediction."""
@@ -125,8 +162,7 @@ class TextClassifier:
 
     def score_labelled(self, rows: DataFrame, target: str) -> DataFrame:
         """Score vectors and put the number of their true class beside them as ``label``."""
-        label = label_number(F.col(target), self.labels)
-        return self.score_vectors(rows).withColumn("label", label)
+        return self.score_vectors(self.index.with_label(rows, target))
 
     def evaluate(self, rows: DataFrame, target: str) -> Scores:
         """Accuracy and weighted F1 on vectors whose true class is known, in one pass."""
@@ -141,6 +177,11 @@ def scores_by(scored: DataFrame, part: str) -> dict[str | int, Scores]:
     return {name: Scores(*scores) for name, *scores in rows}
 
 
+def _revisions(spark: SparkSession, path: str) -> list[str]:
+    markers = filesystem.matching(spark, f"{path}/{_REVISIONS}/*/{_COMPLETE_MARKER}")
+    return [marker.rpartition("/")[0] for marker in markers]
+
+
 def _predict_by_largest_margin(model: classification.OneVsRestModel, rows: DataFrame) -> DataFrame:
     """What ``model.transform`` predicts; that method caches its input and so rejects streams."""
     columns = [f"_margin_{number}" for number in range(len(model.models))]

@@ -35,6 +35,8 @@ FEATURE_SETS = {
     "both": (*STYLE_MEASURES, FEATURES),
 }
 
+_AUTHORS = (HUMAN, MACHINE)
+
 logger = logging.getLogger(__name__)
 
 
@@ -45,8 +47,13 @@ def detector_samples(corpus: DataFrame, cleaner: Cleaner, keep: Sequence[str]) -
 
 
 def fit_detector(train: DataFrame, cleaner: Cleaner) -> TextClassifier:
-    """Fit the IDF weights and the detector on the given samples alone."""
+    """Fit the IDF weights and the detector on the given samples alone.
+
+    Without samples, every text gets the probability 0.5 and is taken for human.
+    """
     vectorizer = TextVectorizer.fit(train, cleaner)
+    if train.isEmpty():
+        return TextClassifier.undecided(train.sparkSession, _AUTHORS, vectorizer)
     return _fit_on_vectors(vectorizer.weigh(train), vectorizer)
 
 
@@ -116,7 +123,8 @@ def compare_feature_sets(corpus: DataFrame, cleaner: Cleaner, splitter: Splitter
         verdicts = in_split(chosen, VALIDATION)
         if TRAIN in sizes:
             detector = _fit_on_vectors(in_split(chosen, TRAIN))
-            verdicts = _with_verdict(detector.score_vectors(verdicts))
+            # The assembler drops zeros, so an empty vector no longer means a text without words.
+            verdicts = _with_verdict(detector.score_vectors(verdicts, skip_empty=False))
         else:
             verdicts = verdicts.withColumn("prediction", F.lit(HUMAN))
         errors = verdicts.agg(F.count("*"), *_error_counts()).first()
@@ -148,7 +156,8 @@ def errors_by_length(corpus: DataFrame, cleaner: Cleaner, splitter: Splitter) ->
 
 
 def _fit_on_vectors(train: DataFrame, vectorizer: TextVectorizer | None = None) -> TextClassifier:
-    return TextClassifier.fit(ridge_logistic(), train, "label", vectorizer, (HUMAN, MACHINE))
+    estimator = ridge_logistic()
+    return TextClassifier.fit(estimator, train, "label", vectorizer, _AUTHORS, max_train_rows=None)
 
 
 def _with_verdict(scored: DataFrame) -> DataFrame:

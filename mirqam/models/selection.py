@@ -12,8 +12,8 @@ from mirqam.columns import METHOD
 from mirqam.functions.sampling import TRAIN, VALIDATION
 from mirqam.models.classifier import Scores, TextClassifier
 from mirqam.models.concurrency import map_concurrently
+from mirqam.models.examples import MAX_TRAIN_ROWS, Examples
 from mirqam.models.vectorizer import TextVectorizer
-from mirqam.operators.labels import fit_labels
 from mirqam.operators.splits import in_split
 
 logger = logging.getLogger(__name__)
@@ -32,11 +32,14 @@ class TrainingData:
     """Stored rows with a ``split``, features as vectors or number arrays, and a ``target`` column.
 
     Given the ``vectorizer`` that made the features, models trained on them can score raw text.
+    Models see a fixed sample of at most ``max_train_rows`` train rows, or all if that is None.
+    Labels are numbered on all train rows, and scores cover all validation rows.
     """
 
     rows: DataFrame
     vectorizer: TextVectorizer | None = None
     target: str = METHOD
+    max_train_rows: int | None = MAX_TRAIN_ROWS
 
     def split(self, name: str) -> DataFrame:
         """The rows of one split."""
@@ -45,11 +48,10 @@ class TrainingData:
     def trials(self, candidates: Mapping[Hashable, Estimator]) -> list[Trial]:
         """Fit the candidates on the train rows, side by side, and score them on validation."""
         train, validation = self.split(TRAIN), self.split(VALIDATION)
-        labels = fit_labels(train, self.target)
+        examples = Examples.draw(train, self.target, max_rows=self.max_train_rows)
 
         def run(name: Hashable) -> Trial:
-            estimator = candidates[name]
-            classifier = TextClassifier.fit(estimator, train, self.target, self.vectorizer, labels)
+            classifier = TextClassifier.fit_examples(candidates[name], examples, self.vectorizer)
             scores = classifier.evaluate(validation, self.target)
             logger.info("%s on the validation rows: %s", name, scores)
             return Trial(name, classifier, scores)

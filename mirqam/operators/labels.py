@@ -4,7 +4,11 @@ Values are numbered from 0 by descending frequency, ties by code point. Null and
 share the next free number.
 """
 
+from __future__ import annotations
+
+import json
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,48 +17,58 @@ from mirqam.operators.ranking import by_frequency, most_frequent, running_totals
 from mirqam.operators.skew import join_skewed
 from mirqam.sources.scratch import materialize
 
-MAX_LABELS = 1_000
-
+# Up to this many values are looked up inside the query plan; more are joined as a table.
+MAX_INLINE_LABELS = 1_000
+
+
+@dataclass(frozen=True)
+class LabelIndex:
+    """A numbering: the values in order or, if they are many, a table of ``(value, number)``."""
+
+    values: Sequence[str] | DataFrame
+
+    @classmethod
+    def fit(cls, rows: DataFrame, target: str, limit: int = MAX_INLINE_LABELS) -> LabelIndex:
+        """Number all values of the target. No more than ``limit`` of them are ever collected."""
+        counts = _count_values(rows, target)
+        found = most_frequent(counts, "value", limit + 1).collect()
+        if len(found) <= limit:
+            return cls([row["value"] for row in found])
+        ranked = running_totals(counts, by_frequency("value"), {"values": F.lit(1)})
+        number = (F.col("values_so_far") - 1).cast("double").alias("number")
+        return cls(materialize(ranked.select("value", number), "labels"))
+
+    def with_label(self, rows: DataFrame, target: str) -> DataFrame:
+        """Add the number of each row's target as ``label``."""
+        value = F.col(target).cast("string")
+        if not isinstance(self.values, DataFrame):
+            return rows.withColumn("label", position_among(value, self.values, "string"))
+        unknown = F.lit(float(self.values.count()))
+        wanted = _count_values(rows, target).join(self.values, "value", "left")
+        lookup = wanted.select("value", "count", F.coalesce("number", unknown))
+        lookup = materialize(lookup.toDF("_value", "_count", "_number"), "label-lookup")
+        named = join_skewed(rows.withColumn("_value", value), lookup, "_value", weight="_count")
+        unnamed = rows.where(value.isNull()).withColumn("label", unknown)
+        named = named.withColumn("label", F.col("_number")).drop(*lookup.columns)
+        return unnamed.unionByName(named)
 
-def fit_labels(rows: DataFrame, target: str, limit: int = MAX_LABELS) -> list[str] | None:
-    """The target's values in the order of their numbers, or None if there are over ``limit``."""
-    found = most_frequent(_count_values(rows, target), "value", limit + 1).collect()
-    return [row["value"] for row in found] if len(found) <= limit else None
 
-
-def label_number(value: Column, labels: Sequence[str]) -> Column:
-    """The number of a value among fitted ``labels``."""
-    position = F.nullif(F.array_position(_as_array(labels), value.cast("string")), F.lit(0))
-    return F.coalesce(position - 1, F.lit(len(labels))).cast("double")
+def index_labels(
+    rows: DataFrame, fitted_on: DataFrame, target: str, limit: int = MAX_INLINE_LABELS
+) -> DataFrame:
+    """Add to ``rows`` the ``label`` of its target under the numbering of ``fitted_on``."""
+    return LabelIndex.fit(fitted_on, target, limit).with_label(rows, target)
 
 
-def label_name(number: Column, labels: Sequence[str]) -> Column:
-    """The value that a number stands for; null for the number of null and unseen values."""
-    return F.get(_as_array(labels), number.cast("int"))
+def position_among(value: Column, values: Sequence, kind: str) -> Column:
+    """Where a value stands in a list, from 0 and as a double; the list's length if it is absent."""
+    position = F.nullif(F.array_position(_as_array(values, kind), value), F.lit(0))
+    return F.coalesce(position - 1, F.lit(len(values))).cast("double")
 
 
-def index_labels(
-    rows: DataFrame, fitted_on: DataFrame, target: str, limit: int = MAX_LABELS
-) -> DataFrame:
-    """Add to ``rows`` the ``label`` of its target under the numbering of ``fitted_on``.
-
-    Up to ``limit`` values are looked up in place. More are ranked and joined as a table.
-    """
-    labels = fit_labels(fitted_on, target, limit)
-    if labels is not None:
-        return rows.withColumn("label", label_number(F.col(target), labels))
-
-    counts = _count_values(fitted_on, target)
-    ranked = running_totals(counts, by_frequency("value"), {"values": F.lit(1)})
-    numbers = materialize(ranked.select("value", "values_so_far"), "labels")
-    unknown = F.lit(float(numbers.count()))
-    label = F.coalesce(F.col("values_so_far") - 1, unknown)
-    wanted = _count_values(rows, target).join(numbers, "value", "left")
-    lookup = wanted.select("value", "count", label).toDF("_value", "_count", "label")
-    keyed = rows.withColumn("_value", F.col(target).cast("string"))
-    named = join_skewed(keyed, materialize(lookup, "label-lookup"), "_value", weight="_count")
-    unnamed = rows.where(F.col(target).isNull()).withColumn("label", unknown)
-    return unnamed.unionByName(named.drop("_value", "_count"))
+def value_at(position: Column, values: Sequence, kind: str) -> Column:
+    """The value at a position in a list; null beyond its end."""
+    return F.get(_as_array(values, kind), position.cast("int"))
 
 
 def _count_values(rows: DataFrame, target: str) -> DataFrame:
@@ -62,5 +76,6 @@ def _count_values(rows: DataFrame, target: str) -> DataFrame:
     return values.dropna().groupBy("value").count()
 
 
-def _as_array(labels: Sequence[str]) -> Column:
-    return F.lit(list(labels)).cast("array<string>")
+def _as_array(values: Sequence, kind: str) -> Column:
+    """One literal for the whole list, where ``lit`` would make a call to the JVM per element."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{kind}>")

@@ -30,7 +30,7 @@ class Splitter:
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add the ``split`` column."""
-        key = list(map(quoted, self.key)) or _default_key(rows)
+        key = list(map(quoted, self.key)) or default_key(rows)
         kinds = [kind for _, kind in rows.select(*key).dtypes]
         values = [or_empty(name) if kind == "string" else name for name, kind in zip(key, kinds)]
         return rows.withColumn(SPLIT, split_of(values, self.shares, self.seed))
@@ -67,7 +67,8 @@ def bounded_sample(
     return rows.where(draw < share).orderBy(draw).limit(limit)
 
 
-def _default_key(rows: DataFrame) -> list[str]:
+def default_key(rows: DataFrame) -> list[str]:
+    """The columns that identify a row: its ``record_id``, or else all but vectors and split."""
     if RECORD_ID in rows.columns:
         return [RECORD_ID]
     return columns_except(rows, TERM_COUNTS, FEATURES, SPLIT)

@@ -45,7 +45,7 @@ def train_detector(
 
     A record's two texts share a split: one is often a rewrite of the other.
     """
-    corpus = splitter.assign(load(spark, source))
+    corpus = splitter.assign(load(spark, source, model_path))
     ids = [RECORD_ID] if RECORD_ID in corpus.columns else []
     samples = detector_samples(corpus, cleaner, [*ids, SPLIT])
     detector = fit_detector(in_split(samples, TRAIN), cleaner)
@@ -74,13 +74,19 @@ def attribute_methods(
     splitter: Splitter = Splitter(),
     methods: Sequence[str] = GENERATION_METHODS,
 ) -> Assessment:
-    """Predict from each machine text alone which of ``methods`` made it, fitting on train rows."""
+    """Predict from each machine text alone which of ``methods`` made it, fitting on train rows.
+
+    Without train rows, the first method is always predicted.
+    """
     corpus = splitter.assign(load(spark, source))
     corpus = corpus.where(corpus[METHOD].isin(*methods))
     keep = [RECORD_ID, METHOD, SPLIT]
     samples = materialize(hashed_documents(corpus, MACHINE_TEXT, cleaner, keep), "samples")
     vectors = TextVectorizer.fit(in_split(samples, TRAIN), cleaner).weigh(samples)
-    classifier = TextClassifier.fit(ridge_logistic(), in_split(vectors, TRAIN), METHOD)
+    if (train := in_split(vectors, TRAIN)).isEmpty():
+        classifier = TextClassifier.undecided(spark, methods)
+    else:
+        classifier = TextClassifier.fit(ridge_logistic(), train, METHOD, max_train_rows=None)
     scored = classifier.score_labelled(vectors, METHOD)
     verdicts = scored.select(*keep, scored["predicted_label"].alias("predicted_method"))
     return Assessment(verdicts, _held_out_scores(scored))

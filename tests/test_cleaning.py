@@ -1,13 +1,19 @@
+import re
+
 import pytest
 
 from mirqam.columns import CLEANED_TEXT, NORMALIZED_TEXT
+from mirqam.functions.lexicon import DEFAULT_STOP_WORDS
 from mirqam.functions.stylometry import STORED_TYPES
 from mirqam.operators.cleaning import MAX_INLINE_STOP_WORDS, Cleaner
 from mirqam.operators.corpus import find_text_column, non_empty
 from mirqam.operators.vocabulary import compare_stemmers
-from mirqam.plans.corpus import prepare_corpus
-from mirqam.plans.features import add_style_features
+from mirqam.plans.corpus import ingest_exports, merge_sources, prepare_corpus
+from mirqam.plans.detection import train_detector
+from mirqam.plans.features import add_style_features, split_table
+from mirqam.plans.statistics import count_raw_words, merge_partial_counts
 from mirqam.queries.cleaning import full_affix_stem
+from mirqam.sources.tables import store
 from tests import brute_force
 from tests.awkward_data import STOP_WORDS, TEXTS
 from tests.support import assert_rows, read_records, tuples, write_parquet
@@ -46,6 +52,16 @@ def test_the_full_stemmer_cuts_each_kept_token_down_to_a_part_of_itself(spark, d
     assert not cleaned
 
 
+def test_the_built_in_stop_list_drops_function_words_until_another_replaces_it(table):
+    assert all(re.fullmatch("[\u0621-\u064a]+", word) for word in DEFAULT_STOP_WORDS)
+    texts = table([("كانت لديهم دراسة ليست منا ولا إليكم بحث عنهما",)], "text string")
+    built_in, supplied = (
+        cleaner.with_words(texts, "text").first().words for cleaner in (Cleaner(), Cleaner(["بحث"]))
+    )
+    assert built_in == ["دراس", "لا", "بحث"]
+    assert len(supplied) == 8 and "بحث" not in supplied
+
+
 def test_unknown_stemmer_is_refused():
     with pytest.raises(ValueError, match="unknown stemmer"):
         Cleaner(stemmer="root")
@@ -93,3 +109,34 @@ def test_a_job_refuses_to_replace_its_own_input(spark, tmp_path, output):
     with pytest.raises(ValueError, match="holds the input"):
         prepare_corpus(spark, str(file), f"{tmp_path}/{output}")
     assert prepare_corpus(spark, str(file), str(tmp_path / "my")).count() == 1
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        count_raw_words,
+        merge_partial_counts,
+        prepare_corpus,
+        ingest_exports,
+        add_style_features,
+        split_table,
+        train_detector,
+        lambda spark, source, output: merge_sources(spark, {"title": source}, output),
+    ],
+)
+@pytest.mark.parametrize("source", ["in/a.csv", "i*/*.csv"])
+def test_text_and_csv_jobs_refuse_to_replace_their_own_input(spark, tmp_path, job, source):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.csv").write_text("text\nword\n")
+    with pytest.raises(ValueError, match="holds the input"):
+        job(spark, f"{tmp_path}/{source}", f"file://{tmp_path}/in/")
+    assert (tmp_path / "in" / "a.csv").exists()
+
+
+def test_one_endangered_file_among_many_is_noticed(spark, tmp_path):
+    for number in range(600):
+        (tmp_path / f"{number}.txt").write_text("word")
+    lines = spark.read.text(str(tmp_path))
+    for number in range(1, 600, 50):
+        with pytest.raises(ValueError, match="holds the input"):
+            store(lines, f"{tmp_path}/{number}.txt")

@@ -9,12 +9,18 @@ import pytest
 from mirqam.columns import GENERATION_METHODS
 from mirqam.functions.stylometry import STYLE_MEASURES
 from mirqam.models.classifier import TextClassifier
-from mirqam.models.detector import judge_texts, out_of_fold_verdicts, transfer_across_methods
+from mirqam.models.detector import (
+    compare_feature_sets,
+    judge_texts,
+    out_of_fold_verdicts,
+    transfer_across_methods,
+)
 from mirqam.models.explanation import bucket_odds_ratios, style_odds_ratios
 from mirqam.operators.cleaning import Cleaner
 from mirqam.operators.corpus import stack_texts
-from mirqam.plans.detection import cross_validate_detector, train_detector
-from mirqam.queries import detection
+from mirqam.operators.splits import Splitter
+from mirqam.plans.detection import attribute_methods, cross_validate_detector, train_detector
+from mirqam.queries import classifiers, detection, streams
 from mirqam.queries.corpus import split_dataset
 from mirqam.queries.inputs import corpus_cleaner
 from mirqam.queries.sql import load_sql
@@ -116,7 +122,26 @@ def test_length_bands_hold_all_held_out_texts_and_long_texts_are_easier(spark, s
     assert max(bands, key=lambda band: band.samples).accuracy > bands[0].accuracy
 
 
+def test_equal_texts_still_get_verdicts(table):
+    corpus = table([(n, 1, "نص واحد", "نص واحد", "title") for n in range(60)], SCHEMAS["abstracts"])
+    for row in compare_feature_sets(corpus, Cleaner(), Splitter()).collect():
+        assert row.false_ai + row.false_human == row.validation_samples / 2 > 0
+        assert row.accuracy == 0.5
+
+
+def test_without_train_rows_every_sample_gets_the_same_verdict(spark, table, tmp_path):
+    corpus = table([(n, 1, "بشر", "آلة", "title") for n in range(5)], SCHEMAS["abstracts"])
+    splitter = Splitter(shares=(0, 1, 1))
+    verdicts = train_detector(spark, corpus, str(tmp_path), splitter=splitter).verdicts
+    assert tuples(verdicts.select("prediction", "ai_probability")) == [("human", 0.5)] * 10
+    attributed = attribute_methods(spark, corpus, splitter=splitter).verdicts
+    assert tuples(attributed.select("predicted_method")) == [GENERATION_METHODS[:1]] * 5
+
+
 def test_experiments_on_an_empty_corpus(spark, empty_dir):
+    assert detection.detect_generated_text(spark, empty_dir).isEmpty()
+    assert classifiers.attribute_generation_method(spark, empty_dir).isEmpty()
+    assert streams.stream_detect_generated(spark, empty_dir).isEmpty()
     assert detection.cross_validate_detector(spark, empty_dir).isEmpty()
     assert detection.cross_method_transfer(spark, empty_dir).isEmpty()
     compared = detection.compare_feature_sets(spark, empty_dir)

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mirqam.functions.sampling import DEFAULT_SHARES, SPLITS, fold_of
-from mirqam.operators.splits import Splitter
+from mirqam.operators.splits import Splitter, bounded_sample
 from mirqam.plans.features import split_table
 from mirqam.queries.corpus import rows_per_split, split_by_text, split_dataset
 from mirqam.sources.tables import split_path
@@ -71,3 +71,10 @@ def test_a_new_split_replaces_all_of_the_old_and_empty_tables_stay_readable(
 def test_senseless_shares_are_refused(spark, shares):
     with pytest.raises(ValueError, match="shares"):
         Splitter(shares=shares).assign(spark.range(1))
+
+
+def test_a_bounded_sample_has_its_size_whatever_the_layout_and_however_keys_repeat(spark):
+    rows = spark.range(5000)
+    assert bounded_sample(rows, ["id"], 5000) is rows
+    assert_rows(bounded_sample(rows, ["id"], 40), bounded_sample(rows.repartition(7), ["id"], 40))
+    assert bounded_sample(rows, [rows.id % 2], 40).count() == 40
