@@ -11,15 +11,17 @@ from pyspark.sql.streaming import StreamingQuery
 from mirqam.columns import HUMAN_TEXT, MACHINE_TEXT, METHOD
 from mirqam.functions.sampling import DEFAULT_SEED, DEFAULT_SHARES, SPLITS
 from mirqam.models.estimators import ESTIMATORS
+from mirqam.models.examples import MAX_TRAIN_ROWS
 from mirqam.models.selection import TrainingData
 from mirqam.operators.cleaning import STEMMERS, Cleaner
 from mirqam.operators.splits import Splitter
 from mirqam.plans import corpus, detection, end_to_end, features, statistics, training
 from mirqam.plans.word_table import WordTable
+from mirqam.sources.filesystem import protect_input
 from mirqam.sources.tables import load, store
 from mirqam.sources.text_files import read_lines
 from mirqam.streaming import arrivals, monitors, scoring
-from mirqam.streaming.folder import WatchedFolder
+from mirqam.streaming.folder import BYTES_PER_BATCH, WatchedFolder
 
 Action = Callable[[SparkSession, Namespace], DataFrame | StreamingQuery | None]
 # Arguments by name, each with its settings for ``add_argument``.
@@ -33,7 +35,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("mirqam").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName(f"mirqam {args.command}").getOrCreate()
+    builder = SparkSession.builder.appName(f"mirqam {args.command}")
+    spark = builder.config("spark.ui.enabled", "false").getOrCreate()
     result = args.action(spark, args)
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
@@ -78,6 +81,15 @@ def _analysis(argument: str) -> Callable[[SparkSession, str], DataFrame]:
 _SOURCE = {"source": {"help": "input table, Parquet or headered CSV"}}
 _LINES = {"source": {"help": "text files, or a Parquet table of lines"}}
 _EXPORTS = {"exports": {"help": "folder of headered CSV files"}}
+_SCHEMA = {
+    "--infer-schema": {
+        "dest": "schema",
+        "action": "store_const",
+        "const": None,
+        "default": corpus.EXPORT_SCHEMA,
+        "help": "take columns and types from the files",
+    }
+}
 _OUTPUT = {"output": {"help": "where to write"}}
 _MODEL = {"model": {"help": "folder of the saved model"}}
 _NAMED_PATHS = {"paths": {"nargs": "+", "type": _named_path, "metavar": "NAME=PATH"}}
@@ -95,17 +107,26 @@ _SPLITTING = {
     "--shares": {"nargs": 3, "type": float, "default": DEFAULT_SHARES, "metavar": "SHARE"},
     "--seed": {"type": int, "default": DEFAULT_SEED},
 }
+_SAMPLING = {
+    "--max-train-rows": {
+        "type": int,
+        "default": MAX_TRAIN_ROWS,
+        "help": "fit on a fixed sample of at most so many train rows (default: %(default)s)",
+    }
+}
 _TRAINING = {
     "splits": {"nargs": "+", "help": "output of split, or a train, validation and test table"},
     **_MODEL,
     "--vectorizer": {"help": "saved vectorizer of the features; lets the model score raw text"},
     "--target": {"default": METHOD, "help": "column to predict (default: %(default)s)"},
+    **_SAMPLING,
 }
 _WATCHING = {
     "folder": {"help": "folder in which Parquet files land"},
     "checkpoint": {"help": "where the job records its progress"},
     "--drain": {"action": "store_true", "help": "stop when the waiting files are done"},
     "--files-per-batch": {"type": int},
+    "--bytes-per-batch": {"type": int, "default": BYTES_PER_BATCH},
     "--interval": {"default": "0 seconds", "help": "time between batches"},
 }
 _SINK = {"--output": {"help": "Parquet table to append to (default: the console)"}}
@@ -123,13 +144,14 @@ def _splitter(args: Namespace) -> Splitter:
 
 def _training_data(spark: SparkSession, args: Namespace) -> TrainingData:
     splits = args.splits[0] if len(args.splits) == 1 else dict(zip(SPLITS, args.splits))
-    return training.read_training_data(spark, splits, args.vectorizer, args.target)
+    return training.read_training_data(
+        spark, splits, args.vectorizer, args.target, args.max_train_rows
+    )
 
 
 def _folder(args: Namespace) -> WatchedFolder:
-    return WatchedFolder(
-        args.folder, args.checkpoint, args.drain, args.files_per_batch, args.interval
-    )
+    limits = {"files_per_batch": args.files_per_batch, "bytes_per_batch": args.bytes_per_batch}
+    return WatchedFolder(args.folder, args.checkpoint, args.drain, interval=args.interval, **limits)
 
 
 @_command("merge", _NAMED_PATHS, _OUTPUT)
@@ -138,17 +160,11 @@ def _merge(spark, args):
     corpus.merge_sources(spark, dict(args.paths), args.output)
 
 
-@_command(
-    "ingest",
-    _EXPORTS,
-    _OUTPUT,
-    {"quarantine": {"help": "where to write the invalid records"}},
-    {"--infer-schema": {"action": "store_true", "help": "take columns and types from the files"}},
-)
+@_command("ingest", _EXPORTS, _OUTPUT, {"quarantine": {"help": "for invalid records"}}, _SCHEMA)
 def _ingest(spark, args):
     """Load raw CSV exports into a Parquet table, setting invalid records aside."""
-    schema = None if args.infer_schema else corpus.EXPORT_SCHEMA
-    store(corpus.ingest_exports(spark, args.exports, args.quarantine, schema), args.output)
+    protect_input(spark, args.exports, args.output)
+    store(corpus.ingest_exports(spark, args.exports, args.quarantine, args.schema), args.output)
 
 
 @_command("describe", _SOURCE, _TEXT_PAIR)
@@ -236,11 +252,17 @@ def _tune(spark, args):
     return training.tune_forest(spark, _training_data(spark, args), args.model)
 
 
+@_command("retrain", _SOURCE, _MODEL, _SPLITTING, _SAMPLING)
+def _retrain(spark, args):
+    """Retrain a saved forest on the current corpus, and replace it if the new one does better."""
+    training.retrain_forest(spark, args.source, args.model, _splitter(args), args.max_train_rows)
+
+
 @_command("train-detector", _SOURCE, _MODEL, _TEXT_PAIR, _CLEANING, _SPLITTING)
 def _train_detector(spark, args):
     """Train and save a detector of machine-written text."""
     names = {args.human: HUMAN_TEXT, args.machine: MACHINE_TEXT}
-    records = load(spark, args.source).withColumnsRenamed(names)
+    records = load(spark, args.source, args.model).withColumnsRenamed(names)
     detection.train_detector(spark, records, args.model, _cleaner(spark, args), _splitter(args))
 
 
@@ -250,10 +272,11 @@ def _score(spark, args):
     training.score_with_models(spark, args.source, dict(args.paths), args.output, args.text)
 
 
-@_command("run-all", _EXPORTS, _OUTPUT, _CLEANING)
+@_command("run-all", _EXPORTS, _OUTPUT, _CLEANING, _SCHEMA, _TEXT, _SAMPLING)
 def _run_all(spark, args):
     """Run or resume every stage from CSV exports to three evaluated models."""
-    return end_to_end.run_all_stages(spark, args.exports, args.output, _cleaner(spark, args))
+    settings = _cleaner(spark, args), args.schema, args.text, args.max_train_rows
+    return end_to_end.run_all_stages(spark, args.exports, args.output, *settings)
 
 
 @_command(

@@ -3,35 +3,44 @@
 Every stage writes one folder under the output folder and then leaves a marker there that says what
 it was made from. A new run skips the stages whose marker still holds. So it resumes where the last
 one stopped, overwrites whatever that left half-written, and redoes what follows a changed stage.
-Files that are added to the same input folder are not noticed.
+A stage is changed by another stop list or stemmer, and by any new, removed or rewritten input file.
 """
 
 import logging
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from json import JSONDecodeError
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from mirqam.functions.sampling import SPLITS, TRAIN
-from mirqam.models.classifier import Scores
+from mirqam.columns import METHOD, SPLIT
+from mirqam.functions.expressions import sum_or_zero
+from mirqam.functions.sampling import SPLITS, TRAIN, VALIDATION
+from mirqam.models.classifier import Scores, TextClassifier
 from mirqam.models.concurrency import map_concurrently
 from mirqam.models.estimators import ESTIMATORS
+from mirqam.models.examples import MAX_TRAIN_ROWS
 from mirqam.models.selection import TrainingData
 from mirqam.operators.cleaning import Cleaner
 from mirqam.operators.splits import WHOLE_TABLE, Splitter, split_sizes
-from mirqam.plans.corpus import ORIGIN, ingest_exports, prepare_corpus
+from mirqam.plans.corpus import EXPORT_SCHEMA, ingest_exports, prepare_corpus, valid_records
 from mirqam.plans.features import add_style_features, add_tfidf_features, split_table
 from mirqam.plans.statistics import report_statistics
 from mirqam.plans.training import read_training_data, train_model
 from mirqam.sources import filesystem
+from mirqam.sources.parallelism import spread
 from mirqam.sources.scratch import scratch_scope
 from mirqam.sources.tables import small_table, store
 
 FINISHED_MARKER = "_FINISHED"
 _SCORES = "validation_scores.json"
+_OUTPUTS = (
+    "records quarantine cleaned statistics top_words features vectors vectorizer splits models"
+).split()
 
 logger = logging.getLogger(__name__)
 
@@ -73,15 +82,31 @@ class _Stages:
 
 
 def run_all_stages(
-    spark: SparkSession, input_folder: str, output_folder: str, cleaner: Cleaner = Cleaner()
+    spark: SparkSession,
+    input_folder: str,
+    output_folder: str,
+    cleaner: Cleaner = Cleaner(),
+    schema: StructType | None = EXPORT_SCHEMA,
+    text: str | None = None,
+    max_train_rows: int | None = MAX_TRAIN_ROWS,
 ) -> DataFrame:
     """Run or resume all stages. Returns the row counts and validation scores of each model.
 
-    Without train rows no model is fitted, and the scores are null.
+    With None for ``schema``, the files may have any columns that include a ``method`` and the
+    ``text``, by default the first named like an abstract or text. Without train rows no model is
+    fitted, and the scores are null.
     """
     stages = _Stages(spark, output_folder)
-    data = _prepare_data(stages, input_folder, cleaner)
-    records = spark.read.parquet(stages.path("records")).count()
+    filesystem.protect_input(spark, input_folder, *map(stages.path, _OUTPUTS))
+    splits = _prepare_data(stages, input_folder, cleaner, schema, text)
+    data = read_training_data(spark, splits, stages.path("vectorizer"), METHOD, max_train_rows)
+    records = _records(stages).count()
+    if not records:
+        logger.warning(
+            "no record could be read from %s; see %s, and infer the schema if the columns differ",
+            input_folder,
+            stages.path("quarantine"),
+        )
     sizes = dict(split_sizes(data.rows).collect())
     counts = [records, *(sizes[key] for key in (WHOLE_TABLE, *SPLITS))]
 
@@ -97,15 +122,58 @@ def run_all_stages(
     )
 
 
-def _prepare_data(stages: _Stages, input_folder: str, cleaner: Cleaner) -> TrainingData:
-    """Run the stages up to the split."""
+def break_down_by_method(spark: SparkSession, output_folder: str, summary: DataFrame) -> DataFrame:
+    """The row counts of a finished run's ``summary`` per model and method.
+
+    Besides, ``predicted`` counts the validation rows that the model assigns to the method, and
+    ``hits`` the right ones among them.
+    """
+    stages = _Stages(spark, output_folder)
+    documents = spark.read.parquet(stages.path("splits"))
+    method = F.col(METHOD).cast("string")
+    tallies = [
+        _records(stages).select(method, F.lit("records"), F.lit(False)),
+        documents.select(method, SPLIT, F.lit(False)),
+    ]
+    for (kind,) in summary.dropna(subset="accuracy").select("model").collect():
+        classifier = TextClassifier.load(spark, stages.path(f"models/{kind}"))
+        scored = classifier.score_vectors(documents.where(F.col(SPLIT) == VALIDATION))
+        answer = F.col("predicted_label")
+        tallies.append(scored.select(answer, F.lit(kind), answer == method))
+    together = reduce(DataFrame.union, tallies).toDF(METHOD, "what", "is_hit")
+
+    def rows_where(condition: Column) -> Column:
+        return sum_or_zero(F.when(condition, F.col("count")))
+
+    what, is_own = F.col("what"), F.col("what") == F.col("model")
+    return (
+        together.groupBy(METHOD, "what", "is_hit")
+        .count()
+        .withColumn("model", F.explode(F.lit(list(ESTIMATORS))))
+        .groupBy("model", METHOD)
+        .agg(
+            rows_where(what == "records").alias("records"),
+            rows_where(what.isin(*SPLITS)).alias("documents"),
+            *[rows_where(what == split).alias(f"{split}_rows") for split in SPLITS],
+            rows_where(is_own).alias("predicted"),
+            rows_where(is_own & F.col("is_hit")).alias("hits"),
+        )
+    )
+
+
+def _records(stages: _Stages) -> DataFrame:
+    return valid_records(stages.spark.read.parquet(stages.path("records")))
+
+
+def _prepare_data(
+    stages: _Stages, exports: str, cleaner: Cleaner, schema: StructType | None, text: str | None
+) -> str:
+    """Run the stages up to the split, and return the path of the splits."""
     spark = stages.spark
     quarantine, top_words, vectorizer = map(stages.path, ("quarantine", "top_words", "vectorizer"))
-    # Record ids may repeat in exports, so rows are split by their place in the files.
-    splitter = Splitter(key=ORIGIN)
 
-    def ingest(path: str) -> None:
-        store(ingest_exports(spark, input_folder, quarantine), path)
+    def clean(path: str) -> None:
+        prepare_corpus(spark, spread(_records(stages)), path, cleaner, text)
 
     def summarize(path: str) -> None:
         store(report_statistics(spark, cleaned, top_words), path)
@@ -113,16 +181,19 @@ def _prepare_data(stages: _Stages, input_folder: str, cleaner: Cleaner) -> Train
     def vectorize(path: str) -> None:
         add_tfidf_features(spark, features, path, vectorizer, cleaner, splitter)
 
-    exports = filesystem.full_uri(spark, input_folder)
-    records = stages.run("records", ingest, after=None, settings=exports)
-    clean = partial(prepare_corpus, spark, records, cleaner=cleaner)
-    cleaned = stages.run("cleaned", clean, after=records, settings=repr(cleaner))
+    ingest = partial(ingest_exports, spark, exports, quarantine, schema)
+    files = filesystem.listing_digest(spark, exports)
+    records = stages.run("records", ingest, after=None, settings=f"{files} {schema}")
+    # Ids and whole records may repeat, and the same files may come again under other names. So a
+    # row is split by its content together with its place in its file.
+    splitter = Splitter(key=_records(stages).drop("file_name").columns)
+    cleaned = stages.run("cleaned", clean, after=records, settings=f"{cleaner.digest()} {text}")
     stages.run("statistics", summarize, after=cleaned)
-    features = stages.run("features", partial(add_style_features, spark, cleaned), after=cleaned)
+    measure = partial(add_style_features, spark, cleaned, text=text)
+    features = stages.run("features", measure, after=cleaned)
     vectors = stages.run("vectors", vectorize, after=features)
     split = partial(split_table, spark, vectors, splitter=splitter)
-    splits = stages.run("splits", split, after=vectors)
-    return read_training_data(spark, splits, vectorizer)
+    return stages.run("splits", split, after=vectors)
 
 
 def _validation_scores(stages: _Stages, kind: str, data: TrainingData) -> Scores:
@@ -133,5 +204,5 @@ def _validation_scores(stages: _Stages, kind: str, data: TrainingData) -> Scores
         scores = train_model(spark, kind, data, path).scores
         filesystem.write_json(spark, f"{path}/{_SCORES}", scores._asdict())
 
-    model = stages.run(f"models/{kind}", train, after=stages.path("splits"))
+    model = stages.run(f"models/{kind}", train, stages.path("splits"), str(data.max_train_rows))
     return Scores(**filesystem.read_json(spark, f"{model}/{_SCORES}"))

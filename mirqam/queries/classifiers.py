@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mirqam.columns import HUMAN_TEXT, METHOD, RECORD_ID, SPLIT
+from mirqam.columns import GENERATION_METHODS, HUMAN_TEXT, METHOD, RECORD_ID, SPLIT
 from mirqam.functions.sampling import TRAIN
 from mirqam.models import estimators
 from mirqam.models.classifier import TextClassifier
@@ -11,9 +11,16 @@ from mirqam.models.concurrency import map_concurrently
 from mirqam.models.explanation import bucket_importances
 from mirqam.models.selection import TrainingData
 from mirqam.operators import labels
-from mirqam.operators.versions import MESSAGE_ID, distinct_messages
+from mirqam.operators.versions import (
+    MESSAGE_ID,
+    as_first_versions,
+    distinct_messages,
+    latest_versions,
+)
 from mirqam.plans import training
+from mirqam.plans.corpus import merge_sources
 from mirqam.plans.detection import attribute_methods
+from mirqam.plans.end_to_end import break_down_by_method, run_all_stages
 from mirqam.plans.features import build_training_set
 from mirqam.plans.training import train_model
 from mirqam.queries.inputs import corpus_cleaner, human_word_counts
@@ -74,6 +81,31 @@ def score_with_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(MESSAGE_ID, "model", METHOD, predicted)
 
 
+def retrain_and_promote_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the corpus's forest and one retrained after all messages predict, and which is kept."""
+    model = scratch_folder(spark, "forest")
+    train_model(spark, "forest", _training_data(spark, data_dir), model)
+    corpus = read_table(spark, data_dir, "abstracts").select(RECORD_ID, METHOD, HUMAN_TEXT)
+    corpus = as_first_versions(corpus)
+    messages = read_table(spark, data_dir, "incoming_abstracts").select(*corpus.columns)
+    outcome = training.retrain_forest(spark, latest_versions(corpus.union(messages)), model)
+    return outcome.predictions.withColumn("promoted", F.lit(outcome.promoted))
+
+
+def merged_csv_to_evaluated_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and scores per model and method, from the deliveries by way of their merged CSV."""
+    merged, output = scratch_folder(spark, "merged"), scratch_folder(spark, "stages")
+    sources = {name: read_table(spark, data_dir, f"source_{name}") for name in GENERATION_METHODS}
+    merge_sources(spark, sources, merged)
+    cleaner = corpus_cleaner(spark, data_dir)
+    summary = run_all_stages(spark, merged, output, cleaner, schema=None, text=HUMAN_TEXT)
+    counts = break_down_by_method(spark, output, summary)
+    every_method = F.explode(F.lit(list(GENERATION_METHODS))).alias(METHOD)
+    scores = summary.select("model", every_method, "accuracy", "weighted_f1")
+    report = scores.join(counts, ["model", METHOD], "left").fillna(0, counts.columns[2:])
+    return report.select(*counts.columns, "accuracy", "weighted_f1")
+
+
 def attribute_generation_method(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which of the three methods made each machine text, judged from that text alone."""
     corpus, cleaner = read_texts(spark, data_dir), corpus_cleaner(spark, data_dir)

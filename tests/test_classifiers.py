@@ -7,13 +7,21 @@ from pyspark.ml.classification import RandomForestClassificationModel
 
 from mirqam.columns import FEATURES, GENERATION_METHODS, HUMAN_TEXT, METHOD, RECORD_ID
 from mirqam.models.classifier import Scores, TextClassifier
-from mirqam.models.estimators import ESTIMATORS, logistic
+from mirqam.models.estimators import ESTIMATORS, forest, logistic
+from mirqam.models.examples import Examples
 from mirqam.models.selection import Trial, best_trial
-from mirqam.operators.labels import MAX_LABELS
+from mirqam.models.vectorizer import TextVectorizer
+from mirqam.operators.labels import MAX_INLINE_LABELS
 from mirqam.plans.features import build_training_set, split_table
-from mirqam.plans.training import read_training_data, score_with_models, train_model
+from mirqam.plans.training import (
+    read_training_data,
+    retrain_forest,
+    score_with_models,
+    train_model,
+)
 from mirqam.queries import classifiers
 from mirqam.queries.sql import load_sql
+from mirqam.sources.catalog import read_table, read_texts
 from mirqam.sources.tables import split_path
 from tests import brute_force
 from tests.support import assert_rows, read_records, run_sql, tuples
@@ -102,12 +110,83 @@ def test_a_single_class_is_always_predicted(table, kind, only_method):
     assert classifier.evaluate(rows.limit(0), METHOD) == (None, None)
 
 
-def test_unfit_training_data_is_refused(spark):
-    rows = spark.range(MAX_LABELS + 1).selectExpr("id", f"array(id) AS {FEATURES}")
-    with pytest.raises(ValueError, match="right column"):
-        TextClassifier.fit(logistic(), rows, "id")
+def test_no_training_data_is_refused(spark):
+    rows = spark.range(0).selectExpr("id", f"array(id) AS {FEATURES}")
     with pytest.raises(ValueError, match="no rows"):
-        TextClassifier.fit(logistic(), rows.limit(0), "id")
+        TextClassifier.fit(logistic(), rows, "id")
+
+
+@pytest.mark.parametrize(("kind", "max_rows"), [("logistic", None), ("forest", 40)])
+def test_any_number_of_labels_is_numbered_on_all_rows(spark, table, tmp_path, kind, max_rows):
+    rare = [(f"rare{number:04}", [0, 0, 1]) for number in range(MAX_INLINE_LABELS + 1)]
+    rows = rare + [("common", [1, 0, 0])] * 900 + [(None, [0, 1, 0])] * 900
+    train = table(rows, f"method string, {FEATURES} array<int>")
+    fitted = TextClassifier.fit(ESTIMATORS[kind](), train, METHOD, max_train_rows=max_rows)
+    fitted.save(spark, str(tmp_path))
+    scored = TextClassifier.load(spark, str(tmp_path)).score_labelled(train, METHOD)
+    answers = set(tuples(scored.select(METHOD, "label", "prediction", "predicted_label")))
+    names = ["common", *(name for name, _ in rare), None]
+    assert {answer[:2] for answer in answers} == {(name, n) for n, name in enumerate(names)}
+    assert all(names[int(number)] == name for *_, number, name in answers)
+    assert {("common", 0, 0, "common"), (None, len(names) - 1, len(names) - 1, None)} <= answers
+
+
+@pytest.mark.parametrize("max_rows", [None, 300])
+def test_the_forest_does_not_depend_on_files_or_cores(spark, sample_dir, tmp_path, max_rows):
+    one_file = read_table(spark, sample_dir, "abstracts")
+    layouts = [one_file, read_texts(spark, sample_dir), one_file.repartition(5, HUMAN_TEXT)]
+    predictions = []
+    for number, corpus in enumerate(layouts):
+        data = build_training_set(spark, corpus, f"{tmp_path}/{number}")
+        examples = Examples.draw(data.split("train"), METHOD, max_rows=max_rows)
+        assert examples.rows.count() == (max_rows or data.split("train").count())
+        scored = TextClassifier.fit_examples(forest(), examples).score_vectors(data.rows)
+        predictions.append(dict(tuples(scored.select(RECORD_ID, "prediction"))))
+    assert predictions[0] == predictions[1] == predictions[2]
+    assert predictions[0].keys() == documents_of(sample_dir).keys()
+
+
+def test_a_retrained_forest_is_promoted_only_if_better_and_a_stop_does_no_harm(
+    spark, table, tmp_path, monkeypatch
+):
+    def corpus(names):
+        texts = [" ".join(f"كلمة{topic}x{n}" for n in range(150)) for topic in range(2)]
+        rows = [(number, texts[number % 2], names[number % 2]) for number in range(60)]
+        return table(rows, f"record_id long, {HUMAN_TEXT} string, method string")
+
+    def saved_names():
+        return sorted(TextClassifier.load(spark, model).labels)
+
+    def stop(*_):
+        raise OSError("stopped")
+
+    model = str(tmp_path / "model")
+    data = build_training_set(spark, corpus("ab"), f"{tmp_path}/splits")
+    train_model(spark, "forest", data, model)
+    assert not retrain_forest(spark, corpus("ab"), model).promoted
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(TextVectorizer, "save", stop)
+        retrain_forest(spark, corpus("ac"), model)
+    assert saved_names() == ["a", "b"]
+    outcome = retrain_forest(spark, corpus("ac"), model)
+    assert outcome.promoted and saved_names() == ["a", "c"]
+    assert outcome.scores["old"].accuracy < outcome.scores["new"].accuracy == 1
+    assert {row[-2:] for row in tuples(outcome.predictions)} == {("a", "a"), ("b", "c")}
+
+
+def test_retraining_covers_the_current_records(spark, sample_dir):
+    rows = classifiers.retrain_and_promote_forest(spark, sample_dir).collect()
+    current = run_sql(load_sql("stream_upsert_corpus"), sample_dir).to_pylist()
+    documents = [(r[RECORD_ID], r[METHOD]) for r in current if r["fully_cleaned_abstract"]]
+    assert_rows([row[:2] for row in rows], documents)
+
+    def hits(model, split):
+        judged = [row for row in rows if row.split == split]
+        return [bool(row.method) and row[f"{model}_prediction"] == row.method for row in judged]
+
+    is_better = sum(hits("new", "validation")) > sum(hits("old", "validation"))
+    assert {row.promoted for row in rows} == {is_better}
+    assert all(2 * sum(hits(model, "test")) >= len(hits(model, "test")) for model in ("old", "new"))
 
 
 def test_tied_trials_go_to_the_first_name():

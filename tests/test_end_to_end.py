@@ -9,10 +9,11 @@ from mirqam.columns import GENERATION_METHODS
 from mirqam.models.classifier import TextClassifier
 from mirqam.operators.cleaning import Cleaner
 from mirqam.plans import end_to_end
-from mirqam.sources.catalog import table_path, table_pattern
+from mirqam.queries.classifiers import merged_csv_to_evaluated_models
+from mirqam.sources.catalog import MESSAGE_SCHEMA, table_path, table_pattern
 from mirqam.sources.tables import split_path
 from tests.awkward_data import HEADER
-from tests.support import assert_rows, tuples, write_parquet
+from tests.support import assert_rows, read_records, tuples, write_parquet
 
 
 def text_of(method):
@@ -82,6 +83,56 @@ def test_redoing_a_stage_redoes_those_after_it_and_no_rows_give_no_scores(spark,
     assert rewritten_by(Cleaner(stemmer="full")) == from_cleaning
 
 
+def test_new_files_and_a_changed_stop_table_are_noticed(spark, table, tmp_path, monkeypatch):
+    exports, output = tmp_path / "exports", tmp_path / "output"
+    exports.mkdir()
+    monkeypatch.setattr(end_to_end, "_validation_scores", lambda *_: (None, None))
+
+    def counts(stop_word):
+        cleaner = Cleaner(table([(stop_word,)], "word string"))
+        row = end_to_end.run_all_stages(spark, str(exports), str(output), cleaner).first()
+        return row.records, row.documents
+
+    (exports / "a.csv").write_text(f"{HEADER}\n1,1,one,x,title")
+    assert counts("other") == (1, 1)
+    (exports / "b.csv").write_text(f"{HEADER}\n2,1,two,x,title\n3,1,two,x,title")
+    assert counts("other") == (3, 3)
+    assert counts("two") == (3, 1)
+
+
+def test_merged_deliveries_run_through_to_three_models(spark, tmp_path, caplog):
+    for method in GENERATION_METHODS:
+        rows = [(f"00{number}", text_of(method)) for number in range(20)]
+        write_parquet(tmp_path / method / "0.parquet", rows, "`paper.id` string, abstract string")
+    sources = " ".join(f"{method}={tmp_path}/{method}" for method in GENERATION_METHODS)
+    main(f"merge {sources} {tmp_path}/merged".split())
+    main(f"run-all {tmp_path}/merged {tmp_path}".split())
+    assert "no record could be read" in caplog.text
+
+    main(f"run-all {tmp_path}/merged {tmp_path} --infer-schema".split())
+    rows = spark.read.parquet(f"{tmp_path}/splits")
+    assert rows.where("`paper.id` = '007'").count() == 3
+    for kind in ("logistic", "forest", "svm"):
+        model = TextClassifier.load(spark, f"{tmp_path}/models/{kind}")
+        assert model.evaluate(rows, "method") == (1, 1)
+
+
+@pytest.mark.parametrize("folder", ["sample_dir", "empty_dir"])
+def test_the_report_per_method_agrees_with_the_sources_and_itself(spark, request, folder):
+    folder = request.getfixturevalue(folder)
+    rows = merged_csv_to_evaluated_models(spark, folder).collect()
+    assert len({row[:2] for row in rows}) == len(rows) == 9
+    for row in rows:
+        own = [other for other in rows if other.model == row.model]
+        held_out = sum(other.validation_rows for other in own)
+        assert row.records == len(read_records(folder, f"source_{row.method}"))
+        assert row.train_rows + row.validation_rows + row.test_rows == row.documents
+        assert 0.8 * row.records <= row.documents <= row.records
+        assert sum(other.predicted for other in own) == held_out
+        accuracy = sum(other.hits for other in own) / held_out if held_out else None
+        assert row.accuracy == pytest.approx(accuracy)
+
+
 def test_the_commands_lead_from_csv_to_a_scored_stream(spark, exports, tmp_path, capsys):
     def run(line):
         main(line.replace("@", f"{tmp_path}/").split())
@@ -94,7 +145,12 @@ def test_the_commands_lead_from_csv_to_a_scored_stream(spark, exports, tmp_path,
     run("tfidf @features @vectors --vectorizer @weights --stemmer full")
     run("split @vectors @splits --key record_number --shares 6 2 2")
     run("train forest @splits @forest --vectorizer @weights")
-    run("score @records forest=@forest @predictions")
+    run("select @splits @best --vectorizer @weights --max-train-rows 30")
+    assert capsys.readouterr().out.count("|true ") == 1
+    run("tune @splits @tuned --vectorizer @weights")
+    assert capsys.readouterr().out.count("|false ") == 3
+    run("retrain @records @tuned --key record_number --shares 6 2 2")
+    run("score @records forest=@forest best=@best tuned=@tuned @predictions")
     test_split = split_path("@splits", "test")
     run(f"stream-score {test_split} @log @forest {test_split} --output @live --drain")
 
@@ -115,6 +171,12 @@ def test_a_corpus_without_ids_and_with_other_column_names_is_enough(spark, tmp_p
     main(f"score {source} detector={model} {output} --text model.v2".split())
     assert tuples(spark.read.parquet(str(output)).select("predicted_label")) == [("ai",)] * 40
 
+    message = (1, 1, None, "بشر", "آلة", None, None, None)
+    write_parquet(tmp_path / "landing" / "0.parquet", [message], MESSAGE_SCHEMA)
+    main(f"stream-detect {tmp_path}/landing {tmp_path}/log {model} --drain".split())
+    printed = capsys.readouterr().out.replace(" ", "")
+    assert "|1|human|human|" in printed and "|1|ai|ai|" in printed
+
 
 @pytest.mark.parametrize(
     "line",
