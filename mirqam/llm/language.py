@@ -44,6 +44,8 @@ _LEARNING_RATE = 0.5
 # Short texts are the hard ones, so every text also contributes excerpts of so many words.
 _EXCERPT_WORDS = (1, 2, 5, 15)
 _CALIBRATION_EVERY = 5
+# However few errors there are overall, a language that is as likely wrong as right is rejected.
+_EVEN_ODDS = 0.5
 
 
 class _Example(NamedTuple):
@@ -240,7 +242,7 @@ def _calibrate(
     errors = np.cumsum((scores.argmax(axis=1) != truth)[surest_first])
     within = np.flatnonzero(errors <= max_error_rate * np.arange(1, len(errors) + 1))
     refused = surest_first[within.max(initial=-1) + 1 :]
-    min_score = float(np.nextafter(scores[refused].max(), 1)) if len(refused) else 0.0
+    min_score = float(np.nextafter(scores[refused].max(initial=_EVEN_ODDS), 1))
 
     known = model.embeddings.any(axis=1)
     known_shares = [example.shares @ known[example.buckets] for example in examples]
