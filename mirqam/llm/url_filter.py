@@ -17,6 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from mirqam.functions.text import lower_case
 from mirqam.operators.skew import join_skewed, unused_name
 from mirqam.sources.scratch import materialize
 
@@ -40,7 +41,7 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     that tie in time, ``block`` beats ``allow`` beats ``remove``, and then the longest-lived wins.
     """
     expiry = F.col("expires_at") if "expires_at" in entries.columns else F.lit(None)
-    action = F.lower(F.trim("action"))
+    action = lower_case(F.trim("action"))
     entry = F.struct(
         F.array_position(F.lit(list(ACTIONS)), action).alias("strength"),
         expiry.isNull().alias("lasting"),
@@ -166,11 +167,11 @@ def _with_preceding(rows: DataFrame, order: Sequence[Column], value: str) -> Dat
 
 
 def _host(url: str) -> Column:
-    return F.btrim(F.regexp_extract(F.lower(url), _URL, 1), F.lit("*."))
+    return F.btrim(F.regexp_extract(lower_case(url), _URL, 1), F.lit("*."))
 
 
 def _segments(url: str) -> Column:
-    return F.array_remove(F.split(F.regexp_extract(F.lower(url), _URL, 2), "/"), "")
+    return F.array_remove(F.split(F.regexp_extract(lower_case(url), _URL, 2), "/"), "")
 
 
 def _pattern(domain: Column, segments: Column) -> Column:
