@@ -110,15 +110,15 @@ def build_training_set(
     text: str = HUMAN_TEXT,
     keep: Sequence[str] = (RECORD_ID, METHOD),
 ) -> TrainingData:
-    """Go from raw texts straight to split tables of ``keep`` and TF-IDF vectors.
+    """Go from raw texts straight to split rows of ``keep`` and TF-IDF vectors.
 
-    The short way when the cleaned and feature tables are not wanted: no text is written. The
-    weights are fitted on the train rows alone.
+    The short way when the cleaned and feature tables are not wanted: only the term counts are
+    written, once, and weighed as they are read. The weights are fitted on the train rows alone.
     """
     corpus = splitter.assign(load(spark, source, output_path))
-    documents = materialize(hashed_documents(corpus, text, cleaner, [*keep, SPLIT]), "term-counts")
+    documents = store_splits(hashed_documents(corpus, text, cleaner, [*keep, SPLIT]), output_path)
     vectorizer = TextVectorizer.fit(in_split(documents, TRAIN), cleaner)
-    return TrainingData(store_splits(vectorizer.weigh(documents), output_path), vectorizer)
+    return TrainingData(vectorizer.weigh(documents), vectorizer)
 
 
 def _fit_and_save(documents: DataFrame, cleaner: Cleaner, path: str | None) -> TextVectorizer:

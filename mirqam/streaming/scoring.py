@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from mirqam.columns import METHOD
+from mirqam.columns import FEATURES, METHOD, TERM_COUNTS
 from mirqam.models.classifier import TextClassifier
 from mirqam.models.detector import judge_texts
 from mirqam.operators.corpus import stack_texts
@@ -24,10 +24,11 @@ def score_feature_rows(
 ) -> StreamingQuery:
     """Append ``keep``, ``prediction`` and ``predicted_label`` for every arriving feature row.
 
-    The files have the schema of the stored test split and may carry a ``message_id`` besides.
+    The files have the schema of the stored test split, with TF-IDF vectors where that has term
+    counts, and may carry a ``message_id`` besides.
     """
     classifier = TextClassifier.load(spark, model_path)
-    schema = spark.read.parquet(test_split_path).schema
+    schema = spark.read.parquet(test_split_path).withColumnRenamed(TERM_COUNTS, FEATURES).schema
     if MESSAGE_ID not in schema.names:
         schema = schema.add(MESSAGE_ID, "long")
     scored = classifier.score_vectors(folder.read(spark, schema))
