@@ -3,6 +3,7 @@
 * ``documents``: ``doc_id``, ``text``, ``lang``, ``source``, ``n_chars``
 * ``labels``: ``doc_id``, ``quality``
 * ``embeddings``: ``vec_id``, ``embedding``
+* ``captures``: ``url``, ``fetched_at``, and ``url_list``: the entries that ``url_filter`` describes
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,12 +12,13 @@ from pyspark.sql import functions as F
 from mirqam.llm.embeddings import near_duplicate_vectors
 from mirqam.llm.language import fit_language_model
 from mirqam.llm.licenses import scan_licenses
-from mirqam.llm.minhash import as_hex
+from mirqam.llm.minhash import MinHasher, as_hex
 from mirqam.llm.mixing import Mixer
 from mirqam.llm.pieces import PieceTokenizer
 from mirqam.llm.pii import BASE_KINDS, personal_data
 from mirqam.llm.quality import fit_quality_model
 from mirqam.llm.simhash import near_duplicate_groups
+from mirqam.llm.url_filter import judge_captures
 from mirqam.operators.ranking import running_totals
 from mirqam.sources.catalog import table_path
 from mirqam.sources.parallelism import spread
@@ -45,9 +47,14 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", "held_out", "found.*").withColumnRenamed("lang", "lang_pred")
 
 
+def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's token ids and the bytes of its text that each stands for."""
+    return tokenized(read_table(spark, data_dir))
+
+
 def piece_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of their decoded text."""
-    return tokenized(read_table(spark, data_dir)).drop("ids", "offsets")
+    return document_pieces(spark, data_dir).drop("ids", "offsets")
 
 
 def tokenized(docs: DataFrame) -> DataFrame:
@@ -71,6 +78,18 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", as_hex("fingerprint"))
 
 
+def minhash_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's packed MinHash fingerprint."""
+    fingerprint = MinHasher().fingerprint("text").alias("fingerprint")
+    return read_table(spark, data_dir).select("doc_id", fingerprint)
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every capture with the verdict of the list as it stood when the page was fetched."""
+    captures, entries = (read_table(spark, data_dir, name) for name in ("captures", "url_list"))
+    return judge_captures(captures, entries)
+
+
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's personal data: counts and a digest of the base kinds, and all spans."""
     found = read_table(spark, data_dir).select("doc_id", personal_data("text").alias("spans"))

@@ -1,10 +1,14 @@
+from datetime import datetime
+
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from mirqam.llm import queries
+from mirqam.llm.__main__ import main
 from mirqam.llm.pii import personal_data
 from tests.llm.corpus import odd_documents
-from tests.support import tuples
+from tests.support import tuples, write_parquet
 
 
 @pytest.mark.parametrize(
@@ -36,3 +40,20 @@ def test_malformed_utf8_does_not_fail_a_task(spark):
     text = F.lit(b"\xff a@b.example").cast("string")
     (spans,) = spark.range(1).select(personal_data(text)).first()
     assert [tuple(span) for span in spans] == [("email", 2, 13)]
+
+
+def test_the_command_line_writes_a_result_and_replaces_nothing(spark, tmp_path):
+    captures = [("http://a.example/", datetime(2025, month, 1)) for month in (1, 3)]
+    entries = [("a.example", "block", "spam", datetime(2025, 2, 1))]
+    entry_schema = "pattern string, action string, category string, listed_at timestamp"
+    write_parquet(tmp_path / "captures.parquet", captures, "url string, fetched_at timestamp")
+    write_parquet(tmp_path / "url_list.parquet", entries, entry_schema)
+    write_parquet(tmp_path / "documents.parquet", [(1, "text")], "doc_id long, text string")
+
+    main(["url-filter", str(tmp_path), f"{tmp_path}/verdicts"])
+    verdicts = spark.read.parquet(f"{tmp_path}/verdicts").orderBy("fetched_at")
+    assert tuples(verdicts.select("blocked")) == [(False,), (True,)]
+    main(["minhash", str(tmp_path), f"{tmp_path}/fingerprints"])
+    assert len(spark.read.parquet(f"{tmp_path}/fingerprints").first().fingerprint) == 16
+    with pytest.raises(AnalysisException, match="already exists"):
+        main(["minhash", str(tmp_path), str(tmp_path)])
