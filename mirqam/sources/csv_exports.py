@@ -8,6 +8,7 @@ Such files are therefore read as pieces of text here and cut into records by ``c
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from mirqam.functions.expressions import computed_once
 from mirqam.sources.csv_records import check_records, ends_in_quoted_cell, split_records
 from mirqam.sources.scratch import materialize
 
@@ -62,64 +63,90 @@ def read_export_pieces(
         )
     )
     if not lines.isEmpty():
-        pieces = pieces.unionByName(_join_lines(_locate_records(lines)))
+        pieces = pieces.unionByName(_records(materialize(_segments(lines), "csv-segments")))
     name = F.url_decode(F.replace(F.substring_index("file", "/", -1), F.lit("+"), F.lit("%2B")))
     return pieces.select("file", name.alias("file_name"), "first_record", "body")
 
 
-def _locate_records(lines: DataFrame) -> DataFrame:
-    """Give each line the number of its record, or null if that began in an earlier block.
+def _segments(lines: DataFrame) -> DataFrame:
+    """Join the lines of each block, cutting wherever a record may begin.
 
     A block begins either outside (0) or inside (1) a quoted cell, and its task cannot know which.
-    So it follows both cases, and the outcomes of the blocks are then chained in file order.
+    So it follows both cases. For each, a segment has the state in which it ``starts`` and ``ends``,
+    and the number of records ``begun`` before it in the block. The cases soon agree, so nearly all
+    segments are whole records.
     """
     in_block = Window.partitionBy(*_BLOCK).orderBy("order")
+    earlier = in_block.rowsBetween(Window.unboundedPreceding, -1)
     ends = [ends_in_quoted_cell(F.col("body"), inside).cast("int") for inside in (False, True)]
+    lines = _with_start_states(lines.withColumn("ends", computed_once(F.array(*ends))), in_block)
+    cases = [F.col("starts")[case] for case in (0, 1)]
+    may_begin = (cases[0] == 0) | (cases[1] == 0)
     lines = lines.withColumns(
         {
-            "ends": F.array(*ends),
+            "body": F.concat("body", F.lit("\n")),
             "filled": ~F.col("body").isin("", "\r"),
-            "bytes": F.octet_length("body") + 1,
+            "ends": F.array(*[F.col("ends")[state] for state in cases]),
         }
     )
-    lines = _with_start_states(lines, in_block)
-    lines = lines.join(_block_starts(lines), _BLOCK)
+    begun = [F.count_if(F.col("filled") & (state == 0)).over(earlier) for state in cases]
+    segment = F.count_if(may_begin).over(in_block)
+    return (
+        lines.withColumns({"begun": F.array(*begun), "segment": segment})
+        .groupBy(*_BLOCK, "file_size", "segment")
+        .agg(
+            *[F.min_by(name, "order").alias(name) for name in ("starts", "begun", "filled")],
+            F.max_by("ends", "order").alias("ends"),
+            F.sum(F.octet_length("body")).alias("bytes"),
+            _joined_in_order_of("order"),
+        )
+    )
 
-    state = F.col("starts")[F.col("block_start")]
-    is_unterminated = F.col("lacks_line_end") & F.lead("order").over(in_block).isNull()
-    lines = lines.withColumns(
+
+def _records(segments: DataFrame) -> DataFrame:
+    """Number the segments by their block's true case. Only those that are parts are shuffled."""
+    case, body = F.col("case"), F.col("body")
+    continues, is_open = F.col("starts")[case] == 1, F.col("ends")[case] == 1
+    # The reader hides whether the last line had a line end. The size of a plain file tells; in a
+    # compressed one, a closed record is taken to have had one.
+    had_line_end = F.when(F.col("file").rlike(_COMPRESSED), ~is_open).otherwise(
+        F.col("unread_bytes").isin(0, len(_BYTE_ORDER_MARK.encode()))
+    )
+    is_bare = (F.col("segment") == F.col("last_segment")) & ~had_line_end
+    number = F.col("earlier_records") + F.col("begun")[case] - continues.cast("int")
+    parts = segments.join(_chained_blocks(segments), _BLOCK).withColumns(
         {
-            "body": F.concat("body", F.when(is_unterminated, "").otherwise("\n")),
-            "continues": state == 1,
-            "open": F.col("ends")[state] == 1,
+            "first_record": number,
+            "body": F.when(is_bare, F.left(body, F.length(body) - 1)).otherwise(body),
         }
     )
-    lines = lines.where(F.col("continues") | ~F.col("body").isin("", "\n", "\r\n"))
-    begun = F.count_if(~F.col("continues")).over(in_block)
-    return lines.withColumn("first_record", F.when(begun > 0, F.col("earlier_records") + begun - 1))
-
-
-def _block_starts(lines: DataFrame) -> DataFrame:
-    """Per block: its start state, the records before it, and whether it ends in mid-line."""
-    cases = [F.col("starts")[case] for case in (0, 1)]
-    blocks = lines.groupBy(*_BLOCK, "file_size").agg(
-        F.array(*[F.max_by(F.col("ends")[state], "order") for state in cases]).alias("ends"),
-        F.array(*[F.count_if(F.col("filled") & (state == 0)) for state in cases]).alias("records"),
+    whole = parts.where(~continues & ~is_open & ~body.isin("", "\n", "\r\n"))
+    mended = parts.where(continues | is_open).groupBy("file", "first_record")
+    mended = mended.agg(_joined_in_order_of("block", "segment"))
+    return mended.unionByName(whole.select(*mended.columns))
+
+
+def _chained_blocks(segments: DataFrame) -> DataFrame:
+    """Per block: the ``case`` that holds, the records before it, and how it ends its file."""
+    records = [F.count_if(F.col("filled") & (F.col("starts")[case] == 0)) for case in (0, 1)]
+    blocks = segments.groupBy(*_BLOCK, "file_size").agg(
+        F.max_by("ends", "segment").alias("ends"),
+        F.array(*records).alias("records"),
         F.sum("bytes").alias("bytes"),
+        F.max("segment").alias("segment"),
     )
     in_file = Window.partitionBy("file").orderBy("block")
-    blocks = _with_start_states(blocks, in_file).withColumn("block_start", F.col("starts")[0])
-    records = F.col("records")[F.col("block_start")]
-    # The reader hides whether the last line had a line end, but the file's size tells.
-    unread = F.col("file_size") - F.sum("bytes").over(in_file)
-    is_plain = ~F.col("file").rlike(_COMPRESSED)
-    has_line_end = is_plain & unread.isin(0, len(_BYTE_ORDER_MARK.encode()))
-    return blocks.select(
+    blocks = _with_start_states(blocks, in_file).withColumn("case", F.col("starts")[0])
+    own_records = F.col("records")[F.col("case")]
+    chained = blocks.select(
         *_BLOCK,
-        "block_start",
-        (F.sum(records).over(in_file) - records).alias("earlier_records"),
-        (F.lead("block").over(in_file).isNull() & ~has_line_end).alias("lacks_line_end"),
+        "case",
+        (F.sum(own_records).over(in_file) - own_records).alias("earlier_records"),
+        (F.col("file_size") - F.sum("bytes").over(in_file)).alias("unread_bytes"),
+        F.when(F.lead("block").over(in_file).isNull(), F.col("segment")).alias("last_segment"),
     )
+    # Stored so that Spark knows how small it is, and leaves the segments where they lie.
+    return materialize(chained, "csv-blocks")
 
 
 def _with_start_states(steps: DataFrame, chain: WindowSpec) -> DataFrame:
@@ -137,27 +164,6 @@ def _with_start_states(steps: DataFrame, chain: WindowSpec) -> DataFrame:
     return steps.withColumn("starts", F.array(*starts).cast("array<int>")).drop("flips", "setting")
 
 
-def _join_lines(lines: DataFrame) -> DataFrame:
-    """Join lines into records within each block, then mend those that cross block borders."""
-    parts = lines.groupBy(*_BLOCK, "first_record").agg(*_joined_in_order_of("order"))
-    is_cut = F.col("first_record").isNull() | F.col("open")
-    # At most two parts of a block are cut, so this window is small even for a huge file.
-    owner = F.max("first_record").over(
-        Window.partitionBy("file").orderBy("block", F.asc_nulls_first("first_record"))
-    )
-    mended = (
-        parts.where(is_cut)
-        .withColumn("first_record", owner)
-        .groupBy("file", "first_record")
-        .agg(*_joined_in_order_of("block"))
-    )
-    pieces = parts.where(~is_cut).drop("block").unionByName(mended)
-    # Where the size cannot tell, a closed record is taken to have had its line end.
-    is_bare = F.col("file").rlike(_COMPRESSED) & ~F.col("open") & ~F.col("body").endswith("\n")
-    body = F.concat("body", F.when(is_bare, "\n").otherwise(""))
-    return pieces.select("file", "first_record", body.alias("body"))
-
-
-def _joined_in_order_of(order: str) -> list[Column]:
-    lines = F.sort_array(F.collect_list(F.struct(order, "body")))["body"]
-    return [F.array_join(lines, "").alias("body"), F.max_by("open", order).alias("open")]
+def _joined_in_order_of(*order: str) -> Column:
+    parts = F.sort_array(F.collect_list(F.struct(*order, "body")))["body"]
+    return F.array_join(parts, "").alias("body")
