@@ -142,7 +142,7 @@ class TextClassifier:
         With ``skip_empty``, both are null for a vector without entries, which is that of a text
         without cleaned words. The name is also null for the class of null and unseen targets.
         """
-        rows = as_vectors(rows, FEATURES)
+        rows = as_vectors(rows, FEATURES).drop("rawPrediction", "probability", "prediction")
         if isinstance(self.model, classification.OneVsRestModel):
             scored = _predict_by_largest_margin(self.model, rows)
         else:

@@ -20,7 +20,7 @@ from mirqam.operators.corpus import (
 )
 from mirqam.sources.csv_exports import read_export_pieces
 from mirqam.sources.csv_files import write_csv
-from mirqam.sources.csv_records import check_records, split_records
+from mirqam.sources.csv_records import ORIGIN, check_records, split_records
 from mirqam.sources.filesystem import protect_input
 from mirqam.sources.scratch import materialize, scratch_folder, scratch_scope
 from mirqam.sources.tables import Source, load, store
@@ -35,9 +35,6 @@ EXPORT_SCHEMA = StructType(
     ]
 )
 
-# Together these identify an ingested record, even where its id repeats.
-ORIGIN = ("file_name", "record_number")
-
 logger = logging.getLogger(__name__)
 
 

@@ -27,6 +27,9 @@ WRONG_CELL_COUNT = "wrong_cell_count"
 BAD_VALUE = "bad_value"
 OTHER_HEADER = "other_header"
 
+# Together these identify an ingested record, even where its id repeats.
+ORIGIN = ("file_name", "record_number")
+
 # Possessive quantifiers keep matching linear and off the stack, however long a cell is.
 _QUOTED_CONTENT = '[^"]*+(?:""[^"]*+)*+'
 _QUOTED_PART = f'(?:"{_QUOTED_CONTENT}"?+)?+'
@@ -80,7 +83,8 @@ def check_records(records: DataFrame, schema: StructType | None = None) -> DataF
 
     Without a schema, the names are those of the most common header, each with the narrowest type
     that alters none of its values: ``007`` stays a string. The cells of each ``file`` then map by
-    name, and a file with other names is rejected as ``other_header``.
+    name, and a file with other names is rejected as ``other_header``. A name that is repeated or
+    is one of ``ORIGIN`` gets its position appended.
     """
     is_foreign = F.lit(False)
     if schema is None:
@@ -134,7 +138,12 @@ def _aligned_by_header(records: DataFrame) -> tuple[DataFrame, list[str | None]]
 
 
 def _infer_schema(records: DataFrame, header: list[str | None]) -> StructType:
-    names = [name or f"column_{position}" for position, name in enumerate(header)]
+    names = []
+    for position, name in enumerate(header):
+        name = name or f"column_{position}"
+        while name.lower() in (*ORIGIN, *map(str.lower, names)):
+            name += f"_{position}"
+        names.append(name)
     complete = records.where((F.col("record_number") > 0) & (F.size("cells") == len(names)))
     fits = complete.agg(*[_types_that_fit(F.get("cells", i)) for i in range(len(names))]).first()
     kinds = [

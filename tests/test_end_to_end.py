@@ -37,7 +37,7 @@ def modification_times(folder):
 def test_a_stopped_run_resumes_without_redoing_finished_stages(
     spark, table, exports, tmp_path, monkeypatch
 ):
-    def die_halfway(spark, source, path):
+    def die_halfway(spark, source, path, text):
         write_parquet(f"{path}/part.parquet", [(1,)], "unfinished bigint")
         raise OSError("stopped")
 
@@ -101,9 +101,10 @@ def test_new_files_and_a_changed_stop_table_are_noticed(spark, table, tmp_path,
 
 
 def test_merged_deliveries_run_through_to_three_models(spark, tmp_path, caplog):
+    schema = "`paper.id` string, abstract string, file_name string, label string, prediction string"
     for method in GENERATION_METHODS:
-        rows = [(f"00{number}", text_of(method)) for number in range(20)]
-        write_parquet(tmp_path / method / "0.parquet", rows, "`paper.id` string, abstract string")
+        rows = [(f"00{number}", text_of(method), "a", "b", "c") for number in range(20)]
+        write_parquet(tmp_path / method / "0.parquet", rows, schema)
     sources = " ".join(f"{method}={tmp_path}/{method}" for method in GENERATION_METHODS)
     main(f"merge {sources} {tmp_path}/merged".split())
     main(f"run-all {tmp_path}/merged {tmp_path}".split())
