@@ -125,14 +125,11 @@ def _aligned_by_header(records: DataFrame) -> tuple[DataFrame, list[str | None]]
         return records, header
     wanted, own = F.lit(header).cast("array<string>"), F.col("header")
     others = headers.withColumnRenamed("cells", "header").where(own != wanted)
-    is_reordered = (F.sort_array(own) == F.sort_array(wanted)) & F.lit(
-        None not in header and len(set(header)) == len(header)
-    )
+    has_unique_names = None not in header and len(set(header)) == len(header)
+    is_reordered = (F.sort_array(own) == F.sort_array(wanted)) & F.lit(has_unique_names)
     reordered = F.transform(wanted, lambda name: F.col("cells")[F.array_position(own, name) - 1])
-    cells = (
-        F.when(own.isNull() | (is_reordered & (F.size("cells") != len(header))), F.col("cells"))
-        .when(is_reordered, reordered)
-    )
+    stays = own.isNull() | (is_reordered & (F.size("cells") != len(header)))
+    cells = F.when(stays, F.col("cells")).when(is_reordered, reordered)
     joined = records.join(materialize(others, "csv-headers"), "file", "left")
     return joined.withColumn("cells", computed_once(cells)).drop("header"), header
 
