@@ -70,10 +70,9 @@ def drop_near_duplicates(
     groups = _groups(docs, doc_id, text, shingle_words, max_distance)
     firsts = groups.where("node = first_node AND doc_id <=> component_id")
     key = unused_name("row_key", docs)
-    kept = firsts.groupBy("node", "doc_id").agg(F.min("text_hash").alias("text_hash"))
-    kept = kept.select(F.struct("doc_id", "text_hash").alias(key))
-    keyed = docs.withColumn(key, F.struct(*_row_key(doc_id, text)))
-    return keyed.dropDuplicates([key]).join(kept, key).drop(key)
+    kept = firsts.groupBy("node").agg(F.min(_row_key("doc_id", "text_hash")).alias(key))
+    keyed = docs.withColumn(key, _row_key(doc_id, F.xxhash64(text)))
+    return keyed.dropDuplicates([key]).join(kept, key, "left_semi").drop(key)
 
 
 def hamming_links(
@@ -124,16 +123,19 @@ def _fingerprint(text: bytes, shingle_words: int) -> int:
     return np.packbits(2 * ones > len(hashes)).view("<i8").item()
 
 
-def _row_key(doc_id: str, text: str) -> list[Column]:
-    """Tells rows apart even where ids are null or repeated."""
-    return [F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_hash")]
+def _row_key(doc_id: str, text_hash: Column | str) -> Column:
+    """Tells rows apart even where ids are null or repeated.
+
+    It is one plain column, so that dropping repeats and joining share one shuffle of the texts.
+    """
+    return F.concat_ws(":", doc_id, text_hash)
 
 
 def _groups(
     docs: DataFrame, doc_id: str, text: str, shingle_words: int, max_distance: int
 ) -> DataFrame:
-    prints = docs.select(*_row_key(doc_id, text), simhash(text, shingle_words).alias("node"))
-    prints = materialize(prints, "fingerprints")
+    prints = docs.select(doc_id, F.xxhash64(text), simhash(text, shingle_words))
+    prints = materialize(prints.toDF("doc_id", "text_hash", "node"), "fingerprints")
     nodes = prints.groupBy("node").agg(
         F.min("doc_id").alias("first_id"), F.count("*").alias("copies")
     )
