@@ -15,7 +15,6 @@ from itertools import product
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -121,18 +120,17 @@ def fit_language_model(
     """
     labelled = docs.select(whole_text(text).alias("text"), F.col(language).alias("lang"))
     bags = partial(_bags, in_word=_word_characters())
-    bag_type = "array<struct<buckets: array<int>, counts: array<int>>>"
+    bag_type = "array<struct<buckets: binary, shares: binary, subwords: long>>"
     with scratch_scope():
         sample = _sample(labelled.dropna(subset="lang"), max_train_rows, seed)
         sample = spread(materialize(sample, "language-sample"))
         sample = sample.select("lang", "draw", map_values(F.col("text"), bags, bag_type))
-        table = sample.toDF("lang", "draw", "bags").toArrow()
-    table = table.sort_by([("lang", "ascending"), ("draw", "ascending")])
+        rows = sorted(sample.collect())
 
     seen, training, calibration = Counter(), [], []
-    for name, text_bags in zip(table["lang"].to_pylist(), table["bags"]):
+    for name, _, text_bags in rows:
         seen[name] += 1
-        examples = [_example(len(seen) - 1, bag) for bag in text_bags]
+        examples = [_example(len(seen) - 1, *bag) for bag in text_bags]
         (training if seen[name] % _CALIBRATION_EVERY else calibration).extend(examples)
     model = LanguageModel(tuple(seen), *_descend(training, len(seen), seed))
     return _calibrate(model, calibration, max_error_rate) if calibration else model
@@ -183,8 +181,8 @@ def _subwords(text: str, in_word: np.ndarray) -> np.ndarray:
     return (np.concatenate(found) >> (32 - _BUCKET_BITS)).astype(np.intp)
 
 
-def _bags(text: str, in_word: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-    """The counted subwords of the whole text and of its excerpts."""
+def _bags(text: str, in_word: np.ndarray) -> list[tuple[bytes, bytes, int]]:
+    """The packed buckets, shares and number of the subwords of the whole text and its excerpts."""
     words = text.split()
     random = np.random.default_rng(xxhash.xxh64_intdigest(text.encode()))
     parts = [text]
@@ -193,13 +191,16 @@ def _bags(text: str, in_word: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]
             start = random.integers(len(words) - length + 1)
             parts.append(" ".join(words[start : start + length]))
     bags = [np.unique(_subwords(part, in_word), return_counts=True) for part in parts]
-    return [tuple(array.astype(np.int32) for array in bag) for bag in bags if len(bag[0])]
+    return [
+        (np.int32(buckets).tobytes(), np.float32(counts / total).tobytes(), total)
+        for buckets, counts in bags
+        if (total := int(counts.sum()))
+    ]
 
 
-def _example(language: int, bag: pa.StructScalar) -> _Example:
-    buckets, counts = (bag[name].values.to_numpy() for name in ("buckets", "counts"))
-    subwords = int(counts.sum())
-    return _Example(language, buckets, counts.astype(np.float32) / subwords, subwords)
+def _example(language: int, buckets: bytes, shares: bytes, subwords: int) -> _Example:
+    arrays = np.frombuffer(buckets, np.int32), np.frombuffer(shares, np.float32)
+    return _Example(language, *arrays, subwords)
 
 
 def _descend(examples: Sequence[_Example], languages: int, seed: int) -> tuple:
