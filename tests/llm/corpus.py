@@ -33,7 +33,7 @@ def odd_documents() -> list[tuple]:
         (7, "Write to jane@example.org or call +1 (555) 010-0199.", None, None),
         (8, long_text, "en", "books"),
         (9, "the CAT  sat on the\nmat and looked at the door.", "en", "ünï"),
-        (10, "İ ▁ 😀\x00 ﻿مرحبا <s> é", "en", "web"),
+        (10, "İ ▁ 😀\x00\u00a0\ufeffمرحبا <s> e\u0301", "en", "web"),
         (None, "A row that has no id at all.", "en", "web"),
         (None, None, None, None),
         (-(2**62), "one", "en", "web"),

@@ -49,7 +49,7 @@ def test_scores_of_single_words_are_calibrated_and_rejection_removes_errors(
 
 
 def test_texts_without_letters_or_in_an_unknown_script_are_rejected(spark, model):
-    texts = [None, "", "12 + 3 = ½ ́", "Это предложение написано на другом языке."]
+    texts = [None, "", "12 + 3 = ½ \u0301", "Это предложение написано на другом языке."]
     *letterless, foreign = apply_to(spark, texts, model.identify("text"))
     assert letterless == [{"lang": "und", "score": 0.0, "rejected": True}] * 3
     assert foreign["rejected"] and foreign["lang"] in model.languages

@@ -15,8 +15,8 @@ from tests.support import assert_rows, read_records
 
 FRAGMENTS = [
     *["the", "Hello", "ab", "a", "b", "2024", " ", " ", "  ", " " * 19, "\n", "\t", "▁", "<s>"],
-    *["ﬁ", "Ａ", "½", "㍿", "ｶﾞ", "ｶ", "é", "é", "¨", " ", "　", "​", "\x01"],
-    *["😀", "𒀀", "ﷺ", "\x00", "�", "<0x41>", "한"],
+    *["ﬁ", "Ａ", "½", "㍿", "ｶﾞ", "ｶ", "e\u0301", "é", "¨", "\u00a0", "\u3000", "\u200b", "\x01"],
+    *["😀", "𒀀", "ﷺ", "\x00", "\ufffd", "<0x41>", "한"],
 ]
 
 

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from mirqam.llm import queries
 from mirqam.llm.__main__ import main
-from mirqam.llm.pii import personal_data
+from mirqam.llm.pii import personal_data, redact
+from mirqam.streaming.folder import WatchedFolder
 from tests.llm.corpus import odd_documents
 from tests.support import tuples, write_parquet
 
@@ -42,6 +43,15 @@ def test_malformed_utf8_does_not_fail_a_task(spark):
     assert [tuple(span) for span in spans] == [("email", 2, 13)]
 
 
+def test_column_operators_work_on_streams(spark, tmp_path):
+    # The address is made up for the test.
+    write_parquet(tmp_path / "landing" / "0.parquet", [("to jane@example.org",)], "text string")
+    folder = WatchedFolder(f"{tmp_path}/landing", f"{tmp_path}/checkpoint", drain=True)
+    redacted = folder.read(spark, "text string").select(redact("text").alias("text"))
+    folder.append(redacted, f"{tmp_path}/output").awaitTermination()
+    assert tuples(spark.read.parquet(f"{tmp_path}/output")) == [("to [EMAIL]",)]
+
+
 def test_the_command_line_writes_a_result_and_replaces_nothing(spark, tmp_path):
     captures = [("http://a.example/", datetime(2025, month, 1)) for month in (1, 3)]
     entries = [("a.example", "block", "spam", datetime(2025, 2, 1))]
