@@ -9,7 +9,9 @@ from pyspark.ml.classification import (
 
 from mirqam.columns import FEATURES
 from mirqam.functions.sampling import DEFAULT_SEED
-from mirqam.models.concurrency import MAX_CONCURRENT_FITS
+
+# The fit of one class is a long chain of short jobs, so several run side by side.
+_CLASSES_AT_ONCE = 8
 
 
 def logistic(iterations: int = 10) -> LogisticRegression:
@@ -34,7 +36,7 @@ def svm(iterations: int = 10) -> OneVsRest:
     return OneVsRest(
         classifier=LinearSVC(maxIter=iterations),
         featuresCol=FEATURES,
-        parallelism=MAX_CONCURRENT_FITS,
+        parallelism=_CLASSES_AT_ONCE,
     )
 
 

@@ -45,16 +45,23 @@ class TrainingData:
         """The rows of one split."""
         return in_split(self.rows, name)
 
+    def examples(self) -> Examples:
+        """The train rows that models are fitted on."""
+        return Examples.draw(self.split(TRAIN), self.target, max_rows=self.max_train_rows)
+
+    def validate(self, name: Hashable, classifier: TextClassifier) -> Trial:
+        """Score a fitted candidate on the validation rows."""
+        scores = classifier.evaluate(self.split(VALIDATION), self.target)
+        logger.info("%s on the validation rows: %s", name, scores)
+        return Trial(name, classifier, scores)
+
     def trials(self, candidates: Mapping[Hashable, Estimator]) -> list[Trial]:
-        """Fit the candidates on the train rows, side by side, and score them on validation."""
-        train, validation = self.split(TRAIN), self.split(VALIDATION)
-        examples = Examples.draw(train, self.target, max_rows=self.max_train_rows)
+        """Fit the candidates on the same train rows, side by side, and validate them."""
+        examples = self.examples()
 
         def run(name: Hashable) -> Trial:
             classifier = TextClassifier.fit_examples(candidates[name], examples, self.vectorizer)
-            scores = classifier.evaluate(validation, self.target)
-            logger.info("%s on the validation rows: %s", name, scores)
-            return Trial(name, classifier, scores)
+            return self.validate(name, classifier)
 
         return map_concurrently(self.rows.sparkSession, run, candidates)
 
