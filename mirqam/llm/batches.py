@@ -5,12 +5,15 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 _SLICE_LENGTH = 1 << 20
+# Spark's default of 64 MB is held several times over, by the JVM and by the worker, off the heap.
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 << 20
 
 
 def whole_text(text: Column | str) -> Column:
@@ -22,8 +25,12 @@ def map_values(values: Column, function: Callable, result_type: str) -> Column:
     """``function`` of every value of a column of strings, bytes or arrays that has no nulls.
 
     Spark's batches are worked off in slices of about a million bytes or elements, so a run of
-    long texts takes no more memory than a run of short ones. A value is never cut.
+    long texts takes no more memory than a run of short ones. A value is never cut. Unless the
+    session has a size for the batches themselves, it is given one of a few megabytes.
     """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_BYTES_SETTING, None) is None:
+        settings.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
     data_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(data_type)
 

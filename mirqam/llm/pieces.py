@@ -23,6 +23,7 @@ from mirqam.sources import filesystem
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
+_ENCODING = "ids array<int>, offsets array<int>"
 _CACHED_WORDS = 1 << 19
 _CACHED_WORD_BYTES = 64
 _WORD = re.compile(rb" *[^ ]+| +")
@@ -61,8 +62,21 @@ class PieceTokenizer:
         UTF-8. Where one character yields several pieces, the last has its span and the others an
         empty one. A null text is encoded as an empty one: no ids and a single offset.
         """
-        result_type = "ids array<int>, offsets array<int>"
-        return map_values(whole_text(text).cast("binary"), self._encoder.encode, result_type)
+        return map_values(whole_text(text).cast("binary"), self._encoder.encode, _ENCODING)
+
+    def round_trip(self, text: Column | str) -> Column:
+        """What ``encode`` gives, with the ``decode`` of its ids as the further field ``decoded``.
+
+        Chaining the two would take a second Python worker for every task.
+        """
+        encoder, processor = self._encoder, self._processor
+
+        def round_trip(source: bytes) -> tuple[np.ndarray, np.ndarray, str]:
+            ids, offsets = encoder.encode(source)
+            return ids, offsets, processor.decode(ids)
+
+        source = whole_text(text).cast("binary")
+        return map_values(source, round_trip, f"{_ENCODING}, decoded string")
 
     def decode(self, ids: Column | str) -> Column:
         """The text of an array of ids, as the library decodes it. Null decodes as no ids."""

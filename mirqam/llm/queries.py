@@ -60,15 +60,16 @@ def piece_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 def tokenized(docs: DataFrame) -> DataFrame:
     """Each row's token ids and byte offsets, with digests by which to audit them."""
     tokenizer = PieceTokenizer.load(docs.sparkSession)
-    encoded = docs.select("doc_id", tokenizer.encode("text").alias("pieces"))
+    encoded = docs.select("doc_id", tokenizer.round_trip("text").alias("pieces"))
     ids, offsets = F.col("pieces.ids"), F.col("pieces.offsets")
     return encoded.select(
         "doc_id",
         F.size(ids).cast("long").alias("n_tokens"),
         F.sha2(F.array_join(ids.cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(tokenizer.decode(ids), 256).alias("decoded_sha256"),
+        F.sha2("pieces.decoded", 256).alias("decoded_sha256"),
         (F.element_at(offsets, -1) - offsets[0]).alias("aligned_bytes"),
-        "pieces.*",
+        ids,
+        offsets,
     )
 
 

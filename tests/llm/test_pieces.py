@@ -11,7 +11,7 @@ from sentencepiece import SentencePieceProcessor
 from mirqam.llm import queries
 from mirqam.llm.pieces import DEFAULT_MODEL, FOLDER_VARIABLE, PieceTokenizer
 from tests.llm.corpus import apply_to
-from tests.support import assert_rows, read_records
+from tests.support import assert_rows, physical_plan, read_records
 
 FRAGMENTS = [
     *["the", "Hello", "ab", "a", "b", "2024", " ", " ", "  ", " " * 19, "\n", "\t", "▁", "<s>"],
@@ -92,4 +92,6 @@ def test_digests_equal_those_of_the_librarys_round_trip(spark, request, folder):
         written = (",".join(map(str, ids)), library.decode(ids))
         digests = [hashlib.sha256(value.encode()).hexdigest() for value in written]
         expected.append((doc["doc_id"], len(ids), *digests, len(text.encode())))
-    assert_rows(queries.piece_digests(spark, folder), expected)
+    found = queries.piece_digests(spark, folder)
+    assert physical_plan(found).count("ArrowEvalPython") == 1
+    assert_rows(found, expected)
