@@ -22,7 +22,8 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
 def full_uri(spark: SparkSession, path: str) -> str:
     """One spelling for all the ways to write a path."""
     store, location = locate(spark, path)
-    return store.makeQualified(location).toUri().toString()
+    uri = store.makeQualified(location).toUri()
+    return f"{uri.getScheme()}://{uri.getRawAuthority() or ''}{uri.getRawPath()}"
 
 
 def replacing_writer(rows: DataFrame, path: str) -> DataFrameWriter:
