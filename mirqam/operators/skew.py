@@ -11,9 +11,14 @@ _MERGE_GROUPS = 256
 
 
 def join_skewed(
-    rows: DataFrame, lookup: DataFrame, key: str, weight: str, max_hot_keys: int = MAX_HOT_KEYS
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    weight: str,
+    max_hot_keys: int = MAX_HOT_KEYS,
+    keep_unmatched: bool = False,
 ) -> DataFrame:
-    """Inner-join ``rows`` to a lookup table that has one short row per ``key``.
+    """Join ``rows`` to a lookup table that has one short row per ``key``.
 
     ``weight`` names the lookup column that says how common a key is. A key is hot if it has more
     than ``1 / max_hot_keys`` of the total weight, so there cannot be more than ``max_hot_keys``
@@ -21,19 +26,23 @@ def join_skewed(
     keys are joined where they lie. Only the long tail is shuffled, and it has no heavy key. A
     lookup table that is itself within the bound has no tail.
 
+    With ``keep_unmatched`` it is a left join. The lookup must then still list the common keys,
+    if need be with nulls, since the rows of an unlisted key go with the tail.
+
     Both inputs may be read more than once and should be stored tables.
     """
+    how = "left" if keep_unmatched else "inner"
     keys, total = lookup.agg(F.count("*"), F.sum(weight)).first()
     short = unused_name("short_key", rows, lookup)
     keyed = rows.withColumn(short, _bounded(rows, key))
     shortened = lookup.withColumn(short, _bounded(lookup, key)).drop(key)
     if keys <= max_hot_keys:
-        return keyed.join(F.broadcast(shortened), short).drop(short)
+        return keyed.join(F.broadcast(shortened), short, how).drop(short)
     is_hot = F.col(weight) > total / max_hot_keys
     hot = shortened.where(is_hot)
     hot_rows = keyed.join(F.broadcast(hot), short).drop(short)
     tail_rows = keyed.join(F.broadcast(hot.select(short)), short, "left_anti").drop(short)
-    return hot_rows.unionByName(tail_rows.join(lookup.where(~is_hot), key))
+    return hot_rows.unionByName(tail_rows.join(lookup.where(~is_hot), key, how))
 
 
 def merge_group() -> Column:

@@ -126,6 +126,10 @@ def test_skewed_join_keeps_every_match_once(table, max_hot_keys):
     expected = [(number, key, weights[key]) for number, key in enumerate(keys) if key in weights]
     assert_rows(joined.select("id", "key", "weight"), expected)
 
+    joined = join_skewed(rows, lookup, "key", "weight", max_hot_keys, keep_unmatched=True)
+    expected = [(number, key, weights.get(key)) for number, key in enumerate(keys)]
+    assert_rows(joined.select("id", "key", "weight"), expected)
+
 
 def test_huge_counts_do_not_fail_the_merge(table):
     most = 2**63 - 1
