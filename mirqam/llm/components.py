@@ -71,8 +71,8 @@ def component_roots(links: DataFrame, links_in_memory: int = _LINKS_IN_MEMORY) -
             lambda batches: _merge_locally(batches, links_in_memory), "node long, other long"
         )
         stars = materialize(stars, "links")
-        hooks = materialize(_hooks_of_unsettled_nodes(stars), "hooks")
-        if hooks.isEmpty():
+        hooks = materialize(_hooks(stars), "hooks")
+        if hooks.dropna(subset="hook").isEmpty():
             return stars.groupBy("node").agg(F.min("other").alias("root"))
         links = _follow_hooks(stars, hooks)
 
@@ -100,21 +100,26 @@ def _as_stars(links: pa.Table) -> pa.RecordBatch:
     return pa.record_batch({"node": nodes[roots != nodes], "other": roots[roots != nodes]})
 
 
-def _hooks_of_unsettled_nodes(links: DataFrame) -> DataFrame:
-    """The smallest neighbour of each node that has two smaller ones, or a smaller and a larger."""
+def _hooks(links: DataFrame) -> DataFrame:
+    """``(end, hook, degree)`` for each node that has several links.
+
+    ``hook`` is its smallest neighbour if it has two smaller ones, or a smaller and a larger one.
+    It is null for a node that is settled.
+    """
     ends = links.select(F.stack(F.lit(2), "node", "other", "other", "node").alias("end", "beside"))
-    return (
-        ends.groupBy("end")
-        .agg(F.min("beside").alias("hook"), F.max("beside").alias("largest"))
-        .where((F.col("hook") < F.col("end")) & (F.col("hook") < F.col("largest")))
-        .select("end", "hook")
-    )
+    smallest = F.min("beside")
+    hook = F.when(smallest < F.least(F.col("end"), F.max("beside")), smallest)
+    nodes = ends.groupBy("end").agg(hook.alias("hook"), F.count("*").alias("degree"))
+    return nodes.where(F.col("degree") > 1)
 
 
 def _follow_hooks(links: DataFrame, hooks: DataFrame) -> DataFrame:
     """Move both ends of a link one step up, unless the link is what holds a node to its hook."""
-    for end in ("node", "other"):
-        links = links.join(hooks.toDF(end, f"{end}_hook"), end, "left")
+    # The centre of a star may hold a third of all links; a leaf has one for each local merge.
+    centres = hooks.toDF("other", "other_hook", "degree")
+    links = join_skewed(links, centres, "other", weight="degree", keep_unmatched=True)
+    leaves = hooks.dropna(subset="hook").drop("degree").toDF("node", "node_hook")
+    links = links.join(leaves, "node", "left")
     node = F.when(F.col("node_hook") != F.col("other"), F.col("node_hook")).otherwise(F.col("node"))
     other = F.coalesce("other_hook", "other")
     return links.select(F.greatest(node, other).alias("node"), F.least(node, other).alias("other"))
