@@ -70,24 +70,41 @@ def judge_captures(
     Of the rules in force at the time of the fetch, the one with the longest domain decides, and
     among those the one with the longest path. A capture that no rule covers, or that has no host
     or no time, is not blocked and has nulls for the rule. Repeated captures all stay and get the
-    same verdict. Either table may be empty.
+    same verdict. Columns that have the name of an added one are replaced, and all others are
+    kept. Either table may be empty.
     """
     intervals = materialize(validity_intervals(entries), "list-intervals")
-    capture = F.struct(F.col(url).alias("url"), F.col(fetched_at).cast("timestamp").alias("time"))
-    dated = captures.select(capture.alias("capture")).where(F.isnotnull("capture.time"))
-    distinct = materialize(dated.distinct().withColumn("host", _host("capture.url")), "captures")
-    in_force = _as_of(_listed_patterns(distinct, intervals), intervals)
-
-    domain = F.substring_index("pattern", "/", 1)
-    specificity = F.struct(F.length(domain).alias("domain"), F.length("pattern").alias("path"))
-    key, rule = unused_name("capture", captures), unused_name("rule", captures)
-    verdicts = in_force.groupBy(F.col("capture").alias(key)).agg(
-        F.max_by("rule", specificity).alias(rule)
+    time = F.col(fetched_at).try_cast("timestamp")
+    capture = F.when(
+        F.isnotnull(url) & time.isNotNull(), F.struct(F.col(url).alias("url"), time.alias("time"))
     )
-    judged = captures.withColumn(key, capture).join(materialize(verdicts, "verdicts"), key, "left")
+    distinct = captures.groupBy(capture.alias("capture")).count()
+    distinct = materialize(distinct.withColumn("host", _host("capture.url")), "captures")
+
+    key, rule, count = (unused_name(stem, captures) for stem in ("capture", "rule", "count"))
+    verdicts = materialize(_verdicts(distinct, intervals), "verdicts").toDF(key, rule, count)
+    keyed = captures.withColumn(key, _key(capture))
+    judged = join_skewed(keyed, verdicts, key, weight=count, keep_unmatched=True)
     verdict = {"blocked": F.col(rule)["action"].eqNullSafe("block")}
     verdict |= {name: F.col(rule)[name] for name in VERDICT_COLUMNS}
-    return judged.withColumns(verdict).drop(key, rule)
+    return judged.withColumns(verdict).drop(key, rule, count)
+
+
+def _verdicts(captures: DataFrame, intervals: DataFrame) -> DataFrame:
+    """``(key, rule, count)`` for the distinct captures that a rule covers or that are repeated."""
+    complete = captures.where(F.isnotnull("capture")).drop("count")
+    in_force = _as_of(_listed_patterns(complete, intervals), intervals)
+    domain = F.substring_index("pattern", "/", 1)
+    specificity = F.struct(F.length(domain).alias("domain"), F.length("pattern").alias("path"))
+    decided = in_force.groupBy("capture").agg(F.max_by("rule", specificity).alias("rule"))
+    listed = decided.join(captures.where(F.col("count") > 1), "capture", "full").fillna(1, "count")
+    return listed.select(_key(F.col("capture")).alias("key"), "rule", "count")
+
+
+def _key(capture: Column) -> Column:
+    """A capture as a string. All those without a URL or a time share the empty one."""
+    parts = F.unix_micros(capture["time"]).cast("string"), capture["url"]
+    return F.concat_ws(" ", *parts)
 
 
 def _listed_patterns(captures: DataFrame, intervals: DataFrame) -> DataFrame:

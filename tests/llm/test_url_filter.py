@@ -3,7 +3,7 @@ from datetime import datetime, timedelta, timezone
 
 from mirqam.llm.url_filter import ACTIONS, judge_captures, validity_intervals
 from tests.llm.corpus import runs_python, with_clashing_columns
-from tests.support import assert_rows
+from tests.support import assert_rows, shuffles
 
 ENTRIES = (
     "pattern string, action string, category string, listed_at timestamp, expires_at timestamp"
@@ -104,3 +104,20 @@ def test_either_table_may_be_empty(table):
     assert_rows(judge_captures(captures, listed(table)).select("blocked"), [(False,)])
     entries = listed(table, ("a.example", "block", "", 0, None))
     assert judge_captures(table([], CAPTURES), entries).isEmpty()
+
+
+def test_much_repeated_captures_are_judged_where_they_lie(table, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    verdicts = {
+        ("http://bad.example", "2025-02-01"): True,
+        ("http://ok.example", "2025-02-01"): False,
+        ("http://bad.example", "no date"): False,
+        ("http://bad.example", None): False,
+        (None, "2025-02-01"): False,
+        (None, None): False,
+    }
+    captures = table(list(verdicts) * 500, "url string, fetched_at string")
+    judged = judge_captures(captures, listed(table, ("bad.example", "block", "spam", 0, None)))
+    assert shuffles(judged) == 0
+    expected = [(*capture, blocked, 500) for capture, blocked in verdicts.items()]
+    assert_rows(judged.groupBy("url", "fetched_at", "blocked").count(), expected)
