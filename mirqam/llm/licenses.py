@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from mirqam.llm.batches import map_values, whole_text
 from mirqam.llm.license_texts import known_wordings
+from mirqam.operators.skew import join_skewed
 from mirqam.sources.scratch import materialize
 from mirqam.sources.tables import small_table
 
@@ -89,10 +90,9 @@ def scan_licenses(
     """
     catalogue = default_catalogue(docs.sparkSession) if catalogue is None else catalogue
     known = catalogue.select("license", _digests("text")[0].alias("digest"))
-    known = materialize(known.dropna(subset="license").distinct(), "license-digests")
+    known = known.dropna(subset="license").groupBy("digest").agg(F.collect_set("license"))
+    known = materialize(known.toDF("digest", "names"), "license-digests")
     known = known.where(F.col("digest") != _digest(""))
-    if known.count() <= max_broadcast_digests:
-        known = F.broadcast(known)
 
     parts = docs.select(
         F.col(doc_id).alias("doc_id"),
@@ -100,24 +100,32 @@ def scan_licenses(
         _digests(text).alias("digests"),
     ).select("doc_id", "text_hash", F.posexplode_outer("digests").alias("part", "digest"))
     is_whole = F.col("part") == 0
-    found = parts.join(known, "digest", "left").where(is_whole | F.isnotnull("license"))
+    found = _look_up(parts, known, max_broadcast_digests).where(is_whole | F.isnotnull("names"))
     documents = found.groupBy("doc_id", "text_hash").agg(
         F.max(F.when(is_whole, F.lower(F.hex("digest")))).alias("digest"),
-        F.collect_set(F.when(is_whole, F.col("license"))).alias("as_whole"),
-        F.collect_set("license").alias("anywhere"),
-        F.count_if(is_whole).alias("matches"),
+        F.max(F.when(is_whole, F.col("names"))).alias("as_whole"),
+        F.array_distinct(F.flatten(F.collect_set("names"))).alias("anywhere"),
+        F.count_if(is_whole).alias("copies"),
     )
-    is_license = F.size("as_whole") > 0
-    licenses = F.when(is_license, F.col("as_whole")).otherwise(F.col("anywhere"))
     return documents.select(
         "doc_id",
         "digest",
-        is_license.alias("is_license_text"),
-        F.sort_array(licenses).alias("licenses"),
-        F.expr("matches div greatest(size(as_whole), 1)").alias("copies"),
+        F.isnotnull("as_whole").alias("is_license_text"),
+        F.sort_array(F.coalesce("as_whole", "anywhere")).alias("licenses"),
+        "copies",
     )
 
 
+def _look_up(parts: DataFrame, known: DataFrame, max_broadcast_digests: int) -> DataFrame:
+    """Add the ``names`` of the licences that have each part's digest, null if there are none."""
+    if known.select(F.explode("names")).count() <= max_broadcast_digests:
+        return parts.join(F.broadcast(known), "digest", "left")
+    # One line may stand in a third of all documents, so only distinct digests meet the catalogue.
+    parts = materialize(parts, "text-digests")
+    answers = parts.groupBy("digest").count().join(known, "digest", "left")
+    return join_skewed(parts, materialize(answers, "digest-answers"), "digest", weight="count")
+
+
 def _digests(text: str) -> Column:
     return map_values(whole_text(text), _canonical_digests, "array<binary>")
 

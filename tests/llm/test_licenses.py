@@ -5,7 +5,7 @@ from mirqam.llm import queries
 from mirqam.llm.license_texts import ALL_RIGHTS_RESERVED, known_wordings
 from mirqam.llm.licenses import scan_licenses
 from tests.llm.corpus import with_clashing_columns
-from tests.support import assert_rows, tuples
+from tests.support import assert_rows, physical_plan, tuples
 
 DOCS = "doc_id long, text string"
 NOTICES = {
@@ -55,7 +55,8 @@ def test_notices_are_found_in_the_documents_that_have_them(spark, sample_dir, do
     assert_rows(queries.document_licenses(spark, sample_dir).select("doc_id", "licenses"), expected)
 
 
-def test_odd_rows_against_an_odd_catalogue_that_is_too_large_to_broadcast(table):
+def test_odd_rows_against_an_odd_catalogue_that_is_too_large_to_broadcast(table, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
     known = [("A", "Do as you like."), ("B", "DO AS YOU LIKE"), ("B", "do as you like")]
     known += [("C", None), ("D", "..."), (None, "other words")]
     rows = [(1, "do, as you like!")] * 3 + [(1, "other words"), (None, None), (None, ""), (2, "?")]
@@ -73,4 +74,5 @@ def test_odd_rows_against_an_odd_catalogue_that_is_too_large_to_broadcast(table)
         (None, empty, False, [], 2),
         (2, empty, False, [], 1),
     ]
+    assert "hashpartitioning(digest" not in physical_plan(found)
     assert_rows(found, expected)
