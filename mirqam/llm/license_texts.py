@@ -1,7 +1,7 @@
 """The wordings that are recognised without a catalogue of the caller's own, under their SPDX ids.
 
-They are the short permissive licences in full, the standard file headers of the long ones, and
-one-sentence notices.
+They are the short permissive licences in full, the digests and standard file headers of the long
+ones, and one-sentence notices.
 """
 
 from collections.abc import Iterator
@@ -9,6 +9,37 @@ from itertools import product
 
 ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 
+# The SHA-256 of the canonical wording of each long licence, as ``scan_licenses`` reports it. One
+# that ends in instructions for its use is listed in full, up to and including the line "END OF
+# TERMS AND CONDITIONS", and without that line, since projects ship all three.
+LONG_TEXT_DIGESTS = (
+    ("Apache-2.0", "04e64e0427d80fdde16fa8415931bf2c09bc943f13ec322a09df188bf23a3543"),
+    ("Apache-2.0", "119e2da0e9ec849d113a40405b338c1bbbd2ef9194c22bf2740fa4e195411c40"),
+    ("Apache-2.0", "824065d72ca31b7c727341396be4cf76f464b15d9bef680a3638007ce92a009f"),
+    ("Artistic-1.0-Perl", "6dff4e5fd707e6e37233f2e03f72b26fd071a44478d1cd7ad68be86f4d453c09"),
+    ("CC0-1.0", "cccf7894e1b9f4ba9f97728bf0c5baf9e07bc2ac93da7a51556451b1fb2b868e"),
+    ("GFDL-1.2-only", "94541e73869af10ab6bd68a29575eede324e54e7d5237e7386d12444f593af60"),
+    ("GFDL-1.3-only", "a45c6224f1e265fea687ecb695d2d2c336427984076c1decefd0e5bdbd334a1e"),
+    ("GPL-1.0-only", "8f586b09c093668e2db772bdcfc1d5dc0b03e0e862fccbff035e1bf134e9b224"),
+    ("GPL-1.0-only", "6375a768fd262bf5281905a9585411d2d0fb4ea15cb08cfcba49f73fedb82abc"),
+    ("GPL-1.0-only", "89f75ffda938e788be38679f9f83e317c2a03398fccf03ee60505d44d1bf9f70"),
+    ("GPL-2.0-only", "efe73660e5476cf0368fc0fc143f624ff9d1b73c4484b14a9969dd20c5786821"),
+    ("GPL-2.0-only", "e1270b653c300290e7c039142bccb8776f9b5d14e8a05bc4e87dc7d1614a3b34"),
+    ("GPL-2.0-only", "6d332dc4c3c5293a73c6c9da402f9bbc970b3bb1eb472f577e00580573469808"),
+    ("GPL-3.0-only", "eaab5d82fdcca441d83a1913bbf07e4de3a739e190578c0bffde24f84e93bb2a"),
+    ("GPL-3.0-only", "ac6b52d57c0104e687039148f7b8e370e04c9bb5705bb786f8ef814eb65e8636"),
+    ("GPL-3.0-only", "092a7f3b82e6c22949b46388bca99e725b6e756f1c2b1e3f575447fbd44b6191"),
+    ("LGPL-2.0-only", "61af4dcea4e412e8ccfb8877fd2762bd6d962f8d42a9fa2c06cf7b4613f2c908"),
+    ("LGPL-2.0-only", "504542bce5421b0f5a7e63ddb55443ccb300b27a65ba6bfc1370fed16a3af260"),
+    ("LGPL-2.0-only", "430627da7218a92ab4a6d75d5140cdb70ee750be7a53f913299b37e0d1b0eea2"),
+    ("LGPL-2.1-only", "4d55922bdeafabde164d75448bbfb0b474bf952bbb541325364010900acd9891"),
+    ("LGPL-2.1-only", "48d2010e70a815a564f914b0c7c1e80d7a6843793348fed3684c957112fe0aa4"),
+    ("LGPL-2.1-only", "bf2f0c6bf1c47b3b1e3cbedeefecddd1e7db21d1919858d45c2f918efaf426df"),
+    ("LGPL-3.0-only", "aae2b222477171fb64e298e7965e768a9a6f85320646b266c94399ac029d42be"),
+    ("MPL-1.1", "cbbde7eeab9b4d180dc00b34252f800e97fb1cddbab38ed8c0c73b956dc2cbf6"),
+    ("MPL-2.0", "f82071285728ca3ec7685ee9bc4acdae0b8267142a4d20b8f1805eabedb4a98a"),
+)
+
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this
 software and associated documentation files (the "Software"), to deal in the Software without
 restriction, including without limitation the rights to use, copy, modify, merge, publish,
@@ -45,6 +76,8 @@ _BSD_CLAUSES = (
     endorse or promote products derived from this software without specific prior written
     permission.""",
 )
+_BSD_SOLE_AUTHOR_CLAUSE = """The name of the author may not be used to endorse or promote products
+derived from this software without specific prior written permission."""
 _BSD_DISCLAIMER = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND
 ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF
 MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT
@@ -109,9 +142,10 @@ def _full_texts() -> Iterator[tuple[str, str]]:
     yield "MIT", _MIT
     yield "ISC", f"{_ISC_GRANT}, {_ISC_CONDITION}\n{_ISC_DISCLAIMER}"
     yield "0BSD", f"{_ISC_GRANT}.\n{_ISC_DISCLAIMER}"
-    for count, bullet in product((2, 3), ("{}.", "*")):
-        clauses = [f"{bullet.format(n)} {text}" for n, text in enumerate(_BSD_CLAUSES[:count], 1)]
-        yield f"BSD-{count}-Clause", "\n".join([_BSD_GRANT, *clauses, _BSD_DISCLAIMER])
+    forms = (_BSD_CLAUSES[:2], _BSD_CLAUSES, (*_BSD_CLAUSES[:2], _BSD_SOLE_AUTHOR_CLAUSE))
+    for form, bullet in product(forms, ("{}.", "*")):
+        clauses = [f"{bullet.format(number)} {text}" for number, text in enumerate(form, 1)]
+        yield f"BSD-{len(form)}-Clause", "\n".join([_BSD_GRANT, *clauses, _BSD_DISCLAIMER])
 
 
 def _names() -> Iterator[tuple[str, str]]:

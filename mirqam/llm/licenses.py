@@ -1,9 +1,9 @@
 """Recognising licences by the digest of their canonical wording.
 
-The canonical form of a text ignores case, punctuation, white space, copyright statements and
-equivalent spellings, and nothing else: one changed word makes another licence. Digests are taken of
-the entire text, which finds licence files, and of each of its paragraphs and lines, which finds
-headers and notices. They are hash-joined to the digests of the known wordings.
+The canonical form of a text ignores case, punctuation, white space, copyright statements, the name
+of the holder and equivalent spellings, and nothing else: one changed word makes another licence.
+Digests are taken of the entire text, which finds licence files, and of each of its paragraphs and
+lines, which finds headers and notices. They are hash-joined to the digests of the known wordings.
 """
 
 import hashlib
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mirqam.llm.batches import map_values, whole_text
-from mirqam.llm.license_texts import known_wordings
+from mirqam.llm.license_texts import LONG_TEXT_DIGESTS, known_wordings
 from mirqam.operators.skew import join_skewed
 from mirqam.sources.scratch import materialize
 from mirqam.sources.tables import small_table
@@ -33,15 +33,10 @@ _SPELLINGS = {
     "fulfil": "fulfill",
     "https": "http",
     "judgement": "judgment",
-    "licence": "license",
-    "licenced": "licensed",
-    "licences": "licenses",
-    "licencing": "licensing",
     "noderivatives": "noderivs",
     "organisation": "organization",
     "programme": "program",
     "recognise": "recognize",
-    "sublicence": "sublicense",
     "whilst": "while",
 }
 _PHRASES = {
@@ -53,6 +48,13 @@ _PHRASES = {
     "share alike": "sharealike",
     "sub license": "sublicense",
 }
+# The words between which a licence may name its holder, in up to eight words.
+_HOLDER_SLOTS = (
+    ("the name of", "nor the names of its contributors"),
+    ("the name of", "may not be used to endorse"),
+    ("this software is provided by", "as is and any"),
+    ("in no event shall", "be liable for any"),
+)
 
 _WORD = re.compile(r"[^\W_]+|&")
 # A statement opens a line and runs to the end of its sentence. It needs a sign or a year, since a
@@ -66,8 +68,10 @@ _RESERVATION = "all rights reserved"
 
 
 def default_catalogue(spark: SparkSession) -> DataFrame:
-    """The built-in wordings as ``(license, text)``. Add rows to it to recognise more."""
-    return small_table(spark, dict.fromkeys(known_wordings()), "license string, text string")
+    """The built-in licences as ``(license, text, digest)``. Add rows to it to recognise more."""
+    wordings = [(name, text, None) for name, text in dict.fromkeys(known_wordings())]
+    digests = [(name, None, digest) for name, digest in LONG_TEXT_DIGESTS]
+    return small_table(spark, wordings + digests, "license string, text string, digest string")
 
 
 def scan_licenses(
@@ -84,16 +88,13 @@ def scan_licenses(
     that its paragraphs and lines declare, which is empty for a null or wordless text. Rows that
     agree in id, null included, and text are reported once, with their number in ``copies``.
 
-    The catalogue has the columns ``license`` and ``text``. Its rows with a null or without words
-    are ignored, and a wording that is listed under several licences yields them all. Other
-    columns are not read, and either table may be empty.
+    The catalogue has the columns ``license``, ``text`` and, optionally, ``digest``. Where the text
+    is null, the digest from an earlier scan stands for it. Rows without a licence, or without words
+    or a digest, are ignored, and a wording that is listed under several licences yields them all.
+    Other columns are not read, and either table may be empty.
     """
     catalogue = default_catalogue(docs.sparkSession) if catalogue is None else catalogue
-    known = catalogue.select("license", _digests("text")[0].alias("digest"))
-    known = known.dropna(subset="license").groupBy("digest").agg(F.collect_set("license"))
-    known = materialize(known.toDF("digest", "names"), "license-digests")
-    known = known.where(F.col("digest") != _digest(""))
-
+    known = _known_digests(catalogue)
     parts = docs.select(
         F.col(doc_id).alias("doc_id"),
         F.xxhash64(whole_text(text)).alias("text_hash"),
@@ -116,6 +117,15 @@ def scan_licenses(
     )
 
 
+def _known_digests(catalogue: DataFrame) -> DataFrame:
+    """``(digest, names)``: each wording of the catalogue with the licences that have it."""
+    listed = F.col("digest") if "digest" in catalogue.columns else F.lit(None)
+    digest = F.when(F.isnull("text"), F.unhex(listed)).otherwise(_digests("text")[0])
+    entries = catalogue.dropna(subset="license").select("license", digest.alias("digest"))
+    known = entries.groupBy("digest").agg(F.collect_set("license").alias("names"))
+    return materialize(known, "license-digests").where(F.col("digest") != _digest(""))
+
+
 def _look_up(parts: DataFrame, known: DataFrame, max_broadcast_digests: int) -> DataFrame:
     """Add the ``names`` of the licences that have each part's digest, null if there are none."""
     if known.select(F.explode("names")).count() <= max_broadcast_digests:
@@ -142,14 +152,18 @@ def _canonical_digests(text: str) -> list[bytes]:
 
 def _canonical_line(line: str) -> str:
     statement = _COPYRIGHT.match(line)
-    words = _WORD.findall(line[statement.end() if statement else 0 :].casefold())
+    terms = line[statement.end() if statement else 0 :].casefold()
+    words = _WORD.findall(terms.replace("licenc", "licens"))
     return " ".join(map(_SPELLINGS.get, words, words))
 
 
 def _digest(words: str) -> bytes:
-    """Phrases are replaced last, because a line may break inside one."""
+    """Phrases and names are replaced last, because a line may break inside one."""
     padded = f" {words} "
     for phrase, replacement in _PHRASES.items():
         if phrase in padded:
             padded = padded.replace(f" {phrase} ", f" {replacement} ")
+    for before, after in _HOLDER_SLOTS:
+        if after in padded:
+            padded = re.sub(rf"{before} (?:\S+ ){{1,8}}?{after}", f"{before} _ {after}", padded)
     return hashlib.sha256(padded[1:-1].encode()).digest()

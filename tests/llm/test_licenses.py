@@ -1,13 +1,17 @@
 import hashlib
 import textwrap
+from pathlib import Path
+
+import pytest
 
 from mirqam.llm import queries
-from mirqam.llm.license_texts import ALL_RIGHTS_RESERVED, known_wordings
+from mirqam.llm.license_texts import ALL_RIGHTS_RESERVED, LONG_TEXT_DIGESTS, known_wordings
 from mirqam.llm.licenses import scan_licenses
 from tests.llm.corpus import with_clashing_columns
 from tests.support import assert_rows, physical_plan, tuples
 
 DOCS = "doc_id long, text string"
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
 NOTICES = {
     "Released under the MIT License.": "MIT",
     "Licensed under the Apache License, Version 2.0.": "Apache-2.0",
@@ -27,7 +31,10 @@ def test_only_the_wording_counts(table):
     commented = "\n".join(f" * {line}" for line in textwrap.wrap(mit.upper(), 23))
     respelled = mit.replace("sublicense", "sub-licence").replace(" and ", " & ").replace('"', "”")
     owners = bsd.replace("HOLDER", "OWNER")
+    named = bsd.replace("the copyright holder", "Acme,\nInc.").replace("COPYRIGHT HOLDER", "REGENT")
     cases = [
+        (named, True, ["BSD-3-Clause"]),
+        (named.replace("Acme", "Acme, who forbids any sale of this software, "), False, []),
         (f"MIT License\n\nCopyright (c) 2031 Jane Q. Doe, Acme Inc. Labs\n{mit}", True, ["MIT"]),
         (f"/*\r\n * © Acme\r\n{commented}\n */", True, ["MIT"]),
         (respelled, True, ["MIT"]),
@@ -46,6 +53,32 @@ def test_only_the_wording_counts(table):
     assert tuples(found) == [case[1:] for case in cases]
 
 
+@pytest.mark.skipif(not SYSTEM_LICENSES.is_dir(), reason="needs Debian's folder of licence texts")
+def test_long_licences_are_known_by_their_digests(table):
+    names = sorted({name for name, _ in LONG_TEXT_DIGESTS})
+    cases = []
+    for name in names:
+        file = name.removesuffix("-1.0-Perl").removesuffix(".0-only").removesuffix("-only")
+        text = (SYSTEM_LICENSES / file).read_text()
+        terms, end, _ = text.partition("END OF TERMS AND CONDITIONS")
+        commented = "".join(f"# {line}\r\n" for line in text.splitlines())
+        # The copyright holder is made up for the test.
+        signed = "Copyright 2031 Acme\n\n" + text.replace("license", "licence")
+        cases += [(variant, [name]) for variant in (text, terms + end, terms, commented, signed)]
+        cases.append((text.replace(" not ", " ", 1), None))
+    docs = table([(number, text) for number, (text, _) in enumerate(cases)], DOCS)
+    found = scan_licenses(docs).where("is_license_text").select("doc_id", "licenses")
+    assert_rows(found, [(number, known) for number, (_, known) in enumerate(cases) if known])
+
+
+def test_a_reported_digest_can_stand_for_a_text_in_the_catalogue(table):
+    docs = table([(1, "Do as you like."), (2, "DO AS YOU LIKE"), (3, "Ask first."), (4, "")], DOCS)
+    digest = hashlib.sha256(b"do as you like").hexdigest()
+    known = [("A", None, digest), ("B", "Ask first!", digest), ("C", None, "?"), ("D", None, "")]
+    found = scan_licenses(docs, table(known, "license string, text string, digest string"))
+    assert_rows(found.select("doc_id", "licenses"), [(1, ["A"]), (2, ["A"]), (3, ["B"]), (4, [])])
+
+
 def test_notices_are_found_in_the_documents_that_have_them(spark, sample_dir, documents):
     expected = [
         (doc["doc_id"], sorted({NOTICES[n] for n in doc["text"].split("\n") if n in NOTICES}))
