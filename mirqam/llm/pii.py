@@ -17,7 +17,10 @@ The ``FURTHER_KINDS`` are what those miss:
 * ``intl_email``: an address with letters beyond ASCII, in full.
 * ``joined_card``, ``joined_phone``: a number that runs into the number beside it.
 * ``tel``: the number of a ``tel:`` link, or one that follows a word such as "phone:".
+* ``ipv6``: a global or local IPv6 address, in full or shortened.
 * ``login``: the user and password in a URL.
+* ``credential``: a key to an account that is assigned to a word such as "password" or "token", or
+  follows "Bearer". It has 8 or more characters, among them a letter and a digit.
 * ``iban``, ``ssn``, ``account``: a valid number after its cue.
 * ``street``: a house number and an English street name.
 """
@@ -26,6 +29,7 @@ import string
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 from functools import partial
+from ipaddress import AddressValueError, IPv6Address
 from itertools import islice, product
 from typing import NamedTuple
 
@@ -41,7 +45,9 @@ FURTHER_KINDS = (
     "joined_card",
     "joined_phone",
     "tel",
+    "ipv6",
     "login",
+    "credential",
     "iban",
     "ssn",
     "account",
@@ -53,10 +59,14 @@ _PHONE_CUES = ("tel:", "tel.", "sms:", "fax:", "phone:", "telephone:", "mobile:"
 _IBAN_CUES = ("iban", "آيبان")
 _SSN_CUES = ("ssn", "social security number")
 _ACCOUNT_CUES = ("account number", "account no", "account #", "acct", "رقم الحساب")
+_CREDENTIAL_CUES = ("password", "passwd", "secret", "token", "api_key", "api-key", "apikey")
 _STREET_TYPES = ("Street", "Avenue", "Road", "Boulevard", "Lane", "Drive")
 # The first digits of the large card networks, and how they group the digits of a number.
 _CARD_NETWORKS = "23456"
 _CARD_LAYOUTS = ([15], [16], [4, 4, 4, 4], [4, 6, 5])
+# The first digits of global and of local IPv6 addresses, and the longest way to write one.
+_IPV6_RANGES = "23fF"
+_IPV6_LENGTH = 45
 
 _Accepts = Callable[[str], bool]
 
@@ -72,6 +82,9 @@ _in_mailbox = _among(_ALPHANUMERIC + "._%+-")
 _in_label = _among(_ALPHANUMERIC + "-")
 _in_phone = _among(string.digits + " ().-")
 _in_login = _among(_ALPHANUMERIC + "-._~%!$&'()*+,;=:")
+_in_ipv6 = _among(string.hexdigits + ":.")
+_in_credential = _among(_ALPHANUMERIC + "-._~+/=!@#$%^&*")
+_is_quote_or_blank = _among("\"' \t")
 _after_cue = _among(" \t:#.=")
 
 
@@ -160,6 +173,17 @@ def _ip(text: str, start: int, _stop: int, read_to: int) -> _Parsed:
     return end, [Span("ip", start, end)] if valid else []
 
 
+def _ipv6(text: str, start: int, stop: int, read_to: int) -> _Parsed:
+    start, stop = _back_over(text, start, _in_ipv6, read_to), _over(text, stop, _in_ipv6)
+    if text[start] == ":" or not _begins_word(text, start):
+        start = text.index(":", start) + 1
+    address = text[start:stop].rstrip(".")
+    address = address if address.endswith("::") else address.removesuffix(":")
+    end = start + len(address)
+    valid = _is_ipv6(address) and not text[end : end + 1].isalnum()
+    return stop, [Span("ipv6", start, end)] if valid else []
+
+
 def _card(text: str, start: int, _stop: int, _read_to: int) -> _Parsed:
     groups = list(_groups(text, start, _is_digit, " -"))
     end = groups[-1][1]
@@ -207,6 +231,22 @@ def _login(text: str, _scheme: int, start: int, _read_to: int) -> _Parsed:
     return start, [Span("login", start, end)] if end > start and text.startswith("@", end) else []
 
 
+def _assigned_credential(text: str, _cue: int, stop: int, read_to: int) -> _Parsed:
+    sign = _over(text, stop, _is_quote_or_blank)
+    if not text.startswith(("=", ":"), sign):
+        return sign, []
+    return _credential(text, sign, sign + 1, read_to)
+
+
+def _credential(text: str, _cue: int, stop: int, _read_to: int) -> _Parsed:
+    start = _over(text, stop, _is_quote_or_blank)
+    stop = _over(text, start, _in_credential)
+    value = text[start:stop].rstrip(".")
+    is_code = text.startswith(("(", "["), stop) or value.startswith("$")
+    valid = len(value) >= 8 and _digits(value) and any(map(str.isalpha, value)) and not is_code
+    return stop, [Span("credential", start, start + len(value))] if valid else []
+
+
 def _iban(text: str, cue: int, stop: int, _read_to: int) -> _Parsed:
     if not _begins_word(text, cue):
         return stop, []
@@ -304,17 +344,31 @@ def _is_card(number: str) -> bool:
     return (doubled + sum(map(int, digits[-1::-2]))) % 10 == 0
 
 
-def _digit_pairs(*separators: str) -> list[str]:
-    return ["".join(parts) for parts in product(string.digits, separators, string.digits)]
+def _is_ipv6(address: str) -> bool:
+    """Times of day, slices and names such as ``add::face`` do not begin like an address in use."""
+    if len(address) > _IPV6_LENGTH or address.find(":") != 4 or address[0] not in _IPV6_RANGES:
+        return False
+    try:
+        IPv6Address(address)
+    except AddressValueError:
+        return False
+    return bool(_digits(address[4:]))
+
+
+def _digit_pairs(*separators: str, digits: str = string.digits) -> list[str]:
+    return ["".join(parts) for parts in product(digits, separators, digits)]
 
 
 _PARSERS = (
     (_email, ["@"]),
     (_ip, _digit_pairs(".")),
+    (_ipv6, _digit_pairs(":", "::", digits=string.hexdigits)),
     (_card, _digit_pairs("", " ", "-")),
     (_phone, [f"+{digit}" for digit in string.digits]),
     (_tel, _PHONE_CUES),
     (_login, [f"{scheme}://" for scheme in _SCHEMES]),
+    (_assigned_credential, _CREDENTIAL_CUES),
+    (_credential, ["bearer "]),
     (_iban, _IBAN_CUES),
     (_ssn, _SSN_CUES),
     (_account, _ACCOUNT_CUES),

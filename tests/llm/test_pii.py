@@ -42,7 +42,7 @@ def by_regular_expressions(text):
 def test_the_base_kinds_equal_their_regular_expressions(spark):
     generator = random.Random(0)
     fragments = [*"0011259..  --@+()aZ_é😀\n٣", "255", "256", "0007", "a.b", "@x.y", "1.2."]
-    fragments += ["+49 30", "4111111111111111", "4111 1111 ", "tel:", "iban "]
+    fragments += ["+49 30", "4111111111111111", "4111 1111 ", "tel:", "iban ", "2001:", ":"]
     texts = ["".join(generator.choices(fragments, k=n % 30)) for n in range(30_000)]
     kinds = set()
     for text, spans in zip(texts, apply_to(spark, texts, personal_data("text"))):
@@ -62,6 +62,13 @@ REDACTIONS = {
     "+1 (555) 010-0199 4111111111111111": "[PHONE] [CARD]",
     "Phone: (555) 010-0199.": "Phone: [TEL].",
     "postgresql://admin:hunter2@localhost/db": "postgresql://[LOGIN]@localhost/db",
+    "source:2001:db8::8a2e:370:7334, via FE80::1.": "source:[IPV6], via [IPV6].",
+    "http://[2001:0db8:0:0:0:0:192.0.2.7]:80": "http://[[IPV6]]:80",
+    'token = "0a1b2c3d4e5f60718293"; DB_PASSWORD=hunter2!x': (
+        'token = "[CREDENTIAL]"; DB_PASSWORD=[CREDENTIAL]'
+    ),
+    "{'api_key': 'k-12345678'}": "{'api_key': '[CREDENTIAL]'}",
+    "Authorization: Bearer abc.d3f.ghi.": "Authorization: Bearer [CREDENTIAL].",
     "IBAN: GB82 WEST 1234 5698 7654 32 BIC": "IBAN: [IBAN] BIC",
     "SSN 123-45-6789": "SSN [SSN]",
     "Account no. 0012-3456 is open": "Account no. [ACCOUNT] is open",
@@ -73,6 +80,9 @@ HARMLESS = [
     "version 1.2.3, 300.1.1.1, +1 23, @someone, a@b and https://example.org/a@b",
     "4111111111111112 and IBAN GB00 WEST 1234 5698 7654 32 and SSN 000-12-3456",
     "The hotel: 1234567. In 1987 the Wall Street crash came. 4 Main Streets",
+    "At 12:30:45 call face::add on a[1::2], b[2000::], 2001:db8:1 and 00:1a:2b:3c:4d:5e",
+    "The secret: patience. token = lexer2.next(), password=$PASSWORD1, tokens: 1a2b3c4d5e",
+    "The bearer travelled with token 0a1b2c3d4e and a password: 1234",
 ]
 
 
@@ -83,6 +93,7 @@ def test_personal_data_is_replaced_and_nothing_else(spark):
 
 def test_hostile_texts_take_linear_time(spark):
     units = ["a", "1", "1.", "1 ", "a@", "@a.", "+1", "IBAN", "IBAN ", "tel:", "http://", "A Road "]
+    units += ["a:", "2001::", "token", "token=", "token '", "bearer "]
     texts = [unit * (200_000 // len(unit)) + "\njane@example.org" for unit in units]
     assert all(text.endswith("\n[EMAIL]") for text in apply_to(spark, texts, redact("text")))
 
