@@ -5,7 +5,7 @@ connect. The search follows Norouzi, Punjani and Fleet, "Fast Search in Hamming
 Multi-Index Hashing" (2012). Only distinct fingerprints take part in it, so copies cost nothing.
 """
 
-from functools import partial
+from functools import partial, reduce
 from itertools import combinations
 
 import numpy as np
@@ -90,27 +90,21 @@ def hamming_links(
         raise ValueError("the distance must be 0 to 7 bits, and buckets must hold 2 or more")
     entries = nodes.select("node", F.lit(0).alias("free_from"))
     probes = entries.withColumn("target", F.col("node"))
-    links = None
+    links = []
     width = BITS // 2
     while True:
         entries = _file_under_segments(entries, width)
         probes = _probe_segments(probes, width, max_distance)
-        if links is None:
+        if not links:
             # Two fingerprints that differ in a segment would each find the other there.
             probes = probes.where(F.col("target") <= F.col("node"))
-        sizes = entries.groupBy(_BUCKET).count()
-        crowded = sizes.where(F.col("count") > scanned_bucket_size).select(_BUCKET)
+        crowded = entries.groupBy(_BUCKET).count().where(F.col("count") > scanned_bucket_size)
         crowded = materialize(crowded, "crowded-buckets")
-        is_last = crowded.isEmpty()
-        table = entries
-        if not is_last:
-            table = materialize(entries.join(crowded, _BUCKET, "left_anti"), "buckets")
-        found = _verified(probes, table, max_distance)
-        links = found if links is None else links.union(found)
-        if is_last:
-            return links
-        entries = materialize(entries.join(crowded, _BUCKET, "left_semi"), "crowded-entries")
-        probes = materialize(probes.join(crowded, _BUCKET, "left_semi"), "crowded-probes")
+        if crowded.isEmpty():
+            return reduce(DataFrame.union, links, _verified(probes, entries, max_distance))
+        table, entries = _split_off_crowded(entries, crowded)
+        lookups, probes = _split_off_crowded(probes, crowded)
+        links.append(_verified(lookups, table, max_distance))
         width //= 2
 
 
@@ -175,6 +169,19 @@ def _probe_segments(probes: DataFrame, width: int, max_distance: int) -> DataFra
     )
 
 
+def _split_off_crowded(rows: DataFrame, crowded: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of the other buckets, and a stored table of those of the ``crowded`` ones.
+
+    The fullest buckets are recognised where their rows lie, so none is gathered in one task.
+    """
+    bucket = F.struct(*_BUCKET).alias("bucket")
+    sizes = crowded.select(bucket, "count")
+    marked = join_skewed(rows.select("*", bucket), sizes, "bucket", "count", keep_unmatched=True)
+    outside = marked.where(F.isnull("count")).select(rows.columns)
+    inside = marked.where(F.isnotnull("count")).select(rows.columns)
+    return outside, materialize(inside, "crowded-rows")
+
+
 def _verified(probes: DataFrame, table: DataFrame, max_distance: int) -> DataFrame:
     matches = probes.join(table.withColumnRenamed("node", "other"), _BUCKET)
     close = _distance("node", "other").between(1, max_distance)
