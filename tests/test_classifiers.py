@@ -1,6 +1,7 @@
 """Classifiers of the generation method, judged on held-out rows."""
 
 from collections import Counter
+from contextlib import ExitStack
 
 import pytest
 from pyspark.ml.classification import RandomForestClassificationModel
@@ -9,9 +10,11 @@ from mirqam.columns import FEATURES, GENERATION_METHODS, HUMAN_TEXT, METHOD, REC
 from mirqam.models.classifier import Scores, TextClassifier
 from mirqam.models.estimators import ESTIMATORS, forest, logistic
 from mirqam.models.examples import Examples
-from mirqam.models.selection import Trial, best_trial
+from mirqam.models.reducers import REDUCERS_SETTING, one_reducer_per_core
+from mirqam.models.selection import TrainingData, Trial, best_trial
 from mirqam.models.vectorizer import TextVectorizer
 from mirqam.operators.labels import MAX_INLINE_LABELS
+from mirqam.operators.splits import Splitter
 from mirqam.plans.features import build_training_set, split_table
 from mirqam.plans.training import (
     read_training_data,
@@ -24,7 +27,7 @@ from mirqam.queries.sql import load_sql
 from mirqam.sources.catalog import read_table, read_texts
 from mirqam.sources.tables import split_path
 from tests import brute_force
-from tests.support import assert_rows, read_records, run_sql, tuples
+from tests.support import assert_rows, physical_plan, read_records, run_sql, tuples
 
 TRAINING_QUERIES = [
     classifiers.train_logistic_baseline,
@@ -39,6 +42,17 @@ def documents_of(data_dir):
     return {record: text for record, _, _, text in cleaned if text}
 
 
+def noise(spark, count):
+    """Rows of three random kinds. A forest of them changes with any of its bootstrap draws."""
+    columns = [f"id AS {RECORD_ID}", "pmod(hash(id), 3) AS kind", f"array(id % 101) AS {FEATURES}"]
+    return spark.range(count).selectExpr(*columns)
+
+
+def trees(model):
+    """The splits and leaves of each tree of a forest."""
+    return [tree.toDebugString.partition("\n")[2] for tree in model.trees]
+
+
 def check_training_result(rows, data_dir):
     documents = documents_of(data_dir)
     assert sorted(row.record_id for row in rows) == sorted(documents)
@@ -146,6 +160,64 @@ def test_the_forest_does_not_depend_on_files_or_cores(spark, sample_dir, tmp_pat
     assert predictions[0].keys() == documents_of(sample_dir).keys()
 
 
+def test_a_forest_of_many_tasks_is_merged_by_one_task_per_core_and_stays_the_same(spark):
+    context, tag = spark.sparkContext, "many-tasks"
+    cores, tracker = context.defaultParallelism, context.statusTracker()
+    rows = noise(spark, 3_000 * cores)
+    examples, estimator = Examples.draw(rows, "kind", max_rows=None), forest(3, 3)
+    context.addJobTag(tag)
+    try:
+        fitted = TextClassifier.fit_examples(estimator, examples)
+    finally:
+        context.removeJobTag(tag)
+    assert trees(fitted.model) == trees(estimator.fit(examples.laid_out_for(estimator)))
+
+    jobs = map(tracker.getJobInfo, context._jsc.sc().statusTracker().getJobIdsForTag(tag))
+    stages = [tracker.getStageInfo(max(job.stageIds)) for job in jobs]
+    assert max(stage.numTasks for stage in stages if "collectAsMap" in stage.name) == cores
+
+
+def test_candidate_forests_share_one_layout_and_stay_the_same(spark, monkeypatch):
+    def fit_and_note_plan(examples, estimator):
+        plans.append(physical_plan(examples.laid_out_for(estimator)))
+        drawn.append(examples)
+        return fit(examples, estimator)
+
+    fit, plans, drawn = Examples.fit, [], []
+    monkeypatch.setattr(Examples, "fit", fit_and_note_plan)
+    candidates = {depth: forest(3, depth) for depth in (2, 3)}
+    trials = TrainingData(Splitter().assign(noise(spark, 4_000)), target="kind").trials(candidates)
+    assert ["InMemoryTableScan" in plan for plan in plans] == [True, True]
+    afterwards = drawn[0].laid_out_for(forest())
+    assert "InMemoryTableScan" not in physical_plan(afterwards)
+    for depth, classifier, _ in trials:
+        assert trees(classifier.model) == trees(candidates[depth].fit(afterwards))
+
+
+def test_the_limit_on_reducers_ends_with_the_last_fit_even_if_that_fails(spark):
+    context = spark.sparkContext
+    cores = context.defaultParallelism
+    with one_reducer_per_core(spark, cores):
+        assert not context.getConf().contains(REDUCERS_SETTING)
+    with pytest.raises(OSError, match="stopped"), ExitStack() as later:
+        with one_reducer_per_core(spark, cores + 1):
+            later.enter_context(one_reducer_per_core(spark, cores + 1))
+        assert context.getConf().get(REDUCERS_SETTING) == str(cores)
+        raise OSError("stopped")
+    assert not context.getConf().contains(REDUCERS_SETTING)
+
+
+def test_a_number_of_reducers_set_by_the_user_is_kept(spark):
+    settings = spark.sparkContext._jsc.sc().conf()
+    settings.set(REDUCERS_SETTING, "3")
+    try:
+        with one_reducer_per_core(spark, 1_000):
+            assert settings.get(REDUCERS_SETTING) == "3"
+        assert settings.get(REDUCERS_SETTING) == "3"
+    finally:
+        settings.remove(REDUCERS_SETTING)
+
+
 def test_a_retrained_forest_is_promoted_only_if_better_and_a_stop_does_no_harm(
     spark, table, tmp_path, monkeypatch
 ):
