@@ -5,11 +5,12 @@ connect. The search follows Norouzi, Punjani and Fleet, "Fast Search in Hamming
 Multi-Index Hashing" (2012). Only distinct fingerprints take part in it, so copies cost nothing.
 """
 
+import math
 from functools import partial, reduce
 from itertools import combinations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mirqam.llm.batches import map_values, whole_text
@@ -17,6 +18,7 @@ from mirqam.llm.components import with_components
 from mirqam.llm.shingles import shingle_hashes
 from mirqam.operators.skew import join_skewed, unused_name
 from mirqam.sources.scratch import materialize
+from mirqam.sources.tables import small_table
 
 BITS = 64
 SHINGLE_WORDS = 3
@@ -24,7 +26,11 @@ MAX_DISTANCE = 2
 SCANNED_BUCKET_SIZE = 256
 
 _HASHES_AT_ONCE = 1 << 15
-_BUCKET = ["free_from", "key"]
+_SEGMENT_BITS = BITS // 2
+_FINGERPRINTS_PER_TASK = 1 << 17
+_BUCKET = ["key", "free_from"]
+# Two fingerprints that differ in a segment would each find the other there.
+_DOWNWARDS = "target <= node"
 
 
 def simhash(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:
@@ -88,24 +94,29 @@ def hamming_links(
     """
     if not 0 <= max_distance < 8 or scanned_bucket_size < 2:
         raise ValueError("the distance must be 0 to 7 bits, and buckets must hold 2 or more")
-    entries = nodes.select("node", F.lit(0).alias("free_from"))
-    probes = entries.withColumn("target", F.col("node"))
-    links = []
-    width = BITS // 2
+    width, balls = _SEGMENT_BITS, _segment_balls(nodes.sparkSession, max_distance)
+    tasks = _search_tasks(nodes)
+    entries = _file_under_segments(nodes.select("node", F.lit(0).alias("free_from")), width)
+    crowded = _crowded_buckets(entries, scanned_bucket_size)
+    if crowded.isEmpty():
+        return _links_among(entries, balls, max_distance, tasks)
+    table, entries = _split_off_crowded(entries, crowded)
+    links = [_links_among(table, balls, max_distance, tasks)]
+
+    # The remaining pairs have an end in a crowded bucket, where the other end looks for it.
+    from_inside = _probe_balls(entries, balls, "free_from").where(_DOWNWARDS)
+    from_outside = _probe_balls(table, balls, "free_from")
+    _, probes = _split_off_crowded(from_inside.unionByName(from_outside), crowded)
     while True:
+        width //= 2
         entries = _file_under_segments(entries, width)
         probes = _probe_segments(probes, width, max_distance)
-        if not links:
-            # Two fingerprints that differ in a segment would each find the other there.
-            probes = probes.where(F.col("target") <= F.col("node"))
-        crowded = entries.groupBy(_BUCKET).count().where(F.col("count") > scanned_bucket_size)
-        crowded = materialize(crowded, "crowded-buckets")
+        crowded = _crowded_buckets(entries, scanned_bucket_size)
         if crowded.isEmpty():
             return reduce(DataFrame.union, links, _verified(probes, entries, max_distance))
         table, entries = _split_off_crowded(entries, crowded)
         lookups, probes = _split_off_crowded(probes, crowded)
         links.append(_verified(lookups, table, max_distance))
-        width //= 2
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:
@@ -138,6 +149,53 @@ def _groups(
     return join_skewed(prints, grouped, "node", weight="copies")
 
 
+def _segment_balls(spark: SparkSession, max_distance: int) -> DataFrame:
+    """``(free_from, flips, part)`` for every way to flip a few bits of a segment.
+
+    A segment is cut into one part more than it can have flips. ``part`` is one that has none.
+    """
+    rows = []
+    for free_from, start, slack in ((0, _SEGMENT_BITS, 0), (_SEGMENT_BITS, 0, 1)):
+        radii = range((max_distance - slack) // 2 + 1)
+        bits = [1 << bit for bit in range(start, start + _SEGMENT_BITS)]
+        parts = [sum(bits[first :: len(radii)]) for first in radii]
+        for flips in (sum(chosen) for radius in radii for chosen in combinations(bits, radius)):
+            spared = next(part for part in parts if not part & flips)
+            rows.append((free_from, _signed(flips), _signed(spared)))
+    return small_table(spark, rows, "free_from int, flips long, part long")
+
+
+def _search_tasks(nodes: DataFrame) -> int:
+    """The session's shuffle partitions, or more if each would hold too many fingerprints."""
+    configured = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, math.ceil(nodes.count() / _FINGERPRINTS_PER_TASK))
+
+
+def _links_among(entries: DataFrame, balls: DataFrame, max_distance: int, tasks: int) -> DataFrame:
+    """The links that the entries of whole segments find by looking each other up.
+
+    For each part of its segment, an entry goes to the task that its bits in that part select.
+    There it makes the probes that leave the part alone, and all that these can find is in the same
+    task. So the probes, which far outnumber the entries, are neither shuffled nor held.
+    """
+    parts = F.broadcast(balls.select("free_from", "part").distinct())
+    task = F.pmod(F.hash("part", F.expr("node & part")), F.lit(tasks)).alias("task")
+    # The join would put this filter on one side only, and the two could not share a shuffle.
+    placed = entries.where(F.isnotnull("key")).join(parts, "free_from")
+    # Unlike a partitioning by hash, one by id is kept by a join that has further keys.
+    placed = placed.select("node", "free_from", "part", task).repartitionById(tasks, "task")
+    table = placed.withColumn("key", _key("node", _SEGMENT_BITS))
+    probes = _probe_balls(table, balls, "part").where(_DOWNWARDS)
+    return _verified(probes, table.hint("shuffle_hash"), max_distance, "part", "task")
+
+
+def _probe_balls(entries: DataFrame, balls: DataFrame, on: str) -> DataFrame:
+    """A probe for each entry and each of the flips that belong to its segment, or to its part."""
+    probes = entries.join(F.broadcast(balls.select(on, "flips")), on)
+    flipped = {"target": F.expr("node ^ flips"), "key": F.expr("key ^ flips")}
+    return probes.withColumns(flipped).drop("flips")
+
+
 def _file_under_segments(entries: DataFrame, width: int) -> DataFrame:
     """Halve each entry's free bits: either half joins the key, and the other stays free."""
     halves = F.explode(F.array(F.col("free_from"), F.col("free_from") + width))
@@ -169,6 +227,11 @@ def _probe_segments(probes: DataFrame, width: int, max_distance: int) -> DataFra
     )
 
 
+def _crowded_buckets(entries: DataFrame, scanned_bucket_size: int) -> DataFrame:
+    sizes = entries.groupBy(_BUCKET).count()
+    return materialize(sizes.where(F.col("count") > scanned_bucket_size), "crowded-buckets")
+
+
 def _split_off_crowded(rows: DataFrame, crowded: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows of the other buckets, and a stored table of those of the ``crowded`` ones.
 
@@ -182,8 +245,8 @@ def _split_off_crowded(rows: DataFrame, crowded: DataFrame) -> tuple[DataFrame,
     return outside, materialize(inside, "crowded-rows")
 
 
-def _verified(probes: DataFrame, table: DataFrame, max_distance: int) -> DataFrame:
-    matches = probes.join(table.withColumnRenamed("node", "other"), _BUCKET)
+def _verified(probes: DataFrame, table: DataFrame, max_distance: int, *also_on: str) -> DataFrame:
+    matches = probes.join(table.withColumnRenamed("node", "other"), [*_BUCKET, *also_on])
     close = _distance("node", "other").between(1, max_distance)
     return matches.where(close).select("node", "other")
 
