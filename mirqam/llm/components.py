@@ -43,17 +43,24 @@ def with_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     A ``node`` stands for ``copies`` equal rows, the smallest of whose ids is ``first_id``.
     ``component_id`` is the smallest id that can be reached from it, ``first_node`` the node that
     has this id, and ``component_size`` the number of rows. A null id counts as the largest.
+    A node without links is its own component, so only the others are summed up and joined back.
     """
-    rooted = nodes.join(component_roots(links), "node", "left")
-    rooted = materialize(rooted.withColumn("root", F.coalesce("root", "node")), "rooted-nodes")
+    roots = materialize(component_roots(links), "roots")
+    members = roots.union(roots.select("root", "root").distinct())
+    rooted = materialize(nodes.join(members, "node", "left"), "rooted-nodes")
+    linked = rooted.where(F.isnotnull("root"))
+    alone = rooted.where(F.isnull("root")).selectExpr(
+        "*", "first_id AS component_id", "node AS first_node", "copies AS component_size"
+    )
     rank = F.struct(F.isnull("first_id"), "first_id", "node")
-    components = rooted.groupBy("root").agg(
+    components = linked.groupBy("root").agg(
         F.min("first_id").alias("component_id"),
         F.min(rank)["node"].alias("first_node"),
         F.sum("copies").alias("component_size"),
     )
     components = materialize(components, "components")
-    return join_skewed(rooted, components, "root", weight="component_size").drop("root")
+    linked = join_skewed(linked, components, "root", weight="component_size")
+    return linked.unionByName(alone).drop("root")
 
 
 def component_roots(links: DataFrame, links_in_memory: int = _LINKS_IN_MEMORY) -> DataFrame:

@@ -1,5 +1,6 @@
 import pytest
 
+from mirqam.operators.skew import join_skewed
 from tests.llm.corpus import DOCUMENTS, odd_documents
 from tests.support import read_records, write_parquet
 
@@ -33,3 +34,19 @@ def no_documents_dir(spark, tmp_path_factory):
     for name, schema in schemas.items():
         write_parquet(folder / f"{name}.parquet", [], schema)
     return str(folder)
+
+
+@pytest.fixture
+def skewed_joins(monkeypatch):
+    """Watches a module and lists the row counts of both sides of each of its skewed joins."""
+    sizes = []
+
+    def counted(rows, lookup, *arguments, **options):
+        sizes.append((rows.count(), lookup.count()))
+        return join_skewed(rows, lookup, *arguments, **options)
+
+    def watch(module):
+        monkeypatch.setattr(f"{module}.join_skewed", counted)
+        return sizes
+
+    return watch

@@ -2,10 +2,13 @@ import random
 
 import numpy as np
 
-from mirqam.llm.components import DisjointSets, component_roots
+from mirqam.llm.components import DisjointSets, component_roots, with_components
 from tests.llm.corpus import components
 from tests.support import assert_rows
 
+NODES = "node long, first_id long, copies long"
+LINKS = "node long, other long"
+
 
 def test_disjoint_sets_find_the_minimum_of_a_long_chain():
     sets = DisjointSets(100_000)
@@ -25,3 +28,24 @@ def test_components_emerge_when_no_task_sees_more_than_a_few_links(table):
     roots = [min(group) for group in components(300, links)]
     expected = [(node - 150, root - 150) for node, root in enumerate(roots) if node != root]
     assert_rows(component_roots(shifted, links_in_memory=3), expected)
+
+
+def test_only_linked_nodes_are_summed_up_and_joined_back(table, skewed_joins):
+    joins = skewed_joins("mirqam.llm.components")
+    nodes = table([(node, 100 - node, 1) for node in range(50)], NODES)
+    found = with_components(nodes, table([(0, 1), (2, 1)], LINKS))
+    linked = [(node, 100 - node, 1, 98, 2, 3) for node in range(3)]
+    alone = [(node, 100 - node, 1, 100 - node, node, 1) for node in range(3, 50)]
+    assert_rows(found, linked + alone)
+    assert joins == [(3, 1)]
+
+
+def test_null_and_repeated_ids_count_alike_with_and_without_links(table):
+    nodes = [(1, None, 2), (2, 7, 1), (3, 7, 3), (4, None, 1), (5, None, 1)]
+    nodes += [(6, None, 4), (7, 7, 2)]
+    found = with_components(table(nodes, NODES), table([(1, 3), (3, 2), (5, 4), (7, 7)], LINKS))
+    added = [(7, 2, 6)] * 3 + [(None, 4, 2)] * 2 + [(None, 6, 4), (7, 7, 2)]
+    assert found.columns[3:] == ["component_id", "first_node", "component_size"]
+    assert_rows(found, [node + component for node, component in zip(nodes, added)])
+    unlinked = [(node, first, copies, first, node, copies) for node, first, copies in nodes]
+    assert_rows(with_components(table(nodes, NODES), table([], LINKS)), unlinked)
