@@ -145,8 +145,15 @@ def _groups(
         F.min("doc_id").alias("first_id"), F.count("*").alias("copies")
     )
     nodes = materialize(nodes, "distinct-fingerprints")
-    grouped = materialize(with_components(nodes, hamming_links(nodes, max_distance)), "groups")
-    return join_skewed(prints, grouped, "node", weight="copies")
+    grouped = with_components(nodes, hamming_links(nodes, max_distance))
+    # A row that is alone in its group needs no lookup to say so.
+    shared = materialize(grouped.where(F.col("component_size") > 1), "groups")
+    return join_skewed(prints, shared, "node", weight="copies", keep_unmatched=True).select(
+        *prints.columns,
+        F.coalesce("component_id", "doc_id").alias("component_id"),
+        F.coalesce("first_node", "node").alias("first_node"),
+        F.coalesce("component_size", F.lit(1)).alias("component_size"),
+    )
 
 
 def _segment_balls(spark: SparkSession, max_distance: int) -> DataFrame:
