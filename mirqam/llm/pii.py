personal_data_spans: seek anchors only in lines that can hold a value

Symptom: Finding personal data took 63 CPU seconds per GB, 49 of them in Python.
Evidence: In a profile nearly all Python time was the Aho-Corasick walk over every character. The parsers hardly showed.
Fix: Give the automaton only the lines that have a digit, of any script, or an at-sign. Every kind of value needs one in its line and no parser crosses a line feed, so spans and redactions stay the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 211 -> 212 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 692 -> 407 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 22 -> 17 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 163 -> 155 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -4,6 +4,9 @@ One Aho-Corasick pass finds the anchors: at-signs, URL schemes, cue words and th
 of a number. A small parser then grows each anchor to the borders of its value and validates it.
 Nothing backtracks, so the time is linear in the text whatever it holds.
 
+Every value has a digit or an at-sign in its line, and no parser reads across a line feed, so the
+pass leaves out all other lines. A new parser must keep to both rules.
+
 The four ``BASE_KINDS`` are plain patterns. Each is matched leftmost and without overlap within its
 kind, and a match that fails validation is dropped:
 
@@ -25,6 +28,7 @@ The ``FURTHER_KINDS`` are what those miss:
 * ``street``: a house number and an English street name.
 """
 
+import re
 import string
 from collections import defaultdict
 from collections.abc import Callable, Iterator
@@ -67,6 +71,8 @@ _CARD_LAYOUTS = ([15], [16], [4, 4, 4, 4], [4, 6, 5])
 # The first digits of global and of local IPv6 addresses, and the longest way to write one.
 _IPV6_RANGES = "23fF"
 _IPV6_LENGTH = 45
+# A house number may be written in the digits of any script.
+_MARK_TO_LINE_END = re.compile(r"[\d@].*")
 
 _Accepts = Callable[[str], bool]
 
@@ -133,11 +139,14 @@ def _anchors() -> ahocorasick.Automaton:
 
 def _find(text: str, anchors: ahocorasick.Automaton) -> list[Span]:
     spans, read_to = set(), defaultdict(int)
-    for last, (length, parser) in anchors.iter(text):
-        start = last + 1 - length
-        if start >= read_to[parser]:
-            read_to[parser], found = _PARSERS[parser][0](text, start, last + 1, read_to[parser])
-            spans.update(found)
+    for mark in _MARK_TO_LINE_END.finditer(text):
+        line_start = text.rfind("\n", 0, mark.start()) + 1
+        for last, (length, parser) in anchors.iter(text[line_start : mark.end()]):
+            stop = line_start + last + 1
+            start = stop - length
+            if start >= read_to[parser]:
+                read_to[parser], found = _PARSERS[parser][0](text, start, stop, read_to[parser])
+                spans.update(found)
     kinds = BASE_KINDS + FURTHER_KINDS
     return sorted(spans, key=lambda span: (span.start, kinds.index(span.kind), span.end))
 

@@ -3,10 +3,11 @@
 import hashlib
 import random
 import re
+from unittest.mock import Mock
 
 import pytest
 
-from mirqam.llm import queries
+from mirqam.llm import pii, queries
 from mirqam.llm.pii import BASE_KINDS, personal_data, redact
 from tests.llm.corpus import apply_to
 from tests.support import assert_rows, read_records
@@ -91,6 +92,41 @@ def test_personal_data_is_replaced_and_nothing_else(spark):
     assert apply_to(spark, HARMLESS, redact("text")) == HARMLESS
 
 
+def test_anchors_are_sought_only_in_lines_with_a_digit_or_an_at_sign():
+    anchors = Mock(wraps=pii._anchors())
+    lines = ["The secret of Maple Street", "to a@b.example", "", "Phone: none", "١٢ Elm Road", "."]
+    assert pii._find("\n".join(lines), anchors) == [("email", 30, 41), ("street", 55, 66)]
+    assert [call.args[0] for call in anchors.iter.call_args_list] == [lines[1], lines[4]]
+
+
+def test_leaving_out_lines_loses_no_span_of_any_kind():
+    def by_reading_every_line(text):
+        spans, read_to = set(), [0] * len(pii._PARSERS)
+        for last, (length, parser) in anchors.iter(text):
+            if last + 1 - length >= read_to[parser]:
+                parse = pii._PARSERS[parser][0]
+                read_to[parser], found = parse(text, last + 1 - length, last + 1, read_to[parser])
+                spans.update(found)
+        return sorted(spans)
+
+    generator, anchors, kinds = random.Random(0), pii._anchors(), set()
+    samples = [*REDACTIONS, "١٢ Elm Road", "１２ ELM ROAD", "ftp://a,b@c", "token: token: "]
+    fragments = [*samples, *re.findall(r"\S+ ?", " ".join(samples)), *"\n\n\n\r\t \x85\u2028" * 6]
+    for number in range(20_000):
+        text = "".join(generator.choices(fragments, k=number % 12))
+        expected = by_reading_every_line(text)
+        assert sorted(pii._find(text, anchors)) == expected, repr(text)
+        kinds.update(span.kind for span in expected)
+    assert kinds == {*BASE_KINDS, *pii.FURTHER_KINDS}
+
+
+def test_null_and_blank_texts_have_no_spans_and_other_lines_keep_their_place(spark):
+    texts = [None, "", "\n", " \r\n\r\n", "Phone:\n5550100199", "12\nElm Road"]
+    assert apply_to(spark, texts, personal_data("text")) == [[]] * len(texts)
+    redacted = apply_to(spark, [*texts, "😀\r\n\na@b.example\r\nend\n"], redact("text"))
+    assert redacted == [*texts, "😀\r\n\n[EMAIL]\r\nend\n"]
+
+
 def test_hostile_texts_take_linear_time(spark):
     units = ["a", "1", "1.", "1 ", "a@", "@a.", "+1", "IBAN", "IBAN ", "tel:", "http://", "A Road "]
     units += ["a:", "2001::", "token", "token=", "token '", "bearer "]
