personal_data_spans: rule out texts without a digit or at-sign quickly

Symptom: Finding personal data still took 15 Python CPU seconds per GB.
Evidence: Most of that was the regular expression that picks the lines. In a profile, substring searches for the ten digits and the at-sign took a tenth of its time.
Fix: Run those searches first on Latin-1 texts, which can have no other digits, and stop if they find nothing. Texts in any other script go on to the regular expression as before.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 211 -> 212 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 692 -> 407 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 22 -> 17 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 163 -> 155 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -71,8 +71,9 @@ _CARD_LAYOUTS = ([15], [16], [4, 4, 4, 4], [4, 6, 5])
 # The first digits of global and of local IPv6 addresses, and the longest way to write one.
 _IPV6_RANGES = "23fF"
 _IPV6_LENGTH = 45
-# A house number may be written in the digits of any script.
+# A mark is an at-sign or a digit. Those of a house number may be of any script.
 _MARK_TO_LINE_END = re.compile(r"[\d@].*")
+_LATIN_1_MARKS = string.digits + "@"
 
 _Accepts = Callable[[str], bool]
 
@@ -138,6 +139,8 @@ def _anchors() -> ahocorasick.Automaton:
 
 
 def _find(text: str, anchors: ahocorasick.Automaton) -> list[Span]:
+    if not _may_have_marks(text):
+        return []
     spans, read_to = set(), defaultdict(int)
     for mark in _MARK_TO_LINE_END.finditer(text):
         line_start = text.rfind("\n", 0, mark.start()) + 1
@@ -151,6 +154,15 @@ def _find(text: str, anchors: ahocorasick.Automaton) -> list[Span]:
     return sorted(spans, key=lambda span: (span.start, kinds.index(span.kind), span.end))
 
 
+def _may_have_marks(text: str) -> bool:
+    """Latin-1 has so few marks that looking for each is far quicker than a regular expression."""
+    try:
+        text.encode("latin-1")
+    except UnicodeEncodeError:
+        return True
+    return any(mark in text for mark in _LATIN_1_MARKS)
+
+
 def _redact(text: str, anchors: ahocorasick.Automaton) -> str | None:
     parts, done = [], 0
     for kind, start, end in _find(text, anchors):

@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import sys
 from unittest.mock import Mock
 
 import pytest
@@ -99,6 +100,20 @@ def test_anchors_are_sought_only_in_lines_with_a_digit_or_an_at_sign():
     assert [call.args[0] for call in anchors.iter.call_args_list] == [lines[1], lines[4]]
 
 
+def test_latin_text_without_marks_is_not_searched_line_by_line(monkeypatch):
+    lines = Mock(wraps=pii._MARK_TO_LINE_END)
+    monkeypatch.setattr(pii, "_MARK_TO_LINE_END", lines)
+    anchors = pii._anchors()
+    assert not any(pii._find(text, anchors) for text in ("", "Elm Road\n", "½ Große Elm Road²"))
+    lines.finditer.assert_not_called()
+
+
+def test_house_numbers_are_found_in_the_digits_of_every_script():
+    anchors = pii._anchors()
+    for digit in filter(str.isdecimal, map(chr, range(sys.maxunicode + 1))):
+        assert pii._find(f"at\n{digit} Elm Road", anchors) == [("street", 3, 13)]
+
+
 def test_leaving_out_lines_loses_no_span_of_any_kind():
     def by_reading_every_line(text):
         spans, read_to = set(), [0] * len(pii._PARSERS)
