@@ -183,17 +183,31 @@ def _links_among(entries: DataFrame, balls: DataFrame, max_distance: int, tasks:
 
     For each part of its segment, an entry goes to the task that its bits in that part select.
     There it makes the probes that leave the part alone, and all that these can find is in the same
-    task. So the probes, which far outnumber the entries, are neither shuffled nor held.
+    task. So the probes, which far outnumber the entries, are neither shuffled nor held. Only what
+    would overfill a task is joined bucket by bucket instead, probes and all.
     """
+
+    def search(rows: DataFrame, strategy: str) -> DataFrame:
+        table = rows.withColumn("key", _key("node", _SEGMENT_BITS))
+        probes = _probe_balls(table, balls, "part").where(_DOWNWARDS)
+        return _verified(probes, table.hint(strategy), max_distance, "part", "task")
+
     parts = F.broadcast(balls.select("free_from", "part").distinct())
     task = F.pmod(F.hash("part", F.expr("node & part")), F.lit(tasks)).alias("task")
     # The join would put this filter on one side only, and the two could not share a shuffle.
     placed = entries.where(F.isnotnull("key")).join(parts, "free_from")
+    placed = placed.select("node", "free_from", "part", task)
+    overfull = F.col("task").isin(_overfull_tasks(placed, max_distance))
     # Unlike a partitioning by hash, one by id is kept by a join that has further keys.
-    placed = placed.select("node", "free_from", "part", task).repartitionById(tasks, "task")
-    table = placed.withColumn("key", _key("node", _SEGMENT_BITS))
-    probes = _probe_balls(table, balls, "part").where(_DOWNWARDS)
-    return _verified(probes, table.hint("shuffle_hash"), max_distance, "part", "task")
+    gathered = placed.where(~overfull).repartitionById(tasks, "task")
+    return search(gathered, "shuffle_hash").union(search(placed.where(overfull), "merge"))
+
+
+def _overfull_tasks(placed: DataFrame, max_distance: int) -> list[int]:
+    """Tasks with over twice the rows allowed for. A fingerprint has ``max_distance + 1`` parts."""
+    limit = 2 * (max_distance + 1) * _FINGERPRINTS_PER_TASK
+    sizes = placed.groupBy("task").count()
+    return [row.task for row in sizes.where(F.col("count") > limit).collect()]
 
 
 def _probe_balls(entries: DataFrame, balls: DataFrame, on: str) -> DataFrame:
